@@ -1,8 +1 @@
 """Next-day models: preparing their inputs, fitting, comparing, saving and serving them."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# The NumPy helpers that run inside tasks travel with the task, so executors need not have this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

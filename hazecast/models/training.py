@@ -20,7 +20,7 @@ from hazecast.models.arrays import by_fold
 from hazecast.models.preparation import Preparation
 from hazecast.operators.quality import DataQualityError
 from hazecast.schemas import CITY_DAY_KEY, PLACE
-from hazecast.session import materialize
+from hazecast.session import materialize, ship_package
 from hazecast.standard import SEVERITIES, Scale
 
 Shared = TypeVar("Shared")
@@ -34,6 +34,7 @@ class TrainingSet:
     """``rows`` with the :data:`ROW_KEY`, ``inputs``, ``target_aqi`` and ``target_severity``."""
 
     def __init__(self, rows: DataFrame, class_counts: Mapping[int, np.ndarray]) -> None:
+        ship_package(rows.sparkSession)
         self.rows = rows
         self.class_counts = class_counts
         self.n_rows = {fold: int(counts.sum()) for fold, counts in class_counts.items()}

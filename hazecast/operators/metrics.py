@@ -1,6 +1,8 @@
 """Scores of predictions, for any table with a true and a predicted column, grouped by any keys.
 
 Each score is a single aggregation, so a task passes on one row per group however large the group is.
+Unusable rows are left out inside it: Spark would push a filter below the model that made the
+predictions, and run that model twice.
 """
 
 from __future__ import annotations
@@ -24,28 +26,30 @@ def value_scores(rows: DataFrame, keys: Sequence[str], actual: str, predicted: s
 
     ``r2`` is null if the truth is constant. A large ``rmse_minus_mae`` points to a few big misses.
     """
-    error = F.col(predicted) - F.col(actual)
-    mae, mse = F.avg(F.abs(error)), F.avg(error * error)
+    is_usable = F.expr(f"{is_finite_sql(actual)} AND {is_finite_sql(predicted)}")
+    errors = rows.select(
+        *keys,
+        F.when(is_usable, F.col(actual)).alias("truth"),
+        F.when(is_usable, F.col(predicted) - F.col(actual)).alias("error"),
+    )
+    mae, mse = F.avg(F.abs("error")), F.avg(F.col("error") * F.col("error"))
     # Where all errors are equal, rounding could otherwise leave the root a hair below the mean.
     rmse = F.greatest(F.sqrt(mse), mae)
-    return (
-        rows.where(f"{is_finite_sql(actual)} AND {is_finite_sql(predicted)}")
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_rows"),
-            mae.alias("mae"),
-            rmse.alias("rmse"),
-            F.when(varies(actual), 1 - F.try_divide(mse, F.var_pop(actual))).alias("r2"),
-            (rmse - mae).alias("rmse_minus_mae"),
-        )
+    scores = errors.groupBy(*keys).agg(
+        F.count("error").alias("n_rows"),
+        mae.alias("mae"),
+        rmse.alias("rmse"),
+        F.when(varies("truth"), 1 - F.try_divide(mse, F.var_pop("truth"))).alias("r2"),
+        (rmse - mae).alias("rmse_minus_mae"),
     )
+    return scores.where("n_rows > 0") if keys else scores
 
 
 def _cells(rows: DataFrame, keys: Sequence[str], actual: str, predicted: str, scale: Scale) -> DataFrame:
     """Per group ``cells``, the 6 by 6 counts of true by predicted severity. Other labels are ignored."""
     cell = severity_of(actual, scale) * len(SEVERITIES) + severity_of(predicted, scale)
-    counts = rows.groupBy(*keys, cell.alias("cell")).count().where(F.isnotnull("cell"))
-    found = counts.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("cell", "count"))).alias("found"))
+    counts = rows.withColumn("cell", cell).groupBy(*keys, "cell").agg(F.count("cell").alias("n")).where("n > 0")
+    found = counts.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("cell", "n"))).alias("found"))
     every = f"sequence(0, {SEVERE})"
     cells = f"transform({every}, a -> transform({every}, p -> coalesce(found[a * {len(SEVERITIES)} + p], 0L)))"
     return found.select(*keys, F.expr(cells).alias("cells"))

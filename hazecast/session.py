@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from hazecast.sources import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -28,6 +34,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_shipping = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with this library's defaults. Every job also runs in a session of your own."""
@@ -54,6 +62,22 @@ def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
     return str(output) if output else f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable inside tasks, once per application, so executors need no installation."""
+    package, archive_name = Path(__file__).parent, "hazecast-code.zip"
+    with _shipping:
+        # A package that isn't a folder came from an archive that spark-submit has shipped already.
+        if not package.is_dir() or any(name.endswith(archive_name) for name in spark.sparkContext.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for source in package.rglob("*.py"):
+                archive.write(source, source.relative_to(package.parent))
+        path = f"{shared_folder(spark)}/{archive_name}"
+        files.write_bytes(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in shared storage, where they outlive any executor."""
     shared_folder(rows.sparkSession)
