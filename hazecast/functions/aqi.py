@@ -1,12 +1,12 @@
 """The air quality index and its categories as column expressions.
 
 A standard is compiled into literal ``CASE`` expressions, so scoring needs no join and stays in
-generated code. Concentrations are read from the columns named after the pollutants.
+generated code. :mod:`hazecast.operators.scoring` applies them to tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,48 +14,67 @@ from pyspark.sql import functions as F
 from hazecast.functions.numbers import double_sql, is_finite_sql
 from hazecast.standard import EDGE_TOLERANCE, MAX_AQI, SEVERE, SEVERITIES, AqiStandard, Band, Scale
 
+_MISSING = "double('-inf')"
+
+
+def levels(standard: AqiStandard) -> dict[str, Column]:
+    """The columns that :func:`sub_index` and :func:`aqi_value` read: concentrations, minus infinity if missing.
+
+    Columns that can't be null spare every band its null checks, which halves the generated code.
+    """
+    return {
+        f"_{pollutant}": F.expr(f"coalesce(CASE WHEN {is_finite_sql(pollutant)} THEN `{pollutant}` END, {_MISSING})")
+        for pollutant in standard.bands
+    }
+
 
 def _interpolated_sql(pollutant: str, bands: Sequence[Band]) -> str:
     branches = " ".join(
-        f"WHEN `{pollutant}` <= {double_sql(band.conc_high + EDGE_TOLERANCE)} "
+        f"WHEN `_{pollutant}` <= {double_sql(band.conc_high + EDGE_TOLERANCE)} "
         f"THEN {double_sql((band.index_high - band.index_low) / (band.conc_high - band.conc_low))} "
-        f"* (`{pollutant}` - {double_sql(band.conc_low)}) + {double_sql(band.index_low)}"
+        f"* (`_{pollutant}` - {double_sql(band.conc_low)}) + {double_sql(band.index_low)}"
         for band in bands
     )
-    return f"CASE WHEN {is_finite_sql(pollutant)} THEN CASE {branches} ELSE {double_sql(MAX_AQI)} END END"
+    return f"CASE {branches} ELSE {double_sql(MAX_AQI)} END"
+
+
+def _largest_in_range(condition: str, values: Sequence[str]) -> Column:
+    index = F.expr(f"CASE WHEN {condition} THEN least({double_sql(MAX_AQI)}, greatest(0D, {', '.join(values)})) END")
+    # Spark generates a method of its own for an expression that occurs twice, and calls it once. Left
+    # inline, the bands can make a stage's method too long for the JVM to compile: six times slower.
+    return F.nanvl(index, index)
 
 
-def _largest_in_range_sql(condition: str, values: Sequence[str]) -> str:
-    return f"CASE WHEN {condition} THEN least({double_sql(MAX_AQI)}, greatest(0D, {', '.join(values)})) END"
+def _has_level_sql(pollutant: str) -> str:
+    return f"`_{pollutant}` > {_MISSING}"
 
 
-def _has_aqi_sql(standard: AqiStandard) -> str:
+def _enough_sql(standard: AqiStandard, is_measured: Callable[[str], str]) -> str:
     def n_measured(pollutants: Sequence[str]) -> str:
-        return " + ".join(f"if({is_finite_sql(pollutant)}, 1, 0)" for pollutant in pollutants)
+        return " + ".join(f"if({is_measured(pollutant)}, 1, 0)" for pollutant in pollutants)
 
     enough = f"{n_measured(list(standard.bands))} >= {standard.min_sub_indices}"
     return f"{enough} AND {n_measured(standard.required_any)} > 0" if standard.required_any else enough
 
 
+def has_aqi(standard: AqiStandard) -> Column:
+    """Whether the pollutant columns hold enough for an AQI. Never null, and far cheaper than the AQI itself."""
+    return F.expr(_enough_sql(standard, is_finite_sql))
+
+
 def sub_index(pollutant: str, standard: AqiStandard) -> Column:
     """One pollutant's index, 0 to 500, or null if its concentration is missing.
 
     Only a band's upper edge is tested. A value in the gap between two bands belongs to the upper
     one, and a negative value scores 0.
     """
-    value = _interpolated_sql(pollutant, standard.bands[pollutant])
-    return F.expr(_largest_in_range_sql(is_finite_sql(pollutant), [value]))
-
-
-def has_aqi(standard: AqiStandard) -> Column:
-    """Whether enough was measured for an AQI. Never null, and far cheaper as a filter than the AQI itself."""
-    return F.expr(_has_aqi_sql(standard))
+    return _largest_in_range(_has_level_sql(pollutant), [_interpolated_sql(pollutant, standard.bands[pollutant])])
 
 
 def aqi_value(standard: AqiStandard) -> Column:
     """The largest sub-index, unrounded, or null if too little was measured."""
     values = [_interpolated_sql(pollutant, bands) for pollutant, bands in standard.bands.items()]
-    return F.expr(_largest_in_range_sql(_has_aqi_sql(standard), values))
+    return _largest_in_range(_enough_sql(standard, _has_level_sql), values)
 
 
 def aqi_category(aqi: str, scale: Scale) -> Column:

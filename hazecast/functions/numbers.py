@@ -60,4 +60,6 @@ def varies(name: str) -> Column:
 
 def correlation(first: str, second: str) -> Column:
     """Aggregate: Pearson's correlation of two columns that are null together, null if either is constant."""
-    return F.when(varies(first) & varies(second), F.corr(first, second))
+    # Spark's corr fails on a constant column in ANSI mode, even behind a condition.
+    ratio = F.try_divide(F.covar_pop(first, second), F.stddev_pop(first) * F.stddev_pop(second))
+    return F.when(varies(first) & varies(second), F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio))

@@ -8,29 +8,44 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast import schemas
 from hazecast.functions.dates import SEASONS, calendar_features, is_weekend, span_days
 from hazecast.functions.numbers import finite, finite_columns, is_close, percent
 from hazecast.operators.quality import any_null
+from hazecast.operators.series import shifted_sql
 from hazecast.schemas import HISTORY_FEATURES, MODEL_POLLUTANTS, TARGETS
 from hazecast.standard import Scale
 
 AUDIT_COUNTS = ("wrong_targets", "wrong_lags", "wrong_means")
 
+_CITY = ("city_id",)
+# A row that has these has all of its history: they need every day that any other feature needs.
+_FARTHEST_FEATURES = (
+    f"aqi_roll_mean_{max(schemas.ROLLING_DAYS)}",
+    *(f"aqi_lag_{days}" for days in schemas.LAG_DAYS if days >= max(schemas.ROLLING_DAYS)),
+)
 
-def _with_day_number(days: DataFrame) -> DataFrame:
-    return days.withColumn("_day", F.unix_date("date"))
 
+def _aqi_days_ago(days: int) -> str:
+    """Absent dates can bring that day nearer than ``days`` rows, but never farther."""
+    return f"CASE {' '.join(f'WHEN _age_{back} = {days} THEN _aqi_{back}' for back in range(days, 0, -1))} END"
 
-def _in_order() -> WindowSpec:
-    return Window.partitionBy("city_id").orderBy("_day")
 
-
-def _on_day(column: str, offset: int) -> Column:
-    return F.first(column).over(_in_order().rangeBetween(offset, offset))
+def _rolling(days: int) -> dict[str, str]:
+    """Mean and sample deviation from the differences to today's AQI, so that equal values give exactly 0."""
+    differences = [f"(_aqi_{back} - aqi)" for back in range(1, days)]
+    total, squares = " + ".join(differences), " + ".join(f"{each} * {each}" for each in differences)
+    statistics = {
+        "mean": f"aqi + ({total}) / {days}",
+        "std": f"sqrt(({squares} - pow({total}, 2) / {days}) / {days - 1})",
+    }
+    return {
+        f"aqi_roll_{name}_{days}": f"CASE WHEN _age_{days - 1} = {days - 1} THEN {sql} END"
+        for name, sql in statistics.items()
+    }
 
 
 def with_features(
@@ -46,20 +61,28 @@ def with_features(
     """
     is_labelled = F.isnotnull(finite("aqi")) & F.col("aqi_bucket").isin(scale.names)
     labels = {name: F.when(is_labelled, F.col(name)) for name in ("aqi", "aqi_bucket")}
-    added = {f"aqi_lag_{days}": _on_day("aqi", -days) for days in lags}
+    neighbours = {f"_next_{name}": shifted_sql(name, -1, _CITY) for name in ("date", "aqi", "aqi_bucket")}
+    for back in range(1, max(*lags, *(days - 1 for days in windows), 0) + 1):
+        neighbours[f"_aqi_{back}"] = shifted_sql("aqi", back, _CITY)
+        neighbours[f"_age_{back}"] = f"datediff(date, {shifted_sql('date', back, _CITY)})"
+
+    added = {f"aqi_lag_{days}": _aqi_days_ago(days) for days in lags}
     for days in windows:
-        recent = _in_order().rangeBetween(1 - days, 0)
-        is_complete = F.count("aqi").over(recent) == days
-        added[f"aqi_roll_mean_{days}"] = F.when(is_complete, F.avg("aqi").over(recent))
-        added[f"aqi_roll_std_{days}"] = F.when(is_complete, F.stddev_samp("aqi").over(recent))
-    added |= {"target_aqi": _on_day("aqi", 1), "target_bucket": _on_day("aqi_bucket", 1)}
-    days = _with_day_number(city_days.withColumns(labels | finite_columns(MODEL_POLLUTANTS)))
-    return days.withColumns(added).withColumns(calendar_features("date")).drop("_day")
+        added |= _rolling(days)
+    for target, label in zip(TARGETS, labels, strict=True):
+        added[target] = f"CASE WHEN datediff(_next_date, date) = 1 THEN _next_{label} END"
+    return (
+        city_days.withColumns(labels)
+        .withColumns({name: F.expr(sql) for name, sql in neighbours.items()})
+        .withColumns({name: F.expr(sql) for name, sql in added.items()})
+        .withColumns(finite_columns(MODEL_POLLUTANTS) | calendar_features("date"))
+        .drop(*neighbours)
+    )
 
 
 def forecastable_rows(city_days: DataFrame, scale: Scale) -> DataFrame:
     """The days with a full history, from which a model can predict. The newest have no targets yet."""
-    return with_features(city_days, scale).where(~any_null(HISTORY_FEATURES)).select(*schemas.FEATURES.names)
+    return with_features(city_days, scale).where(~any_null(_FARTHEST_FEATURES)).select(*schemas.FEATURES.names)
 
 
 def with_known_targets(forecastable: DataFrame) -> DataFrame:
@@ -138,15 +161,15 @@ def audit_row_positions(city_days: DataFrame) -> DataFrame:
     This shows whether a series is safe for tools that shift by row. A row is audited if it, the two
     rows before it and the row after it have an AQI.
     """
-    in_order = _in_order()
-    compared = _with_day_number(city_days.withColumn("aqi", finite("aqi"))).select(
+    in_order = Window.partitionBy(*_CITY).orderBy("day_no")
+    compared = city_days.withColumns({"aqi": finite("aqi"), "day_no": F.unix_date("date")}).select(
         "city_id",
         (F.count("aqi").over(in_order.rowsBetween(-2, 1)) == 4).alias("is_audited"),
         F.lead("aqi").over(in_order).alias("target"),
         F.lag("aqi").over(in_order).alias("lag"),
         F.avg("aqi").over(in_order.rowsBetween(-2, 0)).alias("mean"),
-        _on_day("aqi", 1).alias("true_target"),
-        _on_day("aqi", -1).alias("true_lag"),
+        F.first("aqi").over(in_order.rangeBetween(1, 1)).alias("true_target"),
+        F.first("aqi").over(in_order.rangeBetween(-1, -1)).alias("true_lag"),
         F.avg("aqi").over(in_order.rangeBetween(-2, 0)).alias("true_mean"),
     )
     return _count_wrong(compared, F.col("is_audited"))

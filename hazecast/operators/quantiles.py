@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazecast.functions.numbers import double_sql, finite_columns
 from hazecast.operators.skew import HotKeys, Lookup
 from hazecast.session import cached, materialize
 
@@ -20,19 +21,25 @@ def _named(values: str, quantiles: Mapping[str, float]) -> list[Column]:
 
 
 def approximate_quantiles(
-    rows: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float], accuracy: int = 10_000
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], quantiles: Mapping[str, float], accuracy: int = 2000
 ) -> DataFrame:
-    """Per group the exact count and extremes, and quantiles whose rank is off by at most ``1 / accuracy``.
+    """Per group and ``column_name`` that has finite values: their exact count and extremes, and quantiles.
 
-    One pass; only a small, mergeable sketch per group and task is shuffled.
+    A quantile's rank is off by at most ``1 / accuracy``. This takes one pass, and only a small,
+    mergeable sketch per group, column and task is shuffled.
     """
-    summary = rows.groupBy(*keys).agg(
-        F.count(column).alias("n_values"),
-        F.min(column).alias("min_value"),
-        F.percentile_approx(column, list(quantiles.values()), accuracy).alias("estimates"),
-        F.max(column).alias("max_value"),
-    )
-    return summary.select(*keys, "n_values", "min_value", *_named("estimates", quantiles), "max_value")
+    probabilities = ", ".join(map(double_sql, quantiles.values()))
+    summaries = [
+        F.expr(
+            f"struct(count(`{name}`) AS n_values, min(`{name}`) AS min_value, max(`{name}`) AS max_value, "
+            f"percentile_approx(`{name}`, array({probabilities}), {accuracy}) AS estimates) AS `{name}`"
+        )
+        for name in columns
+    ]
+    wide = rows.withColumns(finite_columns(columns)).groupBy(*keys).agg(*summaries)
+    found = wide.unpivot(list(keys), list(columns), "column_name", "found").where("found.n_values > 0")
+    estimates = _named("found.estimates", quantiles)
+    return found.select(*keys, "column_name", "found.n_values", "found.min_value", *estimates, "found.max_value")
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float]) -> DataFrame:

@@ -21,6 +21,6 @@ def stack(label: str, parts: Mapping[object, DataFrame]) -> DataFrame:
 
 def count_codes(rows: DataFrame, code: str, n_codes: int) -> DataFrame:
     """``n_rows`` for each value of the integer column ``code``, from 0 to ``n_codes - 1``, zeros included."""
-    zeros = rows.sparkSession.range(n_codes, numPartitions=1).selectExpr(f"int(id) AS `{code}`", "0L AS n_rows")
-    ones = rows.selectExpr(f"int(`{code}`) AS `{code}`", "1L AS n_rows")
-    return ones.unionByName(zeros).groupBy(code).agg(F.sum("n_rows").alias("n_rows"))
+    every_code = rows.sparkSession.range(n_codes, numPartitions=1).selectExpr(f"int(id) AS `{code}`")
+    n_rows = (F.count(code) - 1).alias("n_rows")
+    return every_code.union(rows.select(F.col(code).cast("int"))).groupBy(code).agg(n_rows).where("n_rows >= 0")

@@ -26,14 +26,9 @@ def rejected_revisions(revisions: DataFrame) -> DataFrame:
     return revisions.where(any_null(_REQUIRED)).withColumn("reason", F.concat_ws(",", *reasons))
 
 
-def newest_versions(days: DataFrame) -> DataFrame:
-    """Per station and date the row with the highest ``revision_id``. An unrevised row has none, and loses."""
-    return first_per_key(days, STATION_DAY_KEY, F.desc_nulls_last("revision_id"))
-
-
 def accepted_revisions(revisions: DataFrame) -> DataFrame:
-    """The newest usable revision of each station-day, whenever it was made or arrived."""
-    return newest_versions(revisions.where(~any_null(_REQUIRED)))
+    """Each station-day's usable revision with the highest id, whenever it was made or arrived."""
+    return first_per_key(revisions.where(~any_null(_REQUIRED)), STATION_DAY_KEY, F.desc("revision_id"))
 
 
 def as_archive_rows(days: DataFrame, standard: AqiStandard) -> DataFrame:

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.functions.aqi import aqi_category, aqi_value, has_aqi, sub_index
+from hazecast.functions.aqi import aqi_category, aqi_value, has_aqi, levels, sub_index
 from hazecast.standard import AqiStandard
 
 
 def with_aqi(days: DataFrame, standard: AqiStandard) -> DataFrame:
     """Add ``aqi`` and its category ``aqi_bucket``, both null where too little was measured."""
-    return days.withColumn("aqi", aqi_value(standard)).withColumn("aqi_bucket", aqi_category("aqi", standard.scale))
+    measured = levels(standard)
+    scored = days.withColumns(measured).withColumn("aqi", aqi_value(standard)).drop(*measured)
+    return scored.withColumn("aqi_bucket", aqi_category("aqi", standard.scale))
 
 
 def labelled_days(days: DataFrame, standard: AqiStandard) -> DataFrame:
@@ -22,8 +24,11 @@ def labelled_days(days: DataFrame, standard: AqiStandard) -> DataFrame:
 def with_sub_indices(days: DataFrame, standard: AqiStandard) -> DataFrame:
     """As :func:`with_aqi`, and with the ``<pollutant>_index`` of which the AQI is the largest."""
     indices = {f"{pollutant}_index": sub_index(pollutant, standard) for pollutant in standard.bands}
+    measured = levels(standard)
     return (
-        days.withColumns(indices)
+        days.withColumns(measured)
+        .withColumns(indices)
+        .drop(*measured)
         .withColumn("aqi", F.when(has_aqi(standard), F.greatest(*indices)))
         .withColumn("aqi_bucket", aqi_category("aqi", standard.scale))
     )

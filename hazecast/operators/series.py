@@ -19,6 +19,15 @@ def by_date(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("date")
 
 
+def shifted_sql(column: str, back: int, keys: Sequence[str]) -> str:
+    """SQL for a column's value ``back`` rows earlier in its series, or later if that is negative.
+
+    Spark evaluates a few such shifts several times faster than one sliding frame.
+    """
+    series = ", ".join(f"`{key}`" for key in keys)
+    return f"lag(`{column}`, {back}) OVER (PARTITION BY {series} ORDER BY date)" if back else f"`{column}`"
+
+
 def drop_short_series(days: DataFrame, keys: Sequence[str], min_days: int) -> DataFrame:
     """The series that have at least ``min_days`` rows."""
     counted = days.withColumn("_n_days", F.count("*").over(Window.partitionBy(*keys)))
@@ -42,8 +51,11 @@ def forward_fill(
 
     With a ``suffix`` the filled values go into new columns, beside the unfilled ones.
     """
-    recent = by_date(keys).rowsBetween(-limit, 0)
-    return grid.withColumns({name + suffix: F.last(name, ignorenulls=True).over(recent) for name in columns})
+    filled = {
+        name + suffix: F.expr(f"coalesce({', '.join(shifted_sql(name, back, keys) for back in range(limit + 1))})")
+        for name in columns
+    }
+    return grid.withColumns(filled)
 
 
 def calendar_gaps(days: DataFrame, keys: Sequence[str]) -> DataFrame:

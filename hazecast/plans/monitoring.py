@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.functions.aqi import has_aqi
-from hazecast.functions.numbers import finite, is_finite_sql
+from hazecast.functions.numbers import finite
 from hazecast.operators import features, quality, scoring, splits
 from hazecast.operators.cleaning import DEFAULT_RULES
 from hazecast.operators.profiling import table_summary
@@ -110,5 +110,4 @@ def stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_pollutant_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of the hourly values, as delivered, for each city and pollutant."""
     readings = Tables(spark, data_dir).read("hourly_readings").where(~quality.any_null(PLACE))
-    values = readings.unpivot(list(PLACE), list(POLLUTANTS), "pollutant", "value")
-    return approximate_quantiles(values.where(is_finite_sql("value")), [*PLACE, "pollutant"], "value", QUARTILES)
+    return approximate_quantiles(readings, PLACE, POLLUTANTS, QUARTILES).withColumnRenamed("column_name", "pollutant")
