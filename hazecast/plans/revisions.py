@@ -12,7 +12,7 @@ from hazecast import schemas
 from hazecast.operators import cleaning, quality, revisions
 from hazecast.operators.skew import Lookup
 from hazecast.schemas import PLACE, STATION_DAY_KEY
-from hazecast.session import materialize, output_folder
+from hazecast.session import output_folder
 from hazecast.sources.partitioned import YEAR, PartitionedTable, by_hash, by_period
 from hazecast.sources.tables import Tables
 
@@ -36,19 +36,17 @@ class RevisedArchive:
         )
         self.table.create_once(lambda: revisions.as_archive_rows(tables.read("station_days"), self.standard))
 
-    def changes(self, delivery: DataFrame) -> tuple[Lookup, DataFrame]:
-        """The rows of ``delivery`` that are newer than what is stored, and the places of the rows they replace."""
-        accepted = Lookup(revisions.as_archive_rows(revisions.accepted_revisions(delivery), self.standard))
-        stored = accepted.join(self.table.read(self.table.partitions_of(accepted.rows)), STATION_DAY_KEY, "semi")
-        stored = stored.selectExpr(*STATION_DAY_KEY, "struct(city, state, revision_id) AS stored")
-        contested = accepted.rows.join(stored, list(STATION_DAY_KEY), "left")
-        newer = materialize(contested.where("stored.revision_id IS NULL OR stored.revision_id < revision_id"))
-        return Lookup(newer.drop("stored")), newer.select("stored.city", "stored.state").dropna()
+    def changes(self, delivery: DataFrame) -> DataFrame:
+        """The rows of ``delivery`` that are newer than the archive's, with that row's place in ``stored``."""
+        accepted = revisions.as_archive_rows(revisions.accepted_revisions(delivery), self.standard)
+        is_newer = "stored.revision_id IS NULL OR revision_id > stored.revision_id"
+        return self.table.winners(accepted, STATION_DAY_KEY, [*PLACE, "revision_id"], wins=is_newer)
 
-    def merge(self, delivery: DataFrame, newer: Lookup) -> None:
+    def merge(self, delivery: DataFrame, changes: DataFrame) -> None:
         """Store the :meth:`changes` of a delivery, and its rejected rows."""
-        self.rejected.upsert(revisions.rejected_revisions(delivery), lambda rows: rows.distinct())
-        self.table.replace_keys(newer.hinted.select(*STATION_DAY_KEY), newer.rows)
+        key = ["revision_id"]
+        self.rejected.upsert(self.rejected.winners(revisions.rejected_revisions(delivery), key, key, wins="false"), key)
+        self.table.upsert(changes, STATION_DAY_KEY)
 
 
 def station_day_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +62,7 @@ def upsert_station_days(spark: SparkSession, data_dir: str, output: str | None =
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "archive")
     archive, delivery = RevisedArchive(tables, folder), tables.read("station_day_revisions")
-    newer, _ = archive.changes(delivery)
-    archive.merge(delivery, newer)
+    archive.merge(delivery, archive.changes(delivery))
     return archive.table.read()
 
 
@@ -83,12 +80,13 @@ def refresh_city_days(spark: SparkSession, data_dir: str, output: str | None = N
     )
     series.create_once(lambda: cleaning.city_series(archive.table.read(), standard))
 
-    newer, places_left = archive.changes(delivery)
-    touched = Lookup(newer.rows.select(*PLACE).union(places_left).distinct())
-    unrevised = newer.join(touched.join(archive.table.read(), PLACE, "semi"), STATION_DAY_KEY, "anti")
+    changes = archive.changes(delivery)
+    touched = Lookup(changes.select(*PLACE).union(changes.select("stored.city", "stored.state")).dropna().distinct())
+    their_days = touched.join(archive.table.read(), PLACE, "semi")
+    unrevised = Lookup(changes.select(*STATION_DAY_KEY)).join(their_days, STATION_DAY_KEY, "anti")
     # The series goes first: until the archive is merged, a rerun finds the same cities to rebuild.
-    series.replace_keys(touched.hinted, cleaning.city_series(unrevised.unionByName(newer.rows), standard))
-    archive.merge(delivery, newer)
+    series.replace_keys(touched.hinted, cleaning.city_series(unrevised.unionByName(changes.drop("stored")), standard))
+    archive.merge(delivery, changes)
 
     refreshed = series.read()
     if refreshed.isEmpty():

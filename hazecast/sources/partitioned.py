@@ -1,14 +1,15 @@
-"""A partitioned Parquet table that is kept current by rewriting only the partitions that change."""
+"""A partitioned Parquet table that is kept current by writing only to the partitions that change."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hazecast.session import materialize
 from hazecast.sources import files
 from hazecast.sources.sinks import require_replaceable, write_table
 from hazecast.sources.tables import empty_table
@@ -60,15 +61,37 @@ class PartitionedTable:
         marker = f"{self.path}/_merge/created.json"
         if not files.read_json(self.spark, marker):
             require_replaceable(self.spark, self.path)
-            self._write(rows(), "static")
+            self._overwrite(rows(), "static")
             if self.validate:
                 self.validate(self.read())
             files.write_json(self.spark, marker, True)
 
-    def upsert(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Add ``rows``. ``resolve`` gets them with the stored rows of their partitions, and picks who stays."""
-        partitions = self.partitions_of(rows)
-        self.replace_partitions(partitions, resolve(self.read(partitions).union(rows.select(*self.schema.names))))
+    def winners(self, rows: DataFrame, keys: Sequence[str], compared: Sequence[str], wins: str) -> DataFrame:
+        """Of ``rows``, which are unique by ``keys``, those that are new or that beat the stored row of their key.
+
+        The stored row's ``compared`` columns are added as the struct ``stored``, null for a new key,
+        and the SQL condition ``wins`` decides between the two. No other stored column is read.
+        """
+        stored = self.read(self.partitions_of(rows)).select(*keys, F.struct(*compared).alias("stored"))
+        return materialize(rows.join(stored, list(keys), "left").where(f"stored IS NULL OR ({wins})"))
+
+    def upsert(self, winners: DataFrame, keys: Sequence[str]) -> None:
+        """Store :meth:`winners`. A partition is rewritten only if it loses a row; the others are appended to.
+
+        After a stop, choose the winners again: whatever did get stored is then no longer among them.
+        """
+        losers = winners.where("stored IS NOT NULL")
+        rewritten = self.partitions_of(losers)
+        kept = self.read(rewritten).join(losers, list(keys), "anti")
+        is_rewritten, rows = self.partition.isin(rewritten), winners.select(*self.schema.names)
+        self.replace_partitions(rewritten, kept.unionByName(rows.where(is_rewritten)))
+        if self.validate:
+            self.validate(rows.where(~is_rewritten))
+        self._placed(rows.where(~is_rewritten)).mode("append").parquet(self.path)
+
+    def compact(self, partitions: Sequence[str]) -> None:
+        """Rewrite partitions as they are, to merge the small files that appending leaves."""
+        self.replace_partitions(partitions, self.read(partitions))
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of all stored rows that match ``keys``, which must determine the partition."""
@@ -100,15 +123,17 @@ class PartitionedTable:
         if not pending:
             return
         staged = self.spark.read.schema(self.schema).parquet(self._staging)
-        self._write(staged, "dynamic")
+        self._overwrite(staged, "dynamic")
         # A dynamic overwrite passes over partitions that receive no rows.
         for emptied in set(pending) - set(self.partitions_of(staged)):
             if files.exists(self.spark, folder := f"{self.path}/part={emptied}"):
                 write_table(empty_table(self.spark, self.schema), folder)
         files.write_json(self.spark, self._note, [])
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+    def _overwrite(self, rows: DataFrame, mode: str) -> None:
+        self._placed(rows).mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path)
+
+    def _placed(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small partition one file, and spreads a large one over many tasks.
         placed = rows.select(*self.schema.names, self.partition.alias("part")).hint("rebalance", "part")
-        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy("part").parquet(self.path)
+        return placed.write.partitionBy("part")

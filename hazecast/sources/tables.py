@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from hazecast import schemas
 from hazecast.sources import files
-from hazecast.standard import AqiStandard, Band, Category, Scale
+from hazecast.standard import CPCB, AqiStandard, Band, Category, Scale
 
 MAX_STANDARD_ROWS = 1_000
 
@@ -82,13 +82,17 @@ class Tables:
 
     @cached_property
     def scale(self) -> Scale:
-        """The categories of ``aqi_categories``."""
+        """The categories of ``aqi_categories``, or without that table those of the CPCB."""
+        if not files.exists(self.spark, self.path("aqi_categories")):
+            return CPCB.scale
         rows = self._standard_rows("aqi_categories")
         return Scale(tuple(Category(row.category, row.aqi_high, row.advisory) for row in rows))
 
     @cached_property
     def standard(self) -> AqiStandard:
-        """The index standard of ``aqi_breakpoints`` and ``aqi_categories``."""
+        """The :attr:`scale` with the bands of ``aqi_breakpoints``, or without that table those of the CPCB."""
+        if not files.exists(self.spark, self.path("aqi_breakpoints")):
+            return AqiStandard(CPCB.bands, self.scale)
         bands: dict[str, tuple[Band, ...]] = {}
         for row in self._standard_rows("aqi_breakpoints"):
             band = Band(row.conc_low, row.conc_high, row.index_low, row.index_high)

@@ -18,13 +18,14 @@ from hazecast.operators.rollup import EIGHT_HOURS, ROLLUP_KEY, first_readings, r
 from hazecast.operators.scoring import with_aqi
 from hazecast.operators.series import by_date
 from hazecast.operators.skew import Lookup
-from hazecast.schemas import PLACE, STATION_DAY_KEY
+from hazecast.schemas import PLACE, READING_KEY, STATION_DAY_KEY
 from hazecast.session import materialize
 from hazecast.sources.partitioned import DAY, MONTH, PartitionedTable, by_hash, by_period
 from hazecast.standard import AqiStandard
 from hazecast.streaming.batches import AppendedTable
 
 BOARD_BUCKETS = 8
+BATCHES_PER_COMPACTION = 50
 
 
 def _station_and_date(readings: DataFrame) -> DataFrame:
@@ -43,7 +44,11 @@ class LiveReadings:
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.rejected.append(batch.where(F.isnull("datetime")), batch_id)
-        self.table.upsert(batch.dropna(subset="datetime"), lambda rows: first_readings(rows, "reading_id"))
+        firsts = first_readings(batch.drop("received_at"), "reading_id")
+        winners = self.table.winners(firsts, READING_KEY, ["reading_id"], wins="reading_id < stored.reading_id")
+        self.table.upsert(winners, READING_KEY)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            self.table.compact(self.table.partitions_of(winners))
 
     def of_days(self, days: Lookup) -> DataFrame:
         """The stored readings of the given ``(station, date)`` pairs. Other dates are not opened."""
