@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hazecast.models.arrays import by_fold
 from hazecast.models.preparation import INPUTS
-from hazecast.models.training import TrainingSet, best_class
+from hazecast.models.training import TrainingSet, best_class, class_moments
 
 
 @dataclass(frozen=True)
@@ -48,13 +48,9 @@ class GaussianNaiveBayes:
     smoothing: float = 1e-9
 
     def fit(self, training: TrainingSet) -> GaussianModel:
-        values = training.rows.select("fold", "target_severity", F.posexplode("inputs").alias("input", "x"))
-        observed = sorted(values.groupBy("fold", "target_severity", "input").agg(F.avg("x"), F.var_pop("x")).collect())
         means, variances, log_priors = {}, {}, {}
-        for fold, classes in training.classes.items():
-            moments = np.array([row[-2:] for row in observed if row.fold == fold])
-            mean, variance = moments.T.reshape(2, len(classes), len(INPUTS))
-            prior = training.class_counts[fold][classes] / training.n_rows[fold]
+        for fold, (mean, variance) in training.shared(class_moments).items():
+            prior = training.class_counts[fold][training.classes[fold]] / training.n_rows[fold]
             widest = (prior @ (variance + (mean - prior @ mean) ** 2)).max()
             means[fold], log_priors[fold] = mean, np.log(prior)
             variances[fold] = variance + self.smoothing * (widest or 1.0)

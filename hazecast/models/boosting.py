@@ -7,13 +7,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
+import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.models.training import SEED, TrainingSet, best_class
+from hazecast.functions.numbers import double_sql
+from hazecast.models.training import SEED, TrainingSet, best_class, class_moments
 from hazecast.operators.reshape import union_all
 from hazecast.schemas import CITY_DAY_KEY
 from hazecast.session import in_parallel, materialize
@@ -35,8 +37,15 @@ def _in_fixed_layout(training: TrainingSet, fold: int, copies: int = 1) -> DataF
     return placed.sortWithinPartitions(*CITY_DAY_KEY)
 
 
-def _with_candidate(severity: Column) -> Column:
-    return array_to_vector(F.concat("inputs", F.array(severity.cast("double"))))
+def _class_centres(training: TrainingSet) -> dict[int, np.ndarray]:
+    """The mean inputs of each fold's classes, rounded so that the order of summation has no effect."""
+    return {fold: moments.means.round(3) for fold, moments in training.shared(class_moments).items()}
+
+
+def _as_candidate(severity: int, centre: Sequence[float]) -> Column:
+    """What the trees see of a row when they judge one severity: the inputs relative to its centre, and itself."""
+    offsets = f"zip_with(inputs, array({', '.join(map(double_sql, centre))}), (x, mean) -> x - mean)"
+    return array_to_vector(F.expr(f"concat({offsets}, array({double_sql(severity)}))"))
 
 
 def _value_examples(training: TrainingSet, fold: int) -> DataFrame:
@@ -45,14 +54,16 @@ def _value_examples(training: TrainingSet, fold: int) -> DataFrame:
 
 
 def _category_examples(training: TrainingSet, fold: int, balanced: bool) -> DataFrame:
-    classes, candidate = training.classes[fold], F.col("candidate")
-    rows = _in_fixed_layout(training, fold, len(classes)).withColumn("candidate", F.explode(F.lit(classes)))
-    examples = rows.select(
-        _with_candidate(candidate).alias("features"),
-        (candidate == F.col("target_severity")).cast("double").alias("label"),
-        training.weight(balanced).alias("weight"),
-    )
-    return materialize(examples)
+    classes, centres = training.classes[fold], _class_centres(training)[fold]
+    pairs = [
+        F.struct(
+            _as_candidate(severity, centre).alias("features"),
+            (F.col("target_severity") == severity).cast("double").alias("label"),
+        )
+        for severity, centre in zip(classes, centres, strict=True)
+    ]
+    rows = _in_fixed_layout(training, fold, len(classes))
+    return materialize(rows.select(training.weight(balanced).alias("weight"), F.inline(F.array(*pairs))))
 
 
 @dataclass(frozen=True)
@@ -69,18 +80,19 @@ class BoostedValueModel:
 
 @dataclass(frozen=True)
 class BoostedCategoryModel:
-    """For each fold the severities that it saw, and trees that score any of them against the rest."""
+    """For each fold the severities that it saw, their centres, and trees that score any of them against the rest."""
 
     trees: Mapping[int, GBTClassificationModel]
     classes: Mapping[int, Sequence[int]]
+    centres: Mapping[int, np.ndarray]
 
     def predict(self, rows: DataFrame) -> DataFrame:
         return union_all(self._predict_fold(rows.where(F.col("fold") == fold), fold) for fold in self.trees)
 
     def _predict_fold(self, rows: DataFrame, fold: int) -> DataFrame:
         scored, classes = rows, self.classes[fold]
-        for severity in classes:
-            scored = self.trees[fold].transform(scored.withColumn("features", _with_candidate(F.lit(severity))))
+        for severity, centre in zip(classes, self.centres[fold], strict=True):
+            scored = self.trees[fold].transform(scored.withColumn("features", _as_candidate(severity, centre)))
             scored = scored.withColumnRenamed("rawPrediction", f"_margins_{severity}")
         scores = F.array(*(vector_to_array(f"_margins_{severity}")[1] for severity in classes))
         winner = best_class(F.col("_scores"), {fold: classes}).alias("predicted_severity")
@@ -131,8 +143,9 @@ class BoostedClassifier(_Boosting):
     """Boosted trees under log loss that score each category against the rest.
 
     MLlib boosts two classes only. Instead of one ensemble per category, a single one learns from
-    each row paired with each candidate severity, which it sees as one more input (Schapire and
-    Singer, 1999). That takes a sixth of the Spark jobs, and neighbouring categories share splits.
+    each row paired with each candidate severity (Schapire and Singer, 1999), in a sixth of the Spark
+    jobs. A pair's inputs are measured from the candidate's mean. Otherwise every split would keep a
+    row's one right and five wrong pairs together, and with balanced weights none would gain anything.
     """
 
     balanced: bool = False
@@ -144,8 +157,9 @@ class BoostedClassifier(_Boosting):
             booster = GBTClassifier(
                 stepSize=self.learning_rate, minInstancesPerNode=min_pairs, weightCol="weight", **self._settings()
             )
-            trees = booster.fit(training.shared(_category_examples, fold, self.balanced))
-            return trees.setPredictionCol("").setProbabilityCol("")
+            scorer = booster.fit(training.shared(_category_examples, fold, self.balanced))
+            return scorer.setPredictionCol("").setProbabilityCol("")
 
         fitted = in_parallel(training.rows.sparkSession, fit_fold, training.folds)
-        return BoostedCategoryModel(dict(zip(training.folds, fitted, strict=True)), training.classes)
+        trees = dict(zip(training.folds, fitted, strict=True))
+        return BoostedCategoryModel(trees, training.classes, _class_centres(training))

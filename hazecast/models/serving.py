@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +17,10 @@ from hazecast.standard import Scale
 ANSWER = ("forecast_date", "aqi", "category", "advisory")
 
 
+class NoFeaturesError(LookupError):
+    """A city has no feature row on the day from which a forecast was asked for."""
+
+
 def forecast(features: DataFrame, champions: Champions, scale: Scale) -> DataFrame:
     """For each feature row, the next day's AQI to one decimal, its category and that category's advisory.
 
@@ -37,13 +40,12 @@ def forecast(features: DataFrame, champions: Champions, scale: Scale) -> DataFra
 
 def forecast_one(
     features: DataFrame, champions: Champions, scale: Scale, city_id: str, base_date: dt.date
-) -> dict[str, Any]:
-    """The :func:`forecast` for one city from one day. Raises :class:`LookupError` without such a feature row."""
+) -> DataFrame:
+    """The :func:`forecast` for one city from one day. Raises :class:`NoFeaturesError` without such a row."""
     row = features.where((F.col("city_id") == city_id) & (F.col("date") == base_date))
-    found = forecast(row, champions, scale).first()
-    if found is None:
-        raise LookupError(f"There are no features for {city_id!r} on {base_date}.")
-    return found.asDict()
+    if row.isEmpty():
+        raise NoFeaturesError(f"There are no features for {city_id!r} on {base_date}.")
+    return forecast(row, champions, scale)
 
 
 def answer_requests(requests: DataFrame, features: DataFrame, champions: Champions, scale: Scale) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any, Protocol, TypeVar
+from typing import Any, NamedTuple, Protocol, TypeVar
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -62,6 +62,23 @@ class TrainingSet:
             return self._shared[key]
 
 
+class ClassMoments(NamedTuple):
+    """The inputs' means and population variances, with a row for each class that a fold has."""
+
+    means: np.ndarray
+    variances: np.ndarray
+
+
+def class_moments(training: TrainingSet) -> dict[int, ClassMoments]:
+    """The :class:`ClassMoments` of every fold, from one aggregation."""
+    values = training.rows.select("fold", "target_severity", F.posexplode("inputs").alias("input", "x"))
+    observed = sorted(values.groupBy("fold", "target_severity", "input").agg(F.avg("x"), F.var_pop("x")).collect())
+    return {
+        fold: ClassMoments(*np.array([row[-2:] for row in observed if row.fold == fold]).T.reshape(2, len(classes), -1))
+        for fold, classes in training.classes.items()
+    }
+
+
 class Model(Protocol):
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_aqi`` or ``predicted_severity`` to rows with the :data:`ROW_KEY` and ``inputs``."""
