@@ -7,6 +7,8 @@ if there are none yet.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.functions.aqi import category_name
@@ -53,6 +55,15 @@ def serve_forecasts(spark: SparkSession, data_dir: str, models: str | None = Non
     return serving.answer_requests(requests, read_features(tables), load_champions(tables, models), tables.scale)
 
 
+def forecast_city(
+    spark: SparkSession, data_dir: str, city_id: str, base_date: dt.date, models: str | None = None
+) -> DataFrame:
+    """Forecast one city's day after ``base_date``, reading only that city's rows. Fails without enough history."""
+    tables = Tables(spark, data_dir)
+    rows = features.forecastable_rows(tables.read("city_days"), tables.scale)
+    return serving.forecast_one(rows, load_champions(tables, models), tables.scale, city_id, base_date)
+
+
 def forecast_all_cities(
     spark: SparkSession, data_dir: str, output: str | None = None, models: str | None = None
 ) -> DataFrame:
