@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -54,8 +57,8 @@ def frame(spark: SparkSession, records: Iterable[Record], schema: StructType | s
     return spark.createDataFrame(arrow_table(records, schema), schema)
 
 
-def write_tables(folder: Path, **tables: Iterable[Record]) -> str:
-    """A data folder with the given tables, the CPCB standard, and no rows in any other table."""
+def write_tables(folder: Path, **tables: Iterable[Record] | None) -> str:
+    """A data folder with the given tables, the CPCB standard, and no rows in any other. ``None`` leaves one out."""
     standard = {
         "aqi_breakpoints": [
             {"pollutant": pollutant, "severity": severity, **band._asdict()}
@@ -69,10 +72,18 @@ def write_tables(folder: Path, **tables: Iterable[Record]) -> str:
     }
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in TABLE_SCHEMAS.items():
-        pq.write_table(arrow_table((standard | tables).get(name, []), schema), folder / f"{name}.parquet")
+        if (records := (standard | tables).get(name, [])) is not None:
+            pq.write_table(arrow_table(records, schema), folder / f"{name}.parquet")
     return str(folder)
 
 
+def deliver(folder: str, table: str, records: Iterable[Record]) -> None:
+    """Let one more file arrive in a table that is a folder."""
+    path = Path(folder, f"{table}.parquet")
+    path.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(records, TABLE_SCHEMAS[table]), path / f"{len(stored_files(path))}.parquet")
+
+
 def column(rows: DataFrame, name: str, order: str | Sequence[str] = "date") -> list[Any]:
     return [row[name] for row in rows.orderBy(order).collect()]
 
@@ -125,3 +136,23 @@ def assert_matches_sql(actual: DataFrame | pa.Table, connection: Any, sql: str)
     found = [(field.name, _DUCKDB_TYPES[str(field.type)]) for field in table.schema]
     assert found == declared, f"{found} != {declared}"
     assert_same_rows(table, connection.sql(sql).fetchall())
+
+
+def stored_files(folder: str | Path) -> set[Path]:
+    """The Parquet files under a folder. Spark names them anew with every write."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
+@contextmanager
+def stop_at(owner: Any, function: str, call: int = 1) -> Iterator[None]:
+    """Expect the block to be cut off, as if by a crash, on its ``call``-th call of a function."""
+    original, calls = getattr(owner, function), itertools.count(1)
+
+    def failing(*arguments: Any, **named: Any) -> Any:
+        if next(calls) == call:
+            raise RuntimeError("stopped on purpose")
+        return original(*arguments, **named)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(owner, function, failing)
+        yield
