@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +18,17 @@ _MAX_COLLECTED_SUMS = 64
 _SUMS_SCHEMA = "fold int, total binary"
 
 
-def by_fold(parameters: Mapping[int, ArrayLike]) -> Column:
-    """The flattened parameters of each row's ``fold``, as a literal array. A single fold needs no such column."""
-    arrays = {fold: f"array({', '.join(map(double_sql, np.ravel(values)))})" for fold, values in parameters.items()}
-    if len(arrays) == 1:
-        return F.expr(*arrays.values())
-    return F.expr(f"CASE fold {' '.join(f'WHEN {fold} THEN {array}' for fold, array in arrays.items())} END")
+def by_fold(parameters: Mapping[int, ArrayLike], container: Literal["array", "struct"] = "array") -> Column:
+    """The flattened parameters of each row's ``fold``, as a literal. A single fold needs no such column.
+
+    A struct's fields are ``col1``, ``col2`` and so on. Reading many of them generates far less code
+    than reading an array, which checks its bounds every time.
+    """
+    *others, (_, last) = (
+        (fold, f"{container}({', '.join(map(double_sql, np.ravel(values)))})") for fold, values in parameters.items()
+    )
+    cases = " ".join(f"WHEN {fold} THEN {values}" for fold, values in others)
+    return F.expr(f"CASE fold {cases} ELSE {last} END" if others else last)
 
 
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

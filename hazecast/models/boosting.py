@@ -43,7 +43,7 @@ def _class_centres(training: TrainingSet) -> dict[int, np.ndarray]:
 
 
 def _as_candidate(severity: int, centre: Sequence[float]) -> Column:
-    """What the trees see of a row when they judge one severity: the inputs relative to its centre, and itself."""
+    """What the trees see of a row when they score one severity: the inputs relative to its centre, and itself."""
     offsets = f"zip_with(inputs, array({', '.join(map(double_sql, centre))}), (x, mean) -> x - mean)"
     return array_to_vector(F.expr(f"concat({offsets}, array({double_sql(severity)}))"))
 

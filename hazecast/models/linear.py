@@ -26,11 +26,10 @@ _CONVERGED = 1e-12
 _NO_VARIANCE = 1e-11
 
 
-def linear_sql(coefficients: str, row: int = 0) -> str:
-    """SQL for ``inputs`` times one row of a flattened matrix, whose last column is the intercept."""
-    start = row * (len(INPUTS) + 1)
-    terms = [f"inputs[{i}] * {coefficients}[{start + i}]" for i in range(len(INPUTS))]
-    return " + ".join([*terms, f"{coefficients}[{start + len(INPUTS)}]"])
+def linear_sql(coefficients: str) -> str:
+    """SQL for ``inputs`` times an array of weights, plus the intercept that ends that array."""
+    products = f"transform(inputs, (x, i) -> x * {coefficients}[i])"
+    return f"aggregate({products}, {coefficients}[{len(INPUTS)}], (total, product) -> total + product)"
 
 
 @dataclass(frozen=True)

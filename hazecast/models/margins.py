@@ -22,6 +22,7 @@ from hazecast.models.training import TrainingSet, best_class
 _WIDTH = len(INPUTS) + 1
 # The search ends when a full step promises to lower the loss by less than this share.
 _CONVERGED = 1e-9
+_DAMPING = 1e-9
 
 LossTerms = tuple[float, np.ndarray, np.ndarray]
 
@@ -34,13 +35,10 @@ class LinearClassifier:
     classes: Mapping[int, Sequence[int]]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        n_scores = max(map(len, self.classes.values()))
-        # A fold with fewer classes repeats its rows, and the copies lose every tie.
-        padded = {fold: np.resize(matrix, (n_scores, _WIDTH)) for fold, matrix in self.coefficients.items()}
-        scores = F.expr(f"array({', '.join(linear_sql('_w', row) for row in range(n_scores))})")
+        lines = f"transform(sequence(1, size(_w), {_WIDTH}), start -> slice(_w, start, {_WIDTH}))"
         return (
-            rows.withColumn("_w", by_fold(padded))
-            .withColumn("_scores", scores)
+            rows.withColumn("_w", by_fold(self.coefficients))
+            .withColumn("_scores", F.expr(f"transform({lines}, line -> {linear_sql('line')})"))
             .withColumn("predicted_severity", best_class(F.col("_scores"), self.classes))
             .drop("_w", "_scores")
         )
@@ -70,8 +68,9 @@ class _NewtonSearch:
             return
         gradient = gradient + self.is_penalised * trial
         hessian = hessian.reshape(len(trial), -1) + np.diag(self.is_penalised)
-        # The intercepts are free, so the Hessian can be singular along them.
-        self.step = -np.linalg.pinv(hessian, rcond=1e-13, hermitian=True) @ gradient
+        # The loss can be flat along the free intercepts. A little damping shortens steps, but moves no minimum.
+        damping = _DAMPING * hessian.diagonal().max() * np.diag(1 - self.is_penalised)
+        self.step = -np.linalg.solve(hessian + damping, gradient)
         self.best, self.best_objective = trial, objective
         self.is_done = -gradient @ self.step <= _CONVERGED * max(objective, 1.0)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -74,13 +75,14 @@ class Preparation:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``inputs``, an array in the order of :data:`INPUTS`."""
-        width = len(Scaling._fields)
+        fields = (f"_p.col{number}" for number in itertools.count(1))
         # Adding zero turns the -0.0 of a negative value times a gain of 0 into 0.0.
         inputs = ", ".join(
-            f"(coalesce({raw}, _p[{width * i}]) - _p[{width * i + 1}]) * _p[{width * i + 2}] + 0D"
-            for i, raw in enumerate(_RAW_INPUTS.values())
+            f"(coalesce({raw}, {fill}) - {centre}) * {gain} + 0D"
+            for raw, fill, centre, gain in zip(_RAW_INPUTS.values(), fields, fields, fields)
         )
-        return rows.withColumn("_p", by_fold(self.scalings)).withColumn("inputs", F.expr(f"array({inputs})")).drop("_p")
+        scaled = rows.withColumn("_p", by_fold(self.scalings, "struct"))
+        return scaled.withColumn("inputs", F.expr(f"array({inputs})")).drop("_p")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the statistics as JSON, by fold and input name."""

@@ -183,7 +183,8 @@ def audit_feature_table(features: DataFrame, city_days: DataFrame) -> DataFrame:
     """
     offset, aqi = F.col("offset"), F.col("aqi")
     truth = (
-        city_days.select("city_id", "date", finite("aqi").alias("aqi"), F.explode(F.lit([-2, -1, 0, 1])).alias("offset"))
+        city_days.select("city_id", "date", finite("aqi").alias("aqi"))
+        .withColumn("offset", F.explode(F.lit([-2, -1, 0, 1])))
         .groupBy("city_id", F.date_sub("date", offset).alias("date"))
         .agg(
             F.max(F.when(offset == 1, aqi)).alias("true_target"),
@@ -191,5 +192,5 @@ def audit_feature_table(features: DataFrame, city_days: DataFrame) -> DataFrame:
             F.avg(F.when(offset <= 0, aqi)).alias("true_mean"),
         )
     )
-    claimed = features.selectExpr("city_id", "date", "target_aqi AS target", "aqi_lag_1 AS lag", "aqi_roll_mean_3 AS mean")
+    claimed = features.withColumnsRenamed({"target_aqi": "target", "aqi_lag_1": "lag", "aqi_roll_mean_3": "mean"})
     return _count_wrong(claimed.join(truth, list(schemas.CITY_DAY_KEY), "left"), F.lit(True))

@@ -61,8 +61,10 @@ def table_diff(old: DataFrame, new: DataFrame, keys: Sequence[str], schema: Stru
     return (
         packed(old, "old")
         .join(packed(new, "new"), list(keys), "full")
-        .select(*keys, difference.alias("difference"), F.when(difference == "changed", changed).alias("changed_columns"))
+        .withColumn("difference", difference)
+        .withColumn("changed_columns", F.when(difference == "changed", changed))
         .where(~F.col("changed_columns").eqNullSafe(""))
+        .drop("old", "new")
     )
 
 

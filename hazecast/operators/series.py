@@ -85,11 +85,11 @@ def null_runs(grid: DataFrame, keys: Sequence[str], columns: Sequence[str], limi
         .alias(name)
         for name in columns
     ]
-    length = F.col("length")
+    by_column, length = F.map_from_arrays(F.lit(list(columns)), F.array(*columns)), F.col("length")
     return (
         grid.withColumn("_place", F.row_number().over(in_order).cast("bigint"))
         .select(*keys, *lengths)
-        .select(*keys, F.explode(F.map_from_arrays(F.lit(list(columns)), F.array(*columns))).alias("column_name", "length"))
+        .select(*keys, F.explode(by_column).alias("column_name", "length"))
         .groupBy(*keys, "column_name")
         .agg(
             F.count_if(length > 0).alias("n_runs"),

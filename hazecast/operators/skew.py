@@ -7,8 +7,9 @@ split only after it has been found to be hot.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,16 +34,19 @@ def _row_bytes(schema: T.StructType) -> Column:
 
 
 class Lookup:
-    """The side of a join that has few rows per key, computed once and measured on the way."""
+    """The side of a join that has few rows per key, computed once and measured before it is used."""
 
     def __init__(self, rows: DataFrame) -> None:
-        size = Observation()
-        measures = F.count("*").alias("n_rows"), F.sum(_row_bytes(rows.schema)).alias("n_bytes")
-        self.rows = materialize(rows.observe(size, *measures))
-        measured = size.get
-        limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self.is_empty = measured["n_rows"] == 0
-        self.fits_broadcast = (measured["n_bytes"] or 0) <= limit
+        self.rows = materialize(rows)
+
+    @cached_property
+    def is_empty(self) -> bool:
+        return self.rows.isEmpty()
+
+    @cached_property
+    def fits_broadcast(self) -> bool:
+        limit = int(self.rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        return (self.rows.agg(F.sum(_row_bytes(self.rows.schema))).first()[0] or 0) <= limit
 
     @property
     def hinted(self) -> DataFrame:

@@ -114,7 +114,7 @@ SELECT city_id, count(*) AS n_test_rows, min(date) AS first_date
 FROM features ANTI JOIN train USING (city_id) GROUP BY city_id"""
 
 TIME_SERIES_FOLDS = f"""{WITH_FEATURES},
-numbered AS (SELECT city_id, date, row_number() OVER (ORDER BY date, city_id) AS place, count(*) OVER () AS n FROM train),
+numbered AS (SELECT *, row_number() OVER (ORDER BY date, city_id) AS place, count(*) OVER () AS n FROM train),
 members AS (
     SELECT *, place <= n - (6 - fold) * (n // 6) AS trains
     FROM (SELECT *, unnest([1, 2, 3, 4, 5]) AS fold FROM numbered) WHERE n >= 6 AND place <= n - (5 - fold) * (n // 6)

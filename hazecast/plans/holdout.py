@@ -1,4 +1,4 @@
-"""Jobs that fit models on the training period and judge them on the hold-out that follows it."""
+"""Jobs that fit models on the training period and score them on the hold-out that follows it."""
 
 from __future__ import annotations
 
@@ -35,7 +35,8 @@ def holdout_fold(tables: Tables) -> Folds:
 
 
 def _persistence_on_holdout(split_rows: DataFrame, tables: Tables, metric: Callable[..., DataFrame]) -> DataFrame:
-    return metric(split_rows.where("split = 'test'"), [], "target_bucket", "aqi_bucket", tables.scale)
+    test = split_rows.where("split = 'test'")
+    return metric(test, ["split"], "target_bucket", "aqi_bucket", tables.scale).drop("split")
 
 
 def persistence_baseline(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -180,7 +181,7 @@ def regression_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classification_finalists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Judge the two balanced finalists against persistence on the hold-out, above all on Severe days.
+    """Compare the two balanced finalists with persistence on the hold-out, above all on Severe days.
 
     The confusion matrices of all three are stored as ``<output>/confusion_matrix``.
     """

@@ -39,7 +39,8 @@ densities AS (
     FROM cells WHERE split = 'train' GROUP BY 1, 2
 ),
 scores AS (
-    SELECT city_id, date, target_bucket, category, ln(max(n)) - sum(ln(variance) + (x - mean) ^ 2 / variance) / 2 AS score
+    SELECT city_id, date, target_bucket, category,
+           ln(max(n)) - sum(ln(variance) + (x - mean) ^ 2 / variance) / 2 AS score
     FROM cells JOIN densities USING (input) WHERE split = 'test' GROUP BY ALL
 )
 SELECT city_id, date, target_bucket, category AS predicted_bucket FROM scores JOIN aqi_categories USING (category)

@@ -98,7 +98,9 @@ SELECT city_id, date, (aqi + lag(aqi) OVER days + lag(aqi, 2) OVER days + lead(a
        lead(aqi) OVER days, lag(aqi) OVER days, (aqi + lag(aqi) OVER days + lag(aqi, 2) OVER days) / 3
 FROM {_CITY_DAYS} WINDOW days AS (PARTITION BY city_id ORDER BY date)""")
 
-FEATURE_AUDIT = WITH_FEATURES + _audit("SELECT city_id, date, true, target_aqi, aqi_lag_1, aqi_roll_mean_3 FROM features")
+FEATURE_AUDIT = WITH_FEATURES + _audit(
+    "SELECT city_id, date, true, target_aqi, aqi_lag_1, aqi_roll_mean_3 FROM features"
+)
 
 STAGE_SUMMARY = f"""{WITH_FEATURES}
 SELECT 'hourly' AS stage, count(*) AS n_rows, count(DISTINCT station) AS n_entities,

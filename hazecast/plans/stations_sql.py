@@ -84,7 +84,8 @@ QUALIFY line_no = min(line_no) OVER (PARTITION BY station, datetime)"""
 
 def _rolled(readings: str) -> str:
     means = each("CASE WHEN count({0}) OVER recent >= 6 THEN avg({0}) OVER recent END AS {0}_mean", ["co", "o3"])
-    return f"SELECT *, {means} FROM ({readings}) WINDOW recent AS (PARTITION BY station ORDER BY datetime ROWS 7 PRECEDING)"
+    return f"""
+SELECT *, {means} FROM ({readings}) WINDOW recent AS (PARTITION BY station ORDER BY datetime ROWS 7 PRECEDING)"""
 
 
 def _station_days(readings: str) -> str:

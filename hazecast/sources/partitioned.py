@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hazecast.operators.skew import Lookup
 from hazecast.session import materialize
 from hazecast.sources import files
 from hazecast.sources.sinks import require_replaceable, write_table
@@ -72,8 +73,11 @@ class PartitionedTable:
         The stored row's ``compared`` columns are added as the struct ``stored``, null for a new key,
         and the SQL condition ``wins`` decides between the two. No other stored column is read.
         """
-        stored = self.read(self.partitions_of(rows)).select(*keys, F.struct(*compared).alias("stored"))
-        return materialize(rows.join(stored, list(keys), "left").where(f"stored IS NULL OR ({wins})"))
+        arrived = Lookup(rows)
+        stored = self.read(self.partitions_of(arrived.rows)).select(*keys, F.struct(*compared).alias("stored"))
+        # A small delivery picks out its rivals where they lie, and the stored keys aren't shuffled.
+        rivals = arrived.join(stored, keys, "semi") if arrived.fits_broadcast else stored
+        return materialize(arrived.rows.join(rivals, list(keys), "left").where(f"stored IS NULL OR ({wins})"))
 
     def upsert(self, winners: DataFrame, keys: Sequence[str]) -> None:
         """Store :meth:`winners`. A partition is rewritten only if it loses a row; the others are appended to.

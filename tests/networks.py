@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
 import random
 from typing import Any
 
+from hazecast.operators.ingest import HEADERS
 from hazecast.schemas import HOUR_COUNTS, MODEL_POLLUTANTS, POLLUTANTS
-from tests.helpers import category_of, day, hour
+from tests.helpers import SCALE, category_of, day, hour
 
 
 def _reading(rng: random.Random, typical: float) -> float | None:
@@ -72,9 +74,77 @@ def made_up_cities(n_more: int = 0) -> list[dict[str, Any]]:
 def made_up_requests() -> list[dict[str, Any]]:
     """Requests for :func:`made_up_cities`: many for one day, retries, and some that can't be answered."""
     asked = [("Ash, North", day(number, dt.date(2022, 5, 1))) for number in [0] * 10 + list(range(30))]
-    asked += [("ash, North", dt.date(2022, 5, 1)), ("Ash, North", dt.date(1999, 1, 1)), ("Zed, North", None), (None, None)]
+    asked += [("ash, North", dt.date(2022, 5, 1)), ("Ash, North", dt.date(1999, 1, 1))]
+    asked += [("Zed, North", None), (None, None)]
     requests = [
         {"request_id": number, "requested_at": hour(number), "city_id": city_id, "base_date": base_date}
         for number, (city_id, base_date) in enumerate(asked)
     ]
     return requests + requests[::7]
+
+
+def _made_up_lines(rng: random.Random) -> list[dict[str, Any]]:
+    def field() -> str:
+        return rng.choice([str(_reading(rng, 40))] * 40 + ["", "NA", '"12,5"', '"7"', " 3 ", '"a ""b"", c"'])
+
+    rows = []
+    for name in ("A1.csv", "a1.csv", "A1 .csv", "B2.csv", "C3.csv", ".csv", "D4.CSV", "E5.csv.csv"):
+        header = rng.sample([*HEADERS.values(), "Remarks", "CO (ug/m3)"], 14)
+        lines = [header]
+        for _ in range(rng.choice([0, 80, 80, 80])):
+            time = rng.choice([str(hour(rng.randrange(60)))] * 12 + ["", "2020-13-01 00:00:00", "From Date"])
+            fields = [time if text == "From Date" else field() for text in header]
+            lines.append([*fields, "surplus"][: rng.choice([14] * 8 + [0, 5, 15])])
+        rows += [{"file_name": name, "line_no": 3 * i - 7, "line_text": ",".join(line)} for i, line in enumerate(lines)]
+    return rows
+
+
+def _made_up_archive(rng: random.Random) -> list[dict[str, Any]]:
+    places = [("Newtown", "North")] * 2 + [("Newtown", "South"), ("A, B", "C"), ("A", "B, C"), ("", ""), ("É", "North")]
+    rows = []
+    for number, (city, state) in enumerate(places):
+        for date in (day(i, dt.date(2017, 11, 1)) for i in range(1050 if number < 6 else 1) if i % 300 < 280):
+            values = {name: _reading(rng, 3 if name == "co" else 70) for name in POLLUTANTS}
+            place = {"city": "Moved" if rng.random() < 0.01 else city, "state": state}
+            rows.append(station_day(f"S{number}", date, **values | place | {"benzene": 0.1, "xylene": None}))
+    return rows
+
+
+def _made_up_log(rng: random.Random, n_runs: int) -> list[dict[str, Any]]:
+    labels = [*SCALE.names, "Good", "Good", "severe", "", None]
+    return [
+        {"run_id": rng.randrange(1, n_runs + 1), "fold": rng.randrange(-1, 7), "city_id": "Ash", "date": day(0)}
+        | {"actual_aqi": rng.choice([0.1, _reading(rng, 100)]), "predicted_aqi": _reading(rng, 300)}
+        | {"actual_bucket": rng.choice(labels), "predicted_bucket": rng.choice(labels)}
+        for _ in range(25 * n_runs)
+    ]
+
+
+def made_up_network(seed: int) -> dict[str, list[dict[str, Any]]]:
+    """Every input table, with nulls, repeats, look-alike names and constant or empty columns."""
+    rng = random.Random(seed)
+    archive = _made_up_archive(rng)
+    faults = [{}, {"pm25": 1.0}, {"city": "Moved"}, {"city": None}, {"date": None}, {"co_n": None}, {"date": day(400)}]
+    codes = [None, "", "A1", "A1", "a1", "B2", "B2", "C3", "D4", "E5.csv", "F6"]
+    runs = itertools.product(["value", "category"], ["persistence", "ridge"], [False, True], ["default", "alpha=9"])
+    return {
+        "station_registry": [
+            {"entry_no": i, "file_name": code}
+            | {"city": "Velmorath" if i % 4 else None, "state": "North" if i % 5 else None}
+            for i, code in enumerate(rng.sample(codes, len(codes)))
+        ],
+        "station_lines": _made_up_lines(rng),
+        "hourly_readings": made_up_feed(rng, 600),
+        "station_days": archive,
+        "station_day_revisions": [
+            row | {"revision_id": i, "revised_at": hour(0)} | rng.choice(faults)
+            for i, row in enumerate(rng.choices(archive[::40], k=150))
+        ],
+        "city_days": made_up_cities(),
+        "forecast_requests": made_up_requests(),
+        "prediction_log": _made_up_log(rng, n_runs=16),
+        "model_runs": [
+            {"run_id": i, "task": task, "model": model, "balanced": balanced, "setting": setting}
+            for i, (task, model, balanced, setting) in enumerate(runs)
+        ],
+    }

@@ -49,7 +49,8 @@ def test_runs_of_nulls_count_at_both_ends(spark):
 
 
 def test_a_day_without_an_aqi_loses_its_readings_and_stays_unlabelled(spark):
-    days = archive(spark, station_day("A", day(0)), station_day("A", day(1), pm25=300, so2=None), station_day("A", day(2)))
+    too_little = station_day("A", day(1), pm25=300, so2=None)
+    days = archive(spark, station_day("A", day(0)), too_little, station_day("A", day(2)))
     cleaned = cleaning.city_series(days, CPCB, CleaningRules(min_days=2))
     assert column(cleaned, "pm25") == [45, 45, 45]
     assert column(cleaned, "aqi_bucket") == ["Satisfactory", None, "Satisfactory"]

@@ -14,7 +14,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 def test_raw_files_become_a_table_that_the_next_job_reads(spark, tmp_path, capsys):
     # The registry and the station file are made up for this test.
     (tmp_path / "raw").mkdir()
-    (tmp_path / "raw" / "A1.csv").write_text("From Date,PM2.5 (ug/m3),NO2 (ug/m3),SO2 (ug/m3)\n2020-01-01 00:00:00,60,1,1")
+    header = "From Date,PM2.5 (ug/m3),NO2 (ug/m3),SO2 (ug/m3)"
+    (tmp_path / "raw" / "A1.csv").write_text(f"{header}\n2020-01-01 00:00:00,60,1,1")
     (tmp_path / "registry.csv").write_text("file_name,city,state\nA1,Newtown,North")
     sources = ["--stations-dir", f"{tmp_path}/raw", "--registry-csv", f"{tmp_path}/registry.csv"]
     data = f"{tmp_path}/data"

@@ -77,7 +77,8 @@ def test_the_row_audit_finds_what_an_absent_date_would_shift(spark):
 def test_the_table_audit_finds_a_series_that_changed_after_the_build(spark):
     built = features.feature_rows(series(spark, rising(15)), SCALE)
     assert by_key(features.audit_feature_table(built, series(spark, rising(15)))) == {"Ash, North": (7, 0, 0, 0)}
-    assert by_key(features.audit_feature_table(built, series(spark, rising(15) | {9: 5}))) == {"Ash, North": (7, 1, 1, 3)}
+    changed = series(spark, rising(15) | {9: 5})
+    assert by_key(features.audit_feature_table(built, changed)) == {"Ash, North": (7, 1, 1, 3)}
 
 
 def test_folds_expand_and_cut_by_row(spark, configure):

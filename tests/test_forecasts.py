@@ -1,6 +1,5 @@
 """Saving, loading and serving the models, and the job that runs every stage."""
 
-import datetime as dt
 import math
 import random
 
@@ -43,7 +42,8 @@ def rows(cities_dir):
 def fitted(spark, cities_dir, tmp_path_factory, small_ensembles):
     """The folder of the saved models, and what they predict for each city and date."""
     folder = str(tmp_path_factory.mktemp("models"))
-    return folder, {(row.city_id, row.date): row for row in forecasts.fit_champions(spark, cities_dir, folder).collect()}
+    scored = forecasts.fit_champions(spark, cities_dir, folder).collect()
+    return folder, {(row.city_id, row.date): row for row in scored}
 
 
 @pytest.fixture
@@ -124,10 +124,12 @@ def test_without_saved_models_they_are_fitted_once(spark, cities_dir, fitted, mo
 
 
 @pytest.mark.usefixtures("no_fitting")
-def test_all_cities_are_forecast_from_their_newest_day_with_a_history(spark, cities_dir, fitted, rows, tmp_path):
+def test_all_cities_are_forecast_from_their_newest_day_with_a_history(spark, cities_dir, fitted, tmp_path):
     forecasts.forecast_all_cities(spark, cities_dir, str(tmp_path), fitted[0])
     stored = {row.city_id: row for row in spark.read.parquet(str(tmp_path)).collect()}
-    labelled = {(row["city_id"], row["date"]) for row in made_up_cities() if row["aqi"] >= 0 and row["aqi_bucket"] in ADVISORIES}
+    labelled = {
+        (row["city_id"], row["date"]) for row in made_up_cities() if row["aqi"] >= 0 and row["aqi_bucket"] in ADVISORIES
+    }
     usable = sorted(key for key in labelled if all((key[0], day(-back, key[1])) in labelled for back in range(8)))
     assert {city_id: row.base_date for city_id, row in stored.items()} == dict(usable)
 

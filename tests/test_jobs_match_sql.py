@@ -2,12 +2,17 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
 from hazecast.cli import jobs
+from hazecast.operators.quality import DataQualityError
 from hazecast.plans import stations_sql, streams
-from tests.helpers import assert_matches_sql, duck
+from hazecast.session import in_parallel
+from tests.helpers import assert_matches_sql, duck, write_tables
+from tests.networks import made_up_network
 
 
 def statement_of(job):
@@ -17,24 +22,52 @@ def statement_of(job):
 
 STATED = {name: job for name, job in jobs().items() if statement_of(job)}
 
+# These refuse to publish a table without rows, or have no rows to fit a model on.
+NEED_ROWS = {
+    "load_hourly",
+    "load_selected_cities",
+    "build_daily_aqi",
+    "aggregate_station_days",
+    "clean_city_days",
+    "refresh_city_days",
+    "build_features",
+    "regress_knn",
+    "classify_gaussian_nb",
+}
 
-@pytest.fixture(scope="module")
-def sample_db(sample_dir):
-    return duck(sample_dir)
+
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def network(request, spark, sample_dir, tmp_path_factory):
+    """The kind of data, a DuckDB connection to it, and each job's result on it. The jobs run side by side."""
+    kind = request.param
+    folder = sample_dir
+    if kind != "sample":
+        folder = write_tables(tmp_path_factory.mktemp(kind), **(made_up_network(seed=1) if kind == "odd" else {}))
+    selected = {item.callspec.params.get("name") for item in request.session.items if "network" in item.fixturenames}
+    with ThreadPoolExecutor(4) as pool:
+        run = partial(pool.submit, lambda job: job(spark, folder).toArrow())
+        yield kind, duck(folder), {name: run(job) for name, job in STATED.items() if name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement(spark, sample_dir, sample_db, name):
-    assert_matches_sql(STATED[name](spark, sample_dir), sample_db, statement_of(STATED[name]))
+def test_job_matches_its_statement(network, name):
+    kind, connection, results = network
+    if kind == "empty" and name in NEED_ROWS:
+        with pytest.raises(DataQualityError, match="empty|too few rows"):
+            results[name].result()
+    else:
+        assert_matches_sql(results[name].result(), connection, statement_of(STATED[name]))
 
 
-@pytest.mark.parametrize(
-    "name", ["load_hourly", "aggregate_station_days", "city_aqi_stats", "recent_history", "station_day_diff"]
-)
-def test_job_matches_when_keys_are_hot_and_nothing_is_broadcast(spark, sample_dir, sample_db, as_if_large, name):
+def test_jobs_match_when_keys_are_hot_and_nothing_is_broadcast(spark, sample_dir, as_if_large):
     as_if_large(group_rows=20, broadcast=False)
-    assert_matches_sql(STATED[name](spark, sample_dir), sample_db, statement_of(STATED[name]))
+    names = ["load_hourly", "aggregate_station_days", "city_aqi_stats", "recent_history", "refresh_city_days"]
+    results = in_parallel(spark, lambda name: STATED[name](spark, sample_dir).toArrow(), names)
+    for name, result in zip(names, results, strict=True):
+        assert_matches_sql(result, duck(sample_dir), statement_of(STATED[name]))
 
 
-def test_streamed_station_days_match_the_batch_statement(spark, sample_dir, sample_db):
-    assert_matches_sql(streams.stream_station_days(spark, sample_dir), sample_db, stations_sql.AGGREGATE_STATION_DAYS)
+def test_streamed_station_days_match_the_batch_statement(spark, sample_dir):
+    streamed = streams.stream_station_days(spark, sample_dir)
+    assert_matches_sql(streamed, duck(sample_dir), stations_sql.AGGREGATE_STATION_DAYS)

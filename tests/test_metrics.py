@@ -24,7 +24,8 @@ def calls(spark):
 
 
 def test_value_scores_skip_missing_numbers_and_have_no_r2_for_a_constant_truth(spark):
-    pairs = [("a", 10, 13), ("a", 20, 16), ("a", math.nan, 1), ("a", 1, math.inf), ("c", None, 1)] + [("b", 0.1, 0.4)] * 9
+    pairs = [("a", 10, 13), ("a", 20, 16), ("a", math.nan, 1), ("a", 1, math.inf), ("c", None, 1)]
+    pairs += [("b", 0.1, 0.4)] * 9
     records = [{"key": key, "actual": actual, "predicted": predicted} for key, actual, predicted in pairs]
     rows = frame(spark, records, "key string, actual double, predicted double").repartition(4)
     assert_same_rows(
@@ -72,7 +73,8 @@ def value_runs(folder, fold, *runs):
 
 
 def test_tied_runs_share_a_place_and_do_not_beat_the_bar(spark, tmp_path):
-    runs = [("persistence", "default", 5), ("ridge", "default", 5 - 1e-12), ("knn", "default", 4), ("tree", "default", 6)]
+    errors = {"persistence": 5, "ridge": 5 - 1e-12, "knn": 4, "tree": 6}
+    runs = [(model, "default", error) for model, error in errors.items()]
     board = backtests.regression_scoreboard(spark, value_runs(tmp_path, 0, *runs))
     assert by_key(board.select("model", "ranking", "beats_bar")) == {
         "knn": (1, True),

@@ -43,7 +43,7 @@ def points(spark, inputs, targets, severities=None, folds=None):
         | {"target_aqi": target, "target_severity": severity}
         for i, (x, target, severity, fold) in enumerate(zip(inputs, targets, severities, folds, strict=True))
     ]
-    counts = {fold: np.bincount(np.array(severities)[np.equal(folds, fold)], minlength=6) for fold in sorted(set(folds))}
+    counts = {fold: np.bincount(np.compress(np.equal(folds, fold), severities), minlength=6) for fold in set(folds)}
     return TrainingSet(frame(spark, records, POINTS), counts)
 
 
@@ -81,7 +81,8 @@ def test_linear_classifiers_reach_the_optimum(spark, cities_dir, halves, job, lo
 
 
 def test_naive_bayes_matches_its_statement_on_odd_rows(spark, cities_dir):
-    assert_matches_sql(holdout.classify_gaussian_nb(spark, cities_dir), duck(cities_dir), holdout_sql.CLASSIFY_GAUSSIAN_NB)
+    predictions = holdout.classify_gaussian_nb(spark, cities_dir)
+    assert_matches_sql(predictions, duck(cities_dir), holdout_sql.CLASSIFY_GAUSSIAN_NB)
 
 
 def test_exact_neighbours_are_found_even_if_every_cell_is_sliced(spark, cities_dir, halves, as_if_large):
@@ -110,7 +111,8 @@ def test_pruning_among_many_cells_loses_no_neighbour(spark):
 @pytest.mark.parametrize(("n_rows", "expected"), [(300, 2.0), (3, 1.0)])
 def test_equal_distances_go_to_the_earlier_rows_and_few_rows_all_count(spark, n_rows, expected):
     training = points(spark, [[(-1) ** i] for i in range(n_rows)], range(n_rows))
-    assert column(NearestNeighbours().fit(training).predict(points(spark, [[0]], [0]).rows), "predicted_aqi") == [expected]
+    origin = points(spark, [[0]], [0]).rows
+    assert column(NearestNeighbours().fit(training).predict(origin), "predicted_aqi") == [expected]
 
 
 def test_a_branch_makes_the_best_split_at_every_node():
@@ -161,8 +163,9 @@ def test_seeded_models_do_not_depend_on_the_layout_of_their_rows(spark):
     def fit_both(learner):
         assert_same_rows(*(learner.fit(rows).predict(asked).drop("inputs") for rows in (training, shuffled)))
 
-    learners = [ForestRegressor(n_trees=8), ForestClassifier(n_trees=8, balanced=True), BoostedRegressor(5, row_share=0.7)]
-    in_parallel(spark, fit_both, learners)
+    forests = [ForestRegressor(n_trees=8), ForestClassifier(n_trees=8, balanced=True)]
+    boosters = [BoostedRegressor(n_trees=5, row_share=0.7), BoostedClassifier(n_trees=5, balanced=True)]
+    in_parallel(spark, fit_both, forests + boosters)
 
 
 def test_folds_that_lack_categories_keep_the_names_of_the_others(spark):

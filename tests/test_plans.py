@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hazecast.operators import cleaning, features, rollup
 from hazecast.plans import backtests, cities, exploration, stations
+from hazecast.plans.features import read_features
 from hazecast.sources.tables import Tables
 
 # HotSpot doesn't compile methods that are longer than this many bytes.
@@ -67,7 +68,7 @@ def test_scoreboards_read_only_the_hold_out(spark, sample_dir, plan_of):
         cities.missing_runs,
         exploration.column_missingness,
         lambda spark, folder: stations.read_readings(Tables(spark, folder)),
-        lambda spark, folder: features.feature_rows(Tables(spark, folder).read("city_days"), Tables(spark, folder).scale),
+        lambda spark, folder: read_features(Tables(spark, folder)),
     ],
 )
 def test_generated_methods_are_short_enough_to_be_compiled(spark, sample_dir, plan_of, configure, job):

@@ -69,7 +69,8 @@ def test_faults_in_a_split_are_found(spark, sound_features):
 
 
 @pytest.mark.parametrize(
-    "job", [monitoring.check_hourly, monitoring.check_station_days, monitoring.check_city_days, monitoring.leakage_audit]
+    "job",
+    [monitoring.check_hourly, monitoring.check_station_days, monitoring.check_city_days, monitoring.leakage_audit],
 )
 def test_strict_mode_fails_on_a_violation(spark, tmp_path, job):
     folder = write_tables(tmp_path, city_days=[city_day("Ash", day(i), 10 * i) for i in (1, 2, 3, 5, 6)])

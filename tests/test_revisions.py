@@ -24,8 +24,8 @@ def test_the_diff_covers_redelivered_months_and_forgives_rounding(spark, tmp_pat
         revision(4, "A", day(3)),
         revision(5, "A", day(40), city=None),
     ]
-    diff = revisions.station_day_diff(spark, write_tables(tmp_path, station_days=archive, station_day_revisions=delivery))
-    assert by_key(diff.drop("station")) == {
+    folder = write_tables(tmp_path, station_days=archive, station_day_revisions=delivery)
+    assert by_key(revisions.station_day_diff(spark, folder).drop("station")) == {
         day(1): ("changed", "state,so2,o3_n"),
         day(2): ("removed", None),
         day(3): ("added", None),
@@ -41,7 +41,7 @@ def test_a_diff_needs_the_compared_columns_on_both_sides(spark):
 def test_deliveries_in_any_order_and_repeated_give_one_archive(spark, tmp_path):
     archive = [station_day("A", day(0)), station_day("A", day(400), pm10=math.inf)]
     newer = [revision(7, "A", day(0), pm25=None), revision(8, "A", day(800)), revision(9, "A", None, city=None)]
-    older = [revision(1, "A", day(0), pm25=300), revision(2, "A", day(1), pm25=300), revision(3, "A", day(2), state=None)]
+    older = [revision(1, "A", day(0), pm25=9), revision(2, "A", day(1), pm25=9), revision(3, "A", day(2), state=None)]
     output = str(tmp_path / "out")
     for number, delivery in enumerate([newer, older, newer]):
         folder = write_tables(tmp_path / str(number), station_days=archive, station_day_revisions=delivery)

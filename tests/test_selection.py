@@ -56,7 +56,8 @@ def test_the_classification_bakeoff_ranks_with_and_without_weights(spark, cities
         exact = cv_f1(rows, partial(brute_force.linear_classifier, loss="log", balanced=balanced))
         assert f1["logistic"] == pytest.approx(exact, abs=0.005)
         assert min(f1.values()) > commonest
-    assert {model for model in scores[True] if scores[True][model] == scores[False][model]} == {"gaussian_nb", "boosted_deep"}
+    unweighted = {model for model in scores[True] if scores[True][model] == scores[False][model]}
+    assert unweighted == {"gaussian_nb", "boosted_deep"}
 
 
 def test_a_failed_fit_fails_the_comparison(spark, cities_dir):
@@ -79,11 +80,13 @@ def test_ridge_tuning_saves_and_scores_only_the_best(spark, cities_dir, rows, tm
         [(alpha, error, alpha == best, test_mae if alpha == best else None) for alpha, error in errors.items()],
     )
     saved = Forecaster.load(spark, str(tmp_path / "best")).predict(features.read_features(Tables(spark, cities_dir)))
-    np.testing.assert_allclose(column(saved, "predicted_aqi", ["date", "city_id"]), brute_force.ridge(train, rows, best))
+    predicted = column(saved, "predicted_aqi", ["date", "city_id"])
+    np.testing.assert_allclose(predicted, brute_force.ridge(train, rows, best))
 
 
 def test_logistic_tuning_measures_lift_against_the_default(spark, cities_dir, rows):
-    board = by_key(tuning.tune_logistic(spark, cities_dir).select("c", "cv_macro_f1", "cv_weighted_f1", "is_best", "macro_f1_lift"))
+    tuned = tuning.tune_logistic(spark, cities_dir)
+    board = by_key(tuned.select("c", "cv_macro_f1", "cv_weighted_f1", "is_best", "macro_f1_lift"))
     best = max(sorted(board), key=lambda c: board[c][0])
     for c, (macro_f1, weighted_f1, is_best, lift) in board.items():
         exact = cv_f1(rows, partial(brute_force.linear_classifier, loss="log", balanced=True, c=c))
@@ -124,8 +127,10 @@ def test_the_holdout_scoreboard_measures_against_persistence(spark, cities_dir,
 def test_the_finalists_severe_days_agree_with_their_confusion_matrices(spark, cities_dir, rows, tmp_path):
     _, test = brute_force.holdout(rows)
     scores = {row.model: row for row in holdout.classification_finalists(spark, cities_dir, str(tmp_path)).collect()}
-    severe = spark.read.parquet(str(tmp_path / "confusion_matrix")).where("actual = 'Severe'").drop("actual", "severity")
-    assert scores["persistence"].weighted_f1 == pytest.approx(brute_force.weighted_f1(test.target_bucket, test.aqi_bucket))
+    matrices = spark.read.parquet(str(tmp_path / "confusion_matrix"))
+    severe = matrices.where("actual = 'Severe'").drop("actual", "severity")
+    bar = brute_force.weighted_f1(test.target_bucket, test.aqi_bucket)
+    assert scores["persistence"].weighted_f1 == pytest.approx(bar)
     assert set(scores) == set(by_key(severe)) == {"persistence", "logistic", "boosted_light"}
     for model, calls in by_key(severe).items():
         assert sum(calls) == (test.target_bucket == "Severe").sum() > 0

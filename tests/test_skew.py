@@ -13,7 +13,8 @@ def facts(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, facts, as_if_large, how):
-    names = frame(spark, [{"key": key, "name": str(i)} for i, key in enumerate([0, 0, 1, 99, None])], "key long, name string")
+    records = [{"key": key, "name": str(i)} for i, key in enumerate([0, 0, 1, 99, None])]
+    names = frame(spark, records, "key long, name string")
     as_if_large(group_rows=40, broadcast=False)
     lookup = Lookup(names)
     assert not lookup.fits_broadcast

@@ -42,7 +42,8 @@ def test_estimated_quartiles_are_values_of_nearly_the_right_rank(spark, tmp_path
     place = {"reading_id": 1, "received_at": hour(0), "station": "A1", "city": "Newtown", "state": "North"}
     rows = [place | {"pm25": value} for value in [*values, None, math.nan, -math.inf]]
     rows += [place | {"co": 2.0}, place | {"pm25": 1e9, "state": None}]
-    found = by_key(monitoring.approx_pollutant_quantiles(spark, write_tables(tmp_path, hourly_readings=rows)).drop("city", "state"))
+    folder = write_tables(tmp_path, hourly_readings=rows)
+    found = by_key(monitoring.approx_pollutant_quantiles(spark, folder).drop("city", "state"))
     assert found.pop("co") == (1, 2, 2, 2, 2, 2)
     n_values, least, *estimates, most = found.pop("pm25")
     assert (found, n_values, least, most) == ({}, len(values), min(values), max(values))

@@ -39,7 +39,8 @@ def test_the_live_tables_equal_the_batch_results_after_every_batch_and_stop(spar
         assert_matches_sql(live.station_days.readings.table.read(), duck(folder), streams_sql.STREAM_HOURLY_INGEST)
         assert_matches_sql(live.station_days.table.read(), duck(folder), stations_sql.AGGREGATE_STATION_DAYS)
         assert_matches_sql(board, duck(folder), streams_sql.STREAM_CITY_AQI)
-    assert live.station_days.readings.rejected.read().count() == sum(row["datetime"] is None for row in feed + feed[:20])
+    n_without_time = sum(row["datetime"] is None for row in feed + feed[:20])
+    assert live.station_days.readings.rejected.read().count() == n_without_time
 
 
 def test_a_late_reading_makes_stale_only_the_days_of_the_next_seven(spark):
@@ -76,7 +77,9 @@ def landing(tmp_path):
 def test_each_landed_file_is_added_once(spark, tmp_path, landing):
     # The station files are made up for this test.
     states = {"A": "North", "B": "North", "Headless": "North", "Stateless": None}
-    registry = [{"entry_no": i, "file_name": code, "city": "Ash", "state": states[code]} for i, code in enumerate(states)]
+    registry = [
+        {"entry_no": i, "file_name": code, "city": "Ash", "state": states[code]} for i, code in enumerate(states)
+    ]
     folder, output = write_tables(tmp_path, station_registry=registry), str(tmp_path / "live")
 
     def follow():
