@@ -39,6 +39,11 @@ def uniform_hash(seed: int, *names: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *names), 11) / 2.0**53
 
 
+def place_of_max(values: Column) -> Column:
+    """The index, from 0, of an array's first largest element."""
+    return (F.array_position(values, F.array_max(values)) - 1).cast("int")
+
+
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``part`` as a percentage of ``whole``, null if that is 0."""
     return 100 * F.try_divide(part, whole)

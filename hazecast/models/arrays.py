@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.numbers import double_sql
+from hazecast.session import ship_package
 
 # Beyond this many tasks, partial sums are combined by this many more before they are collected.
 _MAX_COLLECTED_SUMS = 64
@@ -45,6 +46,26 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 
+def with_best_class(
+    rows: DataFrame, classes: Mapping[int, Sequence[int]], scores: Callable[[int, np.ndarray], np.ndarray]
+) -> DataFrame:
+    """Add ``predicted_severity``: of a fold's ``classes``, the one highest in ``scores(fold, inputs)``.
+
+    Ties go to the milder. As SQL, a score per class and input is too long for generated code, and
+    interpreted it takes many times as long as this detour through Arrow.
+    """
+
+    def choose(folds: pa.Array, inputs: pa.Array) -> pa.Array:
+        fold_of, matrix = to_numpy(folds), to_numpy(inputs)
+        chosen = np.empty(len(matrix), dtype=np.int32)
+        for fold in np.unique(fold_of).tolist():
+            chosen[fold_of == fold] = np.take(classes[fold], scores(fold, matrix[fold_of == fold]).argmax(axis=1))
+        return pa.array(chosen)
+
+    ship_package(rows.sparkSession)
+    return rows.withColumn("predicted_severity", F.arrow_udf(choose, "int")("fold", "inputs"))
+
+
 def _add_up(terms: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
     totals: dict[int, np.ndarray] = {}
     for fold, term in terms:

@@ -1,4 +1,4 @@
-"""Gaussian naive Bayes: one aggregation to fit, and one expression to predict."""
+"""Gaussian naive Bayes, fitted by a single aggregation."""
 
 from __future__ import annotations
 
@@ -7,11 +7,9 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hazecast.models.arrays import by_fold
-from hazecast.models.preparation import INPUTS
-from hazecast.models.training import TrainingSet, best_class, class_moments
+from hazecast.models.arrays import with_best_class
+from hazecast.models.training import TrainingSet, class_moments
 
 
 @dataclass(frozen=True)
@@ -24,17 +22,12 @@ class GaussianModel:
     classes: Mapping[int, Sequence[int]]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        peaks = {fold: prior - np.log(self.variances[fold]).sum(axis=1) / 2 for fold, prior in self.log_priors.items()}
-        parameters = {"_mean": by_fold(self.means), "_variance": by_fold(self.variances), "_peak": by_fold(peaks)}
-        at = f"k * {len(INPUTS)} + i"
-        distances = f"transform(inputs, (x, i) -> pow(x - _mean[{at}], 2) / _variance[{at}])"
-        scores = f"transform(_peak, (peak, k) -> aggregate({distances}, peak, (score, d) -> score - d / 2))"
-        return (
-            rows.withColumns(parameters)
-            .withColumn("_scores", F.expr(scores))
-            .withColumn("predicted_severity", best_class(F.col("_scores"), self.classes))
-            .drop("_scores", *parameters)
-        )
+        return with_best_class(rows, self.classes, self.log_posteriors)
+
+    def log_posteriors(self, fold: int, inputs: np.ndarray) -> np.ndarray:
+        """For each row and class, leaving out what is the same for all classes."""
+        surprise = (inputs[:, None] - self.means[fold]) ** 2 / self.variances[fold] + np.log(self.variances[fold])
+        return self.log_priors[fold] - surprise.sum(axis=2) / 2
 
 
 @dataclass(frozen=True)

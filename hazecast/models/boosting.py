@@ -14,8 +14,8 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.functions.numbers import double_sql
-from hazecast.models.training import SEED, TrainingSet, best_class, class_moments
+from hazecast.functions.numbers import double_sql, place_of_max
+from hazecast.models.training import SEED, TrainingSet, class_moments
 from hazecast.operators.reshape import union_all
 from hazecast.schemas import CITY_DAY_KEY
 from hazecast.session import in_parallel, materialize
@@ -95,7 +95,7 @@ class BoostedCategoryModel:
             scored = self.trees[fold].transform(scored.withColumn("features", _as_candidate(severity, centre)))
             scored = scored.withColumnRenamed("rawPrediction", f"_margins_{severity}")
         scores = F.array(*(vector_to_array(f"_margins_{severity}")[1] for severity in classes))
-        winner = best_class(F.col("_scores"), {fold: classes}).alias("predicted_severity")
+        winner = F.lit(list(classes))[place_of_max(F.col("_scores"))].alias("predicted_severity")
         return scored.withColumn("_scores", scores).select(*rows.columns, winner)
 
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazecast.functions.numbers import double_sql, uniform_hash
+from hazecast.functions.numbers import double_sql, place_of_max, uniform_hash
 from hazecast.models.arrays import to_lists, to_numpy
 from hazecast.models.branches import Branch, grow_branch
 from hazecast.models.preparation import INPUTS
@@ -250,4 +250,4 @@ class ForestClassifier(_Forest):
 
     def verdict(self, leaf: Column) -> Column:
         shares = F.array(*(F.sum(leaf[severity]).cast("float") for severity in SEVERITIES))
-        return (F.array_position(shares, F.array_max(shares)) - 1).cast("int").alias("predicted_severity")
+        return place_of_max(shares).alias("predicted_severity")

@@ -26,12 +26,6 @@ _CONVERGED = 1e-12
 _NO_VARIANCE = 1e-11
 
 
-def linear_sql(coefficients: str) -> str:
-    """SQL for ``inputs`` times an array of weights, plus the intercept that ends that array."""
-    products = f"transform(inputs, (x, i) -> x * {coefficients}[i])"
-    return f"aggregate({products}, {coefficients}[{len(INPUTS)}], (total, product) -> total + product)"
-
-
 @dataclass(frozen=True)
 class LinearModel:
     """For each fold, the weights of the inputs followed by the intercept."""
@@ -39,8 +33,10 @@ class LinearModel:
     coefficients: Mapping[int, np.ndarray]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        weighted = rows.withColumn("_w", by_fold(self.coefficients))
-        return weighted.withColumn("predicted_aqi", F.expr(linear_sql("_w"))).drop("_w")
+        factors = [*(f"inputs[{i}]" for i in range(len(INPUTS))), "1"]
+        total = " + ".join(f"_w.col{number} * {factor}" for number, factor in enumerate(factors, start=1))
+        weighted = rows.withColumn("_w", by_fold(self.coefficients, "struct"))
+        return weighted.withColumn("predicted_aqi", F.expr(total)).drop("_w")
 
 
 class Moments(NamedTuple):

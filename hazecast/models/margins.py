@@ -12,12 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hazecast.models.arrays import FoldSums, by_fold
-from hazecast.models.linear import linear_sql
+from hazecast.models.arrays import FoldSums, with_best_class
 from hazecast.models.preparation import INPUTS
-from hazecast.models.training import TrainingSet, best_class
+from hazecast.models.training import TrainingSet
 
 _WIDTH = len(INPUTS) + 1
 # The search ends when a full step promises to lower the loss by less than this share.
@@ -27,6 +25,10 @@ _DAMPING = 1e-9
 LossTerms = tuple[float, np.ndarray, np.ndarray]
 
 
+def _with_ones(inputs: np.ndarray) -> np.ndarray:
+    return np.column_stack([inputs, np.ones(len(inputs))])
+
+
 @dataclass(frozen=True)
 class LinearClassifier:
     """For each fold the severities that it saw, and a row of weights and an intercept for each."""
@@ -35,13 +37,10 @@ class LinearClassifier:
     classes: Mapping[int, Sequence[int]]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        lines = f"transform(sequence(1, size(_w), {_WIDTH}), start -> slice(_w, start, {_WIDTH}))"
-        return (
-            rows.withColumn("_w", by_fold(self.coefficients))
-            .withColumn("_scores", F.expr(f"transform({lines}, line -> {linear_sql('line')})"))
-            .withColumn("predicted_severity", best_class(F.col("_scores"), self.classes))
-            .drop("_w", "_scores")
-        )
+        return with_best_class(rows, self.classes, self.margins)
+
+    def margins(self, fold: int, inputs: np.ndarray) -> np.ndarray:
+        return _with_ones(inputs) @ np.transpose(self.coefficients[fold])
 
 
 class _NewtonSearch:
@@ -115,7 +114,7 @@ class _MarginLearner(ABC):
         def statistic(fold: int, inputs: np.ndarray, severity: np.ndarray, weight: np.ndarray) -> np.ndarray:
             if fold not in trials:
                 return np.zeros(1)
-            design = np.column_stack([inputs, np.ones(len(inputs))])
+            design = _with_ones(inputs)
             margins = design @ trials[fold].reshape(-1, _WIDTH).T
             terms = self.loss_terms(design, margins, severity[:, None] == classes[fold], weight[:, None])
             return np.concatenate([np.ravel(term) for term in terms])

@@ -89,11 +89,6 @@ class Learner(Protocol):
         """Fit one model per fold."""
 
 
-def best_class(scores: Column, classes: Mapping[int, Sequence[int]]) -> Column:
-    """The severity, among a fold's ``classes``, whose place in ``scores`` is highest. Ties go to the milder."""
-    return by_fold(classes)[F.array_position(scores, F.array_max(scores)) - 1].cast("int")
-
-
 @dataclass(frozen=True)
 class Folds:
     """The prepared rows of one way of dividing the features in time."""
