@@ -51,6 +51,6 @@ def repeatable_sample(rows: DataFrame, keys: Sequence[str], size: int, seed: int
     """
     ticket = uniform_hash(seed, *keys)
     # Without a cut-off every task would send its own ``size`` best rows to one. Twice the rows
-    # needed, and a thousand more, leave the cut-off over 40 standard deviations from mattering.
+    # needed, and a thousand more, leave the cut-off over 30 standard deviations from mattering.
     cutoff = rows.agg(F.try_divide(F.lit(2.0 * size + 1000), F.count("*"))).scalar()
     return rows.where(ticket < cutoff).orderBy(ticket, *keys).limit(size)

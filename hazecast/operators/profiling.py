@@ -20,6 +20,7 @@ from hazecast.operators.cleaning import DEFAULT_RULES
 from hazecast.operators.ordering import top_k, with_ranking
 from hazecast.operators.quantiles import exact_quantiles
 from hazecast.operators.reshape import count_codes, stack
+from hazecast.operators.skew import Lookup
 from hazecast.operators.statistics import correlations
 from hazecast.schemas import PLACE, POLLUTANTS
 from hazecast.standard import POOR, SEVERITIES, Scale
@@ -70,6 +71,13 @@ def _established_cities(labelled: DataFrame, city: Sequence[str], min_days: int,
     return per_city.where(F.col("n_days") >= min_days)
 
 
+def established_days(
+    labelled: DataFrame, city: Sequence[str] = BY_NAME, min_days: int = DEFAULT_RULES.min_days
+) -> DataFrame:
+    """The rows of the cities that have an AQI on ``min_days`` dates."""
+    return Lookup(_established_cities(labelled, city, min_days).select(*city)).join(labelled, city, "semi")
+
+
 def city_means(
     labelled: DataFrame, city: Sequence[str] = BY_NAME, min_days: int = DEFAULT_RULES.min_days
 ) -> DataFrame:

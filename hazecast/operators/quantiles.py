@@ -84,10 +84,12 @@ def _by_narrowing(values: DataFrame, keys: Sequence[str], quantiles: Mapping[str
 def _narrow(distinct: DataFrame, keys: Sequence[str], wanted: DataFrame, open_ranges: Lookup) -> DataFrame:
     """Shrink each open range ``[low, high]`` to the bin that holds the value after its first ``skip``."""
     one_range = [*keys, "low", "high"]
+    # The top value always gets the last bin, so a range shrinks even if its width overflows.
+    share = F.expr("if(value = high, 1, (value - low) / (high - low))")
     bins = (
         open_ranges.join(distinct, keys)
         .where("value BETWEEN low AND high")
-        .groupBy(*one_range, F.expr(f"floor((value - low) / (high - low) * {_BINS_PER_PASS})").alias("bin"))
+        .groupBy(*one_range, F.floor(share * _BINS_PER_PASS).alias("bin"))
         .agg(F.sum("copies").alias("held"), F.min("value").alias("bin_low"), F.max("value").alias("bin_high"))
         .withColumn("before", F.sum("held").over(Window.partitionBy(*one_range).orderBy("bin")) - F.col("held"))
     )

@@ -30,6 +30,12 @@ def pooled_city_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.with_aqi(cleaning.pool_stations(tables.read("station_days")), tables.standard)
 
 
+def unfilled_city_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the gap-free city series as measured, before any value is carried forward."""
+    tables = Tables(spark, data_dir)
+    return cleaning.city_grid(tables.read("station_days"), tables.standard)
+
+
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for the rows and cities left after each cleaning step."""
     tables = Tables(spark, data_dir)
@@ -44,16 +50,13 @@ def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each city's runs of missing pollutant values, to see which gaps the fill can bridge."""
-    tables = Tables(spark, data_dir)
-    grid = cleaning.city_grid(tables.read("station_days"), tables.standard)
-    runs = series.null_runs(grid, PLACE, MODEL_POLLUTANTS, DEFAULT_RULES.fill_days)
+    runs = series.null_runs(unfilled_city_days(spark, data_dir), PLACE, MODEL_POLLUTANTS, DEFAULT_RULES.fill_days)
     return runs.withColumnRenamed("column_name", "pollutant")
 
 
 def fill_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of each pollutant's missingness the three-day fill removes."""
-    tables = Tables(spark, data_dir)
-    return cleaning.fill_impact(cleaning.city_grid(tables.read("station_days"), tables.standard))
+    return cleaning.fill_impact(unfilled_city_days(spark, data_dir))
 
 
 def city_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,8 @@ CLEAN_CITY_DAYS = f"{_STEPS} SELECT * FROM filled"
 
 POOLED_CITY_DAYS = pooled(ARCHIVE)
 
+UNFILLED_CITY_DAYS = f"{_STEPS} SELECT * EXCLUDE (n_stations) FROM grid"
+
 CLEANING_FUNNEL = f"""{_STEPS},
 steps(step_no, step_name, n_rows, n_cities) AS (
     SELECT 1, 'input', count(*), count(DISTINCT (city, state)) FROM station_days

@@ -12,7 +12,7 @@ from hazecast.functions.text import city_id
 from hazecast.operators import cleaning, profiling, scoring, statistics
 from hazecast.operators.ordering import repeatable_sample
 from hazecast.operators.reshape import stack
-from hazecast.schemas import POLLUTANTS, STATION_DAY_KEY
+from hazecast.schemas import PLACE, POLLUTANTS, STATION_DAY_KEY
 from hazecast.session import in_parallel, output_folder
 from hazecast.sources.sinks import write_table
 from hazecast.sources.tables import Tables
@@ -159,6 +159,12 @@ def aqi_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return REPORTS["aqi_drivers"](Archive(spark, data_dir))
 
 
+def established_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the station-days with an AQI in cities with enough history: the rows behind the city comparisons."""
+    kept = profiling.established_days(Archive(spark, data_dir).labelled)
+    return kept.select(*PLACE, *STATION_DAY_KEY, "aqi", "aqi_bucket")
+
+
 def consecutive_day_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every pair of a station's AQI on two days running."""
     return profiling.day_pairs(Archive(spark, data_dir).labelled)

@@ -88,6 +88,8 @@ FROM (
     FROM scored
 ) GROUP BY ALL"""
 
+ESTABLISHED_STATION_DAYS = f"{_SCORED} SELECT city, state, station, date, aqi, aqi_bucket FROM established"
+
 CONSECUTIVE_DAY_PAIRS = f"{_SCORED} SELECT * FROM pairs"
 
 PERSISTENCE_SIGNAL = f"""{_SCORED}

@@ -29,8 +29,10 @@ def validate_split(split_rows: DataFrame, tables: Tables) -> None:
     quality.enforce(report, "hold-out split", allow_empty=True)
 
 
-def _candidates(tables: Tables) -> DataFrame:
-    return features.with_features(tables.read("city_days"), tables.scale)
+def feature_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the features and targets of every city-day, complete or not, to see why a day can't be forecast."""
+    tables = Tables(spark, data_dir)
+    return features.with_features(tables.read("city_days"), tables.scale).select(*schemas.FEATURES.names)
 
 
 def build_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -51,7 +53,7 @@ def _feature_missingness(candidates: DataFrame) -> DataFrame:
 
 def feature_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the feature and target columns by how many city-days lack them, before any row is dropped."""
-    return _feature_missingness(_candidates(Tables(spark, data_dir)))
+    return _feature_missingness(feature_candidates(spark, data_dir))
 
 
 def drop_attribution(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -59,7 +61,7 @@ def drop_attribution(spark: SparkSession, data_dir: str, output: str | None = No
 
     The missing count of each column is stored as ``<output>/feature_missingness``.
     """
-    candidates = _candidates(Tables(spark, data_dir))
+    candidates = feature_candidates(spark, data_dir)
     write_table(_feature_missingness(candidates), f"{output_folder(spark, output, 'drops')}/feature_missingness")
     return features.drop_attribution(candidates)
 
@@ -71,7 +73,7 @@ def calendar_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each city's first and last row, to confirm that no lag or target reaches into another city."""
-    ends = series.endpoints(_candidates(Tables(spark, data_dir)), ["city_id"])
+    ends = series.endpoints(feature_candidates(spark, data_dir), ["city_id"])
     return ends.select("city_id", "endpoint", "date", "aqi", "aqi_lag_1", "aqi_lag_7", "aqi_roll_mean_3", "target_aqi")
 
 

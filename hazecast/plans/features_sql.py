@@ -58,6 +58,8 @@ SELECT column_name, n_missing, 100 * n_missing / nullif(n, 0) AS pct_missing,
 FROM ({each(counts, columns, " UNION ALL ")})"""
 
 
+FEATURE_CANDIDATES = f"{WITH_FEATURES} SELECT * FROM candidates"
+
 BUILD_FEATURES = f"{WITH_FEATURES} SELECT * FROM features"
 
 FEATURE_MISSINGNESS = WITH_FEATURES + missingness("candidates", [*NUMERIC_FEATURES, *TARGETS])

@@ -104,6 +104,8 @@ SELECT datetime, station, city, state, {each('"{0}"', POLLUTANTS)}, reading_id
 FROM ({with_finite("hourly_readings", POLLUTANTS)}) WHERE datetime IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY station, datetime ORDER BY reading_id) = 1"""
 
+STATION_DIRECTORY = f"SELECT station || '.csv' AS file_name, * FROM ({_stations('true')}) WHERE city IS NOT NULL"
+
 LOAD_HOURLY = _hourly("true")
 
 LOAD_SELECTED_CITIES = _hourly("city IN ('Velmorath', 'Quenbarrow')")

@@ -30,6 +30,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative fits and streams run the same plans again and again, and the default of 100 forgets them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation dominates planning on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -36,7 +36,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     The stored names and types are checked first, since Spark reads an absent column as all null.
     """
     schemas.require_schema(spark.read.parquet(path).schema, schema, path)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

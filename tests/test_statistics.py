@@ -24,7 +24,7 @@ def test_exact_quantiles_agree_with_numpy_for_groups_of_any_size(spark, as_if_la
     groups = {
         "smooth": [rng.gauss(0, 1) for _ in range(5000)],
         "mostly equal": [2.5] * 3000 + [rng.random() * 5 for _ in range(1501)],
-        "far outliers": [-1e300, 1e300, 1e150] + [1 + rng.random() * 1e-12 for _ in range(500)],
+        "far outliers": [-1.7e308, 1.7e308, 1e150] + [1 + rng.random() * 1e-12 for _ in range(500)],
         "even": [1.0, 2.0, 3.0, 10.0],
         "single": [7.0],
     }
