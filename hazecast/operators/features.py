@@ -59,10 +59,12 @@ def with_features(
     A day is labelled if it has a finite AQI and exactly one of the categories; any other day loses
     both. A feature or target is null if a day that it needs is absent or not labelled.
     """
+    if min(lags, default=1) < 1 or min(windows, default=2) < 2:
+        raise ValueError("A lag needs at least one day, and a rolling window at least two.")
     is_labelled = F.isnotnull(finite("aqi")) & F.col("aqi_bucket").isin(scale.names)
     labels = {name: F.when(is_labelled, F.col(name)) for name in ("aqi", "aqi_bucket")}
     neighbours = {f"_next_{name}": shifted_sql(name, -1, _CITY) for name in ("date", "aqi", "aqi_bucket")}
-    for back in range(1, max(*lags, *(days - 1 for days in windows), 0) + 1):
+    for back in range(1, max([0, *lags, *(days - 1 for days in windows)]) + 1):
         neighbours[f"_aqi_{back}"] = shifted_sql("aqi", back, _CITY)
         neighbours[f"_age_{back}"] = f"datediff(date, {shifted_sql('date', back, _CITY)})"
 
@@ -85,14 +87,9 @@ def forecastable_rows(city_days: DataFrame, scale: Scale) -> DataFrame:
     return with_features(city_days, scale).where(~any_null(_FARTHEST_FEATURES)).select(*schemas.FEATURES.names)
 
 
-def with_known_targets(forecastable: DataFrame) -> DataFrame:
-    """Those :func:`forecastable_rows` whose next day is labelled."""
-    return forecastable.where(~any_null(TARGETS))
-
-
 def feature_rows(city_days: DataFrame, scale: Scale) -> DataFrame:
     """The days with a full history and targets, from which a model can learn. Pollutants may be null."""
-    return with_known_targets(forecastable_rows(city_days, scale))
+    return forecastable_rows(city_days, scale).where(~any_null(TARGETS))
 
 
 def city_catalog(features: DataFrame) -> DataFrame:

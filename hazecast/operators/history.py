@@ -6,20 +6,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.operators.ordering import first_per_key
-from hazecast.operators.skew import Lookup
+from hazecast.operators.skew import Lookup, few_values
 from hazecast.schemas import CITY_DAY_KEY
 
 HISTORY_DAYS = 30
 REQUEST_KEY = ("city_id", "base_date")
 
 
-def _requested_days(requests: DataFrame) -> DataFrame:
-    return requests.select("city_id", F.col("base_date").alias("date")).dropna().distinct()
+def _join_requested(features: DataFrame, requests: DataFrame, how: str) -> DataFrame:
+    """Join feature rows to the ``base_date`` of any request for them. Cities that nobody asks for may be left out."""
+    requested = Lookup(requests.select(*REQUEST_KEY, F.col("base_date").alias("date")).dropna().distinct())
+    if (cities := few_values(requested.rows, "city_id")) is not None:
+        features = features.where(F.col("city_id").isin(cities))
+    return requested.join(features, CITY_DAY_KEY, how)
 
 
 def requested_rows(features: DataFrame, requests: DataFrame) -> DataFrame:
     """The feature rows that some request names exactly, each once however often it is asked for."""
-    return Lookup(_requested_days(requests)).join(features, CITY_DAY_KEY, "semi")
+    return _join_requested(features, requests, "semi")
 
 
 def newest_rows(features: DataFrame) -> DataFrame:
@@ -38,8 +42,7 @@ def recent_history(features: DataFrame, requests: DataFrame, days: int = HISTORY
 
     A history is put together once per city and date, and then handed to all who asked for it.
     """
-    requested = Lookup(_requested_days(requests).withColumn("base_date", F.col("date")))
-    marked = requested.join(features.select(*CITY_DAY_KEY, "aqi"), CITY_DAY_KEY, "left")
+    marked = _join_requested(features.select(*CITY_DAY_KEY, "aqi"), requests, "left")
     ahead = Window.partitionBy("city_id").orderBy(F.unix_date("date")).rangeBetween(0, days - 1)
     histories = marked.withColumn("base_date", F.collect_list("base_date").over(ahead))
     histories = Lookup(histories.withColumn("base_date", F.explode("base_date")))

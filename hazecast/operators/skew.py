@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ BROADCAST_BYTES_SETTING = "spark.hazecast.maxBroadcastBytes"
 GROUP_ROWS_SETTING = "spark.hazecast.maxGroupRows"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 DEFAULT_GROUP_ROWS = 250_000
+MAX_PUSHED_VALUES = 1_000
 
 
 def max_group_rows(rows: DataFrame) -> int:
@@ -26,6 +28,15 @@ def max_group_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
+def few_values(rows: DataFrame, column: str) -> list[Any] | None:
+    """A column's distinct values if they are few enough for a filter that reaches a scan, else ``None``.
+
+    Such a filter only saves work; a join must follow that is right without it.
+    """
+    found = rows.select(column).distinct().take(MAX_PUSHED_VALUES + 1)
+    return [row[0] for row in found] if len(found) <= MAX_PUSHED_VALUES else None
+
+
 def _row_bytes(schema: T.StructType) -> Column:
     if any(isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)) for field in schema):
         raise TypeError("Only tables without nested columns can be measured.")

@@ -84,9 +84,9 @@ class PartitionedTable:
 
         After a stop, choose the winners again: whatever did get stored is then no longer among them.
         """
-        losers = winners.where("stored IS NOT NULL")
-        rewritten = self.partitions_of(losers)
-        kept = self.read(rewritten).join(losers, list(keys), "anti")
+        losers = Lookup(winners.where("stored IS NOT NULL").select(*keys, self.partition.alias("part")))
+        rewritten = sorted(row.part for row in losers.rows.select("part").distinct().collect())
+        kept = losers.join(self.read(rewritten), keys, "anti")
         is_rewritten, rows = self.partition.isin(rewritten), winners.select(*self.schema.names)
         self.replace_partitions(rewritten, kept.unionByName(rows.where(is_rewritten)))
         if self.validate:

@@ -35,6 +35,8 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     The stored names and types are checked first, since Spark reads an absent column as all null.
     """
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"There is no table at {path}.")
     schemas.require_schema(spark.read.parquet(path).schema, schema, path)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 

@@ -29,3 +29,8 @@ def test_a_failed_strict_check_sets_the_exit_status(spark, tmp_path, capsys):
     assert cli.main(["check_hourly", write_tables(tmp_path)], spark) == 0
     assert cli.main(["check_hourly", str(tmp_path), "--strict"], spark) == 1
     assert "hourly feed: empty (1)" in capsys.readouterr().err
+
+
+def test_an_absent_table_is_reported_without_a_stack_trace(spark, tmp_path, capsys):
+    assert cli.main(["load_hourly", str(tmp_path)], spark) == 1
+    assert f"There is no table at {tmp_path}/station_registry.parquet" in capsys.readouterr().err

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from hazecast.operators import cleaning, features, rollup
+from hazecast.operators import cleaning, features, history, rollup
 from hazecast.plans import backtests, cities, exploration, stations
 from hazecast.plans.features import read_features
 from hazecast.sources.tables import Tables
@@ -52,6 +52,11 @@ def test_all_features_share_one_window_and_a_city_is_picked_at_the_scan(tables,
     assert "EqualTo(city_id,Ash)" in plan
 
 
+def test_cities_that_nobody_asks_for_are_dropped_at_the_scan(tables, plan_of):
+    plan = plan_of(history.requested_rows(read_features(tables), tables.read("forecast_requests")))
+    assert re.search(r"PushedFilters: .*In\(city_id", plan)
+
+
 def test_scoring_needs_no_shuffle(spark, sample_dir, plan_of):
     assert shuffles(plan_of(stations.score_aqi(spark, sample_dir))) == 0
 
