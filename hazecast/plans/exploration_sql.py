@@ -145,7 +145,7 @@ _REPORTS = {
     "category_distribution": CATEGORY_DISTRIBUTION,
     "aqi_by_period": AQI_BY_PERIOD,
     "persistence_signal": PERSISTENCE_SIGNAL,
-    "sample_day_pairs": f"{CONSECUTIVE_DAY_PAIRS} LIMIT 20000",
+    "sample_day_pairs": f"{CONSECUTIVE_DAY_PAIRS} QUALIFY row_number() OVER () <= 20000",
     "city_aqi_stats": CITY_AQI_STATS,
     "city_extremes": CITY_EXTREMES,
     "stations_per_city": STATIONS_PER_CITY,
