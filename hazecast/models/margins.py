@@ -1,7 +1,7 @@
 """Linear classifiers: multinomial logistic regression and support vector machines.
 
 With 25 inputs the Hessian is small, so they are fitted by Newton's method: about a dozen passes over
-the rows, shared by all folds, where MLlib's quasi-Newton solver needs hundreds for each fit.
+the rows, shared by all folds, where MLlib's quasi-Newton solver can need hundreds for each fit.
 """
 
 from __future__ import annotations
