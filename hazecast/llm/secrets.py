@@ -1,0 +1,144 @@
+"""Finding credentials, and telling widely copied examples from those that belong to one owner.
+
+A key from a manual turns up in many repositories of many owners; a leaked one stays with whoever
+leaked it. So candidates are counted by their hash over the whole corpus. Everything here is a native
+expression, and only hashes of the candidates are shuffled or stored.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from hazecast.llm.frames import checkpointed, one_per_id, texts
+
+
+class Kind(NamedTuple):
+    """A pattern whose ``group``, which ends the match, is a candidate if it has ``min_length`` characters.
+
+    Candidates of a ``base`` kind are always reported. The others are too weak a sign by themselves, and
+    are reported only if they turn out live.
+    """
+
+    name: str
+    pattern: str
+    group: int
+    min_length: int
+    base: bool
+
+
+KINDS = (
+    Kind("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6, True),
+    Kind("access", r"AKIA[A-Z0-9]+", 0, 20, True),
+    Kind("hex", r"[0-9a-f]{24,}", 0, 24, True),
+    # Runs that mix digits and both cases, as the keys of most services do.
+    Kind("opaque", r"(?<![\w+-])(?=[\w+-]{20})(?=[\w+-]*\d)(?=[\w+-]*[a-z])(?=[\w+-]*[A-Z])[\w+-]+", 0, 20, False),
+)
+
+# What manuals and templates put in place of a value.
+PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|change_?me|redacted|password|your[_-]|x{6}|123456"
+
+
+@dataclass(frozen=True)
+class OwnershipRules:
+    """Whose a document is, and when a value is a public example.
+
+    ``repository`` and ``owner`` are SQL expressions over the documents: by default ``source`` names the
+    repository, as ``owner/name`` or just a name. Documents for which they are null count as one
+    repository or owner. A value looks live unless it is a placeholder or has few distinct characters.
+    """
+
+    repository: str = "source"
+    owner: str = "substring_index(source, '/', 1)"
+    example_repositories: int = 5
+    example_owners: int = 3
+    min_distinct_characters: int = 5
+
+
+def find_secrets(docs: DataFrame, rules: OwnershipRules = OwnershipRules()) -> DataFrame:
+    """A row for each finding: ``doc_id``, ``kind``, ``start`` and exclusive ``end`` in code points, and its ``verdict``.
+
+    The verdict is ``example`` for a value that enough repositories and owners have, else ``live`` or, if it
+    doesn't look so, ``placeholder``. The value's SHA-256 ``digest``, ``n_repositories`` and ``n_owners``
+    come with it. Each kind's matches are leftmost and don't overlap, but different kinds may; one of a
+    weak kind inside one of a base kind is left out. Null and empty texts have no findings; other odd
+    rows follow :mod:`hazecast.llm.frames`.
+    """
+    holders = {name: F.xxhash64(F.expr(getattr(rules, name))) for name in ("repository", "owner")}
+    candidates = checkpointed(_candidates(texts(docs, **holders), rules))
+    by_owner = candidates.groupBy("digest", "owner").agg(F.count_distinct("repository").alias("n"))
+    spread = by_owner.groupBy("digest").agg(F.sum("n").alias("n_repositories"), F.count("*").alias("n_owners"))
+
+    is_example = (F.col("n_repositories") >= rules.example_repositories) & (F.col("n_owners") >= rules.example_owners)
+    verdict = F.when(is_example, "example").when(F.col("looks_live"), "live").otherwise("placeholder")
+    # With a stored table on both sides, Spark splits the partition of a value that is everywhere.
+    judged = candidates.join(checkpointed(spread), "digest").withColumn("verdict", verdict)
+    reported = judged.where("base OR verdict = 'live'")
+    return reported.select("doc_id", "kind", "start", "end", "verdict", "digest", "n_repositories", "n_owners")
+
+
+def redact_secrets(docs: DataFrame, rules: OwnershipRules = OwnershipRules(), mask: str = "<SECRET>") -> DataFrame:
+    """The documents with ``mask`` in place of every live secret; one mask for those that overlap.
+
+    Examples and placeholders stay. Texts without a live secret, null ones included, are unchanged. An
+    ``n_chars`` column is kept in step, and all others are carried along.
+    """
+    earlier = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    live = find_secrets(docs, rules).where("verdict = 'live'").withColumn("reached", F.max("end").over(earlier))
+    before = F.expr("if(reached >= start, NULL, struct(nvl(reached, 0) AS first, start AS stop))")
+    cuts = live.groupBy("doc_id").agg(F.sort_array(F.collect_list(before)).alias("kept"), F.max("end").alias("rest"))
+
+    rows = one_per_id(docs).select("doc_id", F.struct("*").alias("row")).join(checkpointed(cuts), "doc_id", "left")
+    text = F.col("row.text")
+    parts = F.transform("kept", lambda part: F.substring(text, part["first"] + 1, part["stop"] - part["first"]))
+    masked = F.array_join(F.array_append(parts, F.substr(text, F.col("rest") + 1)), mask)
+    changed = F.col("row").withField("text", masked)
+    if "n_chars" in docs.columns:
+        changed = changed.withField("n_chars", F.length(masked).cast(docs.schema["n_chars"].dataType))
+    return rows.select(F.when(F.isnull("rest"), F.col("row")).otherwise(changed).alias("row")).select("row.*")
+
+
+def _matches(kind: Kind) -> Column:
+    """A text's matches of one kind in order, each with its value and the length of the text before it."""
+    zipped = F.arrays_zip(
+        F.col(kind.name).alias("whole"),
+        F.regexp_extract_all("text", F.lit(kind.pattern), kind.group).alias("value"),
+        F.slice(F.split("text", kind.pattern), 1, F.size(kind.name)).alias("before"),
+    )
+    matches = F.transform(
+        zipped,
+        lambda match, number: F.struct(
+            F.lit(kind.name).alias("kind"),
+            F.lit(kind.base).alias("base"),
+            number.alias("number"),
+            (F.length(match["before"]) + F.length(match["whole"])).alias("advance"),
+            match["value"].alias("value"),
+            (F.length(match["value"]) >= kind.min_length).alias("long_enough"),
+        ),
+    )
+    # Only the few texts with a match are searched again.
+    return F.when(F.size(kind.name) > 0, matches).otherwise(F.array())
+
+
+def _candidates(docs: DataFrame, rules: OwnershipRules) -> DataFrame:
+    """Spark's regular expressions give no positions, so a match's end is the running sum of what came before."""
+    holders = ("doc_id", "repository", "owner")
+    searched = docs.withColumns({kind.name: F.regexp_extract_all("text", F.lit(kind.pattern), 0) for kind in KINDS})
+    matches = searched.select(*holders, F.inline(F.concat(*map(_matches, KINDS))))
+    varied = F.size(F.array_distinct(F.split("value", ""))) >= rules.min_distinct_characters
+    described = matches.withColumns(
+        {
+            "length": F.length("value"),
+            "digest": F.sha2("value", 256),
+            "looks_live": varied & ~F.col("value").rlike(PLACEHOLDER),
+        }
+    )
+    end = F.sum("advance").over(Window.partitionBy("doc_id", "kind").orderBy("number")).cast("int")
+    placed = described.drop("value").repartition("doc_id").withColumn("end", end).where("long_enough")
+    placed = placed.withColumn("start", F.col("end") - F.col("length"))
+    base_end = F.max(F.when(F.col("base"), F.col("end")).otherwise(0)).over(Window.partitionBy("doc_id").orderBy("start"))
+    own = placed.withColumn("base_end", base_end).where("base OR end > base_end")
+    return own.select(*holders, "kind", "base", "start", "end", "digest", "looks_live")
