@@ -1,0 +1,75 @@
+"""All credentials here are made up for the tests."""
+
+import hashlib
+import random
+import re
+
+from hazecast.llm import jobs, secrets
+from hazecast.llm.secrets import find_secrets, redact_secrets
+from tests.helpers import by_key, frame
+from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, odd_documents
+
+HEX, ACCESS, OPAQUE = "9f8e7d6c5b4a" * 2, "AKIA" + "QW7ER8TY" * 2, "zk_" + "Zq8Lm3Rt" * 3
+BASE = {
+    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    "access": ("AKIA[A-Z0-9]+", 0, 20),
+    "hex": ("[0-9a-f]+", 0, 24),
+}
+
+
+def base_spans(text):
+    found = sorted(
+        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        for rank, (kind, (pattern, group, least)) in enumerate(BASE.items())
+        for match in re.finditer(pattern, text or "")
+        if len(match[group]) >= least
+    )
+    return [span for _, _, span in found]
+
+
+def test_base_spans_equal_those_of_a_plain_search(spark, tmp_path):
+    parts = ["token", "API_key", "PassWD", "ſecret", "=", " : ", '"', "'", "abc", "😀", " ", "\n", "AKIA", "f" * 12]
+    draw = random.Random(0)
+    corpus = ["".join(draw.choices([*parts, "token=", HEX, ACCESS, OPAQUE], k=n % 40)) for n in range(300)]
+    corpus += [None, "token=token = abcdefg", f"😀 token={HEX}"]
+    documents(spark, corpus).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = jobs.secret_scan(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for text, row in zip(corpus, rows, strict=True):
+        spans = base_spans(text)
+        assert row[1:4] == tuple(sum(span.startswith(kind) for span in spans) for kind in BASE)
+        assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
+        assert [span for span in row.spans.split(",") if span.startswith(tuple(BASE))] == spans
+    assert [row.spans for row in rows[-3:]] == ["", "", "assign:8:32,hex:8:32"]
+
+
+def test_ownership_tells_examples_from_live_credentials(spark):
+    everywhere, own = f"see {ACCESS} and {OPAQUE}", f"é token={HEX}, {OPAQUE}9 or password: changeme"
+    rows = [{"doc_id": n, "text": everywhere, "source": f"owner{n % 3}/tool{n}"} for n in range(5)]
+    rows += [{"doc_id": n, "text": own, "source": f"acme/tool{n % 6}"} for n in range(10, 40)]
+    docs = frame(spark, rows, DOCUMENTS)
+    found = find_secrets(docs).where("doc_id IN (0, 10)").orderBy("doc_id", "start", "kind")
+    assert [(row.kind, row.verdict, row.n_repositories, row.n_owners) for row in found.collect()] == [
+        ("access", "example", 5, 3),
+        ("assign", "live", 6, 1),
+        ("hex", "live", 6, 1),
+        ("opaque", "live", 6, 1),
+        ("assign", "placeholder", 6, 1),
+    ]
+    redacted = by_key(redact_secrets(docs).select("doc_id", "text", "n_chars"))
+    masked = "é token=<SECRET>, <SECRET> or password: changeme"
+    assert (redacted[0], redacted[10]) == ((everywhere, None), (masked, len(masked)))
+
+
+def test_odd_rows_are_redacted_without_python(spark, monkeypatch):
+    plans, store = [], secrets.checkpointed
+    monkeypatch.setattr(secrets, "checkpointed", lambda rows: plans.append(rows) or store(rows))
+    docs = odd_documents(spark, {10: f"{ODD_TEXTS[4]} {HEX}", 11: f"{ACCESS}{HEX}"})
+    redacted = redact_secrets(docs)
+    assert redacted.columns == docs.columns and redacted.count() == len(ODD_TEXTS) + 2
+    assert by_key(redacted.select("doc_id", "text")) == ODD_TEXTS | {10: f"{ODD_TEXTS[4]} <SECRET>", 11: "<SECRET>"}
+    for rows in (*plans, redacted):
+        assert not re.search("EvalPython|InArrow|InPandas", rows._jdf.queryExecution().executedPlan().toString())
+
+
+def test_no_documents(spark):
+    assert redact_secrets(documents(spark, [])).collect() == []
