@@ -33,9 +33,12 @@ def by_fold(parameters: Mapping[int, ArrayLike], container: Literal["array", "st
 
 
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """An Arrow column as a vector, or as a matrix if it holds lists of one length."""
+    """An Arrow column as a vector, or as a matrix if it holds lists or binaries of one length."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
+    if pa.types.is_binary(column.type):
+        fixed = column.cast(pa.binary(width := len(column[0].as_py())))
+        return np.frombuffer(fixed.buffers()[1], np.uint8, len(fixed) * width, fixed.offset * width).reshape(-1, width)
     if pa.types.is_list(column.type):
         return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
     return column.to_numpy(zero_copy_only=False)
@@ -46,6 +49,13 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 
+def for_each_fold(folds: pa.Array, inputs: pa.Array, compute: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """``compute(fold, inputs)`` for the rows of each fold in a batch, put back into the order of the rows."""
+    fold_of, matrix = to_numpy(folds), to_numpy(inputs)
+    results = np.concatenate([compute(fold, matrix[fold_of == fold]) for fold in np.unique(fold_of).tolist()])
+    return results[np.argsort(np.argsort(fold_of, kind="stable"))]
+
+
 def with_best_class(
     rows: DataFrame, classes: Mapping[int, Sequence[int]], scores: Callable[[int, np.ndarray], np.ndarray]
 ) -> DataFrame:
@@ -55,12 +65,11 @@ def with_best_class(
     interpreted it takes many times as long as this detour through Arrow.
     """
 
+    def best(fold: int, inputs: np.ndarray) -> np.ndarray:
+        return np.take(classes[fold], scores(fold, inputs).argmax(axis=1)).astype(np.int32)
+
     def choose(folds: pa.Array, inputs: pa.Array) -> pa.Array:
-        fold_of, matrix = to_numpy(folds), to_numpy(inputs)
-        chosen = np.empty(len(matrix), dtype=np.int32)
-        for fold in np.unique(fold_of).tolist():
-            chosen[fold_of == fold] = np.take(classes[fold], scores(fold, matrix[fold_of == fold]).argmax(axis=1))
-        return pa.array(chosen)
+        return pa.array(for_each_fold(folds, inputs, best))
 
     ship_package(rows.sparkSession)
     return rows.withColumn("predicted_severity", F.arrow_udf(choose, "int")("fold", "inputs"))

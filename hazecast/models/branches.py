@@ -1,7 +1,8 @@
-"""Growing one branch of a tree inside a task, from the bounded share of rows that Spark sent there.
+"""The rule by which a tree splits a node, and the growing of a branch whose rows have met in one task.
 
 Targets are vectors, and a split reduces their weighted variance. For a single number that is the
-squared-error criterion; for class indicators it is the Gini criterion.
+squared-error criterion; for class indicators it is the Gini criterion. The rule sees only integer
+sums and hashed draws, so it decides alike whether a node's rows or their histogram are given to it.
 """
 
 from __future__ import annotations
@@ -10,95 +11,100 @@ from typing import NamedTuple
 
 import numpy as np
 
+from hazecast.functions.hashing import uniform_draws
+
+N_BINS = 256
 LEAF = -1
 
 
 class Branch(NamedTuple):
-    """Nodes level by level. A row goes to node ``left``, or the one after it if its input reaches the threshold."""
+    """Nodes level by level. A row goes to node ``left``, or the one after it if its input's bin reaches ``cut``."""
 
     input: np.ndarray
-    threshold: np.ndarray
+    cut: np.ndarray
     left: np.ndarray
     value: np.ndarray
 
-    def predict(self, inputs: np.ndarray) -> np.ndarray:
+    def predict(self, bins: np.ndarray) -> np.ndarray:
         """The value of the leaf that each row ends in."""
-        node = np.zeros(len(inputs), dtype=np.int64)
-        moving = np.arange(len(inputs))
+        node = np.zeros(len(bins), dtype=np.int64)
+        moving = np.arange(len(bins))
         while len(moving := moving[self.input[node[moving]] != LEAF]):
             at = node[moving]
-            node[moving] = self.left[at] + (inputs[moving, self.input[at]] >= self.threshold[at])
+            node[moving] = self.left[at] + (bins[moving, self.input[at]] >= self.cut[at])
         return self.value.reshape(len(self.left), -1)[node]
 
 
-def _varies(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    return np.maximum.reduceat(values, starts) > np.minimum.reduceat(values, starts)
+class InputDraws(NamedTuple):
+    """Which inputs the nodes of one tree try. Node 1 is the root, and the children of node n are 2n and 2n + 1."""
 
+    seed: int
+    tree: int
+    n_tried: int
 
-def _starts(node: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.diff(node, prepend=-1))
+    def of(self, nodes: np.ndarray, varying: np.ndarray) -> np.ndarray:
+        """A row of inputs for each node, in random order, those that are ``varying`` in it first."""
+        tickets = uniform_draws(self.seed, self.tree, nodes[:, None], np.arange(varying.shape[1]))
+        return np.argsort(tickets - varying, axis=1)[:, : self.n_tried]
 
 
-class _Splitter:
-    """Finds the best split of all nodes of a level at once."""
+def _starts(groups: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(groups, prepend=-1))
 
-    def __init__(self, inputs: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> None:
-        self.targets, self.weights = targets, weights
-        self.row_at = np.argsort(inputs.T, axis=1, kind="stable")
-        self.place_of = np.argsort(self.row_at, axis=1)
-        self.value_at = np.take_along_axis(inputs.T, self.row_at, axis=1)
 
-    def best(
-        self, rows: np.ndarray, node: np.ndarray, means: np.ndarray, tried: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's input and threshold. ``rows`` are grouped by ``node``; ``tried`` has a column per node."""
-        n_rows, starts = len(self.weights), _starts(node)
-        line = tried.take(node, axis=1) * n_rows
-        at = np.sort(self.place_of.take(line + rows) + node * n_rows, axis=1) + (line - node * n_rows)
-        in_order, values = self.row_at.take(at), self.value_at.take(at)
+def _varies(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return np.maximum.reduceat(values, starts) > np.minimum.reduceat(values, starts)
 
-        # Residuals add up to zero within a node, so their running sum starts afresh in each.
-        residuals = np.empty(self.targets.T.shape)
-        residuals[:, rows] = (self.targets[rows] - means[node]).T * self.weights[rows]
-        pull = sum(residual.take(in_order).cumsum(axis=1) ** 2 for residual in residuals)
-        totals = np.add.reduceat(self.weights[rows], starts)
-        on_left = self.weights.take(in_order).cumsum(axis=1) - (totals.cumsum() - totals)[node]
-        can_cut = np.zeros(values.shape, dtype=bool)
-        can_cut[:, :-1] = (values[:, :-1] < values[:, 1:]) & (node[:-1] == node[1:])
-        gain = np.divide(pull, on_left * (totals[node] - on_left), out=np.full(pull.shape, -1.0), where=can_cut)
 
-        best_gain = gain.max(axis=0)
-        winners = np.flatnonzero(best_gain == np.maximum.reduceat(best_gain, starts)[node])
-        cut = winners[_starts(node[winners])]
-        choice = gain[:, cut].argmax(axis=0)
-        return tried[choice, node[cut]], (values[choice, cut].astype(float) + values[choice, cut + 1]) / 2
+def best_cuts(tried: np.ndarray, cells: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The input and the cut of each node, whose first ``tried`` input must vary. Ties go to the first drawn.
+
+    ``cells`` are sorted and may repeat: each is a place in the flattened ``tried`` times :data:`N_BINS`,
+    plus a bin. ``sums`` has a column for each, with the weight first and then the weighted targets.
+    """
+    lines = cells // N_BINS
+    bounds = np.append(_starts(lines), len(cells))
+    after = np.flatnonzero((cells[1:] > cells[:-1]) & (lines[1:] == lines[:-1])) + 1
+    line, running = lines[after], np.zeros(len(cells) + 1, np.int64)
+
+    def sides(terms: np.ndarray) -> np.ndarray:
+        np.cumsum(terms, out=running[1:])
+        at_bounds, at_cuts = running[bounds], running[after]
+        return np.array([at_cuts - at_bounds[line], at_bounds[line + 1] - at_cuts], float)
+
+    gains, nodes = (sum(sides(terms) ** 2 for terms in sums[1:]) / sides(sums[0])).sum(axis=0), line // tried.shape[1]
+    winners = np.flatnonzero(gains == np.maximum.reduceat(gains, _starts(nodes))[nodes])
+    best = after[winners[_starts(nodes[winners])]]
+    return tried.ravel()[lines[best]], (cells[best - 1] % N_BINS + cells[best] % N_BINS + 1) // 2
 
 
 def grow_branch(
-    inputs: np.ndarray, targets: np.ndarray, weights: np.ndarray, max_depth: int, n_tried: int, rng: np.random.Generator
+    bins: np.ndarray, targets: np.ndarray, sums: np.ndarray, root: int, max_depth: int, draws: InputDraws
 ) -> Branch:
-    """Split until every leaf is pure, can't be split or is ``max_depth`` deep, trying ``n_tried`` inputs each time."""
-    splitter = _Splitter(inputs, targets, weights)
-    rows, node = np.arange(len(inputs)), np.zeros(len(inputs), dtype=np.int64)
-    levels: list[Branch] = []
-    n_nodes = 0
+    """Split from node ``root`` on, until every leaf is pure, can't be split or is ``max_depth`` deep in its tree.
+
+    Leaves hold the weighted means of ``targets``. ``sums`` are the rows' terms for :func:`best_cuts`.
+    """
+    rows, node, numbers = np.arange(len(bins)), np.zeros(len(bins), dtype=np.int64), np.array([root])
+    levels, n_nodes, row_bits = [], 0, len(bins).bit_length()
     while len(rows):
-        starts = _starts(node)
-        means = np.add.reduceat(targets[rows] * weights[rows, None], starts)
-        means /= np.add.reduceat(weights[rows], starts)[:, None]
-        varying = _varies(inputs[rows], starts)
-        is_split = _varies(targets[rows], starts).any(axis=1) & varying.any(axis=1) & (len(levels) < max_depth)
+        starts, weights = _starts(node), sums[0, rows, None]
+        means = np.add.reduceat(targets[rows] * weights, starts) / np.add.reduceat(weights, starts)
+        varying = _varies(bins[rows], starts)
+        is_split = _varies(targets[rows], starts).any(axis=1) & varying.any(axis=1) & (numbers < 2**max_depth)
         split_no = is_split.cumsum() - 1
         n_nodes += len(starts)
-        level = Branch(np.full(len(starts), LEAF), np.zeros(len(starts)), n_nodes + 2 * split_no, means)
+        level = Branch(np.full(len(starts), LEAF), np.zeros(len(starts), int), n_nodes + 2 * split_no, means)
         levels.append(level)
 
-        rows, node = rows[is_split[node]], split_no[node[is_split[node]]]
+        rows, node, numbers = rows[is_split[node]], split_no[node[is_split[node]]], numbers[is_split]
         if len(rows):
-            tried = np.argsort(rng.random(varying[is_split].shape) - varying[is_split], axis=1)[:, :n_tried].T
-            chosen, threshold = splitter.best(rows, node, means[is_split], tried)
-            level.input[is_split], level.threshold[is_split] = chosen, threshold
-            child = 2 * node + (inputs[rows, chosen[node]] >= threshold[node])
+            tried = draws.of(numbers, varying[is_split])
+            lines = np.arange(tried.size).reshape(tried.shape)[node]
+            keys = np.sort((lines * N_BINS + bins[rows[:, None], tried[node]]) << row_bits | rows[:, None], axis=None)
+            chosen, cut = best_cuts(tried, keys >> row_bits, sums.take(keys & (2**row_bits - 1), axis=1))
+            level.input[is_split], level.cut[is_split] = chosen, cut
+            child = 2 * node + (bins[rows, chosen[node]] >= cut[node])
             by_child = np.argsort(child, kind="stable")
-            rows, node = rows[by_child], child[by_child]
+            rows, node, numbers = rows[by_child], child[by_child], (2 * numbers[:, None] + [0, 1]).ravel()
     return Branch(*(np.concatenate(part).ravel() for part in zip(*levels, strict=True)))

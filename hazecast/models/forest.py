@@ -3,90 +3,92 @@
 An unpruned tree has about as many nodes as it has training rows. MLlib gathers all nodes in one
 process, so here the model is a table instead, grown as in PLANET (Panda and others, 2009):
 
-* The *trunk* of every tree is split level by level with Spark aggregations, all trees and folds at
-  once, until each node's rows fit one task.
+* The inputs are binned once.
+* The *trunk* of every tree is split level by level from histograms that Spark aggregates, for all
+  trees and folds at once, until each node's rows are a task's share.
 * Rows are then shuffled to their nodes, and each node grows its *branch* where they land.
 
-To predict, rows follow the trunks by joins and meet their branches in a shuffle.
+Trunks and branches split by the one rule of :mod:`hazecast.models.branches`, so where a trunk ends has
+no effect on the tree. To predict, rows follow the trunks by joins and meet their branches in a shuffle.
 """
 
 from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.numbers import double_sql, place_of_max, uniform_hash
-from hazecast.models.arrays import to_lists, to_numpy
-from hazecast.models.branches import Branch, grow_branch
+from hazecast.models.arrays import by_fold, to_lists, to_numpy
+from hazecast.models.binning import bin_edges, binned_rows, with_bins
+from hazecast.models.branches import N_BINS, Branch, InputDraws, best_cuts, grow_branch
 from hazecast.models.preparation import INPUTS
 from hazecast.models.training import ROW_KEY, SEED, TrainingSet
-from hazecast.operators.ordering import first_per_key
+from hazecast.operators.reshape import union_all
 from hazecast.operators.skew import HotKeys, Lookup, max_group_rows
 from hazecast.schemas import CITY_DAY_KEY
 from hazecast.session import materialize
 from hazecast.standard import SEVERITIES
 
-# Node 1 is a tree's root, and the children of node n are 2n and 2n + 1.
 _NODE = ("fold", "tree", "node")
-_BRANCH_TYPES = {"input": np.int8, "threshold": np.float64, "left": np.int32, "value": np.float64}
-_BRANCH_SCHEMA = (
-    "fold int, tree int, node bigint, "
-    "input array<tinyint>, threshold array<double>, left array<int>, value array<double>"
-)
-# Inputs are standardised, so trunks can cut on a fixed grid: every eighth of a deviation, up to eight.
-_CUTS_PER_DEVIATION = 8
-_OUTERMOST_CUT = 64
-_UNCOUNTED = 2**62
+_NODE_SCHEMA = "fold int, tree int, node bigint"
+_BRANCH_TYPES = {"input": np.int8, "cut": np.int16, "left": np.int32, "value": np.float64}
+_BRANCH_SCHEMA = f"{_NODE_SCHEMA}, input array<tinyint>, cut array<smallint>, left array<int>, value array<double>"
+# Splits are chosen from weights and labels in fixed point, whose sums don't depend on their order.
+_WEIGHT_BITS = 16
+_LABEL_BITS = 24
+# One more level of a trunk costs more than a task takes for so many rows.
+_QUICK_BRANCH_ROWS = 8_000
 # A bootstrap sample holds each row a Poisson(1) number of times.
 _POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(copies) for copies in range(12)))
 
 
 def _at_roots(rows: DataFrame, n_trees: int) -> DataFrame:
-    """Each row once per tree. A root counts as too large for a task, so Spark always makes the first split."""
-    roots = {"inputs": F.col("inputs").cast("array<float>"), "node": F.lit(1).cast("bigint")}
+    """Each row once per tree."""
     trees = F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1)))
-    return rows.withColumns({**roots, "node_rows": F.lit(_UNCOUNTED)}).withColumn("tree", trees)
+    return rows.withColumn("node", F.lit(1).cast("bigint")).withColumn("tree", trees)
 
 
 def _descend(rows: DataFrame, splits: Lookup) -> DataFrame:
-    """Move the rows of each node in ``splits`` to its children."""
-    goes_right = (F.col("inputs")[F.col("input")] >= F.col("threshold")).cast("int")
-    moved = {
-        "node": F.coalesce(2 * F.col("node") + goes_right, "node"),
-        "node_rows": F.coalesce(F.array("n_left", "n_right")[goes_right], "node_rows"),
-    }
-    return splits.join(rows, _NODE, "left").withColumns(moved).select(*rows.columns)
+    """Move the rows of each node in ``splits`` to its children. ``node_rows`` is the child's size, null for others."""
+    goes_right = F.expr("int(substring(bins, input + 1, 1) >= cut)")
+    return splits.join(rows, _NODE, "left").select(
+        *(name for name in rows.columns if name not in ("node", "node_rows")),
+        F.coalesce(2 * F.col("node") + goes_right, "node").alias("node"),
+        F.array("n_left", "n_right")[goes_right].alias("node_rows"),
+    )
 
 
 def _leaf_values(rows: pa.Table, branch: pa.Table) -> pa.Table:
     if not (rows.num_rows and branch.num_rows):
         return rows.select(ROW_KEY).slice(0, 0).append_column("value", pa.array([], pa.list_(pa.float64())))
     nodes = Branch(*(to_numpy(branch[field])[0] for field in Branch._fields))
-    return rows.select(ROW_KEY).append_column("value", to_lists(nodes.predict(to_numpy(rows["inputs"]))))
+    return rows.select(ROW_KEY).append_column("value", to_lists(nodes.predict(to_numpy(rows["bins"]))))
 
 
 @dataclass(frozen=True)
 class ForestModel:
-    """The splits of each trunk level, and a table with a row per branch."""
+    """The edges of each fold's bins, the splits of each trunk level, and a table with a row per branch."""
 
     learner: _Forest
+    edges: Mapping[int, np.ndarray]
     trunk: Sequence[Lookup]
     branches: DataFrame
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        routed = _at_roots(rows.select(*ROW_KEY, "inputs"), self.learner.n_trees)
+        routed = _at_roots(with_bins(rows.select(*ROW_KEY, "inputs"), self.edges), self.learner.n_trees)
         for splits in self.trunk:
             routed = _descend(routed, splits)
+        routed = materialize(routed.drop("node_rows"))
         hot = HotKeys(routed, _NODE)
-        visitors = hot.scatter(routed.drop("node_rows"), "slice", by=CITY_DAY_KEY).groupBy(*_NODE, "slice")
+        visitors = hot.scatter(routed, "slice", by=CITY_DAY_KEY).groupBy(*_NODE, "slice")
         hosts = hot.replicate(self.branches, "slice").groupBy(*_NODE, "slice")
         leaves = visitors.cogroup(hosts).applyInArrow(
             _leaf_values, "fold int, city_id string, date date, value array<double>"
@@ -105,12 +107,12 @@ class _Forest(ABC):
     seed: int = SEED
 
     @abstractmethod
-    def examples(self, training: TrainingSet) -> DataFrame:
-        """The training rows with a ``label`` and a ``weight``."""
+    def labels(self, training: TrainingSet) -> dict[str, Column]:
+        """A training row's ``label``, the same in whole ``units``, and its whole ``weight``."""
 
     @abstractmethod
-    def targets(self, label: Column | np.ndarray) -> list[Column] | list[np.ndarray]:
-        """The numbers whose means a leaf holds, from labels in Spark or in NumPy."""
+    def targets(self, labels: np.ndarray) -> np.ndarray:
+        """For each label, the row of numbers whose means a leaf holds."""
 
     @abstractmethod
     def condense(self, rows: DataFrame) -> DataFrame:
@@ -121,108 +123,118 @@ class _Forest(ABC):
         """Aggregate: the prediction that follows from the leaves that a row ends in."""
 
     def fit(self, training: TrainingSet) -> ForestModel:
-        trunk, routed = self._grow_trunks(self._samples(training), len(training.folds) * self.n_trees)
-        nodes = routed.drop("node_rows").groupBy(*_NODE)
-        return ForestModel(self, trunk, materialize(nodes.applyInArrow(lambda rows: self._grow(rows), _BRANCH_SCHEMA)))
+        n_cores = training.rows.sparkSession.sparkContext.defaultParallelism
+        fair_share = max(sum(training.n_rows.values()) * self.n_trees // n_cores, _QUICK_BRANCH_ROWS)
+        max_rows = min(max_group_rows(training.rows), fair_share)
+        trunk, n_branches, routed = self._grow_trunks(self._samples(training), len(training.folds), max_rows)
+        # Binned rows are small but costly, so their bytes are no guide to the number of tasks.
+        n_tasks = max(min(n_branches, 4 * n_cores), sum(training.n_rows.values()) * self.n_trees // max_rows)
+        nodes = routed.repartition(n_tasks, *_NODE).groupBy(*_NODE)
+        branches = materialize(nodes.applyInArrow(lambda rows: self._grow(rows), _BRANCH_SCHEMA))
+        return ForestModel(self, training.shared(bin_edges, N_BINS), trunk, branches)
 
     def _samples(self, training: TrainingSet) -> DataFrame:
         """Each tree's rows. Draws hash the row's key, so they don't depend on layout or on retries."""
-        examples = self.examples(training).withColumn("row_id", F.xxhash64(*CITY_DAY_KEY))
-        rows = _at_roots(examples.select("fold", "row_id", "inputs", "label", "weight"), self.n_trees)
-        if not self.bootstrap:
-            return rows
-        cases = " ".join(f"WHEN draw < {double_sql(chance)} THEN {n}" for n, chance in enumerate(_POISSON_CDF))
-        return (
-            rows.withColumn("draw", uniform_hash(self.seed, "row_id", "tree"))
-            .where(F.col("draw") >= _POISSON_CDF[0])
-            .withColumn("weight", F.expr(f"weight * CASE {cases} ELSE {len(_POISSON_CDF)} END"))
-            .drop("draw")
-        )
-
-    def _grow_trunks(self, rows: DataFrame, n_roots: int) -> tuple[list[Lookup], DataFrame]:
-        """Split until no node is too large for a task. Returns each level's splits, and the rows in their nodes."""
-        max_rows = max_group_rows(rows)
-        is_large = F.col("node_rows") > max_rows
-        more_large = f"sum(int(n_left > {max_rows}) + int(n_right > {max_rows}) - 1)"
-        trunk, n_large, n_tried = [], n_roots, self.n_tried
+        labelled = training.shared(binned_rows, N_BINS).withColumns(self.labels(training))
+        rows = _at_roots(labelled.select("fold", "row_id", "bins", "label", "units", "weight"), self.n_trees)
+        if self.bootstrap:
+            cases = " ".join(f"WHEN draw < {double_sql(chance)} THEN {n}" for n, chance in enumerate(_POISSON_CDF))
+            rows = (
+                rows.withColumn("draw", uniform_hash(self.seed, "row_id", "tree"))
+                .where(F.col("draw") >= _POISSON_CDF[0])
+                .withColumn("weight", F.expr(f"weight * CASE {cases} ELSE {len(_POISSON_CDF)} END"))
+            )
+        return rows.drop("row_id", "draw")
+
+    def _grow_trunks(self, rows: DataFrame, n_folds: int, max_rows: int) -> tuple[list[Lookup], int, DataFrame]:
+        """Split the roots, and on until no node has over ``max_rows``.
+
+        Returns each level's splits, the number of nodes at the ends, and the rows in these.
+        """
+        trunk, ended = [], []
+        n_large = n_ends = n_folds * self.n_trees
         while n_large:
-            splits = Lookup(self._best_splits(rows.where(is_large & (F.col("node") < 2**self.max_depth)), n_tried))
-            if not splits.is_empty:
-                trunk.append(splits)
-                rows, n_tried = _descend(rows, splits), self.n_tried
-                n_large += splits.rows.selectExpr(more_large).first()[0]
-            elif n_tried < len(INPUTS):
-                n_tried = len(INPUTS)
-            else:
-                # What is still large can't be split. It becomes a leaf, whose inputs no longer matter.
-                leaves = self.condense(rows.where(is_large)).withColumn("inputs", F.array(F.lit(0).cast("float")))
-                return trunk, rows.where(~is_large).unionByName(leaves, allowMissingColumns=True)
-        return trunk, rows
-
-    def _tried_input(self, n_tried: int) -> Column:
-        """The ``attempt``-th of a node's random inputs: a random start, and a random stride that never repeats."""
-        if n_tried >= len(INPUTS):
-            return F.col("attempt")
-        strides = [stride for stride in range(1, len(INPUTS)) if math.gcd(stride, len(INPUTS)) == 1]
-        draw = F.floor(uniform_hash(self.seed, "tree", "node") * len(strides) * len(INPUTS))
-        stride = F.lit(strides)[F.floor(draw / len(INPUTS))]
-        return ((draw + F.col("attempt") * stride) % len(INPUTS)).cast("int")
-
-    def _best_splits(self, rows: DataFrame, n_tried: int) -> DataFrame:
-        """For each node that can be split, the grid cut that reduces the targets' weighted variance most."""
-        weight = F.col("weight")
-        targets = {f"y{k}": weight * y.cast("double") for k, y in enumerate(self.targets(F.col("label")))}
-        sums = {"n": F.lit(1), "w": weight, **targets}
-        cell = F.floor(F.col("inputs")[F.col("input")] * _CUTS_PER_DEVIATION)
-        histogram = (
-            rows.withColumn("attempt", F.explode(F.sequence(F.lit(0), F.lit(n_tried - 1))))
-            .withColumn("input", self._tried_input(n_tried))
-            .withColumn("cell", F.greatest(F.lit(-_OUTERMOST_CUT), F.least(cell, F.lit(_OUTERMOST_CUT))))
-            .groupBy(*_NODE, "input", "cell")
-            .agg(*(F.sum(term).alias(name) for name, term in sums.items()))
-        )
-        along = Window.partitionBy(*_NODE, "input").orderBy("cell")
-        up_to, whole = (along.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
-        left = {name: F.sum(name).over(up_to) for name in sums}
-        right = {name: F.sum(name).over(whole) - left[name] for name in sums}
-        gain = sum(F.try_divide(side[name] * side[name], side["w"]) for side in (left, right) for name in targets)
-        cuts = histogram.select(
-            *_NODE,
-            "input",
-            ((F.col("cell") + 1) / _CUTS_PER_DEVIATION).alias("threshold"),
-            left["n"].alias("n_left"),
-            right["n"].alias("n_right"),
-            # Single precision keeps the order of summation from deciding between equal cuts.
-            gain.cast("float").alias("gain"),
-        )
-        return first_per_key(cuts.where("n_right > 0"), _NODE, F.desc("gain"), "input", "threshold").drop("gain")
+            trunk.append(splits := Lookup(self._best_splits(rows.where(F.col("node") < 2**self.max_depth))))
+            large_children = f"count_if(n_left > {max_rows}) + count_if(n_right > {max_rows})"
+            n_tried, (n_split, n_large) = n_large, splits.rows.selectExpr("count(*)", large_children).first()
+            moved = materialize(_descend(rows, splits)) if n_large else _descend(rows, splits)
+            ended.append(moved.where(F.col("node_rows") <= max_rows).drop("node_rows"))
+            if n_split < n_tried:
+                # A node that can't be split is a leaf however large it is, and its inputs no longer matter.
+                blanks = {"bins": F.lit(bytes(len(INPUTS))), "units": F.lit(0)}
+                ended.append(self.condense(moved.where(F.isnull("node_rows"))).withColumns(blanks))
+            rows, n_ends = moved.where(F.col("node_rows") > max_rows), n_ends + n_split
+        return trunk, n_ends, union_all(ended)
+
+    def _best_splits(self, rows: DataFrame) -> DataFrame:
+        """A row for each node that can be split, from its histogram. The rows stay where they are."""
+        names = ["n", "weight", *(f"y{k}" for k in range(self.targets(np.zeros(1)).shape[1]))]
+        schema = ", ".join([_NODE_SCHEMA, *(f"{name} bigint" for name in ("cell", *names))])
+        parts = rows.sortWithinPartitions(*_NODE).mapInArrow(lambda batches: self._histograms(batches, names), schema)
+        nodes = parts.groupBy(*_NODE, "cell").agg(F.array(*map(F.sum, names)).alias("sums")).groupBy(*_NODE)
+        split_schema = f"{_NODE_SCHEMA}, input bigint, cut binary, n_left bigint, n_right bigint"
+        return nodes.applyInArrow(lambda histogram: self._split(histogram), split_schema)
+
+    def _sums(self, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+        weights = to_numpy(rows["weight"]).astype(np.int64)
+        return np.vstack([weights, self.targets(to_numpy(rows["units"])).T * weights])
+
+    def _histograms(self, batches: Iterator[pa.RecordBatch], names: Sequence[str]) -> Iterator[pa.RecordBatch]:
+        """The sums of each run of a node's rows, by ``cell``: an input times the number of bins, plus a bin."""
+        for batch in batches:
+            keys = np.column_stack([to_numpy(batch[name]) for name in _NODE])
+            for start, stop in pairwise([0, *np.flatnonzero(np.diff(keys, axis=0).any(axis=1)) + 1, len(batch)]):
+                rows = batch[start:stop]
+                cells = (to_numpy(rows["bins"]) + N_BINS * np.arange(len(INPUTS))).ravel()
+                totals = np.zeros((len(names), N_BINS * len(INPUTS)), np.int64)
+                for total, terms in zip(totals, [np.ones(len(rows), np.int64), *self._sums(rows)], strict=True):
+                    np.add.at(total, cells, terms.repeat(len(INPUTS)))
+                used = np.flatnonzero(totals[0])
+                node = {name: pa.repeat(rows[name][0], len(used)) for name in _NODE}
+                yield pa.record_batch({**node, "cell": used, **dict(zip(names, totals[:, used], strict=True))})
+
+    def _split(self, histogram: pa.Table) -> pa.Table:
+        (inputs, bins), sums = np.divmod(to_numpy(histogram["cell"]), N_BINS), to_numpy(histogram["sums"]).T
+        varying = np.bincount(inputs) > 1
+        if not varying.any():
+            return pa.table({})
+        tried = self._draws(histogram).of(to_numpy(histogram["node"][:1]), varying[None])
+        attempts, at = np.nonzero(tried.T == inputs)
+        cells = attempts * N_BINS + bins[at]
+        (chosen,), (cut,) = best_cuts(tried, np.sort(cells), sums[1:, at[np.argsort(cells)]])
+        n_left, n_right = (sums[0, (inputs == chosen) & side].sum() for side in (bins < cut, bins >= cut))
+        split = {"input": [chosen], "cut": [bytes([cut])], "n_left": [n_left], "n_right": [n_right]}
+        return pa.table({name: histogram[name][:1] for name in _NODE} | split)
+
+    def _draws(self, rows: pa.Table) -> InputDraws:
+        return InputDraws(self.seed, rows["tree"][0].as_py(), self.n_tried)
 
     def _grow(self, rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("row_id")
-        tree, node = rows["tree"][0].as_py(), rows["node"][0].as_py()
-        branch = grow_branch(
-            to_numpy(rows["inputs"]),
-            np.column_stack(self.targets(to_numpy(rows["label"]))).astype(float),
-            to_numpy(rows["weight"]),
-            self.max_depth - (node.bit_length() - 1),
-            self.n_tried,
-            np.random.default_rng([self.seed, tree, node]),
-        )
+        # A fixed order keeps even the rounding of the leaves' means repeatable.
+        rows = rows.sort_by([("label", "ascending"), ("weight", "ascending")])
+        targets, root = self.targets(to_numpy(rows["label"])).astype(float), rows["node"][0].as_py()
+        branch = grow_branch(to_numpy(rows["bins"]), targets, self._sums(rows), root, self.max_depth, self._draws(rows))
         grown = rows.select(_NODE).slice(0, 1)
         for field, values in branch._asdict().items():
             grown = grown.append_column(field, to_lists(values.astype(_BRANCH_TYPES[field])[None]))
         return grown
 
 
+def _label_scales(training: TrainingSet) -> dict[int, float]:
+    largest = training.rows.groupBy("fold").agg(F.max(F.abs("target_aqi"))).collect()
+    return {fold: 2.0 ** (_LABEL_BITS - math.frexp(max(value, 1))[1]) for fold, value in largest}
+
+
 @dataclass(frozen=True)
 class ForestRegressor(_Forest):
     """Splits reduce squared error, and the prediction is the mean of the trees' leaves."""
 
-    def examples(self, training: TrainingSet) -> DataFrame:
-        return training.rows.withColumns({"label": F.col("target_aqi"), "weight": F.lit(1.0)})
+    def labels(self, training: TrainingSet) -> dict[str, Column]:
+        units = F.rint(F.col("target_aqi") * by_fold(training.shared(_label_scales))[0]).cast("bigint")
+        return {"label": F.col("target_aqi"), "units": units, "weight": F.lit(1).cast("bigint")}
 
-    def targets(self, label: Column | np.ndarray) -> list[Column] | list[np.ndarray]:
-        return [label]
+    def targets(self, labels: np.ndarray) -> np.ndarray:
+        return labels[:, None]
 
     def condense(self, rows: DataFrame) -> DataFrame:
         mean = F.sum(F.col("weight") * F.col("label")) / F.sum("weight")
@@ -239,11 +251,12 @@ class ForestClassifier(_Forest):
     n_tried: int = math.isqrt(len(INPUTS))
     balanced: bool = False
 
-    def examples(self, training: TrainingSet) -> DataFrame:
-        return training.rows.withColumns({"label": F.col("target_severity"), "weight": training.weight(self.balanced)})
+    def labels(self, training: TrainingSet) -> dict[str, Column]:
+        weight = F.rint(training.weight(self.balanced) * 2**_WEIGHT_BITS).cast("bigint")
+        return {"label": F.col("target_severity"), "units": F.col("target_severity"), "weight": weight}
 
-    def targets(self, label: Column | np.ndarray) -> list[Column] | list[np.ndarray]:
-        return [label == severity for severity in SEVERITIES]
+    def targets(self, labels: np.ndarray) -> np.ndarray:
+        return labels[:, None] == np.array(SEVERITIES)
 
     def condense(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*_NODE, "label").agg(F.sum("weight").alias("weight"))
