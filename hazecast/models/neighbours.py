@@ -1,9 +1,10 @@
 """Nearest-neighbour regression by Euclidean distance, exact or approximate.
 
 Training rows are divided into *cells* around centres. A query first visits its nearest few cells,
-which is the whole approximate search. The exact search then visits every cell that the triangle
+which is the whole approximate search. The exact search then visits every other cell that the triangle
 inequality can't rule out. A visit is an equi-join on the cell and returns at most ``k`` rows, so
-pairs of rows are never written out. Crowded cells are sliced on both sides.
+pairs of rows are never written out. Crowded cells are sliced on both sides. Where its visitors meet
+it, a cell is divided again into tight cells of a few rows, and the same bounds rule most of those out.
 """
 
 from __future__ import annotations
@@ -25,9 +26,9 @@ from hazecast.operators.skew import HotKeys, max_group_rows
 from hazecast.schemas import CITY_DAY_KEY
 from hazecast.session import materialize
 
-# The centres go to every task; this limit keeps them to about 3 MB per fold.
-MAX_CELLS = 16_384
-_MAX_DISTANCES_AT_ONCE = 500_000
+_INNER_CELL_ROWS = 16
+_CENTRING_STEPS = 2
+_MAX_DISTANCES_AT_ONCE = 1_000_000
 # Distances from a matrix product are slightly off, so anything this near to a limit is looked at.
 _SLACK = 1e-5
 _CELL = ("fold", "cell")
@@ -104,6 +105,61 @@ def _send_to_cells(rows: DataFrame, centres: Mapping[int, np.ndarray], choose: C
     return rows.mapInArrow(send, f"{rows.schema.toNullable().toDDL()}, cell int, to_centre double")
 
 
+def _cell_sums(inputs: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each centre, the number of rows nearest to it and then their sum."""
+    sums = np.zeros((len(centres), inputs.shape[1] + 1))
+    np.add.at(sums, _nearest_centres(inputs, centres), np.insert(inputs, 0, 1, axis=1))
+    return sums
+
+
+def _nearest_centres(inputs: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.concatenate([_squared_distances(part, centres).argmin(axis=1) for part in _chunks(inputs, len(centres))])
+
+
+def _means(sums: np.ndarray) -> np.ndarray:
+    """A step of k-means, from :func:`_cell_sums`. It makes cells tighter and more even."""
+    sums = sums[sums[:, 0] > 0]
+    return sums[:, 1:] / sums[:, :1]
+
+
+class InnerCells:
+    """The points of one cell, divided again."""
+
+    def __init__(self, points: np.ndarray) -> None:
+        centres = points[::_INNER_CELL_ROWS]
+        for _ in range(_CENTRING_STEPS):
+            centres = _means(_cell_sums(points, centres))
+        own, radii = _nearest_centres(points, centres), np.full(len(centres), -np.inf)
+        np.maximum.at(radii, own, np.linalg.norm(points - centres[own], axis=1))
+        self.points, self.cells = points, Cells(centres, np.bincount(own, minlength=len(centres)), radii)
+        self._members = np.split(np.argsort(own), self.cells.sizes.cumsum()[:-1])
+
+    def nearest(self, queries: np.ndarray, reach: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each query's ``k`` nearest points within its ``reach``: the query, the point and their distance."""
+        squared, reach = _squared_distances(queries, self.cells.centres), reach.copy()
+        if len(self.points) >= k and len(unbounded := np.flatnonzero(np.isinf(reach))):
+            visits = self.cells.first_visits(squared[unbounded], 2, k)
+            query, _, distance = self.compare(queries[unbounded], reach[unbounded], visits, k)
+            reach[unbounded] = 0
+            np.maximum.at(reach, unbounded[query], distance)
+        return self.compare(queries, reach, self.cells.within_reach(squared, reach), k)
+
+    def compare(
+        self, queries: np.ndarray, reach: np.ndarray, visits: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As :meth:`nearest`, among the points of the cells that each query ``visits``. Ties go to the earlier point."""
+        shortlist, limits = [np.empty((2, 0), dtype=int)], reach**2 * (1 + _SLACK) + _SLACK
+        for members, is_visiting in zip(self._members, np.ascontiguousarray(visits.T), strict=True):
+            if len(visitors := np.flatnonzero(is_visiting)):
+                squared = _squared_distances(self.points[members], queries[visitors])
+                point, query = np.nonzero(squared <= limits[visitors])
+                shortlist.append(np.array([visitors[query], members[point]]))
+        query, point = np.concatenate(shortlist, axis=1)
+        distance = np.sqrt(((queries[query] - self.points[point]) ** 2).sum(axis=1))
+        best = _first_of_each(query, k, point, distance)
+        return query[best], point[best], distance[best]
+
+
 def _nearest_in_cell(queries: pa.Table, points: pa.Table, k: int) -> pa.Table:
     """For each query its ``k`` nearest points, as far as they are within its ``reach``."""
     found = [(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))]
@@ -112,15 +168,11 @@ def _nearest_in_cell(queries: pa.Table, points: pa.Table, k: int) -> pa.Table:
         # Of equal points only the first k can win, and the rest would swell every shortlist.
         twins = np.unique(to_numpy(points["inputs"]), axis=0, return_inverse=True)[1]
         points = points.take(np.sort(_first_of_each(twins, k)))
-        asked, reach, stored = to_numpy(queries["inputs"]), to_numpy(queries["reach"]), to_numpy(points["inputs"])
-        last = min(k, len(stored)) - 1
-        for chunk in _chunks(np.arange(len(asked)), len(stored)):
-            squared = _squared_distances(asked[chunk], stored)
-            limit = np.minimum(np.partition(squared, last, axis=1)[:, last], reach[chunk] ** 2)
-            query, point = np.nonzero(squared <= (limit * (1 + _SLACK) + _SLACK)[:, None])
-            distance = np.sqrt(((asked[chunk[query]] - stored[point]) ** 2).sum(axis=1))
-            best = _first_of_each(query, k, distance)
-            found.append((chunk[query[best]], point[best], distance[best]))
+        asked, reach = to_numpy(queries["inputs"]), to_numpy(queries["reach"])
+        inner = InnerCells(to_numpy(points["inputs"]))
+        for chunk in _chunks(np.arange(len(asked)), max(len(inner.cells.centres), 256)):
+            query, point, distance = inner.nearest(asked[chunk], reach[chunk], k)
+            found.append((chunk[query], point, distance))
     query, point, distance = map(np.concatenate, zip(*found, strict=True))
     pairs = queries.select(ROW_KEY).take(query)
     for name in ("near_date", "near_city", "near_aqi"):
@@ -149,32 +201,39 @@ class NeighbourModel:
             return cells[fold].first_visits(squared, n_probes, k)
 
         def reachable_cells(fold: int, squared: np.ndarray, chunk: pa.RecordBatch) -> np.ndarray:
-            return cells[fold].within_reach(squared, to_numpy(chunk["reach"]))
+            reachable = cells[fold].within_reach(squared, to_numpy(chunk["reach"]))
+            reachable[to_numpy(chunk["seen"].value_parent_indices()), to_numpy(chunk["seen"].flatten())] = False
+            return reachable
+
+        def best(found: DataFrame) -> DataFrame:
+            place = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(*_NEIGHBOUR_ORDER))
+            return found.withColumn("place", place).where(F.col("place") <= k).drop("place")
 
         queries = rows.select(*ROW_KEY, "inputs")
-        near = self._search(queries.withColumn("reach", F.lit(math.inf)), nearest_cells)
+        visits = self._visits(queries.withColumn("reach", F.lit(math.inf)), nearest_cells)
+        near = best(self._search(visits))
         if not self.learner.exact:
             return near
         # The neighbours found so far prove that the true ones are no farther than the last of them.
+        near = materialize(near)
         reaches = near.groupBy(*ROW_KEY).agg(F.max("distance").alias("reach"))
-        return self._search(materialize(queries.join(reaches, list(ROW_KEY))), reachable_cells)
+        visited = visits.groupBy(*ROW_KEY).agg(F.first("inputs").alias("inputs"), F.collect_list("cell").alias("seen"))
+        further = self._visits(visited.join(reaches, list(ROW_KEY)), reachable_cells)
+        return best(near.unionByName(self._search(further)))
 
-    def _search(self, queries: DataFrame, choose: CellChoice) -> DataFrame:
-        # A task's work is the product of its two sides, so each gets a tenth of the usual limit.
-        k, max_rows = self.learner.k, math.ceil(max_group_rows(queries) / 10)
+    def _visits(self, queries: DataFrame, choose: CellChoice) -> DataFrame:
         centres = {fold: cells.centres for fold, cells in self.cells.items()}
-        visits = _send_to_cells(queries, centres, choose).drop("to_centre")
+        return materialize(_send_to_cells(queries, centres, choose).drop("to_centre", "seen"))
+
+    def _search(self, visits: DataFrame) -> DataFrame:
+        # A task's work is the product of its two sides, so each gets a tenth of the usual limit.
+        k, max_rows = self.learner.k, math.ceil(max_group_rows(visits) / 10)
         busy, crowded = HotKeys(visits, _CELL, max_rows), HotKeys(self.points, _CELL, max_rows)
         visitors = crowded.replicate(busy.scatter(visits, "query_slice", CITY_DAY_KEY), "point_slice")
         hosts = busy.replicate(crowded.scatter(self.points, "point_slice", ["near_city", "near_date"]), "query_slice")
         meeting = [*_CELL, "query_slice", "point_slice"]
-        found = (
-            visitors.groupBy(*meeting)
-            .cogroup(hosts.groupBy(*meeting))
-            .applyInArrow(lambda asked, stored: _nearest_in_cell(asked, stored, k), _NEIGHBOURS_SCHEMA)
-        )
-        place = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(*_NEIGHBOUR_ORDER))
-        return found.withColumn("place", place).where(F.col("place") <= k)
+        groups = visitors.groupBy(*meeting).cogroup(hosts.groupBy(*meeting))
+        return groups.applyInArrow(lambda asked, stored: _nearest_in_cell(asked, stored, k), _NEIGHBOURS_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -205,8 +264,8 @@ class NearestNeighbours:
         return NeighbourModel(self, cells, points.drop("to_centre"))
 
     def _draw_centres(self, training: TrainingSet) -> dict[int, np.ndarray]:
-        """Random training rows, their number growing with the root of the fold's size."""
-        wanted = {fold: min(MAX_CELLS, max(2, math.isqrt(n_rows) // 8)) for fold, n_rows in training.n_rows.items()}
+        """Random training rows, as many as an eighth of the root of the fold's size: 25 MB for a trillion."""
+        wanted = {fold: max(2, math.isqrt(n_rows) // 8) for fold, n_rows in training.n_rows.items()}
         generous_share = {fold: (2 * n_cells + 100) / training.n_rows[fold] for fold, n_cells in wanted.items()}
         ticket = uniform_hash(self.seed, *CITY_DAY_KEY)
         drawn = sorted(
@@ -219,17 +278,6 @@ class NearestNeighbours:
 
 
 def _recentre(training: TrainingSet, centres: Mapping[int, np.ndarray]) -> dict[int, np.ndarray]:
-    """One step of k-means: move each centre to the mean of its rows, which makes cells tighter and more even."""
-
-    def cell_sums(fold: int, inputs: np.ndarray) -> np.ndarray:
-        sums = np.zeros((len(centres[fold]), inputs.shape[1] + 1))
-        for chunk in _chunks(inputs, len(sums)):
-            np.add.at(sums, _squared_distances(chunk, centres[fold]).argmin(axis=1), np.insert(chunk, 0, 1, axis=1))
-        return sums
-
-    moved = {}
-    for fold, totals in FoldSums(training.rows, ["inputs"])(cell_sums).items():
-        sums = totals.reshape(len(centres[fold]), -1)
-        sums = sums[sums[:, 0] > 0]
-        moved[fold] = sums[:, 1:] / sums[:, :1]
-    return moved
+    """Move each fold's centres to the means of their rows."""
+    totals = FoldSums(training.rows, ["inputs"])(lambda fold, inputs: _cell_sums(inputs, centres[fold]))
+    return {fold: _means(sums.reshape(len(centres[fold]), -1)) for fold, sums in totals.items()}
