@@ -21,7 +21,7 @@ from hazecast.schemas import CITY_DAY_KEY
 from hazecast.session import in_parallel, materialize
 
 # Enough split points to set apart the worst hundredth of days, where the Severe ones are.
-_SPLIT_POINTS = 128
+SPLIT_POINTS = 128
 _MAX_PARTITION_ROWS = 1_000_000
 
 
@@ -100,8 +100,8 @@ class BoostedCategoryModel:
 
 
 @dataclass(frozen=True)
-class _Boosting:
-    """``row_share`` of the rows is drawn for each tree, and ``input_share`` of the inputs for each split."""
+class BoostingSettings:
+    """A tree sees ``row_share`` of the rows, and a split ``input_share`` of the inputs."""
 
     n_trees: int = 100
     max_depth: int = 5
@@ -111,26 +111,27 @@ class _Boosting:
     input_share: float = 1.0
     seed: int = SEED
 
-    def _settings(self) -> dict[str, Any]:
-        return {
-            "maxIter": self.n_trees,
-            "maxDepth": self.max_depth,
-            "maxBins": _SPLIT_POINTS,
-            "subsamplingRate": self.row_share,
-            "featureSubsetStrategy": "all" if self.input_share == 1 else str(self.input_share),
-            "seed": self.seed,
-        }
+
+def _for_mllib(settings: BoostingSettings) -> dict[str, Any]:
+    return {
+        "maxIter": settings.n_trees,
+        "maxDepth": settings.max_depth,
+        "maxBins": SPLIT_POINTS,
+        "subsamplingRate": settings.row_share,
+        "featureSubsetStrategy": "all" if settings.input_share == 1 else str(settings.input_share),
+        "seed": settings.seed,
+    }
 
 
 @dataclass(frozen=True)
-class BoostedRegressor(_Boosting):
+class BoostedRegressor(BoostingSettings):
     """Boosted trees under squared error. The defaults are small trees that learn slowly."""
 
     def fit(self, training: TrainingSet) -> BoostedValueModel:
         def fit_fold(fold: int) -> GBTRegressionModel:
             # MLlib fits each tree to twice the residual, so half the step gives the stated rate.
             booster = GBTRegressor(
-                stepSize=self.learning_rate / 2, minInstancesPerNode=self.min_leaf_rows, **self._settings()
+                stepSize=self.learning_rate / 2, minInstancesPerNode=self.min_leaf_rows, **_for_mllib(self)
             )
             return booster.fit(training.shared(_value_examples, fold))
 
@@ -139,7 +140,7 @@ class BoostedRegressor(_Boosting):
 
 
 @dataclass(frozen=True)
-class BoostedClassifier(_Boosting):
+class BoostedClassifier(BoostingSettings):
     """Boosted trees under log loss that score each category against the rest.
 
     MLlib boosts two classes only. Instead of one ensemble per category, a single one learns from
@@ -155,7 +156,7 @@ class BoostedClassifier(_Boosting):
             # This many pairs can't come from fewer than ``min_leaf_rows`` different rows.
             min_pairs = (self.min_leaf_rows - 1) * len(training.classes[fold]) + 1
             booster = GBTClassifier(
-                stepSize=self.learning_rate, minInstancesPerNode=min_pairs, weightCol="weight", **self._settings()
+                stepSize=self.learning_rate, minInstancesPerNode=min_pairs, weightCol="weight", **_for_mllib(self)
             )
             scorer = booster.fit(training.shared(_category_examples, fold, self.balanced))
             return scorer.setPredictionCol("").setProbabilityCol("")

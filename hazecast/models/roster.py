@@ -18,8 +18,8 @@ _DEEP_AND_FAST = {"max_depth": 6, "learning_rate": 0.3, "min_leaf_rows": 1}
 RIDGE_ALPHAS = (0.1, 1.0, 10.0, 50.0, 100.0, 200.0, 500.0)
 LOGISTIC_CS = (0.01, 0.1, 1.0, 10.0)
 
-# The settings that the full random searches draw from. Depths 4 to 7 allow 16 to 128 leaves.
-FULL_REGRESSOR_SPACE = {
+# The settings that the random searches draw from. Depths 4 to 7 allow 16 to 128 leaves.
+REGRESSOR_SPACE = {
     "n_trees": (200, 400, 600, 800),
     "max_depth": (4, 5, 6, 7),
     "learning_rate": (0.01, 0.03, 0.05, 0.1),
@@ -27,16 +27,12 @@ FULL_REGRESSOR_SPACE = {
     "row_share": (0.7, 0.8, 1.0),
     "input_share": (0.7, 0.8, 1.0),
 }
-FULL_CLASSIFIER_SPACE = {
+CLASSIFIER_SPACE = {
     "n_trees": (100, 200, 300, 500),
     "max_depth": (4, 5, 6),
     "learning_rate": (0.01, 0.05, 0.1),
     "min_leaf_rows": (20, 50, 100),
 }
-# Each level of each tree is a Spark job, so the full searches run hundreds of thousands of them.
-# The routine searches vary the same things with short ensembles that take larger steps.
-SHORT_REGRESSOR_SPACE = FULL_REGRESSOR_SPACE | {"n_trees": (5, 10, 15, 20), "learning_rate": (0.1, 0.2, 0.3, 0.5)}
-SHORT_CLASSIFIER_SPACE = FULL_CLASSIFIER_SPACE | {"n_trees": (10, 20, 30, 50), "learning_rate": (0.1, 0.2, 0.3)}
 
 
 def regressors() -> dict[str, Learner]:

@@ -6,20 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.operators import cleaning, profiling, scoring, series
-from hazecast.operators.cleaning import DEFAULT_RULES
 from hazecast.schemas import MODEL_POLLUTANTS, PLACE
 from hazecast.session import output_folder
+from hazecast.settings import DEFAULTS, Settings
 from hazecast.sources.sinks import publish_table
 from hazecast.sources.tables import Tables
 
 
-def clean_city_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def clean_city_days(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Store one gap-free daily series per city that has enough history for modelling."""
     tables = Tables(spark, data_dir)
     return publish_table(
-        cleaning.city_series(tables.read("station_days"), tables.standard),
+        cleaning.city_series(tables.read("station_days"), tables.standard, settings.cleaning),
         output_folder(spark, output, "city_days"),
-        lambda rows: cleaning.validate_city_series(rows, tables.standard),
+        lambda rows: cleaning.validate_city_series(rows, tables.standard, settings.cleaning),
         order=[*PLACE, "date"],
     )
 
@@ -30,36 +32,36 @@ def pooled_city_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.with_aqi(cleaning.pool_stations(tables.read("station_days")), tables.standard)
 
 
-def unfilled_city_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def unfilled_city_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the gap-free city series as measured, before any value is carried forward."""
     tables = Tables(spark, data_dir)
-    return cleaning.city_grid(tables.read("station_days"), tables.standard)
+    return cleaning.city_grid(tables.read("station_days"), tables.standard, settings.cleaning)
 
 
-def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Account for the rows and cities left after each cleaning step."""
     tables = Tables(spark, data_dir)
-    return cleaning.cleaning_funnel(tables.read("station_days"), tables.standard)
+    return cleaning.cleaning_funnel(tables.read("station_days"), tables.standard, settings.cleaning)
 
 
-def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the calendar days that each modelled city lacks before its series is made gap-free."""
     tables = Tables(spark, data_dir)
-    return cleaning.city_gaps(tables.read("station_days"), tables.standard)
+    return cleaning.city_gaps(tables.read("station_days"), tables.standard, settings.cleaning)
 
 
-def missing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_runs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure each city's runs of missing pollutant values, to see which gaps the fill can bridge."""
-    runs = series.null_runs(unfilled_city_days(spark, data_dir), PLACE, MODEL_POLLUTANTS, DEFAULT_RULES.fill_days)
+    runs = series.null_runs(unfilled_city_days(spark, data_dir, settings), PLACE, MODEL_POLLUTANTS, settings.fill_days)
     return runs.withColumnRenamed("column_name", "pollutant")
 
 
-def fill_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much of each pollutant's missingness the three-day fill removes."""
-    return cleaning.fill_impact(unfilled_city_days(spark, data_dir))
+def fill_impact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show how much of each pollutant's missingness the fill removes."""
+    return cleaning.fill_impact(unfilled_city_days(spark, data_dir, settings), settings.cleaning)
 
 
-def city_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_name_collisions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find names that stand for different places on one modelled date, and would corrupt a series by name."""
     station_days = Tables(spark, data_dir).read("station_days")
-    return profiling.name_collisions(station_days.where(F.col("date") >= DEFAULT_RULES.first_date))
+    return profiling.name_collisions(station_days.where(F.col("date") >= settings.cleaning.first_date))

@@ -11,21 +11,39 @@ from hazecast import schemas
 from hazecast.models.preparation import INPUTS, Preparation
 from hazecast.models.training import ONLY_FOLD
 from hazecast.operators import features, history, profiling, quality, series, splits, statistics
+from hazecast.operators.reshape import stack
 from hazecast.session import cached, materialize, output_folder
+from hazecast.settings import DEFAULTS, Settings
 from hazecast.sources.sinks import publish_table, write_table
-from hazecast.sources.tables import Tables
+from hazecast.sources.tables import Tables, read_table
 
 log = logging.getLogger(__name__)
 
+_SIDES = ("train", "test")
+
 
 def read_features(tables: Tables) -> DataFrame:
-    """The feature rows of ``city_days``."""
+    """The stored feature table that the settings name, or else the feature rows of ``city_days``."""
+    if tables.settings.features_path:
+        return read_table(tables.spark, tables.settings.features_path, schemas.FEATURES)
     return features.feature_rows(tables.read("city_days"), tables.scale)
 
 
+def store_split(tables: Tables, folder: str) -> None:
+    """Store the feature rows on either side of the cutoff as ``<folder>/train`` and ``<folder>/test``."""
+    with cached(splits.with_split(read_features(tables), tables.settings.cutoff)) as rows:
+        for side in _SIDES:
+            write_table(rows.where(F.col("split") == side), f"{folder}/{side}")
+
+
+def read_split(tables: Tables, folder: str) -> DataFrame:
+    """The rows of both tables of a stored split, with the table that each is in as ``split``."""
+    return stack("split", {side: read_table(tables.spark, f"{folder}/{side}", schemas.FEATURES) for side in _SIDES})
+
+
 def validate_split(split_rows: DataFrame, tables: Tables) -> None:
     """Raise if a row is on the wrong side of the hold-out wall, or lacks a label or a known target."""
-    report = quality.check_split(split_rows, splits.HOLDOUT_START, tables.scale)
+    report = quality.check_split(split_rows, tables.settings.cutoff, tables.scale)
     quality.enforce(report, "hold-out split", allow_empty=True)
 
 
@@ -77,63 +95,69 @@ def series_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return ends.select("city_id", "endpoint", "date", "aqi", "aqi_lag_1", "aqi_lag_7", "aqi_roll_mean_3", "target_aqi")
 
 
-def city_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_catalog(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the cities for which forecasts can be requested, with the range of usable base dates."""
-    return features.city_catalog(read_features(Tables(spark, data_dir)))
+    return features.city_catalog(read_features(Tables(spark, data_dir, settings)))
 
 
-def requested_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def requested_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fetch the unprepared model inputs behind every city and date for which a forecast was requested."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, settings)
     found = history.requested_rows(read_features(tables), tables.read("forecast_requests"))
     return found.select(*schemas.CITY_DAY_KEY, *schemas.NUMERIC_FEATURES, "season")
 
 
-def recent_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fetch, for every forecast request, the AQI of the 30 days that end with its base date."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, settings)
     return history.recent_history(read_features(tables), tables.read("forecast_requests"))
 
 
-def holdout_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def holdout_split(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Split the features at the hold-out date into ``<output>/train`` and ``<output>/test``, and describe both."""
-    tables, folder = Tables(spark, data_dir), output_folder(spark, output, "holdout")
-    with cached(splits.with_split(read_features(tables))) as rows:
-        train = write_table(rows.where("split = 'train'"), f"{folder}/train")
-        test = write_table(rows.where("split = 'test'"), f"{folder}/test")
-    stored = train.union(test)
+    tables, folder = Tables(spark, data_dir, settings), output_folder(spark, output, "holdout")
+    store_split(tables, folder)
+    stored = read_split(tables, folder)
     validate_split(stored, tables)
     return splits.split_summary(stored)
 
 
-def unseen_test_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+def unseen_test_cities(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the cities that would be scored in the hold-out although no training row covers them."""
-    return splits.unseen_cities(read_features(Tables(spark, data_dir)))
+    return splits.unseen_cities(read_features(Tables(spark, data_dir, settings)), settings.cutoff)
 
 
-def time_series_folds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def time_series_folds(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Cut the training rows into five expanding folds, each validating on the rows after those it trains on.
 
     ``<output>/fold_of_row`` gives each row's ``block``: the fold that validates on it, 0 for none.
     """
-    keys = splits.training_period(read_features(Tables(spark, data_dir))).select(*schemas.CITY_DAY_KEY)
-    stored = write_table(splits.expanding_blocks(keys), f"{output_folder(spark, output, 'folds')}/fold_of_row")
+    rows = splits.training_period(read_features(Tables(spark, data_dir, settings)), settings.cutoff)
+    blocks = splits.expanding_blocks(rows.select(*schemas.CITY_DAY_KEY), settings.n_folds)
+    stored = write_table(blocks, f"{output_folder(spark, output, 'folds')}/fold_of_row")
     return splits.fold_summary(stored)
 
 
-def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def balanced_class_weights(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each category's share of the training targets, and the weight that balances it."""
-    tables = Tables(spark, data_dir)
-    return profiling.class_weights(splits.training_period(read_features(tables)), tables.scale)
+    tables = Tables(spark, data_dir, settings)
+    return profiling.class_weights(splits.training_period(read_features(tables), settings.cutoff), tables.scale)
 
 
-def prepare_model_inputs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def prepare_model_inputs(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Impute, standardise and encode all feature rows, with statistics from the training period only.
 
     The statistics are kept in ``<output>/preparation.json`` for use on new rows.
     """
-    rows = materialize(read_features(Tables(spark, data_dir))).withColumn("fold", F.lit(ONLY_FOLD))
-    preparation = Preparation.fit(splits.training_period(rows), [ONLY_FOLD])
+    rows = materialize(read_features(Tables(spark, data_dir, settings))).withColumn("fold", F.lit(ONLY_FOLD))
+    preparation = Preparation.fit(splits.training_period(rows, settings.cutoff), [ONLY_FOLD])
     preparation.save(spark, f"{output_folder(spark, output, 'preparation')}/preparation.json")
     inputs = [f"inputs[{i}] AS `{name}`" for i, name in enumerate(INPUTS)]
-    return preparation.transform(splits.with_split(rows)).selectExpr(*schemas.CITY_DAY_KEY, "split", *inputs)
+    prepared = preparation.transform(splits.with_split(rows, settings.cutoff))
+    return prepared.selectExpr(*schemas.CITY_DAY_KEY, "split", *inputs)

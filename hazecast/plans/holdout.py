@@ -19,6 +19,7 @@ from hazecast.operators.metrics import CATEGORY_SCORES, SEVERE_COUNTS, VALUE_SCO
 from hazecast.plans.features import read_features, validate_split
 from hazecast.schemas import CITY_DAY_KEY, TARGETS
 from hazecast.session import materialize, output_folder
+from hazecast.settings import DEFAULTS, Settings
 from hazecast.sources.sinks import write_table
 from hazecast.sources.tables import Tables, empty_table
 
@@ -31,7 +32,12 @@ _BACKTEST_SCHEMA = (
 
 def holdout_fold(tables: Tables) -> Folds:
     """The single fold that trains before the hold-out date and is validated from it on."""
-    return prepare_folds(splits.holdout_blocks(read_features(tables)), tables.scale, [ONLY_FOLD])
+    blocks = splits.holdout_blocks(read_features(tables), tables.settings.cutoff)
+    return prepare_folds(blocks, tables.scale, [ONLY_FOLD])
+
+
+def _split_features(tables: Tables) -> DataFrame:
+    return splits.with_split(read_features(tables), tables.settings.cutoff)
 
 
 def _persistence_on_holdout(split_rows: DataFrame, tables: Tables, metric: Callable[..., DataFrame]) -> DataFrame:
@@ -39,94 +45,96 @@ def _persistence_on_holdout(split_rows: DataFrame, tables: Tables, metric: Calla
     return metric(test, ["split"], "target_bucket", "aqi_bucket", tables.scale).drop("split")
 
 
-def persistence_baseline(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def persistence_baseline(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Score the forecast "tomorrow equals today" on both splits: the bar that every model must beat.
 
     The hold-out's ``confusion_matrix`` and ``class_report`` are stored under ``output``.
     """
-    tables, folder = Tables(spark, data_dir), output_folder(spark, output, "persistence")
-    rows = materialize(splits.with_split(read_features(tables).select("date", "aqi", "aqi_bucket", *TARGETS)))
+    tables, folder = Tables(spark, data_dir, settings), output_folder(spark, output, "persistence")
+    rows = materialize(_split_features(tables).select("date", "aqi", "aqi_bucket", *TARGETS, "split"))
     validate_split(rows, tables)
     write_table(_persistence_on_holdout(rows, tables, metrics.confusion_matrix), f"{folder}/confusion_matrix")
     write_table(_persistence_on_holdout(rows, tables, metrics.class_report), f"{folder}/class_report")
     return metrics.persistence_scores(rows, ["split"], tables.scale)
 
 
-def persistence_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def persistence_confusion(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the hold-out days by tomorrow's category and today's: the baseline's confusion matrix."""
-    tables = Tables(spark, data_dir)
-    return _persistence_on_holdout(splits.with_split(read_features(tables)), tables, metrics.confusion_matrix)
+    tables = Tables(spark, data_dir, settings)
+    return _persistence_on_holdout(_split_features(tables), tables, metrics.confusion_matrix)
 
 
-def persistence_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def persistence_class_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the baseline's hold-out precision, recall, F1 and support for each category."""
-    tables = Tables(spark, data_dir)
-    return _persistence_on_holdout(splits.with_split(read_features(tables)), tables, metrics.class_report)
+    tables = Tables(spark, data_dir, settings)
+    return _persistence_on_holdout(_split_features(tables), tables, metrics.class_report)
 
 
 def _predict(learner: Learner, folds: Folds) -> DataFrame:
     return learner.fit(folds.training).predict(folds.validation)
 
 
-def _regress(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
-    predictions = _predict(roster.regressors()[model], holdout_fold(Tables(spark, data_dir)))
+def _regress(spark: SparkSession, data_dir: str, model: str, settings: Settings) -> DataFrame:
+    predictions = _predict(roster.regressors()[model], holdout_fold(Tables(spark, data_dir, settings)))
     return predictions.select(*CITY_DAY_KEY, "target_aqi", "predicted_aqi")
 
 
-def regress_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+def regress_linear(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast the hold-out's next-day AQI by ordinary least squares."""
-    return _regress(spark, data_dir, "linear")
+    return _regress(spark, data_dir, "linear", settings)
 
 
-def regress_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def regress_ridge(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast the hold-out's next-day AQI by ridge regression, the served regressor."""
-    return _regress(spark, data_dir, "ridge")
+    return _regress(spark, data_dir, "ridge", settings)
 
 
-def regress_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
+def regress_lasso(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast the hold-out's next-day AQI with a sparse linear model."""
-    return _regress(spark, data_dir, "lasso")
+    return _regress(spark, data_dir, "lasso", settings)
 
 
-def regress_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
+def regress_elastic_net(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast the hold-out's next-day AQI with a linear model under both penalties."""
-    return _regress(spark, data_dir, "elastic_net")
+    return _regress(spark, data_dir, "elastic_net", settings)
 
 
-def regress_knn(spark: SparkSession, data_dir: str) -> DataFrame:
+def regress_knn(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast the hold-out's next-day AQI from exactly the five most similar training days."""
-    return _regress(spark, data_dir, "knn")
+    return _regress(spark, data_dir, "knn", settings)
 
 
-def regress_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def regress_tree(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast the hold-out's next-day AQI with one fully grown tree."""
-    return _regress(spark, data_dir, "tree")
+    return _regress(spark, data_dir, "tree", settings)
 
 
-def regress_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def regress_forest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast the hold-out's next-day AQI with a random forest of 100 fully grown trees."""
-    return _regress(spark, data_dir, "forest")
+    return _regress(spark, data_dir, "forest", settings)
 
 
-def regress_boosted_deep(spark: SparkSession, data_dir: str) -> DataFrame:
+def regress_boosted_deep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast the hold-out's next-day AQI with deep, fast-learning boosted trees."""
-    return _regress(spark, data_dir, "boosted_deep")
+    return _regress(spark, data_dir, "boosted_deep", settings)
 
 
-def regress_boosted_light(spark: SparkSession, data_dir: str) -> DataFrame:
+def regress_boosted_light(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast the hold-out's next-day AQI with small, slow-learning boosted trees."""
-    return _regress(spark, data_dir, "boosted_light")
+    return _regress(spark, data_dir, "boosted_light", settings)
 
 
-def approx_knn_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_knn_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast the hold-out's next-day AQI from five nearly nearest days, where an exact search costs too much."""
-    predictions = _predict(NearestNeighbours(exact=False), holdout_fold(Tables(spark, data_dir)))
+    predictions = _predict(NearestNeighbours(exact=False), holdout_fold(Tables(spark, data_dir, settings)))
     return predictions.select(*CITY_DAY_KEY, "target_aqi", "predicted_aqi", "mean_distance")
 
 
-def _classify(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
+def _classify(spark: SparkSession, data_dir: str, model: str, settings: Settings) -> DataFrame:
     """Predict with and without class weights, told apart by ``balanced``, or just once if they are ignored."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, settings)
     plain, weighted = (roster.classifiers(balanced)[model] for balanced in (False, True))
     candidates = [Candidate({"balanced": False}, plain), Candidate({"balanced": True}, weighted)]
     if plain == weighted:
@@ -135,44 +143,44 @@ def _classify(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     return predictions.select(*CITY_DAY_KEY, *candidates[0].labels, "target_bucket", "predicted_bucket")
 
 
-def classify_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_logistic(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast the hold-out's next-day category by logistic regression, plain and balanced."""
-    return _classify(spark, data_dir, "logistic")
+    return _classify(spark, data_dir, "logistic", settings)
 
 
-def classify_gaussian_nb(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_gaussian_nb(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast the hold-out's next-day category by Gaussian naive Bayes."""
-    return _classify(spark, data_dir, "gaussian_nb")
+    return _classify(spark, data_dir, "gaussian_nb", settings)
 
 
-def classify_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_linear_svm(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast the hold-out's next-day category with linear support vector machines, plain and balanced."""
-    return _classify(spark, data_dir, "linear_svm")
+    return _classify(spark, data_dir, "linear_svm", settings)
 
 
-def classify_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_tree(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast the hold-out's next-day category with one fully grown tree, plain and balanced."""
-    return _classify(spark, data_dir, "tree")
+    return _classify(spark, data_dir, "tree", settings)
 
 
-def classify_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_forest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast the hold-out's next-day category with a random forest, plain and balanced."""
-    return _classify(spark, data_dir, "forest")
+    return _classify(spark, data_dir, "forest", settings)
 
 
-def classify_boosted_deep(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_boosted_deep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast the hold-out's next-day category with deep, fast-learning boosted trees."""
-    return _classify(spark, data_dir, "boosted_deep")
+    return _classify(spark, data_dir, "boosted_deep", settings)
 
 
-def classify_boosted_light(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_boosted_light(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast the hold-out's next-day category with small boosted trees, plain and balanced."""
-    return _classify(spark, data_dir, "boosted_light")
+    return _classify(spark, data_dir, "boosted_light", settings)
 
 
-def regression_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def regression_holdout(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score all nine regressors once on the hold-out, and mark those that beat persistence."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, settings)
     candidates = selection.named({BASELINE_MODEL: Persistence(tables.scale), **roster.regressors()})
     scores = selection.score_regressors(holdout_fold(tables), candidates)
     vs_bar = F.max(F.when(F.col("model") == BASELINE_MODEL, F.col("mae"))).over(Window.partitionBy()) - F.col("mae")
@@ -180,12 +188,14 @@ def regression_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("model", "n_rows", *test_scores, vs_bar.alias("vs_bar"), (vs_bar > 0).alias("beats_bar"))
 
 
-def classification_finalists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def classification_finalists(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Compare the two balanced finalists with persistence on the hold-out, above all on Severe days.
 
     The confusion matrices of all three are stored as ``<output>/confusion_matrix``.
     """
-    tables, balanced = Tables(spark, data_dir), roster.classifiers(balanced=True)
+    tables, balanced = Tables(spark, data_dir, settings), roster.classifiers(balanced=True)
     learners = {BASELINE_MODEL: Persistence(tables.scale), **{name: balanced[name] for name in FINALISTS}}
     predictions = selection.predict_categories(holdout_fold(tables), selection.named(learners), tables.scale)
     labels = "target_bucket", "predicted_bucket"
@@ -209,25 +219,25 @@ def _ridge_against_persistence(folds: Folds, key: str) -> DataFrame:
     )
 
 
-def forecast_skill_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_skill_by_city(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show in which cities the served regressor beats persistence on the hold-out."""
-    errors = _ridge_against_persistence(holdout_fold(Tables(spark, data_dir)), "city_id").drop("ridge_rmse")
+    errors = _ridge_against_persistence(holdout_fold(Tables(spark, data_dir, settings)), "city_id").drop("ridge_rmse")
     return errors.withColumn("beats_bar", F.col("ridge_mae") < F.col("persistence_mae"))
 
 
-def monthly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_retrain_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Walk through the hold-out month by month, refitting the served regressor on all earlier rows.
 
     The months are folds, so the number of passes over the data doesn't grow with them.
     """
-    tables = Tables(spark, data_dir)
+    tables, first_month = Tables(spark, data_dir, settings), settings.cutoff.replace(day=1)
     try:
-        folds = prepare_folds(splits.monthly_blocks(read_features(tables)), tables.scale)
+        folds = prepare_folds(splits.monthly_blocks(read_features(tables), first_month), tables.scale)
     except NoTrainingRowsError:
         return empty_table(spark, StructType.fromDDL(_BACKTEST_SCHEMA))
     n_train = F.create_map(*(F.lit(number) for entry in folds.training.n_rows.items() for number in entry))
     return _ridge_against_persistence(folds, "fold").select(
-        F.add_months(F.lit(splits.HOLDOUT_START), F.col("fold") - 1).alias("month_start"),
+        F.add_months(F.lit(first_month), F.col("fold") - 1).alias("month_start"),
         n_train[F.col("fold")].cast("bigint").alias("n_train"),
         F.col("n_rows").alias("n_test"),
         "ridge_mae",

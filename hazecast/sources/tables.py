@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazecast import schemas
+from hazecast.settings import DEFAULTS, Settings
 from hazecast.sources import files
 from hazecast.standard import CPCB, AqiStandard, Band, Category, Scale
 
@@ -66,26 +68,32 @@ class Tables:
 
     spark: SparkSession
     folder: str
+    settings: Settings = DEFAULTS
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        return files.exists(self.spark, self.path(name))
+
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path(name), TABLE_SCHEMAS[name])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         return stream_table(self.spark, self.path(name), TABLE_SCHEMAS[name], files_per_batch)
 
-    def version(self, *names: str) -> str:
-        """A fingerprint of the tables' files, which changes when one is added, removed or rewritten."""
-        stamp = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-        stored = self.spark.read.schema(StructType()).parquet(*map(self.path, names))
-        return stored.select(stamp.alias("stamp")).distinct().agg(F.hex(F.bit_xor("stamp"))).first()[0] or "0"
+    def version(self, *names: str, paths: Sequence[str] = ()) -> str:
+        """A fingerprint that changes when a file of the tables or under ``paths`` is added, removed or rewritten."""
+        present = [str(path) for path in (*map(self.path, names), *paths) if files.exists(self.spark, path)]
+        if not present:
+            return "0"
+        listed = self.spark.read.format("binaryFile").load(present, recursiveFileLookup=True)
+        return listed.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0] or "0"
 
     @cached_property
     def scale(self) -> Scale:
         """The categories of ``aqi_categories``, or without that table those of the CPCB."""
-        if not files.exists(self.spark, self.path("aqi_categories")):
+        if not self.has("aqi_categories"):
             return CPCB.scale
         rows = self._standard_rows("aqi_categories")
         return Scale(tuple(Category(row.category, row.aqi_high, row.advisory) for row in rows))
@@ -93,7 +101,7 @@ class Tables:
     @cached_property
     def standard(self) -> AqiStandard:
         """The :attr:`scale` with the bands of ``aqi_breakpoints``, or without that table those of the CPCB."""
-        if not files.exists(self.spark, self.path("aqi_breakpoints")):
+        if not self.has("aqi_breakpoints"):
             return AqiStandard(CPCB.bands, self.scale)
         bands: dict[str, tuple[Band, ...]] = {}
         for row in self._standard_rows("aqi_breakpoints"):

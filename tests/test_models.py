@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from hazecast import schemas
 from hazecast.models import arrays, roster
 from hazecast.models.boosting import BoostedClassifier, BoostedRegressor
-from hazecast.models.branches import LEAF, grow_branch
+from hazecast.models.branches import LEAF, InputDraws, grow_branch
 from hazecast.models.forest import ForestClassifier, ForestRegressor
+from hazecast.models.long_boosting import LongBoostedClassifier, LongBoostedRegressor
 from hazecast.models.neighbours import NearestNeighbours
 from hazecast.models.preparation import INPUTS, Preparation
 from hazecast.models.training import NoTrainingRowsError, TrainingSet, prepare_folds
@@ -117,9 +118,9 @@ def test_equal_distances_go_to_the_earlier_rows_and_few_rows_all_count(spark, n_
 
 def test_a_branch_makes_the_best_split_at_every_node():
     rng = np.random.default_rng(2)
-    inputs, targets = rng.integers(0, 6, (120, 4)).astype(np.float32), rng.normal(size=(120, 2))
-    weights = rng.uniform(0.5, 3, 120)
-    branch = grow_branch(inputs, targets, weights, max_depth=4, n_tried=4, rng=rng)
+    inputs, targets = rng.integers(0, 6, (120, 4)).astype(np.uint8), rng.integers(-999, 999, (120, 2))
+    weights = rng.integers(1, 9, 120)
+    branch = grow_branch(inputs, targets, np.vstack([weights, targets.T * weights]), 1, 4, InputDraws(0, 0, n_tried=4))
 
     def spread(*sides):
         means = [np.average(targets[side], axis=0, weights=weights[side]) for side in sides]
@@ -131,7 +132,7 @@ def test_a_branch_makes_the_best_split_at_every_node():
             assert np.allclose(branch.predict(inputs[held]), np.average(targets[held], axis=0, weights=weights[held]))
             return
         cuts = [inputs[:, i] >= value for i in range(4) for value in np.unique(inputs[held, i])[1:]]
-        made = inputs[:, branch.input[node]] >= branch.threshold[node]
+        made = inputs[:, branch.input[node]] >= branch.cut[node]
         assert spread(held & made, held & ~made) == pytest.approx(min(spread(held & cut, held & ~cut) for cut in cuts))
         check(branch.left[node], held & ~made, depth + 1)
         check(branch.left[node] + 1, held & made, depth + 1)
@@ -153,6 +154,54 @@ def test_a_tree_with_a_deep_trunk_learns_its_rows_and_averages_a_hot_group_of_eq
     assert column(classifier.predict(training.rows), "predicted_severity") == severities
 
 
+def test_trees_are_the_same_whatever_the_size_of_a_task(spark, as_if_large):
+    rng = np.random.default_rng(5)
+    inputs = rng.normal(size=(600, len(INPUTS))).round(1) * (rng.random(len(INPUTS)) < 0.7)
+    severities = (2 * inputs.sum(axis=1) + rng.normal(size=600)).clip(0, 5).astype(int).tolist()
+    training = points(spark, inputs, inputs.sum(axis=1) + rng.normal(size=600), severities)
+    asked = points(spark, rng.normal(size=(200, len(INPUTS))), range(200)).rows
+    learners = [
+        roster.regressors()["tree"],
+        ForestRegressor(n_trees=3),
+        ForestClassifier(n_trees=3, balanced=True),
+        LongBoostedRegressor(n_trees=11, max_depth=3, row_share=0.7, input_share=0.8),
+        LongBoostedClassifier(n_trees=11, max_depth=2, balanced=True),
+    ]
+
+    def predict(learner):
+        return learner.fit(training).predict(asked).drop("inputs").collect()
+
+    in_large_tasks = in_parallel(spark, predict, learners)
+    as_if_large(group_rows=90)
+    for before, after in zip(in_large_tasks, in_parallel(spark, predict, learners), strict=True):
+        assert len({row[-1] for row in before}) > 3
+        assert_same_rows(after, before, tolerance=1e-12)
+
+
+def test_long_boosting_adds_up_the_best_trees_of_the_residuals(spark):
+    rng = np.random.default_rng(6)
+    inputs = rng.integers(0, 9, (300, 4))
+    targets = inputs[:, 0] * inputs[:, 1] + 9 * rng.random(300)
+
+    def fit_of(residuals):
+        return residuals.sum() ** 2 / (len(residuals) + 1)
+
+    def tree(held, residuals, depth):
+        sides = [(held & (x >= cut), held & (x < cut)) for x in inputs.T for cut in range(9)]
+        sides = [pair for pair in sides if depth and min(side.sum() for side in pair) >= 20] + [(held,)]
+        best = max(sides, key=lambda parts: sum(fit_of(residuals[part]) for part in parts))
+        if len(best) == 1:
+            return held * residuals[held].sum() / (held.sum() + 1)
+        return sum(tree(side, residuals, depth - 1) for side in best)
+
+    expected = tree(np.ones(300, bool), targets, 0)
+    for _ in range(5):
+        expected += 0.1 * tree(np.ones(300, bool), targets - expected, 4)
+    training = points(spark, inputs, targets)
+    model = LongBoostedRegressor(n_trees=5, max_depth=4).fit(training)
+    np.testing.assert_allclose(column(model.predict(training.rows), "predicted_aqi"), expected, atol=1e-4)
+
+
 def test_seeded_models_do_not_depend_on_the_layout_of_their_rows(spark):
     rng = np.random.default_rng(4)
     inputs = rng.normal(size=(400, len(INPUTS)))
