@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.aqi import has_aqi
 from hazecast.functions.numbers import finite
-from hazecast.operators import features, quality, scoring, splits
-from hazecast.operators.cleaning import DEFAULT_RULES
+from hazecast.operators import features, quality, scoring
 from hazecast.operators.profiling import table_summary
 from hazecast.operators.quantiles import QUARTILES, approximate_quantiles
 from hazecast.operators.reshape import stack
-from hazecast.schemas import FEATURES, PLACE, POLLUTANTS
-from hazecast.session import materialize
+from hazecast.plans.features import read_features, read_split, store_split
+from hazecast.schemas import PLACE, POLLUTANTS, SCORED_STATION_DAYS
+from hazecast.session import materialize, output_folder
+from hazecast.settings import DEFAULTS, Settings
 from hazecast.sources.tables import Tables, read_table
 
 
@@ -44,40 +45,54 @@ def check_station_days(spark: SparkSession, data_dir: str, strict: bool = False)
     return _checked(report, "station-days", strict)
 
 
-def check_scored_days(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Score the archive and check that every AQI is in range and has a category, as a test of the standard."""
-    tables = Tables(spark, data_dir)
-    scored = scoring.with_aqi(tables.read("station_days"), tables.standard)
+def check_scored_days(
+    spark: SparkSession, data_dir: str, scored_path: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Check that every AQI of a stored table of scored station-days is in range and has a category.
+
+    Without a ``scored_path`` the archive is scored first, which tests only the standard.
+    """
+    if scored_path:
+        scored = read_table(spark, scored_path, SCORED_STATION_DAYS)
+    else:
+        tables = Tables(spark, data_dir)
+        scored = scoring.with_aqi(tables.read("station_days"), tables.standard)
     return _checked(quality.check_scored_days(scored), "scored station-days", strict)
 
 
-def check_city_days(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def check_city_days(
+    spark: SparkSession, data_dir: str, strict: bool = False, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Check the city series against the guarantees that feature building relies on."""
-    tables = Tables(spark, data_dir)
-    report = quality.check_city_days(tables.read("city_days"), tables.scale, DEFAULT_RULES.min_days)
+    tables = Tables(spark, data_dir, settings)
+    report = quality.check_city_days(tables.read("city_days"), tables.scale, settings.min_days)
     return _checked(report, "city-days", strict)
 
 
-def _feature_table(tables: Tables, features_path: str | None) -> DataFrame:
-    if features_path:
-        return read_table(tables.spark, features_path, FEATURES)
-    return features.feature_rows(tables.read("city_days"), tables.scale)
-
-
 def check_features(
-    spark: SparkSession, data_dir: str, features_path: str | None = None, strict: bool = False
+    spark: SparkSession, data_dir: str, strict: bool = False, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Check a stored feature table, or by default a fresh one, against the guarantees that models rely on."""
-    return _checked(quality.check_features(_feature_table(Tables(spark, data_dir), features_path)), "features", strict)
+    return _checked(quality.check_features(read_features(Tables(spark, data_dir, settings))), "features", strict)
 
 
 def check_split(
-    spark: SparkSession, data_dir: str, features_path: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    split_dir: str | None = None,
+    strict: bool = False,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Check that no row crosses the hold-out wall, and that every row has today's labels and a known target."""
-    tables = Tables(spark, data_dir)
-    split_rows = splits.with_split(_feature_table(tables, features_path))
-    return _checked(quality.check_split(split_rows, splits.HOLDOUT_START, tables.scale), "hold-out split", strict)
+    """Check that no stored training or test row crosses the hold-out wall or lacks today's labels or a known target.
+
+    The tables are ``<split_dir>/train`` and ``<split_dir>/test``, and a row's side is the table that it is in.
+    Without a ``split_dir`` the features are split and stored first.
+    """
+    tables, folder = Tables(spark, data_dir, settings), output_folder(spark, split_dir, "holdout")
+    if not split_dir:
+        store_split(tables, folder)
+    report = quality.check_split(read_split(tables, folder), settings.cutoff, tables.scale)
+    return _checked(report, "hold-out split", strict)
 
 
 def leakage_audit(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -85,12 +100,10 @@ def leakage_audit(spark: SparkSession, data_dir: str, strict: bool = False) -> D
     return _audited(features.audit_row_positions(Tables(spark, data_dir).read("city_days")), "row positions", strict)
 
 
-def feature_audit(
-    spark: SparkSession, data_dir: str, features_path: str | None = None, strict: bool = False
-) -> DataFrame:
+def feature_audit(spark: SparkSession, data_dir: str, strict: bool = False, settings: Settings = DEFAULTS) -> DataFrame:
     """Derive the targets, lags and means of a feature table again from the city series, and count mismatches."""
-    tables = Tables(spark, data_dir)
-    audit = features.audit_feature_table(_feature_table(tables, features_path), tables.read("city_days"))
+    tables = Tables(spark, data_dir, settings)
+    audit = features.audit_feature_table(read_features(tables), tables.read("city_days"))
     return _audited(audit, "features", strict)
 
 

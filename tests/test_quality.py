@@ -78,6 +78,23 @@ def test_strict_mode_fails_on_a_violation(spark, tmp_path, job):
         job(spark, folder, strict=True)
 
 
+def test_a_late_training_row_in_a_stored_split_is_found(spark, tmp_path, sound_features):
+    late = sound_features[0] | {"date": splits.HOLDOUT_START}
+    for side, rows in {"train": [*sound_features, late], "test": [late]}.items():
+        frame(spark, rows, schemas.FEATURES).write.parquet(str(tmp_path / side))
+    assert violations(monitoring.check_split(spark, str(tmp_path), str(tmp_path))) == {"crosses_cutoff": 1}
+    with pytest.raises(DataQualityError, match="crosses_cutoff"):
+        monitoring.check_split(spark, str(tmp_path), str(tmp_path), strict=True)
+
+
+def test_an_aqi_of_501_in_a_stored_table_is_found(spark, tmp_path):
+    path, rows = str(tmp_path / "scored"), [station_day("A", day(0), aqi=501, aqi_bucket="Severe")]
+    frame(spark, rows, schemas.SCORED_STATION_DAYS).write.parquet(path)
+    assert violations(monitoring.check_scored_days(spark, str(tmp_path), path)) == {"aqi_out_of_range": 1}
+    with pytest.raises(DataQualityError, match="aqi_out_of_range"):
+        monitoring.check_scored_days(spark, str(tmp_path), path, strict=True)
+
+
 def test_strict_mode_returns_the_report_of_a_sound_table(spark, tmp_path):
     folder = write_tables(tmp_path, city_days=[city_day("Ash", day(i), 10 * i) for i in range(12)])
     assert violations(monitoring.check_features(spark, folder, strict=True)) == {}
