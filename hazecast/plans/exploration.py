@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from hazecast.operators import cleaning, profiling, scoring, statistics
 from hazecast.operators.ordering import repeatable_sample
 from hazecast.operators.reshape import stack
 from hazecast.schemas import PLACE, POLLUTANTS, STATION_DAY_KEY
-from hazecast.session import in_parallel, output_folder
+from hazecast.session import cached, in_parallel, output_folder
 from hazecast.sources.sinks import write_table
 from hazecast.sources.tables import Tables
 
@@ -38,10 +39,13 @@ class Archive:
     def labelled(self) -> DataFrame:
         return scoring.labelled_days(self.days, self.tables.standard)
 
-    def snapshot(self, path: str) -> None:
-        """Score the archive once into ``path``, and serve all further reports from that copy."""
-        self.days = self.scored = write_table(self.scored, path)
-        self.labelled = self.scored.where(F.isnotnull("aqi"))
+    @contextmanager
+    def scored_once(self) -> Iterator[None]:
+        """Score the archive once, and serve the reports of a block from the cache."""
+        with cached(self.scored):
+            self.days, self.labelled = self.scored, self.scored.where(F.isnotnull("aqi"))
+            self.scored.count()
+            yield
 
 
 def _coverage_histogram(archive: Archive) -> DataFrame:
@@ -76,12 +80,12 @@ def exploration_report(spark: SparkSession, data_dir: str, output: str | None =
     """Store every report as ``<output>/<report>``, all from one state of the archive, and count their rows."""
     folder = output_folder(spark, output, "exploration")
     archive = Archive(spark, data_dir)
-    archive.snapshot(output_folder(spark, None, "scored_archive"))
 
     def store(name: str) -> DataFrame:
         return write_table(REPORTS[name](archive), f"{folder}/{name}").agg(F.count("*").alias("n_rows"))
 
-    return stack("report", dict(zip(REPORTS, in_parallel(spark, store, REPORTS), strict=True)))
+    with archive.scored_once():
+        return stack("report", dict(zip(REPORTS, in_parallel(spark, store, REPORTS), strict=True)))
 
 
 def city_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
