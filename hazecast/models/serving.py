@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,13 +22,15 @@ class NoFeaturesError(LookupError):
     """A city has no feature row on the day from which a forecast was asked for."""
 
 
-def forecast(features: DataFrame, champions: Champions, scale: Scale) -> DataFrame:
+def forecast(
+    features: DataFrame, champions: Champions, scale: Scale, identity: Sequence[str] = ("city_id",)
+) -> DataFrame:
     """For each feature row, the next day's AQI to one decimal, its category and that category's advisory.
 
     Value and category come from different models and may disagree. The value isn't limited to 0 to 500.
     """
     return champions.predict(features).select(
-        "city_id",
+        *identity,
         F.col("date").alias("base_date"),
         F.col("aqi").alias("base_aqi"),
         F.date_add("date", 1).alias("forecast_date"),

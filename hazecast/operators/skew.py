@@ -76,6 +76,14 @@ class Lookup:
         return salted.join(hot.replicate(self.rows, "_salt"), [*keys, "_salt"], how).drop("_salt")
 
 
+def narrowed(rows: DataFrame, keys: Lookup) -> DataFrame:
+    """The rows that match ``keys``. If the first key column has few values, they are also pushed into the scan."""
+    first = keys.rows.columns[0]
+    if (values := few_values(keys.rows, first)) is not None:
+        rows = rows.where(F.col(first).isin(values))
+    return keys.join(rows, keys.rows.columns, "semi")
+
+
 class HotKeys:
     """The keys of a table that have too many rows for one task, and how many slices each needs.
 

@@ -1,8 +1,7 @@
 """Jobs that fit the served models and forecast with them.
 
-The forecasting jobs take ``models``, the ``output`` of an earlier :func:`fit_champions`. Without it
-they use this application's models for the current state of the data, fitting and saving them first
-if there are none yet.
+The forecasting jobs take ``models``, the ``output`` of an earlier :func:`fit_champions`. They only
+load, and fail if there are no complete models there.
 """
 
 from __future__ import annotations
@@ -17,27 +16,18 @@ from hazecast.models.champions import Champions
 from hazecast.operators import features, history
 from hazecast.plans.features import read_features
 from hazecast.schemas import CITY_DAY_KEY
-from hazecast.session import output_folder, shared_folder
+from hazecast.session import output_folder
+from hazecast.settings import DEFAULTS, Settings
 from hazecast.sources.sinks import write_table
 from hazecast.sources.tables import Tables
 
 
-def _own_models_folder(tables: Tables) -> str:
-    return f"{shared_folder(tables.spark)}/champions-{tables.version('city_days', 'aqi_categories')}"
-
-
-def load_champions(tables: Tables, models: str | None) -> Champions:
-    """The saved models in ``models``, or else this application's own."""
-    folder = models or _own_models_folder(tables)
-    if not models and not Champions.are_saved(tables.spark, folder):
-        Champions.fit(read_features(tables), tables.scale).save(tables.spark, folder)
-    return Champions.load(tables.spark, folder)
-
-
-def fit_champions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def fit_champions(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Refit the three served models on all feature rows, save and reload them, and score every row with them."""
-    tables = Tables(spark, data_dir)
-    rows, folder = read_features(tables), output or _own_models_folder(tables)
+    tables = Tables(spark, data_dir, settings)
+    rows, folder = read_features(tables), output_folder(spark, output, "models")
     Champions.fit(rows, tables.scale).save(spark, folder)
     scored = Champions.load(spark, folder).predict(rows)
     return scored.select(
@@ -48,33 +38,33 @@ def fit_champions(spark: SparkSession, data_dir: str, output: str | None = None)
     )
 
 
-def serve_forecasts(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
+def serve_forecasts(spark: SparkSession, data_dir: str, models: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Answer a table of city and date requests with the next day's AQI, category and health advisory."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, settings)
     requests = tables.read("forecast_requests").drop("requested_at")
-    return serving.answer_requests(requests, read_features(tables), load_champions(tables, models), tables.scale)
+    return serving.answer_requests(requests, read_features(tables), Champions.load(spark, models), tables.scale)
 
 
 def forecast_city(
-    spark: SparkSession, data_dir: str, city_id: str, base_date: dt.date, models: str | None = None
+    spark: SparkSession, data_dir: str, city_id: str, base_date: dt.date, models: str
 ) -> DataFrame:
     """Forecast one city's day after ``base_date``, reading only that city's rows. Fails without enough history."""
     tables = Tables(spark, data_dir)
     rows = features.forecastable_rows(tables.read("city_days"), tables.scale)
-    return serving.forecast_one(rows, load_champions(tables, models), tables.scale, city_id, base_date)
+    return serving.forecast_one(rows, Champions.load(spark, models), tables.scale, city_id, base_date)
 
 
 def forecast_all_cities(
-    spark: SparkSession, data_dir: str, output: str | None = None, models: str | None = None
+    spark: SparkSession, data_dir: str, models: str, output: str | None = None
 ) -> DataFrame:
     """Store every city's forecast for the day after its newest usable day, with the safety-first category too."""
     tables = Tables(spark, data_dir)
     newest = history.newest_rows(features.forecastable_rows(tables.read("city_days"), tables.scale))
-    forecasts = serving.forecast(newest, load_champions(tables, models), tables.scale).drop("base_aqi")
+    forecasts = serving.forecast(newest, Champions.load(spark, models), tables.scale).drop("base_aqi")
     return write_table(forecasts, output_folder(spark, output, "forecasts"))
 
 
-def forecast_with_history(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
+def forecast_with_history(spark: SparkSession, data_dir: str, models: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each city's dashboard series: its last 30 days of AQI and then the forecast, with their bands."""
-    tables = Tables(spark, data_dir)
-    return serving.dashboard_series(read_features(tables), load_champions(tables, models), tables.scale)
+    tables = Tables(spark, data_dir, settings)
+    return serving.dashboard_series(read_features(tables), Champions.load(spark, models), tables.scale)

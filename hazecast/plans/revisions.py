@@ -1,52 +1,169 @@
 """Jobs that take in revised station-days without a full rebuild.
 
 Run them with the same ``output`` for every delivery: the first run stores the tables, and later ones
-merge into them. A run that stopped midway can simply be started again.
+append what changes. A run that stopped midway can simply be started again. Pass ``compact`` now and
+then, which folds the changes into the tables and keeps them quick to read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazecast import schemas
-from hazecast.operators import cleaning, quality, revisions
-from hazecast.operators.skew import Lookup
-from hazecast.schemas import PLACE, STATION_DAY_KEY
-from hazecast.session import output_folder
+from hazecast.functions.numbers import is_close
+from hazecast.models import serving
+from hazecast.models.champions import Champions
+from hazecast.operators import cleaning, features, quality, revisions
+from hazecast.operators.skew import Lookup, narrowed
+from hazecast.schemas import NUMERIC_FEATURES, PLACE, STATION_DAY_KEY
+from hazecast.session import materialize, output_folder
 from hazecast.sources.partitioned import YEAR, PartitionedTable, by_hash, by_period
 from hazecast.sources.tables import Tables
 
 CITY_BUCKETS = 32
 
+_REVISION_KEY = ("revision_id", "revised_at")
+_PLACE_DAY = [*PLACE, "date"]
+_PREDICTED = ("aqi", "category", "advisory")
+
 
 def _validate_archive(days: DataFrame) -> None:
     quality.enforce(quality.check_scored_days(days), "revised archive", allow_empty=True)
 
 
+def _validate_features(rows: DataFrame) -> None:
+    quality.enforce(quality.check_features(rows), "features", allow_empty=True)
+
+
 class RevisedArchive:
     """``<folder>/station_days``, the scored archive, and ``<folder>/rejected``, the revisions it couldn't take."""
 
     def __init__(self, tables: Tables, folder: str) -> None:
-        spark, self.standard = tables.spark, tables.standard
+        spark, self.standard, by_year = tables.spark, tables.standard, by_period("date", YEAR)
         self.table = PartitionedTable(
-            spark, f"{folder}/station_days", schemas.REVISED_STATION_DAYS, by_period("date", YEAR), _validate_archive
+            spark, f"{folder}/station_days", schemas.REVISED_STATION_DAYS, STATION_DAY_KEY, by_year, _validate_archive
         )
         self.rejected = PartitionedTable(
-            spark, f"{folder}/rejected", schemas.REJECTED_REVISIONS, by_period("revised_at", YEAR)
+            spark, f"{folder}/rejected", schemas.REJECTED_REVISIONS, _REVISION_KEY, by_period("revised_at", YEAR)
         )
+        self.changing = [self.table, self.rejected]
         self.table.create_once(lambda: revisions.as_archive_rows(tables.read("station_days"), self.standard))
 
     def changes(self, delivery: DataFrame) -> DataFrame:
         """The rows of ``delivery`` that are newer than the archive's, with that row's place in ``stored``."""
         accepted = revisions.as_archive_rows(revisions.accepted_revisions(delivery), self.standard)
         is_newer = "stored.revision_id IS NULL OR revision_id > stored.revision_id"
-        return self.table.winners(accepted, STATION_DAY_KEY, [*PLACE, "revision_id"], wins=is_newer)
+        return self.table.winners(accepted, [*PLACE, "revision_id"], wins=is_newer)
 
     def merge(self, delivery: DataFrame, changes: DataFrame) -> None:
         """Store the :meth:`changes` of a delivery, and its rejected rows."""
-        key = ["revision_id"]
-        self.rejected.upsert(self.rejected.winners(revisions.rejected_revisions(delivery), key, key, wins="false"), key)
-        self.table.upsert(changes, STATION_DAY_KEY)
+        rejected = revisions.rejected_revisions(delivery)
+        self.rejected.upsert(self.rejected.winners(rejected, ["revision_id"], wins="false"))
+        self.table.upsert(changes)
+
+
+class RevisedSeries:
+    """``<folder>/city_days``, the city series of the :class:`RevisedArchive` in ``<folder>/archive``."""
+
+    def __init__(self, tables: Tables, folder: str) -> None:
+        self.standard, self.archive = tables.standard, RevisedArchive(tables, f"{folder}/archive")
+        by_place = by_hash(PLACE, CITY_BUCKETS)
+        self.table = PartitionedTable(
+            tables.spark, f"{folder}/city_days", schemas.CITY_DAYS, _PLACE_DAY, by_place, self._validate
+        )
+        self.changing = [*self.archive.changing, self.table]
+        self.table.create_once(lambda: cleaning.city_series(self.archive.table.read(), self.standard))
+
+    def _validate(self, rows: DataFrame) -> None:
+        cleaning.validate_city_series(rows, self.standard, allow_empty=True)
+
+    def refresh(self, delivery: DataFrame, follow: Callable[[Lookup, DataFrame], None] | None = None) -> None:
+        """Rebuild the cities that gain, lose or change a station-day. ``follow`` gets them and their new series."""
+        changes = self.archive.changes(delivery)
+        cities = Lookup(changes.select(*PLACE).union(changes.select("stored.city", "stored.state")).dropna().distinct())
+        their_days = narrowed(self.archive.table.read(), cities)
+        unrevised = Lookup(changes.select(*STATION_DAY_KEY)).join(their_days, STATION_DAY_KEY, "anti")
+        rebuilt = materialize(cleaning.city_series(unrevised.unionByName(changes.drop("stored")), self.standard))
+        # The archive goes last: until it is merged, a rerun finds the same cities to rebuild.
+        self.table.replace(cities, rebuilt)
+        if follow:
+            follow(cities, rebuilt)
+        self.archive.merge(delivery, changes)
+
+
+class RevisedForecasts:
+    """``<folder>/features`` and ``<folder>/forecasts``, which follow a :class:`RevisedSeries` under fixed ``models``.
+
+    ``<folder>/first_forecasts`` never changes. It has the forecasts from before any revision, and as
+    ``features`` the values that they were made from.
+    """
+
+    def __init__(self, tables: Tables, folder: str) -> None:
+        spark, by_place = tables.spark, by_hash(PLACE, CITY_BUCKETS)
+        self.scale, self.series = tables.scale, RevisedSeries(tables, folder)
+        self.features = PartitionedTable(
+            spark, f"{folder}/features", schemas.FEATURES, _PLACE_DAY, by_place, _validate_features
+        )
+        self.first = PartitionedTable(spark, f"{folder}/first_forecasts", schemas.FIRST_FORECASTS, _PLACE_DAY, by_place)
+        self.table = PartitionedTable(spark, f"{folder}/forecasts", schemas.DAILY_FORECASTS, _PLACE_DAY, by_place)
+        self.changing = [*self.series.changing, self.features, self.table]
+
+        self.features.create_once(lambda: features.feature_rows(self.series.table.read(), self.scale))
+        if not Champions.are_saved(spark, f"{folder}/models"):
+            Champions.fit(self.features.read(), self.scale).save(spark, f"{folder}/models")
+        self._champions = Champions.load(spark, f"{folder}/models")
+        self.first.create_once(lambda: self._forecast(self.features.read()))
+        self.table.create_once(self.first.read)
+
+    def refresh(self, delivery: DataFrame) -> None:
+        """Carry a delivery through to the features and forecasts of the cities that it touches."""
+        self.series.refresh(delivery, self._follow)
+
+    def comparison(self) -> DataFrame:
+        """Each day's first and current forecast, and its ``status``."""
+        values = self.features.read().select(*_PLACE_DAY, F.struct(*NUMERIC_FEATURES).alias("features"))
+        sides = _side_by_side(self.first.read(), self.table.read().join(values, _PLACE_DAY), "full")
+        status = F.when(F.isnull("old"), "added").when(F.isnull("new"), "withdrawn")
+        return sides.select(
+            F.coalesce("new.city_id", "old.city_id").alias("city_id"),
+            F.col("date").alias("base_date"),
+            F.date_add("date", 1).alias("forecast_date"),
+            status.when(_is_unchanged(), "unchanged").otherwise("revised").alias("status"),
+            *(F.col(f"old.{name}").alias(f"old_{name}") for name in ("aqi", "category")),
+            *(f"new.{name}" for name in _PREDICTED),
+        )
+
+    def _follow(self, cities: Lookup, city_days: DataFrame) -> None:
+        self.features.replace(cities, features.feature_rows(city_days, self.scale))
+        sides = _side_by_side(self.first.find(cities), self._forecast(self.features.find(cities)), "right")
+        kept = F.when(_is_unchanged(), F.col("old")).otherwise(F.col("new"))
+        self.table.replace(cities, sides.select(*_PLACE_DAY, kept.alias("kept")).select(*_PLACE_DAY, "kept.*"))
+
+    def _forecast(self, rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("made_from", F.struct(*NUMERIC_FEATURES))
+        forecasts = serving.forecast(rows, self._champions, self.scale, identity=["city_id", *PLACE, "made_from"])
+        return forecasts.withColumnsRenamed({"base_date": "date", "made_from": "features"})
+
+
+def _side_by_side(old: DataFrame, new: DataFrame, how: str) -> DataFrame:
+    packed = F.struct("city_id", *_PREDICTED, "features")
+    old, new = old.select(*_PLACE_DAY, packed.alias("old")), new.select(*_PLACE_DAY, packed.alias("new"))
+    return old.join(new, _PLACE_DAY, how)
+
+
+def _is_unchanged() -> Column:
+    agree = (is_close(F.col(f"new.features.{name}"), F.col(f"old.features.{name}")) for name in NUMERIC_FEATURES)
+    return reduce(and_, agree)
+
+
+def _finish(changing: list[PartitionedTable], compact: bool) -> None:
+    for table in changing if compact else ():
+        table.compact()
 
 
 def station_day_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,40 +172,45 @@ def station_day_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.revision_diff(tables.read("station_days"), tables.read("station_day_revisions"))
 
 
-def upsert_station_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the revised station-days into the stored, scored archive, rewriting only the years they touch.
+def upsert_station_days(
+    spark: SparkSession, data_dir: str, output: str | None = None, compact: bool = False
+) -> DataFrame:
+    """Merge the revised station-days into the stored, scored archive, writing only the rows that win.
 
     Per station and date the highest revision wins, in whatever order deliveries are applied.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "archive")
     archive, delivery = RevisedArchive(tables, folder), tables.read("station_day_revisions")
     archive.merge(delivery, archive.changes(delivery))
+    _finish(archive.changing, compact)
     return archive.table.read()
 
 
-def refresh_city_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def refresh_city_days(
+    spark: SparkSession, data_dir: str, output: str | None = None, compact: bool = False
+) -> DataFrame:
     """Merge the revised station-days, and rebuild in ``<output>/city_days`` only the cities that they touch."""
-    tables, folder = Tables(spark, data_dir), output_folder(spark, output, "city_series")
-    standard, delivery = tables.standard, tables.read("station_day_revisions")
-    archive = RevisedArchive(tables, f"{folder}/archive")
-    series = PartitionedTable(
-        spark,
-        f"{folder}/city_days",
-        schemas.CITY_DAYS,
-        by_hash(PLACE, CITY_BUCKETS),
-        lambda rows: cleaning.validate_city_series(rows, standard, allow_empty=True),
-    )
-    series.create_once(lambda: cleaning.city_series(archive.table.read(), standard))
-
-    changes = archive.changes(delivery)
-    touched = Lookup(changes.select(*PLACE).union(changes.select("stored.city", "stored.state")).dropna().distinct())
-    their_days = touched.join(archive.table.read(), PLACE, "semi")
-    unrevised = Lookup(changes.select(*STATION_DAY_KEY)).join(their_days, STATION_DAY_KEY, "anti")
-    # The series goes first: until the archive is merged, a rerun finds the same cities to rebuild.
-    series.replace_keys(touched.hinted, cleaning.city_series(unrevised.unionByName(changes.drop("stored")), standard))
-    archive.merge(delivery, changes)
-
-    refreshed = series.read()
+    tables = Tables(spark, data_dir)
+    series = RevisedSeries(tables, output_folder(spark, output, "city_series"))
+    series.refresh(tables.read("station_day_revisions"))
+    _finish(series.changing, compact)
+    refreshed = series.table.read()
     if refreshed.isEmpty():
         raise quality.DataQualityError("city-days: empty")
     return refreshed
+
+
+def refresh_forecasts(
+    spark: SparkSession, data_dir: str, output: str | None = None, compact: bool = False
+) -> DataFrame:
+    """Carry the revised station-days through to stored features and forecasts, and show what became of each.
+
+    The first run fits and saves the models on the unrevised archive, and no revision affects them. A
+    forecast is 'added', 'withdrawn', 'revised' if a feature moved by more than rounding, or 'unchanged',
+    in which case it stays as it was first made.
+    """
+    tables = Tables(spark, data_dir)
+    forecasts = RevisedForecasts(tables, output_folder(spark, output, "revised_forecasts"))
+    forecasts.refresh(tables.read("station_day_revisions"))
+    _finish(forecasts.changing, compact)
+    return forecasts.comparison()

@@ -76,7 +76,8 @@ WHERE city IS NOT NULL AND NOT is_header)"""
     return with_finite(parsed, POLLUTANTS)
 
 
-def _hourly(condition: str) -> str:
+def hourly_where(condition: str) -> str:
+    """The hourly rows of the stations whose registry entries meet ``condition``."""
     return f"""
 SELECT * EXCLUDE (line_no) FROM ({_parsed_lines(condition)}) WHERE datetime IS NOT NULL
 QUALIFY line_no = min(line_no) OVER (PARTITION BY station, datetime)"""
@@ -106,9 +107,8 @@ QUALIFY row_number() OVER (PARTITION BY station, datetime ORDER BY reading_id) =
 
 STATION_DIRECTORY = f"SELECT station || '.csv' AS file_name, * FROM ({_stations('true')}) WHERE city IS NOT NULL"
 
-LOAD_HOURLY = _hourly("true")
+LOAD_HOURLY = hourly_where("true")
 
-LOAD_SELECTED_CITIES = _hourly("city IN ('Velmorath', 'Quenbarrow')")
 
 STATION_FILE_AUDIT = f"""
 WITH entries AS (

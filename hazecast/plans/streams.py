@@ -8,14 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazecast.models.champions import Champions
 from hazecast.plans.features import read_features
-from hazecast.plans.forecasts import load_champions
+from hazecast.plans.stations import registry_of
 from hazecast.session import output_folder
+from hazecast.settings import DEFAULTS, Settings
 from hazecast.sources.sinks import write_table
 from hazecast.sources.station_files import stream_station_lines
 from hazecast.sources.tables import Tables
 from hazecast.streaming.batches import LiveTable, start_stream
-from hazecast.streaming.readings import LiveCityBoard, LiveReadings, LiveStationDays
+from hazecast.streaming.cities import LiveCityBoard, LiveCityForecasts
+from hazecast.streaming.readings import LiveReadings, LiveStationDays
 from hazecast.streaming.requests import LiveAnswers
 from hazecast.streaming.station_files import LandedStationDays
 
@@ -49,24 +52,42 @@ def stream_city_aqi(
     return _follow(tables.stream("hourly_readings"), LiveCityBoard(spark, folder, tables.standard), folder, interval)
 
 
+def stream_city_forecasts(
+    spark: SparkSession, data_dir: str, models: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Forecast each city's next day from the live feed with saved models, correcting forecasts as late readings come.
+
+    A row for every day that has an AQI, as have the seven before it. No minimum of history applies.
+    """
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output, "live_forecasts")
+    live = LiveCityForecasts(spark, folder, tables.standard, Champions.load(spark, models))
+    return _follow(tables.stream("hourly_readings"), live, folder, interval)
+
+
 def stream_station_files(
-    spark: SparkSession, data_dir: str, stations_dir: str, output: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    stations_dir: str,
+    output: str | None = None,
+    registry_csv: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Pick up station CSV files as they land in ``stations_dir``, and add their scored days to the stored table."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "landed_station_days")
-    live = LandedStationDays(folder, tables.read("station_registry"), tables.standard)
+    live = LandedStationDays(folder, registry_of(tables, registry_csv), tables.standard)
     return _follow(stream_station_lines(spark, stations_dir), live, folder, interval)
 
 
 def stream_forecast_requests(
     spark: SparkSession,
     data_dir: str,
+    models: str,
     output: str | None = None,
-    models: str | None = None,
     interval: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Answer forecast requests as they stream in, each exactly once, with models and features fixed at the start."""
-    tables, folder = Tables(spark, data_dir), output_folder(spark, output, "live_answers")
-    features = write_table(read_features(tables), f"{folder}/features")
-    live = LiveAnswers(folder, features, load_champions(tables, models), tables.scale)
+    tables, folder = Tables(spark, data_dir, settings), output_folder(spark, output, "live_answers")
+    champions = Champions.load(spark, models)
+    live = LiveAnswers(folder, write_table(read_features(tables), f"{folder}/features"), champions, tables.scale)
     return _follow(tables.stream("forecast_requests"), live, folder, interval).drop("requested_at")

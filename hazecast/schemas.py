@@ -58,8 +58,9 @@ SCORED_STATION_DAYS = _schema(STATION_DAYS, _SCORE)
 REVISED_STATION_DAYS = _schema(SCORED_STATION_DAYS, _fields(_LONG, "revision_id"))
 REVISIONS = _schema(_fields(_LONG, "revision_id"), _fields(_TIME, "revised_at"), STATION_DAYS)
 REJECTED_REVISIONS = _schema(REVISIONS, _fields(_TEXT, "reason"))
-READING_COUNTS = _schema(_fields(_TEXT, "station"), _fields(_DATE, "date"), _fields(_LONG, "n_readings"))
+STATION_SPANS = _schema(_fields(_TEXT, "station"), _fields(_DATE, "first_date", "last_date"))
 CITY_DAYS = _schema(_CITY_AND_DATE, _fields(_DOUBLE, *MODEL_POLLUTANTS), _SCORE)
+POOLED_DAYS = _schema(_CITY_AND_DATE[1:], _fields(_LONG, "n_stations"), _fields(_DOUBLE, *MODEL_POLLUTANTS), _SCORE)
 CITY_BOARD = _schema(
     _fields(_TEXT, *PLACE),
     _fields(_DATE, "date"),
@@ -84,6 +85,16 @@ FORECASTS = _schema(
     _fields(_DOUBLE, "aqi"),
     _fields(_TEXT, "category", "advisory"),
 )
+CITY_FORECASTS = _schema(_fields(_TEXT, *PLACE), FORECASTS[1:])
+# Here ``date`` is the base date.
+DAILY_FORECASTS = _schema(_CITY_AND_DATE, _fields(_DOUBLE, "aqi"), _fields(_TEXT, "category", "advisory"))
+FIRST_FORECASTS = _schema(DAILY_FORECASTS, _fields(_schema(FEATURES[name] for name in NUMERIC_FEATURES), "features"))
+STUDY_SCORES = _schema(
+    _fields(_INT, "fold"),
+    _fields(_TEXT, "model"),
+    _fields(_LONG, "n_train", "n_scored", "n_imputed"),
+    _fields(_DOUBLE, "mae", "rmse", "r2", "weighted_f1", "macro_f1", "severe_recall"),
+)
 FORECAST_REQUESTS = _schema(
     _fields(_LONG, "request_id"),
     _fields(_TIME, "requested_at"),

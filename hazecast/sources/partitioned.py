@@ -1,4 +1,4 @@
-"""A partitioned Parquet table that is kept current by writing only to the partitions that change."""
+"""A partitioned Parquet table that is kept current by appending what changes."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hazecast.operators.ordering import first_per_key
 from hazecast.operators.skew import Lookup
 from hazecast.session import materialize
 from hazecast.sources import files
@@ -30,28 +31,46 @@ def by_hash(columns: Sequence[str], n_buckets: int) -> Column:
 
 @dataclass(frozen=True, eq=False)
 class PartitionedTable:
-    """Plain Parquet under ``<path>/part=<value>``, for one writer at a time.
+    """Parquet under ``<path>/part=<value>`` with one current row for each of its ``keys``, for one writer at a time.
 
-    Spark replaces partitions one by one, so a job that stops midway could lose one. A merge
-    therefore first stores and validates the new rows beside the table and notes that it has begun;
-    whoever uses the table next finds the note and finishes the merge.
+    A change appends its rows with the next ``version``, and a ``deleted`` row for each key that goes, so it
+    costs what it changes and touches no stored file. Readers take each key's highest version. After a stop,
+    make the change again: it then appends what is still missing. :meth:`compact` folds the changes in.
 
-    ``partition`` must have a bounded number of values, as :func:`by_period` and :func:`by_hash` do.
+    ``partition`` must follow from the keys and have a bounded number of values, as :func:`by_period` and
+    :func:`by_hash` do. Files are sorted by the keys, so that a filter on them skips most of a partition.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
+    keys: Sequence[str]
     partition: Column
-    validate: Callable[[DataFrame], None] | None = None
-
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the given partitions, or of all. Read again after a merge."""
-        self._finish_merge()
+    validate: Callable[[DataFrame], None] = lambda rows: None
+
+    def read(self) -> DataFrame:
+        """The current rows. Unless the changes are too many to broadcast, only they are shuffled."""
+        stored = self.versions()
+        changed = Lookup(stored.where("version > 0").select(*self.keys).distinct())
+        unchanged = changed.join(stored.where("version = 0 AND NOT deleted"), self.keys, "anti")
+        return unchanged.select(*self.schema.names).union(self._current(stored.where("version > 0")))
+
+    def find(self, scope: Lookup) -> DataFrame:
+        """The current rows that match ``scope``: some of the key columns, enough to tell the partition."""
+        stored = self.versions(self.partitions_of(scope.rows))
+        return self._current(scope.join(stored, scope.rows.columns, "semi"))
+
+    def where(self, partitions: Sequence[str] | None, chosen: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current rows of some partitions, or of all, that are ``chosen`` by their keys."""
+        return self._current(chosen(self.versions(partitions)))
+
+    def versions(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """All stored rows of the given partitions, or of all, with those replaced since the last compaction."""
+        self._finish_compaction()
         pattern = "part=*" if partitions is None else f"part={{{','.join(partitions)}}}"
         if not files.count_entries(self.spark, self.path, pattern):
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{pattern}")
+            return empty_table(self.spark, self._stored_schema)
+        return self.spark.read.schema(self._stored_schema).parquet(f"{self.path}/{pattern}")
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to."""
@@ -59,85 +78,89 @@ class PartitionedTable:
 
     def create_once(self, rows: Callable[[], DataFrame]) -> None:
         """Fill the table with ``rows()``, unless an earlier call got that done."""
-        marker = f"{self.path}/_merge/created.json"
+        marker = f"{self.path}/_log/created.json"
         if not files.read_json(self.spark, marker):
             require_replaceable(self.spark, self.path)
-            self._overwrite(rows(), "static")
-            if self.validate:
-                self.validate(self.read())
+            self._overwrite(rows().withColumn("deleted", F.lit(False)), "static")
+            self.validate(self.versions().select(*self.schema.names))
             files.write_json(self.spark, marker, True)
 
-    def winners(self, rows: DataFrame, keys: Sequence[str], compared: Sequence[str], wins: str) -> DataFrame:
-        """Of ``rows``, which are unique by ``keys``, those that are new or that beat the stored row of their key.
+    def winners(self, rows: DataFrame, compared: Sequence[str], wins: str) -> DataFrame:
+        """Of ``rows``, which are unique by the keys, those that are new or that beat the current row of their key.
 
-        The stored row's ``compared`` columns are added as the struct ``stored``, null for a new key,
-        and the SQL condition ``wins`` decides between the two. No other stored column is read.
+        That row's ``compared`` columns are added as the struct ``stored``, null for a new key, and the
+        SQL condition ``wins`` decides between the two. No other stored column is read.
         """
-        arrived = Lookup(rows)
-        stored = self.read(self.partitions_of(arrived.rows)).select(*keys, F.struct(*compared).alias("stored"))
-        # A small delivery picks out its rivals where they lie, and the stored keys aren't shuffled.
-        rivals = arrived.join(stored, keys, "semi") if arrived.fits_broadcast else stored
-        return materialize(arrived.rows.join(rivals, list(keys), "left").where(f"stored IS NULL OR ({wins})"))
-
-    def upsert(self, winners: DataFrame, keys: Sequence[str]) -> None:
-        """Store :meth:`winners`. A partition is rewritten only if it loses a row; the others are appended to.
-
-        After a stop, choose the winners again: whatever did get stored is then no longer among them.
+        rows = materialize(rows)
+        rivals = self.find(Lookup(rows.select(*self.keys))).select(*self.keys, F.struct(*compared).alias("stored"))
+        return materialize(rows.join(rivals, list(self.keys), "left").where(f"stored IS NULL OR ({wins})"))
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Make ``rows``, which are read more than once, the current ones of their keys, if they pass validation."""
+        self.validate(rows.select(*self.schema.names))
+        self._append(rows.withColumn("deleted", F.lit(False)))
+
+    def replace(self, scope: Lookup, rows: DataFrame) -> None:
+        """Make ``rows``, if they pass validation, all that :meth:`find` gives for ``scope``, writing what differs."""
+        rows = materialize(rows.select(*self.schema.names))
+        self.validate(rows)
+        new = rows.select(*self.keys, F.struct("*").alias("new"))
+        old = self.find(scope).select(*self.keys, F.struct("*").alias("old"))
+        differing = new.join(old, list(self.keys), "full").where("NOT new <=> old")
+        changes = differing.selectExpr("nvl(new, old) AS row", "new IS NULL AS deleted").select("row.*", "deleted")
+        self._append(materialize(changes))
+
+    def compact(self) -> None:
+        """Rewrite the partitions that have changed since the last time, each key with only its last row.
+
+        Spark replaces partitions one by one, so a stop could lose one. The new rows are therefore
+        stored beside the table first, and whoever uses the table next finishes the work.
         """
-        losers = Lookup(winners.where("stored IS NOT NULL").select(*keys, self.partition.alias("part")))
-        rewritten = sorted(row.part for row in losers.rows.select("part").distinct().collect())
-        kept = losers.join(self.read(rewritten), keys, "anti")
-        is_rewritten, rows = self.partition.isin(rewritten), winners.select(*self.schema.names)
-        self.replace_partitions(rewritten, kept.unionByName(rows.where(is_rewritten)))
-        if self.validate:
-            self.validate(rows.where(~is_rewritten))
-        self._placed(rows.where(~is_rewritten)).mode("append").parquet(self.path)
-
-    def compact(self, partitions: Sequence[str]) -> None:
-        """Rewrite partitions as they are, to merge the small files that appending leaves."""
-        self.replace_partitions(partitions, self.read(partitions))
-
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows`` in place of all stored rows that match ``keys``, which must determine the partition."""
-        partitions = self.partitions_of(keys)
-        kept = self.read(partitions).join(keys, keys.columns, "anti")
-        self.replace_partitions(partitions, kept.unionByName(rows.select(*self.schema.names)))
-
-    def replace_partitions(self, partitions: Sequence[str], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of ``partitions``. If they fail validation, nothing changes."""
-        self._finish_merge()
-        if not partitions:
-            return
-        staged = write_table(rows.select(*self.schema.names), self._staging)
-        if self.validate:
-            self.validate(staged)
-        files.write_json(self.spark, self._note, list(partitions))
-        self._finish_merge()
+        done, last = files.read_json(self.spark, self._note) or {"through": 0}, self._last_version()
+        noted = (files.read_json(self.spark, self._entry(version)) for version in range(done["through"] + 1, last + 1))
+        if partitions := sorted({partition for entry in noted for partition in entry or ()}):
+            write_table(first_per_key(self.versions(partitions), self.keys, F.desc("version")), self._staging)
+            files.write_json(self.spark, self._note, {"through": last, "pending": True})
+            self._finish_compaction()
+
+    @property
+    def _stored_schema(self) -> StructType:
+        return StructType(list(self.schema)).add("version", "long").add("deleted", "boolean")
 
     @property
     def _staging(self) -> str:
-        return f"{self.path}/_merge/rows"
+        return f"{self.path}/_log/compacted"
 
     @property
     def _note(self) -> str:
-        return f"{self.path}/_merge/pending.json"
-
-    def _finish_merge(self) -> None:
-        pending = files.read_json(self.spark, self._note)
-        if not pending:
-            return
-        staged = self.spark.read.schema(self.schema).parquet(self._staging)
-        self._overwrite(staged, "dynamic")
-        # A dynamic overwrite passes over partitions that receive no rows.
-        for emptied in set(pending) - set(self.partitions_of(staged)):
-            if files.exists(self.spark, folder := f"{self.path}/part={emptied}"):
-                write_table(empty_table(self.spark, self.schema), folder)
-        files.write_json(self.spark, self._note, [])
+        return f"{self.path}/_log/compaction.json"
+
+    def _entry(self, version: int) -> str:
+        return f"{self.path}/_log/version-{version}.json"
+
+    def _last_version(self) -> int:
+        return files.count_entries(self.spark, f"{self.path}/_log", "version-*")
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        return first_per_key(stored, self.keys, F.desc("version")).where("NOT deleted").select(*self.schema.names)
+
+    def _append(self, rows: DataFrame) -> None:
+        self._finish_compaction()
+        if partitions := self.partitions_of(rows):
+            # The number is taken first, so that rows left by a stopped attempt never share it.
+            files.write_json(self.spark, self._entry(version := self._last_version() + 1), partitions)
+            self._placed(rows, version).mode("append").parquet(self.path)
+
+    def _finish_compaction(self) -> None:
+        if (note := files.read_json(self.spark, self._note)) and note["pending"]:
+            self._overwrite(self.spark.read.schema(self._stored_schema).parquet(self._staging), "dynamic")
+            files.write_json(self.spark, self._note, note | {"pending": False})
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
-        self._placed(rows).mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path)
+        self._placed(rows, 0).mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path)
 
-    def _placed(self, rows: DataFrame) -> DataFrameWriter:
+    def _placed(self, rows: DataFrame, version: int) -> DataFrameWriter:
+        added = F.lit(version).cast("long").alias("version"), "deleted", self.partition.alias("part")
         # Rebalancing gives a small partition one file, and spreads a large one over many tasks.
-        placed = rows.select(*self.schema.names, self.partition.alias("part")).hint("rebalance", "part")
-        return placed.write.partitionBy("part")
+        placed = rows.select(*self.schema.names, *added).hint("rebalance", "part")
+        return placed.sortWithinPartitions("part", *self.keys).write.partitionBy("part")

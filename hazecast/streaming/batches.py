@@ -7,6 +7,7 @@ uses a watermark: their state is the stored table, and no row is ever too late f
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -20,6 +21,8 @@ from hazecast.sources.partitioned import PartitionedTable
 from hazecast.sources.sinks import write_table
 from hazecast.sources.tables import empty_table
 
+BATCHES_PER_COMPACTION = 50
+
 
 @dataclass(frozen=True)
 class AppendedTable:
@@ -40,9 +43,10 @@ class AppendedTable:
 
 
 class LiveTable(Protocol):
-    """A stored table, and the way to bring it up to date with one batch."""
+    """A stored table, the way to bring it up to date with one batch, and the ``changing`` tables to compact."""
 
     table: AppendedTable | PartitionedTable
+    changing: Sequence[PartitionedTable]
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> object: ...
 
@@ -53,5 +57,12 @@ def start_stream(stream: DataFrame, live: LiveTable, folder: str, interval: str
     With an ``interval`` such as "5 minutes" the query keeps running. Without one it ends when it
     has caught up with what has arrived.
     """
-    writer = stream.writeStream.foreachBatch(live.apply_batch).option("checkpointLocation", f"{folder}/progress")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        live.apply_batch(batch, batch_id)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            for table in live.changing:
+                table.compact()
+
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{folder}/progress")
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

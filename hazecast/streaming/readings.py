@@ -1,6 +1,6 @@
-"""Tables that follow the live hourly feed: readings, station-days and a board of cities.
+"""Tables that follow the live hourly feed: readings and station-days.
 
-Each builds on the one before it, and a batch touches only the days that it can change.
+Each builds on the one before it, and a batch reads and writes only around the days that it can change.
 """
 
 from __future__ import annotations
@@ -9,23 +9,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazecast import schemas
-from hazecast.functions.aqi import advisory, severity_of
 from hazecast.operators import quality
-from hazecast.operators.cleaning import labelled_city_days
-from hazecast.operators.ordering import first_per_key
 from hazecast.operators.reshape import union_all
 from hazecast.operators.rollup import EIGHT_HOURS, ROLLUP_KEY, first_readings, roll_up_days
 from hazecast.operators.scoring import with_aqi
 from hazecast.operators.series import by_date
 from hazecast.operators.skew import Lookup
-from hazecast.schemas import PLACE, READING_KEY, STATION_DAY_KEY
+from hazecast.schemas import READING_KEY, STATION_DAY_KEY
 from hazecast.session import materialize
 from hazecast.sources.partitioned import DAY, MONTH, PartitionedTable, by_hash, by_period
 from hazecast.standard import AqiStandard
 from hazecast.streaming.batches import AppendedTable
 
-BOARD_BUCKETS = 8
-BATCHES_PER_COMPACTION = 50
+STATION_BUCKETS = 4
+
+_FIRST_RADIUS_DAYS = 2
+_WIDENING = 8
 
 
 def _station_and_date(readings: DataFrame) -> DataFrame:
@@ -39,28 +38,29 @@ class LiveReadings:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = PartitionedTable(spark, f"{folder}/hourly", schemas.STORED_HOURLY, by_period("datetime", DAY))
+        by_day = by_period("datetime", DAY)
+        self.table = PartitionedTable(spark, f"{folder}/hourly", schemas.STORED_HOURLY, READING_KEY, by_day)
         self.rejected = AppendedTable(spark, f"{folder}/rejected", schemas.HOURLY_FEED)
+        self.changing = [self.table]
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.rejected.append(batch.where(F.isnull("datetime")), batch_id)
         firsts = first_readings(batch.drop("received_at"), "reading_id")
-        winners = self.table.winners(firsts, READING_KEY, ["reading_id"], wins="reading_id < stored.reading_id")
-        self.table.upsert(winners, READING_KEY)
-        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            self.table.compact(self.table.partitions_of(winners))
+        self.table.upsert(self.table.winners(firsts, ["reading_id"], wins="reading_id < stored.reading_id"))
 
     def of_days(self, days: Lookup) -> DataFrame:
         """The stored readings of the given ``(station, date)`` pairs. Other dates are not opened."""
-        stored = self.table.read(self.table.partitions_of(days.rows.withColumnRenamed("date", "datetime")))
-        dated = stored.withColumn("date", F.col("datetime").cast("date"))
-        return days.join(dated, STATION_DAY_KEY, "semi").drop("date")
+
+        def chosen(stored: DataFrame) -> DataFrame:
+            return days.join(stored.withColumn("date", F.col("datetime").cast("date")), STATION_DAY_KEY, "semi")
+
+        return self.table.where(self.table.partitions_of(days.rows.withColumnRenamed("date", "datetime")), chosen)
 
 
 def days_to_roll(counts: DataFrame, touched: DataFrame, reach: int) -> DataFrame:
     """The station-days to read when those in ``touched`` have received readings.
 
-    ``counts`` has ``n_readings`` for every station-day. A day ``is_stale`` if it was touched or holds
+    ``counts`` has ``n_readings`` for the days around them. A day ``is_stale`` if it was touched or holds
     one of the ``reach`` readings after a touched day. The other rows hold the ``reach`` readings
     before a stale day, which its rolling means need. Gaps of any length are crossed.
     """
@@ -80,66 +80,59 @@ def days_to_roll(counts: DataFrame, touched: DataFrame, reach: int) -> DataFrame
 
 
 class LiveStationDays:
-    """``<folder>/station_days``: the scored roll-up of :class:`LiveReadings`, corrected as late readings come."""
+    """``<folder>/station_days``: the scored roll-up of :class:`LiveReadings`, corrected as late readings come.
+
+    ``<folder>/station_spans`` has each station's first and last date, where a search for readings can end.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, standard: AqiStandard) -> None:
         self.standard = standard
         self.readings = LiveReadings(spark, folder)
-        by_month = by_period("date", MONTH)
-        self.counts = PartitionedTable(spark, f"{folder}/reading_counts", schemas.READING_COUNTS, by_month)
+        by_station, by_month = by_hash(["station"], STATION_BUCKETS), by_period("date", MONTH)
+        self.spans = PartitionedTable(spark, f"{folder}/station_spans", schemas.STATION_SPANS, ["station"], by_station)
         self.table = PartitionedTable(
-            spark, f"{folder}/station_days", schemas.SCORED_STATION_DAYS, by_month, self._validate
+            spark, f"{folder}/station_days", schemas.SCORED_STATION_DAYS, ROLLUP_KEY, by_month, self._validate
         )
+        self.changing = [*self.readings.changing, self.spans, self.table]
 
     @staticmethod
     def _validate(days: DataFrame) -> None:
         quality.enforce(quality.check_scored_days(days, ROLLUP_KEY), "station-days", allow_empty=True)
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> Lookup:
         """Bring the tables up to date, and return the ``(station, date)`` pairs that were rolled up anew."""
         self.readings.apply_batch(batch, batch_id)
         touched = Lookup(_station_and_date(batch).distinct())
-        recounted = _station_and_date(self.readings.of_days(touched)).groupBy(*STATION_DAY_KEY)
-        self.counts.replace_keys(touched.hinted, recounted.agg(F.count("*").alias("n_readings")))
-
-        counts = Lookup(touched.rows.select("station").distinct()).join(self.counts.read(), ["station"], "semi")
+        counts = self._counts_around(touched.rows.join(self._widen_spans(touched.rows), "station"), EIGHT_HOURS.reach)
         needed = Lookup(days_to_roll(counts, touched.hinted, EIGHT_HOURS.reach))
-        stale = needed.hinted.where("is_stale").drop("is_stale")
-        days = roll_up_days(self.readings.of_days(needed)).join(stale, list(STATION_DAY_KEY), "semi")
-        self.table.replace_keys(stale, with_aqi(days, self.standard))
+        stale = Lookup(needed.rows.where("is_stale").drop("is_stale"))
+        days = stale.join(roll_up_days(self.readings.of_days(needed)), STATION_DAY_KEY, "semi")
+        self.table.replace(stale, with_aqi(days, self.standard))
         return stale
 
-
-class LiveCityBoard:
-    """``<folder>/city_board``: each city's newest day with an AQI, pooled from :class:`LiveStationDays`."""
-
-    def __init__(self, spark: SparkSession, folder: str, standard: AqiStandard) -> None:
-        self.standard = standard
-        self.station_days = LiveStationDays(spark, folder, standard)
-        self.table = PartitionedTable(spark, f"{folder}/city_board", schemas.CITY_BOARD, by_hash(PLACE, BOARD_BUCKETS))
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Whole dates are pooled again: a corrected reading can take a station away from a city
-        # that the batch doesn't mention.
-        dates = Lookup(self.station_days.apply_batch(batch, batch_id).select("date").distinct())
-        archive, board = self.station_days.table, self.table.read()
-        fresh = materialize(self._newest(dates.join(archive.read(archive.partitions_of(dates.rows)), ["date"], "semi")))
-        candidates = [dates.join(board, ["date"], "anti"), fresh]
-
-        # A city whose newest day has lost its AQI falls back on its history, which is rarely needed.
-        redone = dates.join(board, ["date"], "semi").join(
-            fresh.select(*PLACE, F.col("date").alias("fresh_date")), list(PLACE), "left"
-        )
-        set_back = Lookup(redone.where("fresh_date IS NULL OR fresh_date < date").select(*PLACE))
-        if not set_back.is_empty:
-            candidates.append(self._newest(set_back.join(archive.read(), PLACE, "semi")))
-
-        newest = first_per_key(union_all(candidates), PLACE, F.desc("date")).select(*board.columns)
-        changed = materialize(newest.subtract(board))
-        self.table.replace_keys(changed.select(*PLACE).union(set_back.rows), changed)
-
-    def _newest(self, station_days: DataFrame) -> DataFrame:
-        scale = self.standard.scale
-        newest = first_per_key(labelled_city_days(station_days, self.standard), PLACE, F.desc("date"))
-        advised = newest.withColumn("advisory", advisory(severity_of("aqi_bucket", scale), scale))
-        return advised.select(*schemas.CITY_BOARD.names)
+    def _widen_spans(self, days: DataFrame) -> DataFrame:
+        known = self.spans.find(Lookup(days.select("station").distinct()))
+        ends = F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
+        spans = materialize(known.union(days.select("station", "date", "date")).groupBy("station").agg(*ends))
+        self.spans.upsert(spans)
+        return spans
+
+    def _counts_around(self, days: DataFrame, reach: int) -> DataFrame:
+        """``n_readings`` of the station-days around ``days``, as far as it takes to find ``reach`` on both sides.
+
+        Only beside an outage does the search have to widen.
+        """
+        radius, found = _FIRST_RADIUS_DAYS, []
+        while not found or not days.isEmpty():
+            near = f"explode(sequence(greatest(first_date, date - {radius}), least(last_date, date + {radius})))"
+            around = days.selectExpr("station", "date AS centre", "first_date", "last_date", f"{near} AS date")
+            readings = _station_and_date(self.readings.of_days(Lookup(around.select(*STATION_DAY_KEY).distinct())))
+            found.append(materialize(readings.groupBy(*STATION_DAY_KEY).agg(F.count("*").alias("n_readings"))))
+            is_short = F.expr(f"""
+                first_date < centre - {radius} AND nvl(sum(n_readings) FILTER (WHERE date < centre), 0) < {reach}
+                OR last_date > centre + {radius} AND nvl(sum(n_readings) FILTER (WHERE date > centre), 0) < {reach}
+            """)
+            counted = around.join(found[-1], list(STATION_DAY_KEY), "left")
+            sides = counted.groupBy("station", "centre", "first_date", "last_date").agg(is_short.alias("is_short"))
+            days, radius = materialize(sides.where("is_short").withColumnRenamed("centre", "date")), radius * _WIDENING
+        return union_all(found).distinct()

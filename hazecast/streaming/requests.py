@@ -15,6 +15,8 @@ from hazecast.streaming.batches import AppendedTable
 class LiveAnswers:
     """``<folder>/answers``: one answer per request, however late or often it arrives."""
 
+    changing = ()
+
     def __init__(self, folder: str, features: DataFrame, champions: Champions, scale: Scale) -> None:
         self.features, self.champions, self.scale = features, champions, scale
         self.table = AppendedTable(features.sparkSession, f"{folder}/answers", schemas.FORECAST_ANSWERS)

@@ -18,6 +18,8 @@ from hazecast.streaming.batches import AppendedTable
 class LandedStationDays:
     """``<folder>/station_days``: the scored days of every file so far. A file that can't load adds nothing."""
 
+    changing = ()
+
     def __init__(self, folder: str, registry: DataFrame, standard: AqiStandard) -> None:
         self.stations = materialize(listed_stations(registry).dropna(subset="state"))
         self.standard = standard

@@ -25,7 +25,6 @@ STATED = {name: job for name, job in jobs().items() if statement_of(job)}
 # These refuse to publish a table without rows, or have no rows to fit a model on.
 NEED_ROWS = {
     "load_hourly",
-    "load_selected_cities",
     "build_daily_aqi",
     "aggregate_station_days",
     "clean_city_days",

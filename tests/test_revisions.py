@@ -3,10 +3,12 @@ import math
 import pytest
 
 from hazecast import schemas
+from hazecast.models.champions import Champions
 from hazecast.operators.revisions import table_diff
-from hazecast.plans import revisions, revisions_sql
+from hazecast.plans import cities_sql, revisions, revisions_sql
 from hazecast.schemas import SchemaError
 from hazecast.sources.partitioned import PartitionedTable
+from tests import brute_force
 from tests.helpers import assert_matches_sql, by_key, day, duck, frame, hour, stop_at, stored_files, write_tables
 from tests.networks import station_day
 
@@ -45,7 +47,7 @@ def test_deliveries_in_any_order_and_repeated_give_one_archive(spark, tmp_path):
     output = str(tmp_path / "out")
     for number, delivery in enumerate([newer, older, newer]):
         folder = write_tables(tmp_path / str(number), station_days=archive, station_day_revisions=delivery)
-        merged = revisions.upsert_station_days(spark, folder, output)
+        merged = revisions.upsert_station_days(spark, folder, output, compact=number == 1)
         if number == 0:
             unrevised_year = stored_files(f"{output}/station_days/part=2021")
 
@@ -67,12 +69,12 @@ def test_a_refresh_moves_cities_across_the_minimum_and_survives_stops(spark, tmp
     folder = write_tables(tmp_path, station_days=archive, station_day_revisions=delivery)
     output = str(tmp_path / "out")
 
-    with stop_at(PartitionedTable, "replace_keys"):
+    with stop_at(PartitionedTable, "replace"):
         revisions.refresh_city_days(spark, folder, output)
     before = spark.read.parquet(f"{output}/city_days").select("city", "_metadata.file_name").distinct()
     file_of = by_key(before)
     assert set(file_of) == {"Falls", "Shrinks", "Stays"}
-    with stop_at(PartitionedTable, "_overwrite", call=2):
+    with stop_at(PartitionedTable, "_placed", call=2):
         revisions.refresh_city_days(spark, folder, output)
 
     refreshed = revisions.refresh_city_days(spark, folder, output)
@@ -82,3 +84,46 @@ def test_a_refresh_moves_cities_across_the_minimum_and_survives_stops(spark, tmp
     assert file_of["Stays"] in {path.name for path in settled}
     revisions.refresh_city_days(spark, folder, output)
     assert stored_files(f"{output}/city_days") == settled
+
+
+def test_revising_one_station_in_every_year_writes_just_those_days(spark, tmp_path):
+    archive = [station_day(city, day(i), city=city) for city in ("Ash", "Elm") for i in range(1461)]
+    output = str(tmp_path / "out")
+    revisions.refresh_city_days(spark, write_tables(tmp_path / "first", station_days=archive), output)
+    before = stored_files(output)
+    delivery = [revision(year, "Ash", day(366 * year), city="Ash", pm25=99) for year in range(4)]
+    revisions.refresh_city_days(spark, write_tables(tmp_path / "next", station_day_revisions=delivery), output)
+    assert before < stored_files(output)
+    assert spark.read.parquet(*map(str, stored_files(output) - before)).count() == 4 + 4
+
+
+@pytest.mark.usefixtures("small_ensembles")
+def test_revisions_reach_the_forecasts_but_never_the_models(spark, tmp_path, monkeypatch):
+    cities = ("Ash", "Elm")
+    archive = [station_day(c, day(i), city=c, pm25=70 + 50 * math.sin(i / 9)) for c in cities for i in range(760)]
+    changes = {100: 20, 200: None, 300: archive[300]["pm25"] + 1e-10, 760: 30}
+    delivery = [revision(i, "Ash", day(i), city="Ash", pm25=pm25) for i, pm25 in changes.items()]
+    folder, output = write_tables(tmp_path, station_days=archive, station_day_revisions=delivery), str(tmp_path / "out")
+    with stop_at(PartitionedTable, "replace", call=3):
+        revisions.refresh_forecasts(spark, folder, output)
+    monkeypatch.setattr(Champions, "fit", None)
+    rows = {row[:2]: row for row in revisions.refresh_forecasts(spark, folder, output).collect()}
+
+    statuses = {"revised": range(100, 108), "withdrawn": range(199, 208), "added": [759]}
+    changed = {key: row.status for key, row in rows.items() if row.status != "unchanged"}
+    assert changed == {("Ash, North", day(i)): status for status, days in statuses.items() for i in days}
+    assert all(row[4:6] == row[6:8] for key, row in rows.items() if key not in changed)
+
+    def features_of(sql):
+        series = duck(folder).sql(sql).to_arrow_table().to_pylist()
+        return brute_force.feature_rows(write_tables(tmp_path / "series", city_days=series))
+
+    old, new = features_of(cities_sql.CLEAN_CITY_DAYS), features_of(revisions_sql.REFRESH_CITY_DAYS)
+    for side, name in ((old, "old_aqi"), (new, "aqi")):
+        expected = dict(zip(zip(side.city_id, side.date, strict=True), brute_force.ridge(old, side), strict=True))
+        found = {key: row[name] for key, row in rows.items() if row[name] is not None}
+        assert found == pytest.approx(expected, abs=0.051)
+
+    settled = stored_files(output)
+    revisions.refresh_forecasts(spark, folder, output)
+    assert stored_files(output) == settled

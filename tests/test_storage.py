@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from hazecast import session
+from hazecast.operators.skew import Lookup
 from hazecast.sources import files
 from hazecast.sources.partitioned import MONTH, PartitionedTable, by_period
 from hazecast.sources.sinks import publish_table, write_table
@@ -11,7 +12,7 @@ from hazecast.sources.tables import Tables
 from tests.helpers import by_key, day, frame, stop_at, stored_files, write_tables
 from tests.networks import city_day
 
-SCHEMA = StructType().add("date", "date").add("version", "integer")
+SCHEMA = StructType().add("date", "date").add("revision", "integer")
 JAN, FEB, MAR = day(0), day(40), day(70)
 
 
@@ -19,27 +20,26 @@ def refuse(rows):
     raise ValueError("refused")
 
 
-def versions(spark, by_date):
-    return frame(spark, [{"date": date, "version": version} for date, version in by_date.items()], SCHEMA)
+def revisions(spark, by_date):
+    return frame(spark, [{"date": date, "revision": revision} for date, revision in by_date.items()], SCHEMA)
 
 
 def upsert(table, by_date):
-    winners = table.winners(versions(table.spark, by_date), ["date"], ["version"], wins="version > stored.version")
-    table.upsert(winners, ["date"])
+    table.upsert(table.winners(revisions(table.spark, by_date), ["revision"], wins="revision > stored.revision"))
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    stored = PartitionedTable(spark, str(tmp_path / "table"), SCHEMA, by_period("date", MONTH))
-    stored.create_once(lambda: versions(spark, {JAN: 5, FEB: 5}))
+    stored = PartitionedTable(spark, str(tmp_path / "table"), SCHEMA, ["date"], by_period("date", MONTH))
+    stored.create_once(lambda: revisions(spark, {JAN: 5, FEB: 5}))
     return stored
 
 
 def test_a_table_that_fails_validation_leaves_the_earlier_one(spark, tmp_path):
     path = str(tmp_path / "table")
-    write_table(versions(spark, {JAN: 1}), path)
+    write_table(revisions(spark, {JAN: 1}), path)
     with pytest.raises(ValueError, match="refused"):
-        publish_table(versions(spark, {JAN: 2}), path, refuse)
+        publish_table(revisions(spark, {JAN: 2}), path, refuse)
     assert by_key(spark.read.parquet(path)) == {JAN: 1}
 
 
@@ -51,33 +51,42 @@ def test_other_files_are_never_overwritten(spark, tmp_path, target):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
-def test_an_upsert_rewrites_only_partitions_that_lose_a_row(spark, table):
-    january = stored_files(f"{table.path}/part=2020-01")
-    upsert(table, {JAN: 4, day(1): 1, FEB: 6, MAR: 1})
-    assert by_key(table.read()) == {JAN: 5, day(1): 1, FEB: 6, MAR: 1}
-    assert january < stored_files(f"{table.path}/part=2020-01")
-
-    table.compact(["2020-01"])
-    assert len(stored_files(f"{table.path}/part=2020-01")) == 1
-    assert by_key(spark.read.parquet(table.path).drop("part")) == {JAN: 5, day(1): 1, FEB: 6, MAR: 1}
-
-
-def test_a_partition_can_lose_all_its_rows_and_is_not_created_again(spark, table):
-    table.replace_keys(versions(spark, {JAN: 0}).select("date"), versions(spark, {}))
-    table.create_once(lambda: versions(spark, {JAN: 9}))
+def test_an_upsert_appends_its_winners_and_compaction_rewrites_only_their_partitions(table):
+    created, january = stored_files(table.path), stored_files(f"{table.path}/part=2020-01")
+    upsert(table, {JAN: 4, FEB: 6, day(41): 1, MAR: 1})
+    upsert(table, {FEB: 7})
+    expected = {JAN: 5, FEB: 7, day(41): 1, MAR: 1}
+    assert by_key(table.read()) == expected and table.read().count() == 4
+    assert created < stored_files(table.path) and table.versions().count() == 6
+
+    table.compact()
+    assert by_key(table.read()) == expected and table.versions().count() == 4
+    assert stored_files(f"{table.path}/part=2020-01") == january
+    assert len(stored_files(f"{table.path}/part=2020-02")) == 1
+    upsert(table, {FEB: 8})
+    assert by_key(table.read()) == expected | {FEB: 8}
+
+
+def test_replacing_writes_only_differences_and_a_table_is_not_created_again(spark, table):
+    scope = Lookup(revisions(spark, {JAN: 0, FEB: 0}).select("date"))
+    for _ in range(2):
+        table.replace(scope, revisions(spark, {FEB: 5}))
+    table.create_once(lambda: revisions(spark, {JAN: 9}))
+    assert by_key(table.find(scope)) == {FEB: 5} and table.versions().count() == 3
+    table.compact()
     assert by_key(table.read()) == {FEB: 5}
-    assert table.read([]).isEmpty()
 
 
-def test_a_merge_that_stopped_with_a_partition_missing_is_finished_later(spark, table):
+def test_a_compaction_that_stopped_with_a_partition_missing_is_finished_later(spark, table):
+    upsert(table, {FEB: 6, day(41): 1})
     with stop_at(PartitionedTable, "_overwrite"):
-        upsert(table, {FEB: 6, day(41): 1})
-    write_table(versions(spark, {}), f"{table.path}/part=2020-02")
+        table.compact()
+    write_table(revisions(spark, {}), f"{table.path}/part=2020-02")
     assert by_key(table.read()) == {JAN: 5, FEB: 6, day(41): 1}
 
 
 def test_a_merge_that_fails_validation_changes_nothing(spark, table):
-    guarded = PartitionedTable(spark, table.path, SCHEMA, table.partition, refuse)
+    guarded = PartitionedTable(spark, table.path, SCHEMA, table.keys, table.partition, refuse)
     for change in ({FEB: 6}, {MAR: 1}):
         with pytest.raises(ValueError, match="refused"):
             upsert(guarded, change)

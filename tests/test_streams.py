@@ -6,9 +6,10 @@ from hazecast import schemas
 from hazecast.plans import stations, stations_sql, streams, streams_sql
 from hazecast.sources.partitioned import PartitionedTable
 from hazecast.standard import CPCB
-from hazecast.streaming import readings
+from hazecast.streaming import batches
 from hazecast.streaming.batches import AppendedTable
-from hazecast.streaming.readings import LiveCityBoard, days_to_roll
+from hazecast.streaming.cities import LiveCityBoard
+from hazecast.streaming.readings import days_to_roll
 from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
@@ -26,27 +27,52 @@ from tests.networks import made_up_feed
 
 
 def test_the_live_tables_equal_the_batch_results_after_every_batch_and_stop(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(readings, "BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr(batches, "BATCHES_PER_COMPACTION", 2)
     feed = made_up_feed(random.Random(4), 500)
     folder, output = write_tables(tmp_path, hourly_readings=None), str(tmp_path / "live")
     live = LiveCityBoard(spark, output, CPCB)
     for number, batch in enumerate([feed[:400], feed[400:403], feed[403:] + feed[:20]]):
         deliver(folder, "hourly_readings", batch)
         if number == 2:
-            with stop_at(PartitionedTable, "_overwrite", call=3):
+            with stop_at(PartitionedTable, "replace", call=2):
                 streams.stream_city_aqi(spark, folder, output)
         board = streams.stream_city_aqi(spark, folder, output)
-        assert_matches_sql(live.station_days.readings.table.read(), duck(folder), streams_sql.STREAM_HOURLY_INGEST)
-        assert_matches_sql(live.station_days.table.read(), duck(folder), stations_sql.AGGREGATE_STATION_DAYS)
+        assert_matches_sql(live.days.station_days.readings.table.read(), duck(folder), streams_sql.STREAM_HOURLY_INGEST)
+        assert_matches_sql(live.days.station_days.table.read(), duck(folder), stations_sql.AGGREGATE_STATION_DAYS)
         assert_matches_sql(board, duck(folder), streams_sql.STREAM_CITY_AQI)
     n_without_time = sum(row["datetime"] is None for row in feed + feed[:20])
-    assert live.station_days.readings.rejected.read().count() == n_without_time
+    assert live.days.station_days.readings.rejected.read().count() == n_without_time
+
+
+def test_the_ingest_keeps_the_lowest_id_of_an_hour_whenever_it_arrives(spark, tmp_path):
+    folder, output = write_tables(tmp_path, hourly_readings=None), str(tmp_path / "live")
+    for batch in ([(5, 0), (5, 0), (6, 1)], [(4, 0), (7, 1), (8, 2)]):
+        deliver(folder, "hourly_readings", [{"reading_id": n, "station": "A", "datetime": hour(at)} for n, at in batch])
+        stored = streams.stream_hourly_ingest(spark, folder, output)
+    assert_same_rows(stored.select("reading_id", "datetime"), [(4, hour(0)), (6, hour(1)), (8, hour(2))])
+
+
+def test_a_batch_reads_only_around_its_days_and_writes_only_its_own_rows(spark, tmp_path, monkeypatch):
+    def feed(stations, hours):
+        values = {"reading_id": 1, "state": "North", "no2": 20, "so2": 20}
+        rows = ({"station": s, "city": s, "datetime": hour(h), "pm25": h % 90} for s in stations for h in hours)
+        return frame(spark, (row | values for row in rows), schemas.HOURLY_FEED)
+
+    live = LiveCityBoard(spark, str(tmp_path), CPCB)
+    live.apply_batch(feed("AB", range(0, 70 * 24, 3)), 0)
+    before, opened, versions = stored_files(tmp_path), set(), PartitionedTable.versions
+    monkeypatch.setattr(PartitionedTable, "versions", lambda own, parts: opened.update(parts) or versions(own, parts))
+    live.apply_batch(feed("A", [45 * 24 + 1]), 1)
+    assert {part for part in opened if "-" in part} == {"2020-02", *(str(day(i)) for i in range(43, 48))}
+    assert before < stored_files(tmp_path)
+    assert spark.read.parquet(*map(str, stored_files(tmp_path) - before)).count() == 4
 
 
 def test_a_late_reading_makes_stale_only_the_days_of_the_next_seven(spark):
     n_readings = {0: 24, 10: 3, 20: 4, 30: 24, 40: 6, 50: 1, 60: 24}
     counts = [{"station": "A", "date": day(i), "n_readings": n} for i, n in n_readings.items()]
-    counts = frame(spark, [*counts, {"station": "B", "date": day(30), "n_readings": 1}], schemas.READING_COUNTS)
+    counts.append({"station": "B", "date": day(30), "n_readings": 1})
+    counts = frame(spark, counts, "station string, date date, n_readings long")
     touched = frame(spark, [{"station": "A", "date": day(30)}], "station string, date date")
     assert_same_rows(
         days_to_roll(counts, touched, reach=7),
