@@ -1,4 +1,4 @@
-"""Run any job of hazecast.plans: hazecast JOB DATA_DIR [options]."""
+"""Run a job on a folder of tables: JOB DATA_DIR [options]."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ import datetime as dt
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,16 +28,18 @@ from hazecast.plans import (
     revisions,
     stations,
     streams,
+    study,
     tuning,
 )
 from hazecast.schemas import SchemaError
 from hazecast.session import build_session
+from hazecast.settings import DEFAULTS, Settings
 from hazecast.sources.sinks import write_table
 
 Job = Callable[..., DataFrame]
 
 _DATA_JOBS = (stations, cities, features, revisions, streams, monitoring, exploration)
-_MODEL_JOBS = (holdout, tuning, backtests, forecasts, rebuild)
+_MODEL_JOBS = (holdout, tuning, backtests, forecasts, rebuild, study)
 _INPUT_FAULTS = (DataQualityError, SchemaError, NoFeaturesError, FileNotFoundError, FileExistsError)
 
 # How each parameter that some job has is given on the command line.
@@ -44,22 +48,32 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "stations_dir": {"help": "folder with one CSV file per station"},
     "registry_csv": {"help": "CSV file that lists the stations"},
     "cities": {"nargs": "*", "help": "load only the stations of these cities"},
-    "features_path": {"help": "a stored feature table"},
+    "scored_path": {"help": "a stored table of scored station-days"},
+    "split_dir": {"help": "folder with the stored tables train and test"},
+    "compact": {"action": "store_true", "help": "also fold all changes so far into the stored tables"},
     "strict": {"action": "store_true", "help": "fail if any check is violated"},
     "models": {"help": "the output of an earlier fit_champions"},
     "city_id": {"help": "'<city>, <state>'"},
     "base_date": {"type": dt.date.fromisoformat, "help": "the day to forecast from, as YYYY-MM-DD"},
     "interval": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
     "n_settings": {"type": int, "help": "how many random settings to try"},
-    "full": {"action": "store_true", "help": "search among long ensembles, which takes far longer"},
+}
+# A job that takes ``settings`` has an option for each of them.
+_SETTINGS: dict[str, dict[str, Any]] = {
+    "start_year": {"type": int, "help": "the first year of the city series"},
+    "min_days": {"type": int, "help": "the days with an AQI that a city needs"},
+    "fill_days": {"type": int, "help": "for how many days a missing pollutant is carried forward"},
+    "cutoff": {"type": dt.date.fromisoformat, "help": "the first day of the hold-out"},
+    "n_folds": {"type": int, "help": "the number of cross-validation folds"},
+    "features_path": {"help": "a stored feature table to use in place of city_days"},
 }
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = (*_DATA_JOBS, *_MODEL_JOBS)) -> dict[str, Job]:
     """Every public function of the job modules that starts with a session and a data folder."""
     return {
         name: job
-        for module in (*_DATA_JOBS, *_MODEL_JOBS)
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job)
         and not name.startswith("_")
@@ -67,29 +81,44 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def _parser() -> argparse.ArgumentParser:
+def _add_settings(command: argparse.ArgumentParser) -> None:
+    group = command.add_argument_group("settings")
+    for name, default in asdict(DEFAULTS).items():
+        option = _SETTINGS[name] | {"help": f"{_SETTINGS[name]['help']} (default: {default})"}
+        group.add_argument(f"--{name.replace('_', '-')}", default=argparse.SUPPRESS, **option)
+
+
+def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hazecast", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder with the input tables, each as <name>.parquet")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
+            if parameter.name == "settings":
+                _add_settings(command)
+                continue
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 required=parameter.default is parameter.empty,
                 default=argparse.SUPPRESS,
-                **_OPTIONS[parameter.name],
+                **_OPTIONS.get(parameter.name, {}),
             )
         command.add_argument("--result", help="also store the returned rows here, as Parquet")
         command.add_argument("--show", type=int, default=20, help="how many of the returned rows to print")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one job. Returns 1, with a message instead of a stack trace, if its input is at fault."""
-    options = vars(_parser().parse_args(arguments))
-    job, result_path, n_shown = jobs()[options.pop("job")], options.pop("result"), options.pop("show")
+def main(
+    arguments: Sequence[str] | None = None, spark: SparkSession | None = None, offered: Mapping[str, Job] | None = None
+) -> int:
+    """Run one of the ``offered`` jobs. Returns 1, with a message instead of a stack trace, if its input is at fault."""
+    offered = offered or jobs()
+    options = vars(_parser(offered).parse_args(arguments))
+    job, result_path, n_shown = offered[options.pop("job")], options.pop("result"), options.pop("show")
+    if chosen := {name: options.pop(name) for name in _SETTINGS if name in options}:
+        options["settings"] = Settings(**chosen)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("hazecast").setLevel(logging.INFO)
     try:

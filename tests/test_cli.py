@@ -1,7 +1,8 @@
 import pytest
 
 from hazecast import cli
-from tests.helpers import by_key, write_tables
+from tests.helpers import by_key, day, write_tables
+from tests.networks import city_day
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -34,3 +35,9 @@ def test_a_failed_strict_check_sets_the_exit_status(spark, tmp_path, capsys):
 def test_an_absent_table_is_reported_without_a_stack_trace(spark, tmp_path, capsys):
     assert cli.main(["load_hourly", str(tmp_path)], spark) == 1
     assert f"There is no table at {tmp_path}/station_registry.parquet" in capsys.readouterr().err
+
+
+def test_settings_reach_the_job(spark, tmp_path):
+    folder = write_tables(tmp_path, city_days=[city_day("Ash", day(i), 10) for i in range(3)])
+    assert cli.main(["check_city_days", folder, "--strict", "--min-days", "3"], spark) == 0
+    assert cli.main(["check_city_days", folder, "--strict", "--min-days", "4"], spark) == 1

@@ -2,17 +2,23 @@
 
 import math
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hazecast.models import roster
+from hazecast.models import roster, serving
 from hazecast.models.champions import Champions, Forecaster
 from hazecast.models.preparation import Preparation
 from hazecast.models.serving import NoFeaturesError
-from hazecast.plans import features, forecasts, holdout, rebuild, streams
+from hazecast.operators import cleaning, rollup
+from hazecast.operators.features import forecastable_rows
+from hazecast.plans import features, forecasts, holdout, rebuild, streams, study
+from hazecast.settings import Settings
+from hazecast.sources.partitioned import PartitionedTable
 from hazecast.sources.tables import Tables
+from hazecast.standard import CPCB
 from hazecast.streaming.requests import LiveAnswers
 from tests import brute_force
 from tests.helpers import (
@@ -22,6 +28,7 @@ from tests.helpers import (
     column,
     day,
     deliver,
+    hour,
     stop_at,
     stored_files,
     write_tables,
@@ -108,24 +115,56 @@ def test_streamed_requests_are_answered_once_across_retries_and_repeated_batches
     (models, predictions), requests = fitted, made_up_requests()
     folder, output = write_tables(tmp_path, city_days=made_up_cities(), forecast_requests=None), str(tmp_path / "live")
     deliver(folder, "forecast_requests", requests[20:])
-    streams.stream_forecast_requests(spark, folder, output, models)
+    streams.stream_forecast_requests(spark, folder, models, output)
     deliver(folder, "forecast_requests", requests[:30])
     apply_batch = LiveAnswers.apply_batch
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(LiveAnswers, "apply_batch", lambda *batch: [apply_batch(*batch) for _ in range(2)])
-        answers = streams.stream_forecast_requests(spark, folder, output, models)
+        answers = streams.stream_forecast_requests(spark, folder, models, output)
     assert_same_rows(answers, expected_answers(predictions))
 
 
-def test_without_saved_models_they_are_fitted_once(spark, cities_dir, fitted, monkeypatch):
-    assert_same_rows(forecasts.serve_forecasts(spark, cities_dir), expected_answers(fitted[1]))
-    monkeypatch.setattr(Champions, "fit", None)
-    assert not forecasts.forecast_all_cities(spark, cities_dir).isEmpty()
+@pytest.mark.parametrize(
+    "job",
+    [
+        forecasts.serve_forecasts,
+        forecasts.forecast_all_cities,
+        forecasts.forecast_with_history,
+        streams.stream_forecast_requests,
+        streams.stream_city_forecasts,
+    ],
+)
+def test_serving_fails_without_saved_models(spark, cities_dir, tmp_path, job):
+    with pytest.raises(FileNotFoundError, match="no complete model"):
+        job(spark, cities_dir, str(tmp_path))
+
+
+@pytest.mark.usefixtures("no_fitting")
+def test_late_readings_correct_add_and_withdraw_live_forecasts(spark, fitted, tmp_path):
+    def reading(reading_id, number, **values):
+        measured = {"pm25": 40 + number, "no2": 20, "so2": 20, "nox": None if number % 6 else number}
+        place = {"station": "A", "city": "Ash", "state": "North"}
+        return {"reading_id": reading_id, "datetime": hour(24 * number), **place, **measured, **values}
+
+    folder, output = write_tables(tmp_path, hourly_readings=None), str(tmp_path / "live")
+    deliver(folder, "hourly_readings", [reading(100 + i, i) for i in range(45) if i != 5])
+    first = streams.stream_city_forecasts(spark, folder, fitted[0], output)
+    assert column(first, "base_date", "base_date") == [day(i) for i in range(13, 45)]
+    deliver(folder, "hourly_readings", [reading(1, 5), reading(2, 20, pm25=300), reading(3, 30, city=None)])
+    with stop_at(PartitionedTable, "replace", call=3):
+        streams.stream_city_forecasts(spark, folder, fitted[0], output)
+    live = streams.stream_city_forecasts(spark, folder, fitted[0], output)
+    assert column(live, "base_date", "base_date") == [day(i) for i in (*range(7, 30), *range(38, 45))]
+
+    days = rollup.roll_up_days(Tables(spark, folder).read("hourly_readings"), arrival="reading_id")
+    rows = forecastable_rows(cleaning.city_series(days, CPCB, cleaning.CleaningRules(min_days=0)), SCALE)
+    at_once = serving.forecast(rows, Champions.load(spark, fitted[0]), SCALE, identity=["city", "state"])
+    assert_same_rows(live, at_once.select(*live.columns))
 
 
 @pytest.mark.usefixtures("no_fitting")
 def test_all_cities_are_forecast_from_their_newest_day_with_a_history(spark, cities_dir, fitted, tmp_path):
-    forecasts.forecast_all_cities(spark, cities_dir, str(tmp_path), fitted[0])
+    forecasts.forecast_all_cities(spark, cities_dir, fitted[0], str(tmp_path))
     stored = {row.city_id: row for row in spark.read.parquet(str(tmp_path)).collect()}
     labelled = {
         (row["city_id"], row["date"]) for row in made_up_cities() if row["aqi"] >= 0 and row["aqi_bucket"] in ADVISORIES
@@ -187,5 +226,30 @@ def test_the_rebuild_resumes_after_stops_and_notices_new_input(spark, tmp_path):
     assert by_key(rebuild.rebuild_to_forecast(spark, folder, output).select("base_date", "base_aqi")) == {day(800): 100}
 
 
+def test_rebuilds_from_csv_files_alone_repeat_only_what_files_or_settings_affect(spark, tmp_path):
+    # The registry and the station file are made up for this test.
+    def write_station(n_days):
+        lines = (f"{day(i)} 05:00:00,{70 + 50 * math.sin(i / 9)},1,1\n" for i in range(n_days))
+        (tmp_path / "raw" / "A.csv").write_text("From Date,PM2.5 (ug/m3),NO2 (ug/m3),SO2 (ug/m3)\n" + "".join(lines))
+
+    def run(job, settings):
+        before, paths = stored_files(tmp_path / "out"), ("no_tables", "out", "raw", "registry.csv")
+        rows = job(spark, *(str(tmp_path / name) for name in paths), settings).collect()
+        return rows, {path.relative_to(tmp_path / "out").parts[0] for path in stored_files(tmp_path / "out") - before}
+
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "registry.csv").write_text("file_name,city,state\nA,Newtown,North")
+    write_station(60)
+    settings = Settings(min_days=61, cutoff=day(0))
+    assert run(rebuild.rebuild_to_forecast, settings)[0] == []
+    write_station(61)
+    (forecast,), built = run(rebuild.rebuild_to_forecast, settings)
+    assert (forecast.base_date, built) == (day(60), {"station_days", "city_days", "features", "models", "forecasts"})
+    assert run(study.evaluate_study, settings) == ([], {"scores"})
+    assert run(study.evaluate_study, settings) == ([], set())
+    assert run(study.evaluate_study, replace(settings, n_folds=2)) == ([], {"scores"})
+    assert run(study.evaluate_study, replace(settings, fill_days=1)) == ([], {"city_days", "features", "scores"})
+
+
 def test_the_rebuild_is_empty_without_feature_rows(spark, tmp_path):
     assert rebuild.rebuild_to_forecast(spark, write_tables(tmp_path, station_days=[station_day("A", day(0))])).isEmpty()

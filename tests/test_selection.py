@@ -1,5 +1,6 @@
 """Cross-validation, tuning and backtests on made-up cities, against the same folds in NumPy."""
 
+import datetime as dt
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,7 +11,8 @@ from hazecast.models import roster, selection
 from hazecast.models.boosting import BoostedRegressor
 from hazecast.models.champions import Forecaster
 from hazecast.models.linear import Ridge
-from hazecast.plans import features, holdout, tuning
+from hazecast.plans import features, holdout, study, tuning
+from hazecast.settings import Settings
 from hazecast.sources.tables import Tables
 from tests import brute_force
 from tests.brute_force import mae
@@ -94,7 +96,7 @@ def test_logistic_tuning_measures_lift_against_the_default(spark, cities_dir, ro
 
 
 def test_random_draws_are_different_and_repeatable():
-    draw = partial(selection.random_draws, BoostedRegressor(), roster.FULL_REGRESSOR_SPACE, 25)
+    draw = partial(selection.random_draws, BoostedRegressor(), roster.REGRESSOR_SPACE, 25)
     assert len({candidate.learner for candidate in draw()}) == 25
     assert draw() == draw() != draw(seed=1)
 
@@ -107,12 +109,45 @@ def test_boosted_tuning_saves_the_best_setting(spark, cities_dir, rows, tmp_path
     board = job(spark, cities_dir, str(tmp_path), n_settings=2).collect()
     (best,) = [setting for setting in board if setting.is_best]
     assert len(board) == 2 and best == choose(board, key=lambda setting: setting[score])
-    (trees,) = Forecaster.load(spark, str(tmp_path / "best")).model.trees.values()
-    assert (trees.getNumTrees, trees.getMaxDepth()) == (best.n_trees, best.max_depth)
+    saved = Forecaster.load(spark, str(tmp_path / "best"))
+    assert np.shape(saved.model.cuts[1]) == (1 + best.n_trees, 2**best.max_depth)
+    assert saved.predict(features.read_features(Tables(spark, cities_dir))).first()[-1] is not None
     if score == "cv_mae":
         assert best.cv_mae < cv_mae(rows, lambda train, valid: train.target_aqi.mean()) and best.test_r2 > 0.5
     else:
         assert best.cv_weighted_f1 > cv_f1(rows, lambda train, valid: [train.target_bucket.mode()[0]] * len(valid))
+        untuned = [setting.cv_macro_f1 - setting.macro_f1_lift for setting in board]
+        assert untuned[0] == pytest.approx(untuned[1]) and 0.3 < untuned[0] != best.cv_macro_f1
+
+
+def test_the_searches_draw_from_their_whole_ranges(spark, monkeypatch):
+    for name in ("_tune_regressor", "_tune_classifier"):
+        monkeypatch.setattr(tuning, name, lambda *arguments: [candidate.learner for candidate in arguments[-2]])
+    regressors, classifiers = tuning.tune_boosted_regressor(spark, ""), tuning.tune_boosted_classifier(spark, "")
+    assert (len(regressors), {learner.n_trees for learner in regressors}) == (25, {200, 400, 600, 800})
+    assert {learner.learning_rate for learner in regressors} == {0.01, 0.03, 0.05, 0.1}
+    assert len(classifiers) == 10 and {100, 500} <= {learner.n_trees for learner in classifiers} <= {100, 200, 300, 500}
+
+
+def test_jobs_run_from_stored_features_under_other_settings(spark, cities_dir, rows, tmp_path):
+    cutoff, nowhere = dt.date(2022, 2, 15), str(tmp_path / "no_tables")
+    features.build_features(spark, cities_dir, str(tmp_path / "features"))
+    settings = Settings(cutoff=cutoff, n_folds=2, features_path=str(tmp_path / "features"))
+    train, test = rows[rows.date < cutoff], rows[rows.date >= cutoff]
+    predicted = column(holdout.regress_ridge(spark, nowhere, settings), "predicted_aqi", ["date", "city_id"])
+    np.testing.assert_allclose(predicted, brute_force.ridge(train, test))
+
+    scores = {row[:2]: row for row in study.evaluate_study(spark, nowhere, settings=settings).collect()}
+    size = len(train) // 3
+    sides = [(train, test), (train[: -2 * size], train[-2 * size : -size]), (train[:-size], train[-size:])]
+    assert len(scores) == 4 * len(sides)
+    for fold, (fitted, scored) in enumerate(sides):
+        n_imputed = scored.loc[:, "pm25":"o3"].isna().sum().sum()
+        assert scores[fold, "boosted_light"][2:8] == (len(fitted), len(scored), n_imputed, None, None, None)
+        assert scores[fold, "ridge"].mae == pytest.approx(mae(scored.target_aqi, brute_force.ridge(fitted, scored)))
+        assert scores[fold, "ridge"].weighted_f1 is None
+        bar = mae(scored.target_aqi, scored.aqi), brute_force.weighted_f1(scored.target_bucket, scored.aqi_bucket)
+        assert (scores[fold, "persistence"].mae, scores[fold, "persistence"].weighted_f1) == pytest.approx(bar)
 
 
 def test_the_holdout_scoreboard_measures_against_persistence(spark, cities_dir, rows):
