@@ -9,19 +9,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# The increment and the two multipliers of the SplitMix64 generator.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
-
-
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit integers one to one."""
-    values = (values ^ values >> 30) * MULTIPLIERS[0]
-    values ^= values >> 27
-    values *= MULTIPLIERS[1]
-    values ^= values >> 31
-    return values
-
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Prefix sums, from 0."""

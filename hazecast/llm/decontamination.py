@@ -54,9 +54,10 @@ class LeakRules:
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
-    """``item_id``, ``question`` and ``answer`` of items given as one ``text``: the last of several sentences answers."""
+    """``item_id``, ``question`` and ``answer`` of items given as one ``text``, whose last sentence is the answer."""
     question = F.regexp_extract("text", r"(?s)^.*[.?!:](?=\s+\S)|^.*", 0)
-    return benchmark.select("item_id", question.alias("question"), F.substr("text", F.length(question) + 1).alias("answer"))
+    answer = F.substr("text", F.length(question) + 1)
+    return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -99,8 +100,9 @@ def _weighted_items(items: DataFrame, rules: LeakRules) -> DataFrame:
             "pairs": lists(words.grams(2).view(np.int64), words.bounds),
         }
 
-    items = items.selectExpr("bigint(item_id)", "nvl(question, '') AS question", "concat_ws(' ', question, answer) AS text")
-    items = items.distinct().withColumn("key", F.xxhash64("item_id", "question", "text"))
+    parts = "nvl(question, '') AS question", "concat_ws(' ', question, answer) AS text"
+    items = items.selectExpr("bigint(item_id)", *parts).distinct()
+    items = items.withColumn("key", F.xxhash64("item_id", "question", "text"))
     items = map_texts(items, tokenize, "key long, item_id long, n_question long, words array<long>, pairs array<long>")
     items = checkpointed(items.where(F.size("words") >= rules.min_words).withColumn("n_terms", F.size("words") - 1))
     n_items, mean_terms = items.agg(F.count("*"), F.avg("n_terms")).first()
@@ -148,8 +150,8 @@ class _Items:
         passages, items = self._index.retrieve(
             np.concatenate([latest[inside], latest[twice] - stride]), np.concatenate([terms[inside], terms[twice]])
         )
-        retrieved = defaultdict(list)
-        for row, item, passage in zip(np.searchsorted(words.bounds, passages, "right") - 1, items, passages, strict=True):
+        rows, retrieved = np.searchsorted(words.bounds, passages, "right") - 1, defaultdict(list)
+        for row, item, passage in zip(rows, items, passages, strict=True):
             retrieved[row, item].append((passage, min(passage + 2 * stride, words.bounds[row + 1])))
 
         grams, found = {n: words.grams(n) for n in self._grams}, []
@@ -169,8 +171,8 @@ class _Items:
         starts = shared(rules.gram_words)
         whole = covered(stop - first, starts, starts + rules.gram_words)
         question, answer = np.split(whole, [self._n_question[item]])
-        telling = (part for part in (question, whole) if len(part) >= rules.min_words)
-        if not any(part.mean() >= rules.min_overlap - _ROUNDING for part in telling) and not len(shared(rules.run_words)):
+        overlap = max(part.mean() for part in (question, whole) if len(part) >= rules.min_words)
+        if overlap < rules.min_overlap - _ROUNDING and not len(shared(rules.run_words)):
             return None
         parts = {"question_overlap": question, "answer_overlap": answer}
         return {name: part.mean() if len(part) else None for name, part in parts.items()}

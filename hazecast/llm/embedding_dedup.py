@@ -23,7 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.llm.arrays import flat, lists, mix
+from hazecast.functions.hashing import mix
+from hazecast.llm.arrays import flat, lists
 from hazecast.llm.components import connected_components
 from hazecast.llm.frames import checkpointed, one_per_id
 from hazecast.llm.tiles import TILE, tiled
@@ -108,11 +109,8 @@ def embedding_components(embeddings: DataFrame, rules: CollisionRules = Collisio
     placed = placed.join(F.broadcast(checkpointed(balls)), "label", "left")
     components = connected_components(found.select("id", "root").union(placed.select("id", "root").dropna()))
     counts = found.groupBy("id").agg(F.sum("n_found").alias("n_found"))
-    results = (
-        placed.join(counts, "id", "left")
-        .join(components, "id", "left")
-        .selectExpr("embedding", "nvl(size, copies) - 1 + nvl(n_found, 0) AS n_links", "nvl(component, id) AS component")
-    )
+    outcome = "nvl(size, copies) - 1 + nvl(n_found, 0) AS n_links", "nvl(component, id) AS component"
+    results = placed.join(counts, "id", "left").join(components, "id", "left").selectExpr("embedding", *outcome)
     return (
         vectors.join(checkpointed(results.where("n_links > 0")), "embedding", "left")
         .selectExpr("vec_id", "nvl(n_links, 0) AS n_links", "nvl(component, vec_id) AS component_id")

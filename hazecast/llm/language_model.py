@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.llm.arrays import GOLDEN
+from hazecast.functions.hashing import GOLDEN
 from hazecast.llm.frames import texts
 from hazecast.llm.gram_counts import CountedBlock, GramCounts
 from hazecast.llm.words import Words
@@ -78,8 +78,8 @@ class LanguageModel:
                 "score": np.add.reduceat(np.log10(chances), firsts),
             }
 
-        sizes = "n_tokens long, n_known long, train_tokens long"
-        scored = self.counts.map_blocks(score, f"doc_id long, training boolean, {sizes}, base_score double, score double")
+        counted = "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long"
+        scored = self.counts.map_blocks(score, f"{counted}, base_score double, score double")
         return scored.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
     def _deleted_estimates(self, order: int) -> DataFrame:
@@ -112,8 +112,8 @@ def learn_weights(events: DataFrame, uniform: float, rules: Interpolation) -> np
     events = events.withColumn("p0", F.lit(uniform))
     for _ in range(rules.max_steps):
         tables = (", ".join(f"{weight:.17e}D" for weight in column) for column in weights.T)
-        parts = events.selectExpr("bucket", *(f"array({table})[bucket] * p{n} AS p{n}" for n, table in enumerate(tables)))
-        parts = parts.withColumn("chance", F.expr(" + ".join(f"p{n}" for n in orders)))
+        terms = (f"array({table})[bucket] * p{n} AS p{n}" for n, table in enumerate(tables))
+        parts = events.selectExpr("bucket", *terms).withColumn("chance", F.expr(" + ".join(f"p{n}" for n in orders)))
         shares = F.array(*(F.sum(F.col(f"p{n}") / F.col("chance")) for n in orders))
         sums = parts.groupBy("bucket").agg(shares, F.sum(F.log("chance")), F.count("*")).collect()
         expected = prior.copy()

@@ -17,7 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.llm.arrays import GOLDEN, lists, mix, run_bounds
+from hazecast.functions.hashing import GOLDEN, mix
+from hazecast.llm.arrays import lists, run_bounds
 from hazecast.llm.components import connected_components
 from hazecast.llm.frames import checkpointed, map_texts, texts, without_ids
 from hazecast.llm.tiles import TILE, tiled

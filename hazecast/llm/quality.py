@@ -85,7 +85,7 @@ class QualityModel:
         """
         examples = _examples(docs, labels, settings)
         columns = [F.col("statistics")[index] for index in range(len(STATISTICS))]
-        summaries = (F.array(*(F.coalesce(of(column), F.lit(0.0)) for column in columns)) for of in (F.avg, F.stddev_pop))
+        summaries = (F.array(*(F.zeroifnull(of(column)) for column in columns)) for of in (F.avg, F.stddev_pop))
         n_docs, n_good, centres, scales = examples.agg(F.count("*"), F.count_if("good"), *summaries).first()
 
         parameters = np.zeros((1 + settings.rank, settings.n_slots + len(STATISTICS) + 1))

@@ -30,8 +30,10 @@ class Kind(NamedTuple):
     base: bool
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+
 KINDS = (
-    Kind("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6, True),
+    Kind("assign", _ASSIGNMENT, 2, 6, True),
     Kind("access", r"AKIA[A-Z0-9]+", 0, 20, True),
     Kind("hex", r"[0-9a-f]{24,}", 0, 24, True),
     # Runs that mix digits and both cases, as the keys of most services do.
@@ -59,7 +61,7 @@ class OwnershipRules:
 
 
 def find_secrets(docs: DataFrame, rules: OwnershipRules = OwnershipRules()) -> DataFrame:
-    """A row for each finding: ``doc_id``, ``kind``, ``start`` and exclusive ``end`` in code points, and its ``verdict``.
+    """Each finding's ``doc_id``, ``kind``, ``start`` and exclusive ``end`` in code points, and ``verdict``.
 
     The verdict is ``example`` for a value that enough repositories and owners have, else ``live`` or, if it
     doesn't look so, ``placeholder``. The value's SHA-256 ``digest``, ``n_repositories`` and ``n_owners``
@@ -139,6 +141,6 @@ def _candidates(docs: DataFrame, rules: OwnershipRules) -> DataFrame:
     end = F.sum("advance").over(Window.partitionBy("doc_id", "kind").orderBy("number")).cast("int")
     placed = described.drop("value").repartition("doc_id").withColumn("end", end).where("long_enough")
     placed = placed.withColumn("start", F.col("end") - F.col("length"))
-    base_end = F.max(F.when(F.col("base"), F.col("end")).otherwise(0)).over(Window.partitionBy("doc_id").orderBy("start"))
+    base_end = F.max(F.expr("if(base, end, 0)")).over(Window.partitionBy("doc_id").orderBy("start"))
     own = placed.withColumn("base_end", base_end).where("base OR end > base_end")
     return own.select(*holders, "kind", "base", "start", "end", "digest", "looks_live")

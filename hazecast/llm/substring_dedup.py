@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazecast.llm.arrays import GOLDEN, bounds_of, covered, lists, mix, run_bounds, strings
+from hazecast.functions.hashing import GOLDEN, mix
+from hazecast.llm.arrays import bounds_of, covered, lists, run_bounds, strings
 from hazecast.llm.frames import checkpointed, map_texts, texts
 from hazecast.llm.words import Layout, Words
 

@@ -10,7 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from hazecast.llm.arrays import GOLDEN, MULTIPLIERS, bounds_of, mix, owners_of, strings, utf8
+from hazecast.functions.hashing import GOLDEN, MULTIPLIERS, mix
+from hazecast.llm.arrays import bounds_of, owners_of, strings, utf8
 
 _LONG_WORD_BYTES = 32
 _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
