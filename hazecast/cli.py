@@ -76,6 +76,7 @@ def jobs(modules: Sequence[ModuleType] = (*_DATA_JOBS, *_MODEL_JOBS)) -> dict[st
         for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job)
+        and job.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
     }

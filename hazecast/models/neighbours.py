@@ -147,7 +147,7 @@ class InnerCells:
     def compare(
         self, queries: np.ndarray, reach: np.ndarray, visits: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """As :meth:`nearest`, among the points of the cells that each query ``visits``. Ties go to the earlier point."""
+        """As :meth:`nearest`, within the cells that each query ``visits``. Ties go to the earlier point."""
         shortlist, limits = [np.empty((2, 0), dtype=int)], reach**2 * (1 + _SLACK) + _SLACK
         for members, is_visiting in zip(self._members, np.ascontiguousarray(visits.T), strict=True):
             if len(visitors := np.flatnonzero(is_visiting)):
