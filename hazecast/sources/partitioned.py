@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazecast.operators.ordering import first_per_key
-from hazecast.operators.skew import Lookup
+from hazecast.operators.skew import Lookup, narrowed
 from hazecast.session import materialize
 from hazecast.sources import files
 from hazecast.sources.sinks import require_replaceable, write_table
@@ -57,8 +57,7 @@ class PartitionedTable:
 
     def find(self, scope: Lookup) -> DataFrame:
         """The current rows that match ``scope``: some of the key columns, enough to tell the partition."""
-        stored = self.versions(self.partitions_of(scope.rows))
-        return self._current(scope.join(stored, scope.rows.columns, "semi"))
+        return self.where(self.partitions_of(scope.rows), lambda stored: narrowed(stored, scope))
 
     def where(self, partitions: Sequence[str] | None, chosen: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The current rows of some partitions, or of all, that are ``chosen`` by their keys."""
