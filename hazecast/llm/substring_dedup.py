@@ -8,6 +8,8 @@ around shared anchors are whole windows compared.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -48,17 +50,22 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     period = max(period for period in COVERS if 2 * period <= window + 1)
     docs, place = texts(docs), "doc_id long, start int, stop int"
 
-    anchors = map_texts(docs, lambda batch: _anchors(batch, window, period), f"key long, {place}", _SLICE_BYTES)
+    anchors = _map_in_order(docs, lambda batch: _anchors(batch, window, period), f"key long, {place}")
     shared = _spans(anchors, F.count("*").over(Window.partitionBy("key")) > 1)
 
     seeded, schema = docs.join(shared, "doc_id"), f"key long, check long, {place}"
-    windows = map_texts(seeded, lambda batch: _extensions(batch, window, period), schema, _SLICE_BYTES)
+    windows = _map_in_order(seeded, lambda batch: _extensions(batch, window, period), schema)
     repeated = _spans(windows, F.col("doc_id") > F.min("doc_id").over(Window.partitionBy("key", "check")))
 
     schema = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: long, stop: long>>"
     return map_texts(docs.join(repeated, "doc_id", "left"), lambda batch: _cut(batch, window), schema)
 
 
+def _map_in_order(docs: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+    """What a task sends depends on how its slices fall, so a task that is run again must cut the same ones."""
+    return map_texts(docs.sortWithinPartitions("doc_id"), work, schema, _SLICE_BYTES)
+
+
 def _spans(rows: DataFrame, matched: Column) -> DataFrame:
     """Each document's ranges of places that were settled in their slice, or ``matched`` in another."""
     hits = rows.withColumn("matched", matched).where("stop IS NOT NULL OR matched")
