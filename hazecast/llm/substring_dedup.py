@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions.hashing import GOLDEN, mix
-from hazecast.llm.arrays import bounds_of, covered, lists, run_bounds, strings
+from hazecast.llm.arrays import bounds_of, covered, flat, lists, run_bounds, strings
 from hazecast.llm.frames import checkpointed, map_texts, texts
 from hazecast.llm.words import Layout, Words
 
@@ -67,12 +67,20 @@ def _map_in_order(docs: DataFrame, work: Callable[[pa.RecordBatch], dict], schem
 
 
 def _spans(rows: DataFrame, matched: Column) -> DataFrame:
-    """Each document's ranges of places that were settled in their slice, or ``matched`` in another."""
+    """The ``starts`` and ``stops`` of each document's ranges that were settled in a slice or ``matched`` in another."""
     hits = rows.withColumn("matched", matched).where("stop IS NOT NULL OR matched")
-    span = F.struct("start", F.coalesce("stop", F.col("start") + 1).alias("stop"))
     # A document's hits are strewn over all partitions, so gathering them before the shuffle gains nothing.
     by_document = hits.select("doc_id", "start", "stop").repartition("doc_id").groupBy("doc_id")
-    return checkpointed(by_document.agg(F.collect_list(span).alias("spans")))
+    gathered = by_document.agg(
+        F.collect_list(F.when(F.isnull("stop"), F.col("start"))).alias("places"),
+        F.collect_list(F.when(F.isnotnull("stop"), F.col("start"))).alias("starts"),
+        F.collect_list("stop").alias("stops"),
+    )
+    # Neighbouring places merge, so that a long passage is stored as one range.
+    after = F.transform("places", lambda place: place + 1)
+    starts, stops = F.array_except("places", after), F.array_except(after, "places")
+    merged = {"starts": F.concat("starts", starts), "stops": F.concat("stops", stops)}
+    return checkpointed(gathered.withColumns(merged).drop("places"))
 
 
 def _anchors(batch: pa.RecordBatch, window: int, period: int) -> dict:
@@ -122,11 +130,10 @@ def _runs(words: Words, at: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _marked(batch: pa.RecordBatch, words: Words, reach_back: int = 0) -> np.ndarray:
-    """Which words lie in the batch's ``spans``, or up to ``reach_back`` before one."""
-    spans = pc.list_flatten(batch["spans"])
-    bases = np.repeat(words.bounds[:-1], np.asarray(pc.list_value_length(batch["spans"]).fill_null(0)))
-    starts = np.maximum(np.asarray(spans.field("start")) - reach_back, 0)
-    return covered(len(words.hashes), bases + starts, bases + np.asarray(spans.field("stop")))
+    """Which words lie in the batch's ranges, or up to ``reach_back`` before one."""
+    (starts, by_text), (stops, _) = flat(batch["starts"]), flat(batch["stops"])
+    bases = np.repeat(words.bounds[:-1], np.diff(by_text))
+    return covered(len(words.hashes), bases + np.maximum(starts - reach_back, 0), bases + stops)
 
 
 def _cut(batch: pa.RecordBatch, window: int) -> dict:
