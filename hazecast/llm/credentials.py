@@ -64,10 +64,10 @@ def find_secrets(docs: DataFrame, rules: OwnershipRules = OwnershipRules()) -> D
     """Each finding's ``doc_id``, ``kind``, ``start`` and exclusive ``end`` in code points, and ``verdict``.
 
     The verdict is ``example`` for a value that enough repositories and owners have, else ``live`` or, if it
-    doesn't look so, ``placeholder``. The value's SHA-256 ``digest``, ``n_repositories`` and ``n_owners``
-    come with it. Each kind's matches are leftmost and don't overlap, but different kinds may; one of a
-    weak kind inside one of a base kind is left out. Null and empty texts have no findings; other odd
-    rows follow :mod:`hazecast.llm.frames`.
+    doesn't look so, ``placeholder``. The value's range in ``bytes``, its SHA-256 ``digest``, ``n_repositories``
+    and ``n_owners`` come with it. Each kind's matches are leftmost and don't overlap, but different kinds
+    may; one of a weak kind inside one of a base kind is left out. Null and empty texts have no findings;
+    other odd rows follow :mod:`hazecast.llm.frames`.
     """
     holders = {name: F.xxhash64(F.expr(getattr(rules, name))) for name in ("repository", "owner")}
     candidates = checkpointed(_candidates(texts(docs, **holders), rules))
@@ -78,8 +78,8 @@ def find_secrets(docs: DataFrame, rules: OwnershipRules = OwnershipRules()) -> D
     verdict = F.when(is_example, "example").when(F.col("looks_live"), "live").otherwise("placeholder")
     # With a stored table on both sides, Spark splits the partition of a value that is everywhere.
     judged = candidates.join(checkpointed(spread), "digest").withColumn("verdict", verdict)
-    reported = judged.where("base OR verdict = 'live'")
-    return reported.select("doc_id", "kind", "start", "end", "verdict", "digest", "n_repositories", "n_owners")
+    columns = "doc_id", "kind", "start", "end", "bytes", "verdict", "digest", "n_repositories", "n_owners"
+    return judged.where("base OR verdict = 'live'").select(*columns)
 
 
 def redact_secrets(docs: DataFrame, rules: OwnershipRules = OwnershipRules(), mask: str = "<SECRET>") -> DataFrame:
@@ -88,15 +88,19 @@ def redact_secrets(docs: DataFrame, rules: OwnershipRules = OwnershipRules(), ma
     Examples and placeholders stay. Texts without a live secret, null ones included, are unchanged. An
     ``n_chars`` column is kept in step, and all others are carried along.
     """
+    found = find_secrets(docs, rules).where("verdict = 'live'")
     earlier = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
-    live = find_secrets(docs, rules).where("verdict = 'live'").withColumn("reached", F.max("end").over(earlier))
+    live = found.select("doc_id", "bytes.*").withColumn("reached", F.max("end").over(earlier))
     before = F.expr("if(reached >= start, NULL, struct(nvl(reached, 0) AS first, start AS stop))")
     cuts = live.groupBy("doc_id").agg(F.sort_array(F.collect_list(before)).alias("kept"), F.max("end").alias("rest"))
 
+    def rejoined(data: Column) -> Column:
+        parts = F.transform("kept", lambda part: F.substring(data, part["first"] + 1, part["stop"] - part["first"]))
+        return F.array_join(F.array_append(parts, F.substr(data, F.col("rest") + 1)).cast("array<string>"), mask)
+
     rows = one_per_id(docs).select("doc_id", F.struct("*").alias("row")).join(checkpointed(cuts), "doc_id", "left")
-    text = F.col("row.text")
-    parts = F.transform("kept", lambda part: F.substring(text, part["first"] + 1, part["stop"] - part["first"]))
-    masked = F.array_join(F.array_append(parts, F.substr(text, F.col("rest") + 1)), mask)
+    # Finding a character means walking the text from its start, so the cuts are made in its bytes, taken once.
+    masked = F.transform(F.array(F.col("row.text").cast("binary")), rejoined)[0]
     changed = F.col("row").withField("text", masked)
     if "n_chars" in docs.columns:
         changed = changed.withField("n_chars", F.length(masked).cast(docs.schema["n_chars"].dataType))
@@ -117,6 +121,7 @@ def _matches(kind: Kind) -> Column:
             F.lit(kind.base).alias("base"),
             number.alias("number"),
             (F.length(match["before"]) + F.length(match["whole"])).alias("advance"),
+            (F.octet_length(match["before"]) + F.octet_length(match["whole"])).alias("advance_bytes"),
             match["value"].alias("value"),
             (F.length(match["value"]) >= kind.min_length).alias("long_enough"),
         ),
@@ -134,13 +139,16 @@ def _candidates(docs: DataFrame, rules: OwnershipRules) -> DataFrame:
     described = matches.withColumns(
         {
             "length": F.length("value"),
+            "length_bytes": F.octet_length("value"),
             "digest": F.sha2("value", 256),
             "looks_live": varied & ~F.col("value").rlike(PLACEHOLDER),
         }
     )
-    end = F.sum("advance").over(Window.partitionBy("doc_id", "kind").orderBy("number")).cast("int")
-    placed = described.drop("value").repartition("doc_id").withColumn("end", end).where("long_enough")
-    placed = placed.withColumn("start", F.col("end") - F.col("length"))
+    in_order = Window.partitionBy("doc_id", "kind").orderBy("number")
+    end, byte_end = (F.sum(name).over(in_order).cast("int") for name in ("advance", "advance_bytes"))
+    in_bytes = F.struct((byte_end - F.col("length_bytes")).alias("start"), byte_end.alias("end"))
+    places = {"start": end - F.col("length"), "end": end, "bytes": in_bytes}
+    placed = described.drop("value").repartition("doc_id").withColumns(places).where("long_enough")
     base_end = F.max(F.expr("if(base, end, 0)")).over(Window.partitionBy("doc_id").orderBy("start"))
     own = placed.withColumn("base_end", base_end).where("base OR end > base_end")
-    return own.select(*holders, "kind", "base", "start", "end", "digest", "looks_live")
+    return own.select(*holders, "kind", "base", "start", "end", "bytes", "digest", "looks_live")

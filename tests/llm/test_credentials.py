@@ -4,8 +4,8 @@ import hashlib
 import random
 import re
 
-from hazecast.llm import jobs, secrets
-from hazecast.llm.secrets import find_secrets, redact_secrets
+from hazecast.llm import credentials, jobs
+from hazecast.llm.credentials import find_secrets, redact_secrets
 from tests.helpers import by_key, frame
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, odd_documents
 
@@ -61,8 +61,8 @@ def test_ownership_tells_examples_from_live_credentials(spark):
 
 
 def test_odd_rows_are_redacted_without_python(spark, monkeypatch):
-    plans, store = [], secrets.checkpointed
-    monkeypatch.setattr(secrets, "checkpointed", lambda rows: plans.append(rows) or store(rows))
+    plans, store = [], credentials.checkpointed
+    monkeypatch.setattr(credentials, "checkpointed", lambda rows: plans.append(rows) or store(rows))
     docs = odd_documents(spark, {10: f"{ODD_TEXTS[4]} {HEX}", 11: f"{ACCESS}{HEX}"})
     redacted = redact_secrets(docs)
     assert redacted.columns == docs.columns and redacted.count() == len(ODD_TEXTS) + 2
