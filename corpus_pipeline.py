@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.llm import decontamination, jobs, near_dedup, packing, quality, secrets
+from hazecast.llm import credentials, decontamination, jobs, near_dedup, packing, quality
 from hazecast.llm.frames import read
 from hazecast.llm.tokenizing import Vocabulary
 from hazecast.session import output_folder
@@ -32,7 +32,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask the credentials that look live and belong to few owners. Every document stays."""
-    return secrets.redact_secrets(docs)
+    return credentials.redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
