@@ -15,7 +15,7 @@ from hazecast.functions.dates import SEASONS
 from hazecast.functions.numbers import varies
 from hazecast.models.arrays import by_fold
 from hazecast.operators.quantiles import exact_quantiles
-from hazecast.schemas import NUMERIC_FEATURES
+from hazecast.schemas import MODEL_POLLUTANTS, NUMERIC_FEATURES
 from hazecast.sources import files
 
 _RAW_INPUTS = {
@@ -36,19 +36,21 @@ class Scaling(NamedTuple):
 def _standardising(observed: Row) -> Scaling:
     """The mean and deviation after filling follow from those before it, which saves a pass."""
     if not observed.varies:
-        return Scaling(observed.median, observed.median, 1.0)
-    share, offset = observed.n_values / observed.n_rows, observed.mean - observed.median
+        return Scaling(observed.least, observed.least, 1.0)
+    fill = observed.mean if observed.median is None else observed.median
+    share, offset = observed.n_values / observed.n_rows, observed.mean - fill
     variance = share * observed.variance + share * (1 - share) * offset**2
-    return Scaling(observed.median, observed.median + share * offset, 1 / math.sqrt(variance))
+    return Scaling(fill, fill + share * offset, 1 / math.sqrt(variance))
 
 
 @dataclass(frozen=True)
 class Preparation:
     """For each fold, how each of the 25 :data:`INPUTS` is made.
 
-    A numeric feature is filled with its exact training median and then standardised by the mean and
-    population deviation. A season becomes an unscaled indicator. Whatever training never saw, be it
-    a season or any value of a feature, is 0 throughout.
+    A missing pollutant is filled with its exact training median; no other feature of a feature row can
+    be missing. Numeric features are then standardised by the mean and population deviation, and a season
+    becomes an unscaled indicator. Whatever training never saw, be it a season or any value of a
+    feature, is 0 throughout.
     """
 
     scalings: Mapping[int, Sequence[Scaling]]
@@ -61,11 +63,13 @@ class Preparation:
         moments = values.groupBy(*keys).agg(
             F.count("*").alias("n_rows"),
             F.count("x").alias("n_values"),
+            F.min("x").alias("least"),
             F.avg("x").alias("mean"),
             F.var_pop("x").alias("variance"),
             varies("x").alias("varies"),
         )
-        medians = exact_quantiles(values.where(F.col("input") < len(NUMERIC_FEATURES)), keys, "x", {"median": 0.5})
+        pollutants = rows.select("fold", F.posexplode(F.array(*MODEL_POLLUTANTS)).alias("input", "x"))
+        medians = exact_quantiles(pollutants, keys, "x", {"median": 0.5})
         scalings = {fold: [Scaling()] * len(INPUTS) for fold in folds}
         for observed in moments.where("n_values > 0").join(medians, keys, "left").collect():
             is_season = observed.input >= len(NUMERIC_FEATURES)

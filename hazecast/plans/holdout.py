@@ -30,9 +30,9 @@ _BACKTEST_SCHEMA = (
 )
 
 
-def holdout_fold(tables: Tables) -> Folds:
+def holdout_fold(tables: Tables, features: DataFrame | None = None) -> Folds:
     """The single fold that trains before the hold-out date and is validated from it on."""
-    blocks = splits.holdout_blocks(read_features(tables), tables.settings.cutoff)
+    blocks = splits.holdout_blocks(features or read_features(tables), tables.settings.cutoff)
     return prepare_folds(blocks, tables.scale, [ONLY_FOLD])
 
 
