@@ -57,6 +57,8 @@ class PartitionedTable:
 
     def find(self, scope: Lookup) -> DataFrame:
         """The current rows that match ``scope``: some of the key columns, enough to tell the partition."""
+        if not files.exists(self.spark, self.path):
+            return empty_table(self.spark, self.schema)
         return self.where(self.partitions_of(scope.rows), lambda stored: narrowed(stored, scope))
 
     def where(self, partitions: Sequence[str] | None, chosen: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -91,6 +93,8 @@ class PartitionedTable:
         SQL condition ``wins`` decides between the two. No other stored column is read.
         """
         rows = materialize(rows)
+        if not files.exists(self.spark, self.path):
+            return rows.withColumn("stored", F.lit(None).cast(StructType([self.schema[name] for name in compared])))
         rivals = self.find(Lookup(rows.select(*self.keys))).select(*self.keys, F.struct(*compared).alias("stored"))
         return materialize(rows.join(rivals, list(self.keys), "left").where(f"stored IS NULL OR ({wins})"))
 
