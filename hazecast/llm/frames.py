@@ -24,7 +24,12 @@ from hazecast.session import materialize, ship_package
 SLICE_BYTES = 2 * 2**20
 SLICE_ROWS = 4096
 
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Given an empty side, Spark would finish a join without waiting for the other, whose tasks would then
+# hang on the released files.
+_RELEASE_SHUFFLES = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.optimizer.excludedRules": "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation",
+}
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,7 +60,7 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def slices(batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of about ``slice_bytes`` of ``text``, as arrays made from text are many times its size."""
+    """Cut batches into slices of about ``slice_bytes`` of ``text``, whose arrays are many times that size."""
     for batch in batches:
         offsets, start = utf8(batch["text"])[1], 0
         while start < len(batch):
@@ -78,13 +83,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     Those files are often as large as the corpus, and would otherwise stay until a garbage collection.
     """
     settings = rows.sparkSession.conf
-    earlier = settings.get(_SHUFFLE_CLEANUP_SETTING)
-    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    earlier = {name: settings.get(name, None) for name in _RELEASE_SHUFFLES}
     try:
-        # A DataFrame takes the setting on when it is made.
+        for name, value in _RELEASE_SHUFFLES.items():
+            settings.set(name, value)
+        # A DataFrame takes the settings on when it is made.
         return materialize(rows.select("*"))
     finally:
-        settings.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+        for name, value in earlier.items():
+            if value is None:
+                settings.unset(name)
+            else:
+                settings.set(name, value)
 
 
 def fold(n_folds: int) -> Column:
