@@ -24,11 +24,13 @@ from hazecast.session import materialize, ship_package
 SLICE_BYTES = 2 * 2**20
 SLICE_ROWS = 4096
 
-# Given an empty side, Spark would finish a join without waiting for the other, whose tasks would then
-# hang on the released files.
-_RELEASE_SHUFFLES = {
+_CHECKPOINT_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Given an empty side, Spark would finish a join without waiting for the other, whose tasks would then
+    # hang on the released files.
     "spark.sql.adaptive.optimizer.excludedRules": "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation",
+    # A batch is held several times over, outside the heap and in Python, and the default is 64 MiB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * SLICE_BYTES),
 }
 
 
@@ -55,7 +57,7 @@ def texts(docs: DataFrame, **more: Column) -> DataFrame:
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` isn't in ``ids``. Texts are shuffled only if the ids are too many to send."""
-    unwanted = Lookup(ids.select("doc_id")).hinted.alias("unwanted")
+    unwanted = Lookup(checkpointed(ids.select("doc_id"))).hinted.alias("unwanted")
     return one_per_id(docs).alias("docs").join(unwanted, F.col("docs.doc_id") == F.col("unwanted.doc_id"), "anti")
 
 
@@ -83,9 +85,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     Those files are often as large as the corpus, and would otherwise stay until a garbage collection.
     """
     settings = rows.sparkSession.conf
-    earlier = {name: settings.get(name, None) for name in _RELEASE_SHUFFLES}
+    earlier = {name: settings.get(name, None) for name in _CHECKPOINT_SETTINGS}
     try:
-        for name, value in _RELEASE_SHUFFLES.items():
+        for name, value in _CHECKPOINT_SETTINGS.items():
             settings.set(name, value)
         # A DataFrame takes the settings on when it is made.
         return materialize(rows.select("*"))
