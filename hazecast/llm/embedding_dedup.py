@@ -28,6 +28,7 @@ from hazecast.llm.arrays import flat, lists
 from hazecast.llm.components import connected_components
 from hazecast.llm.frames import checkpointed, one_per_id
 from hazecast.llm.tiles import TILE, tiled
+from hazecast.operators.reshape import union_all
 from hazecast.session import ship_package
 
 _QUERIES_AT_ONCE = 128
@@ -45,7 +46,8 @@ class CollisionRules:
 
     A pair exactly at ``threshold`` is found with a chance of at least ``recall``, and closer pairs more
     surely. Half of the allowed misses go to the collision count and half to the cells. Cells hold up
-    to ``cell_rows`` vectors on average, and one of over twice that is split among tasks.
+    to ``cell_rows`` vectors on average, and one of over twice that is split among tasks. Each dealing
+    shuffles a copy of the vectors, and ``dealings_at_once`` of these are on disk at a time.
     ``sample_rows`` vectors are looked at to spot huge tight clusters, which only saves work.
     """
 
@@ -54,6 +56,7 @@ class CollisionRules:
     n_projections: int = 24
     collision_chance: float = 0.9
     cell_rows: int = 1024
+    dealings_at_once: int = 3
     sample_rows: int = 1024
     seed: int = 42
 
@@ -96,13 +99,8 @@ def embedding_components(embeddings: DataFrame, rules: CollisionRules = Collisio
     vectors = one_per_id(embeddings.select(F.col("vec_id").cast("long"), "embedding"), "vec_id", "embedding")
     usable = F.coalesce(F.expr(_USABLE), F.lit(False))
     distinct = vectors.where(usable).groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    placed = _placed(checkpointed(distinct), rules)
-
-    members = placed.select("*", F.posexplode("cells").alias("dealing", "bucket")).selectExpr(
-        "bucket", "id", "1 AS weight", "label", "copies", "embedding", "slice(cells, 1, dealing) AS earlier"
-    )
-    tiles = tiled(members, rules.block_rows).groupBy(*TILE)
-    found = checkpointed(tiles.applyInArrow(lambda tile: _link_tile(tile, rules), "id long, root long, n_found long"))
+    placed, n_dealings = _placed(checkpointed(distinct), rules)
+    found = union_all(_search(placed, first, rules) for first in range(0, n_dealings, rules.dealings_at_once))
 
     # There are fewer balls than sampled vectors.
     balls = placed.dropna(subset="label").groupBy("label").agg(F.min("id").alias("root"), F.sum("copies").alias("size"))
@@ -142,11 +140,12 @@ def _dense_spots(distinct: DataFrame, n_vectors: int, rules: CollisionRules) ->
     return centres
 
 
-def _placed(distinct: DataFrame, rules: CollisionRules) -> DataFrame:
+def _placed(distinct: DataFrame, rules: CollisionRules) -> tuple[DataFrame, int]:
     """Add each vector's ``cells``, one for each dealing, and the ``label`` of the ball that it lies in, if any.
 
     A ball reaches half the threshold's angle around a dense spot. By the triangle inequality all its
     vectors are linked with each other, so those links are counted without comparing anything.
+    Also returns the number of dealings.
     """
     n_vectors = distinct.count()
     centres, (n_dealings, n_signs) = _dense_spots(distinct, n_vectors, rules), rules.dealings(n_vectors)
@@ -166,7 +165,17 @@ def _placed(distinct: DataFrame, rules: CollisionRules) -> DataFrame:
                 labelled = batch.take(rows).append_column("label", pa.array(labels, mask=labels < 0))
                 yield labelled.append_column("cells", cells)
 
-    return checkpointed(distinct.mapInArrow(place, f"{distinct.schema.toDDL()}, label long, cells array<long>"))
+    schema = f"{distinct.schema.toDDL()}, label long, cells array<long>"
+    return checkpointed(distinct.mapInArrow(place, schema)), n_dealings
+
+
+def _search(placed: DataFrame, first: int, rules: CollisionRules) -> DataFrame:
+    """The result of :func:`_link_tile` for all tiles of a few dealings, from number ``first`` on."""
+    dealt = F.posexplode(F.slice("cells", first + 1, rules.dealings_at_once)).alias("number", "bucket")
+    earlier = f"slice(cells, 1, {first} + number) AS earlier"
+    members = placed.select("*", dealt).selectExpr("bucket", "id", "label", "copies", "embedding", earlier)
+    tiles = tiled(members.withColumn("weight", F.lit(1)), rules.block_rows).groupBy(*TILE)
+    return checkpointed(tiles.applyInArrow(lambda tile: _link_tile(tile, rules), "id long, root long, n_found long"))
 
 
 def colliding_pairs(
