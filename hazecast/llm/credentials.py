@@ -100,7 +100,7 @@ def redact_secrets(docs: DataFrame, rules: OwnershipRules = OwnershipRules(), ma
 
     rows = one_per_id(docs).select("doc_id", F.struct("*").alias("row")).join(checkpointed(cuts), "doc_id", "left")
     # Finding a character means walking the text from its start, so the cuts are made in its bytes, taken once.
-    masked = F.transform(F.array(F.col("row.text").cast("binary")), rejoined)[0]
+    masked = F.transform(F.array(F.make_valid_utf8("row.text").cast("binary")), rejoined)[0]
     changed = F.col("row").withField("text", masked)
     if "n_chars" in docs.columns:
         changed = changed.withField("n_chars", F.length(masked).cast(docs.schema["n_chars"].dataType))

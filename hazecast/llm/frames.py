@@ -2,7 +2,8 @@
 
 * A document or vector is known by its id. Rows without an id are left out.
 * Rows that repeat an id count once: the one with the greatest text, or vector, stands for them.
-* A null text is an empty text. Texts are always processed whole, so each must fit into a task.
+* A null text is an empty text, and bytes that aren't UTF-8 read as the replacement character.
+* Texts are always processed whole, so each must fit into a task.
 * Columns that an operator doesn't name are ignored, whatever they are called.
 * A table without rows gives a result without rows.
 """
@@ -51,7 +52,7 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
 def texts(docs: DataFrame, **more: Column) -> DataFrame:
     """``doc_id``, a ``text`` that is never null, and any ``more`` columns, once for each document."""
     named = (column.alias(name) for name, column in more.items())
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    text = F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
     return one_per_id(docs.select(F.col("doc_id").cast("long"), text.alias("text"), *named))
 
 

@@ -5,11 +5,12 @@ from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hazecast.llm.components import connected_components
-from hazecast.llm.frames import one_per_id, slices, texts
+from hazecast.llm.frames import checkpointed, one_per_id, slices, texts
 from hazecast.llm.tiles import tiled
 from hazecast.llm.words import Words, letters_and_digits
 from tests.helpers import frame
@@ -49,6 +50,20 @@ def test_input_rules(spark):
     assert one_per_id(docs).columns == docs.columns
 
 
+def test_broken_bytes_read_as_the_replacement_character(spark):
+    # The text is corrupted on purpose.
+    assert texts(spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")).first().text == "a\ufffdb"
+
+
+def test_checkpointing_leaves_the_session_as_it_was_even_if_it_fails(spark, configure):
+    configure("spark.sql.execution.arrow.maxBytesPerBatch", 12345)
+    before = spark.conf.getAll
+    assert checkpointed(spark.range(9).distinct()).count() == 9
+    with pytest.raises(Exception, match="on purpose"):
+        checkpointed(spark.range(1).selectExpr("raise_error('on purpose')"))
+    assert spark.conf.getAll == before
+
+
 def test_components_of_chains_stars_and_random_links(spark):
     draw = random.Random(1)
     links = [*pairwise(range(60)), *pairwise(draw.sample(range(100, 160), 60)), (7, 7), (3, 2)]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from hazecast import cli
 from hazecast.llm import jobs, jobs_sql
 from hazecast.llm.frames import read
 from tests.helpers import assert_matches_sql, by_key
@@ -63,6 +64,13 @@ def test_quality_is_accurate_on_held_out_labels(spark, sample_dir):
     assert kept[1] > 0.97 and kept[0] < 0.15
 
 
+def test_jobs_run_from_the_command_line(spark, tmp_path):
+    documents(spark, ["two words"]).write.parquet(str(tmp_path / "documents.parquet"))
+    offered, result = cli.jobs([jobs]), str(tmp_path / "counts")
+    assert len(offered) == 10 and cli.main(["token_counts", str(tmp_path), "--result", result], spark, offered) == 0
+    assert by_key(spark.read.parquet(result)) == {0: (9, 2, False, 1)}
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     # Junk, a benchmark item and a credential, all made up for the test.
     labelled = {key: prose(key, 80).replace(" ", " " if key % 4 else "### ") for key in range(100, 200)}
