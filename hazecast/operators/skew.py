@@ -71,9 +71,7 @@ class Lookup:
         """
         if self.fits_broadcast:
             return facts.join(self.hinted, list(keys), how)
-        hot = HotKeys(facts, keys)
-        salted = hot.scatter(facts, "_salt", by=facts.columns)
-        return salted.join(hot.replicate(self.rows, "_salt"), [*keys, "_salt"], how).drop("_salt")
+        return HotKeys(facts, keys).join(facts, self.rows, how)
 
 
 def narrowed(rows: DataFrame, keys: Lookup) -> DataFrame:
@@ -87,19 +85,34 @@ def narrowed(rows: DataFrame, keys: Lookup) -> DataFrame:
 class HotKeys:
     """The keys of a table that have too many rows for one task, and how many slices each needs.
 
-    Finding them costs one pre-aggregated pass over the key columns. They are kept as hashes, so
+    Finding them costs one pre-aggregated pass over the key columns. If the keys are counted already,
+    pass a row per key instead, and name the column that has its ``size``. They are kept as hashes, so
     there is at most one small row for every ``max_rows`` rows of the table.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> None:
-        self._key = F.xxhash64(*keys)
-        n_slices = F.ceil(F.count("*") / (max_rows or max_group_rows(rows))).cast("int")
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], max_rows: int | None = None, size: str | None = None
+    ) -> None:
+        self._keys, self._key, max_rows = list(keys), F.xxhash64(*keys), max_rows or max_group_rows(rows)
+        if size:
+            rows = rows.where(F.col(size) > max_rows)
+        n_slices = F.ceil((F.sum(size) if size else F.count("*")) / max_rows).cast("int")
         sizes = rows.groupBy(self._key.alias("_key")).agg(n_slices.alias("_n_slices"))
         self._hot = Lookup(sizes.where("_n_slices > 1"))
 
     def __bool__(self) -> bool:
         return not self._hot.is_empty
 
+    def join(self, facts: DataFrame, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``facts``, whose hot keys these are, to ``rows`` on the right, with each hot key salted.
+
+        ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+        """
+        if not self:
+            return facts.join(rows, self._keys, how)
+        salted = self.scatter(facts, "_salt", by=facts.columns)
+        return salted.join(self.replicate(rows, "_salt"), [*self._keys, "_salt"], how).drop("_salt")
+
     def divide(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys, and those of hot keys."""
         marked = self._with_slice_count(rows)

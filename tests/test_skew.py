@@ -31,6 +31,21 @@ def test_only_hot_keys_are_sliced(facts):
     assert not HotKeys(facts, ["key"], max_rows=300)
 
 
+def test_keys_that_are_counted_already_are_sliced_alike(facts):
+    counts = facts.groupBy("key").count()
+    counted, searched = HotKeys(counts, ["key"], max_rows=40, size="count"), HotKeys(facts, ["key"], max_rows=40)
+    assert_same_rows(*(hot.scatter(facts, "slice", by=["id"]) for hot in (counted, searched)))
+    assert_same_rows(counted.join(facts, counts), facts.join(counts, "key"))
+
+
+def test_a_salted_join_spreads_the_hot_key_over_tasks(facts, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    joined = HotKeys(facts, ["key"], max_rows=10).join(facts, facts.groupBy("key").count())
+    tasks = joined.select("key", F.spark_partition_id().alias("task")).collect()
+    assert len({row.task for row in tasks if row.key == 0}) > 4
+
+
 def test_long_text_counts_against_the_broadcast_limit(spark, configure):
     configure(BROADCAST_BYTES_SETTING, 1000)
     assert Lookup(frame(spark, [{"name": "x"}], "name string")).fits_broadcast
