@@ -102,8 +102,13 @@ class FoldSums:
         self._rows = rows.select("fold", *columns)
         self._n_tasks = self._rows.rdd.getNumPartitions()
 
-    def __call__(self, statistic: Callable[..., np.ndarray]) -> dict[int, np.ndarray]:
-        """Sum ``statistic(fold, *columns)``, which is given any share of a fold's rows, into a flat vector."""
+    def __call__(
+        self, statistic: Callable[..., np.ndarray], only: Iterable[int] | None = None
+    ) -> dict[int, np.ndarray]:
+        """Sum ``statistic(fold, *columns)``, which is given any share of a fold's rows, into a flat vector.
+
+        With ``only`` some folds, the rows of the others never leave the JVM.
+        """
 
         def terms(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
             for batch in batches:
@@ -111,7 +116,8 @@ class FoldSums:
                 for fold in np.unique(folds).tolist():
                     yield fold, np.ravel(statistic(fold, *(column[folds == fold] for column in columns)))
 
-        sums = self._rows.mapInArrow(lambda batches: _pack(_add_up(terms(batches))), _SUMS_SCHEMA)
+        rows = self._rows if only is None else self._rows.where(F.col("fold").isin(list(only)))
+        sums = rows.mapInArrow(lambda batches: _pack(_add_up(terms(batches))), _SUMS_SCHEMA)
         if self._n_tasks > _MAX_COLLECTED_SUMS:
             sums = sums.repartition(_MAX_COLLECTED_SUMS)
             sums = sums.mapInArrow(lambda batches: _pack(_add_up(_unpack(batches))), _SUMS_SCHEMA)

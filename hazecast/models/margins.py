@@ -112,14 +112,12 @@ class _MarginLearner(ABC):
         self, sums: FoldSums, trials: Mapping[int, np.ndarray], classes: Mapping[int, Sequence[int]]
     ) -> dict[int, np.ndarray]:
         def statistic(fold: int, inputs: np.ndarray, severity: np.ndarray, weight: np.ndarray) -> np.ndarray:
-            if fold not in trials:
-                return np.zeros(1)
             design = _with_ones(inputs)
             margins = design @ trials[fold].reshape(-1, _WIDTH).T
             terms = self.loss_terms(design, margins, severity[:, None] == classes[fold], weight[:, None])
             return np.concatenate([np.ravel(term) for term in terms])
 
-        return sums(statistic)
+        return sums(statistic, only=trials)
 
 
 @dataclass(frozen=True)
