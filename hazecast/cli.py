@@ -33,14 +33,14 @@ from hazecast.plans import (
 )
 from hazecast.schemas import SchemaError
 from hazecast.session import build_session
-from hazecast.settings import DEFAULTS, Settings
+from hazecast.settings import DEFAULTS, Settings, SettingsError
 from hazecast.sources.sinks import write_table
 
 Job = Callable[..., DataFrame]
 
 _DATA_JOBS = (stations, cities, features, revisions, streams, monitoring, exploration)
 _MODEL_JOBS = (holdout, tuning, backtests, forecasts, rebuild, study)
-_INPUT_FAULTS = (DataQualityError, SchemaError, NoFeaturesError, FileNotFoundError, FileExistsError)
+_INPUT_FAULTS = (DataQualityError, SchemaError, SettingsError, NoFeaturesError, FileNotFoundError, FileExistsError)
 
 # How each parameter that some job has is given on the command line.
 _OPTIONS: dict[str, dict[str, Any]] = {
@@ -118,11 +118,11 @@ def main(
     offered = offered or jobs()
     options = vars(_parser(offered).parse_args(arguments))
     job, result_path, n_shown = offered[options.pop("job")], options.pop("result"), options.pop("show")
-    if chosen := {name: options.pop(name) for name in _SETTINGS if name in options}:
-        options["settings"] = Settings(**chosen)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("hazecast").setLevel(logging.INFO)
     try:
+        if chosen := {name: options.pop(name) for name in _SETTINGS if name in options}:
+            options["settings"] = Settings(**chosen)
         rows = job(spark or build_session(), **options)
         if result_path:
             rows = write_table(rows, result_path)

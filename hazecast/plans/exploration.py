@@ -15,6 +15,7 @@ from hazecast.operators.ordering import repeatable_sample
 from hazecast.operators.reshape import stack
 from hazecast.schemas import PLACE, POLLUTANTS, STATION_DAY_KEY
 from hazecast.session import cached, in_parallel, output_folder
+from hazecast.settings import DEFAULTS, Settings
 from hazecast.sources.sinks import write_table
 from hazecast.sources.tables import Tables
 
@@ -27,8 +28,8 @@ SAMPLE_SEED = 42
 class Archive:
     """The station archive as one set of files, scored only when a report asks for it."""
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
-        self.tables = Tables(spark, data_dir)
+    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> None:
+        self.tables, self.min_days = Tables(spark, data_dir), settings.min_days
         self.days = self.tables.read("station_days")
 
     @cached_property
@@ -53,6 +54,10 @@ def _coverage_histogram(archive: Archive) -> DataFrame:
     return bins.withColumnRenamed("n_rows", "n_cities")
 
 
+def _city_extremes(archive: Archive) -> DataFrame:
+    return profiling.city_extremes(profiling.city_means(archive.labelled, min_days=archive.min_days))
+
+
 def _sample_day_pairs(archive: Archive) -> DataFrame:
     return repeatable_sample(profiling.day_pairs(archive.labelled), STATION_DAY_KEY, SAMPLE_SIZE, SAMPLE_SEED)
 
@@ -68,18 +73,20 @@ REPORTS: dict[str, Callable[[Archive], DataFrame]] = {
     "aqi_by_period": lambda archive: profiling.aqi_by_period(archive.scored),
     "persistence_signal": lambda archive: profiling.persistence_signal(archive.labelled),
     "sample_day_pairs": _sample_day_pairs,
-    "city_aqi_stats": lambda archive: profiling.city_aqi_stats(archive.labelled),
-    "city_extremes": lambda archive: profiling.city_extremes(profiling.city_means(archive.labelled)),
-    "stations_per_city": lambda archive: profiling.stations_per_city(archive.labelled),
+    "city_aqi_stats": lambda archive: profiling.city_aqi_stats(archive.labelled, min_days=archive.min_days),
+    "city_extremes": _city_extremes,
+    "stations_per_city": lambda archive: profiling.stations_per_city(archive.labelled, min_days=archive.min_days),
     "pollutant_correlations": lambda archive: statistics.correlation_matrix(archive.labelled, [*POLLUTANTS, "aqi"]),
     "aqi_drivers": lambda archive: profiling.aqi_drivers(archive.labelled),
 }
 
 
-def exploration_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def exploration_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Store every report as ``<output>/<report>``, all from one state of the archive, and count their rows."""
     folder = output_folder(spark, output, "exploration")
-    archive = Archive(spark, data_dir)
+    archive = Archive(spark, data_dir, settings)
 
     def store(name: str) -> DataFrame:
         return write_table(REPORTS[name](archive), f"{folder}/{name}").agg(F.count("*").alias("n_rows"))
@@ -138,19 +145,19 @@ def sample_day_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return REPORTS["sample_day_pairs"](Archive(spark, data_dir))
 
 
-def city_aqi_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_aqi_stats(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare the mean and median AQI of the cities with enough history."""
-    return REPORTS["city_aqi_stats"](Archive(spark, data_dir))
+    return REPORTS["city_aqi_stats"](Archive(spark, data_dir, settings))
 
 
-def city_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_extremes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the ten cleanest and the ten dirtiest of the cities with enough history."""
-    return REPORTS["city_extremes"](Archive(spark, data_dir))
+    return REPORTS["city_extremes"](Archive(spark, data_dir, settings))
 
 
-def stations_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def stations_per_city(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the stations behind each city with enough history, and the cities that have several."""
-    return REPORTS["stations_per_city"](Archive(spark, data_dir))
+    return REPORTS["stations_per_city"](Archive(spark, data_dir, settings))
 
 
 def pollutant_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,9 +170,9 @@ def aqi_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return REPORTS["aqi_drivers"](Archive(spark, data_dir))
 
 
-def established_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def established_station_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the station-days with an AQI in cities with enough history: the rows behind the city comparisons."""
-    kept = profiling.established_days(Archive(spark, data_dir).labelled)
+    kept = profiling.established_days(Archive(spark, data_dir).labelled, min_days=settings.min_days)
     return kept.select(*PLACE, *STATION_DAY_KEY, "aqi", "aqi_bucket")
 
 
@@ -174,15 +181,15 @@ def consecutive_day_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.day_pairs(Archive(spark, data_dir).labelled)
 
 
-def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_cities(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the best and worst covered cities, those with most stations and those with most missing days."""
-    archive, name = Archive(spark, data_dir), F.col("city")
+    archive, name = Archive(spark, data_dir, settings), F.col("city")
     coverage = profiling.days_per_city(archive.days)
-    gaps = cleaning.city_gaps(archive.days, archive.tables.standard)
+    gaps = cleaning.city_gaps(archive.days, archive.tables.standard, settings.cleaning)
     lists = {
         "most_days": profiling.top_places(coverage, name, "n_days", 10),
         "fewest_days": profiling.top_places(coverage, name, "n_days", 10, largest=False),
-        "most_stations": profiling.top_places(profiling.stations_per_city(archive.labelled), name, "n_stations", 10),
+        "most_stations": profiling.top_places(REPORTS["stations_per_city"](archive), name, "n_stations", 10),
         "most_missing_days": profiling.top_places(gaps, city_id(), "missing_days", 5),
     }
     return stack("list_name", lists)

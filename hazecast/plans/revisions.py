@@ -1,8 +1,8 @@
 """Jobs that take in revised station-days without a full rebuild.
 
-Run them with the same ``output`` for every delivery: the first run stores the tables, and later ones
-append what changes. A run that stopped midway can simply be started again. Pass ``compact`` now and
-then, which folds the changes into the tables and keeps them quick to read.
+Run them with the same ``output`` and ``settings`` for every delivery: the first run stores the tables,
+and later ones append what changes. A run that stopped midway can simply be started again. Pass
+``compact`` now and then, which folds the changes into the tables and keeps them quick to read.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from hazecast.operators import cleaning, features, quality, revisions
 from hazecast.operators.skew import Lookup, narrowed
 from hazecast.schemas import NUMERIC_FEATURES, PLACE, STATION_DAY_KEY
 from hazecast.session import materialize, output_folder
+from hazecast.settings import DEFAULTS, Settings
 from hazecast.sources.partitioned import YEAR, PartitionedTable, by_hash, by_period
 from hazecast.sources.tables import Tables
 
@@ -71,16 +72,20 @@ class RevisedSeries:
     """``<folder>/city_days``, the city series of the :class:`RevisedArchive` in ``<folder>/archive``."""
 
     def __init__(self, tables: Tables, folder: str) -> None:
+        self.rules = tables.settings.pin_cleaning(tables.spark, folder)
         self.standard, self.archive = tables.standard, RevisedArchive(tables, f"{folder}/archive")
         by_place = by_hash(PLACE, CITY_BUCKETS)
         self.table = PartitionedTable(
             tables.spark, f"{folder}/city_days", schemas.CITY_DAYS, _PLACE_DAY, by_place, self._validate
         )
         self.changing = [*self.archive.changing, self.table]
-        self.table.create_once(lambda: cleaning.city_series(self.archive.table.read(), self.standard))
+        self.table.create_once(lambda: self._series_of(self.archive.table.read()))
+
+    def _series_of(self, station_days: DataFrame) -> DataFrame:
+        return cleaning.city_series(station_days, self.standard, self.rules)
 
     def _validate(self, rows: DataFrame) -> None:
-        cleaning.validate_city_series(rows, self.standard, allow_empty=True)
+        cleaning.validate_city_series(rows, self.standard, self.rules, allow_empty=True)
 
     def refresh(self, delivery: DataFrame, follow: Callable[[Lookup, DataFrame], None] | None = None) -> None:
         """Rebuild the cities that gain, lose or change a station-day. ``follow`` gets them and their new series."""
@@ -88,7 +93,7 @@ class RevisedSeries:
         cities = Lookup(changes.select(*PLACE).union(changes.select("stored.city", "stored.state")).dropna().distinct())
         their_days = narrowed(self.archive.table.read(), cities)
         unrevised = Lookup(changes.select(*STATION_DAY_KEY)).join(their_days, STATION_DAY_KEY, "anti")
-        rebuilt = materialize(cleaning.city_series(unrevised.unionByName(changes.drop("stored")), self.standard))
+        rebuilt = materialize(self._series_of(unrevised.unionByName(changes.drop("stored"))))
         # The archive goes last: until it is merged, a rerun finds the same cities to rebuild.
         self.table.replace(cities, rebuilt)
         if follow:
@@ -187,10 +192,10 @@ def upsert_station_days(
 
 
 def refresh_city_days(
-    spark: SparkSession, data_dir: str, output: str | None = None, compact: bool = False
+    spark: SparkSession, data_dir: str, output: str | None = None, compact: bool = False, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Merge the revised station-days, and rebuild in ``<output>/city_days`` only the cities that they touch."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, settings)
     series = RevisedSeries(tables, output_folder(spark, output, "city_series"))
     series.refresh(tables.read("station_day_revisions"))
     _finish(series.changing, compact)
@@ -201,7 +206,7 @@ def refresh_city_days(
 
 
 def refresh_forecasts(
-    spark: SparkSession, data_dir: str, output: str | None = None, compact: bool = False
+    spark: SparkSession, data_dir: str, output: str | None = None, compact: bool = False, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Carry the revised station-days through to stored features and forecasts, and show what became of each.
 
@@ -209,7 +214,7 @@ def refresh_forecasts(
     forecast is 'added', 'withdrawn', 'revised' if a feature moved by more than rounding, or 'unchanged',
     in which case it stays as it was first made.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, settings)
     forecasts = RevisedForecasts(tables, output_folder(spark, output, "revised_forecasts"))
     forecasts.refresh(tables.read("station_day_revisions"))
     _finish(forecasts.changing, compact)

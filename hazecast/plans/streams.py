@@ -53,14 +53,21 @@ def stream_city_aqi(
 
 
 def stream_city_forecasts(
-    spark: SparkSession, data_dir: str, models: str, output: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    models: str,
+    output: str | None = None,
+    interval: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Forecast each city's next day from the live feed with saved models, correcting forecasts as late readings come.
 
-    A row for every day that has an AQI, as have the seven before it. No minimum of history applies.
+    A row for every day that has an AQI, as have the seven before it. No minimum of history applies. Pass
+    the ``settings`` that the models' series were cleaned with, so that gaps are filled alike.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "live_forecasts")
-    live = LiveCityForecasts(spark, folder, tables.standard, Champions.load(spark, models))
+    champions = Champions.load(spark, models)
+    live = LiveCityForecasts(spark, folder, tables.standard, champions, settings.pin_cleaning(spark, folder))
     return _follow(tables.stream("hourly_readings"), live, folder, interval)
 
 

@@ -5,8 +5,15 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
+
 from hazecast.operators.cleaning import DEFAULT_RULES, CleaningRules
 from hazecast.operators.splits import HOLDOUT_START, N_FOLDS
+from hazecast.sources import files
+
+
+class SettingsError(ValueError):
+    """Settings that make no sense, or that contradict those of stored tables."""
 
 
 @dataclass(frozen=True)
@@ -27,11 +34,23 @@ class Settings:
 
     def __post_init__(self) -> None:
         if self.n_folds < 1 or min(self.min_days, self.fill_days) < 0:
-            raise ValueError("There must be a fold, and numbers of days can't be negative.")
+            raise SettingsError("There must be a fold, and numbers of days can't be negative.")
 
     @property
     def cleaning(self) -> CleaningRules:
         return CleaningRules(dt.date(self.start_year, 1, 1), self.min_days, self.fill_days)
 
+    def pin_cleaning(self, spark: SparkSession, folder: str) -> CleaningRules:
+        """The cleaning rules for the tables in ``folder``, which the first run records there.
+
+        Later runs redo only some cities or days, so other rules would leave a mixture, and are refused.
+        """
+        chosen = {name: getattr(self, name) for name in ("start_year", "min_days", "fill_days")}
+        if (pinned := files.read_json(spark, f"{folder}/cleaning.json")) is None:
+            files.write_json(spark, f"{folder}/cleaning.json", chosen)
+        elif pinned != chosen:
+            raise SettingsError(f"The tables in {folder} were built with {pinned}. Other settings need a new folder.")
+        return self.cleaning
+
 
 DEFAULTS = Settings()

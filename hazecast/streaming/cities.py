@@ -10,7 +10,7 @@ from hazecast.functions.aqi import advisory, severity_of
 from hazecast.models import serving
 from hazecast.models.champions import Champions
 from hazecast.operators import features, series
-from hazecast.operators.cleaning import DEFAULT_RULES, labelled_city_days
+from hazecast.operators.cleaning import CleaningRules, labelled_city_days
 from hazecast.operators.ordering import first_per_key
 from hazecast.operators.reshape import union_all
 from hazecast.operators.skew import Lookup, narrowed
@@ -74,8 +74,10 @@ class LiveCityBoard:
 class LiveCityForecasts:
     """``<folder>/forecasts``: the forecast from every day of :class:`LiveCityDays` that has a week before it."""
 
-    def __init__(self, spark: SparkSession, folder: str, standard: AqiStandard, champions: Champions) -> None:
-        self.scale, self.champions = standard.scale, champions
+    def __init__(
+        self, spark: SparkSession, folder: str, standard: AqiStandard, champions: Champions, rules: CleaningRules
+    ) -> None:
+        self.scale, self.champions, self.rules = standard.scale, champions, rules
         self.days = LiveCityDays(spark, folder, standard)
         self.table = PartitionedTable(
             spark, f"{folder}/forecasts", schemas.CITY_FORECASTS, [*PLACE, "base_date"], by_period("base_date", MONTH)
@@ -95,8 +97,8 @@ class LiveCityForecasts:
 
     def _forecasts(self, days: DataFrame) -> DataFrame:
         # A forecast needs a week without gaps, so filling by row is filling by day wherever it matters.
-        modelled = days.where(F.col("date") >= DEFAULT_RULES.first_date)
-        filled = series.forward_fill(modelled, PLACE, MODEL_POLLUTANTS, DEFAULT_RULES.fill_days)
+        modelled = days.where(F.col("date") >= self.rules.first_date)
+        filled = series.forward_fill(modelled, PLACE, MODEL_POLLUTANTS, self.rules.fill_days)
         # Two places can share the id "<city>, <state>", but not this one.
         rows = features.forecastable_rows(filled.withColumn("city_id", F.to_json(F.array(*PLACE))), self.scale)
         return serving.forecast(rows, self.champions, self.scale, identity=PLACE)

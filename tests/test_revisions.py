@@ -7,6 +7,7 @@ from hazecast.models.champions import Champions
 from hazecast.operators.revisions import table_diff
 from hazecast.plans import cities_sql, revisions, revisions_sql
 from hazecast.schemas import SchemaError
+from hazecast.settings import Settings, SettingsError
 from hazecast.sources.partitioned import PartitionedTable
 from tests import brute_force
 from tests.helpers import assert_matches_sql, by_key, day, duck, frame, hour, stop_at, stored_files, write_tables
@@ -86,6 +87,17 @@ def test_a_refresh_moves_cities_across_the_minimum_and_survives_stops(spark, tmp
     assert stored_files(f"{output}/city_days") == settled
 
 
+def test_a_refresh_follows_the_settings_that_its_tables_were_built_with(spark, tmp_path):
+    archive = [station_day("A", day(i), city="Ash") for i in (0, 1, 4)] + [station_day("E", day(0), city="Elm")]
+    delivery = [revision(1, "E", day(3), city="Elm")]
+    folder, output = write_tables(tmp_path, station_days=archive, station_day_revisions=delivery), str(tmp_path / "out")
+    refreshed = revisions.refresh_city_days(spark, folder, output, settings=Settings(min_days=2, fill_days=1))
+    assert by_key(refreshed.groupBy("city").count()) == {"Ash": 5, "Elm": 4}
+    assert by_key(refreshed.where("pm25 IS NULL").select("city", "date")) == {"Ash": day(3), "Elm": day(2)}
+    with pytest.raises(SettingsError, match="new folder"):
+        revisions.refresh_city_days(spark, folder, output)
+
+
 def test_revising_one_station_in_every_year_writes_just_those_days(spark, tmp_path):
     archive = [station_day(city, day(i), city=city) for city in ("Ash", "Elm") for i in range(1461)]
     output = str(tmp_path / "out")
