@@ -26,7 +26,8 @@ SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", SETTINGS)
+    """A local session in which a failed task gets a second attempt, as on a cluster."""
+    session = build_session("local[*,2]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
