@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.llm.frames import checkpointed
+from hazecast.operators.skew import HotKeys
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,14 +15,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of ids, in any order and with any repeats. A node's parent is its
     smallest neighbour. Each pass moves the link to a parent on to the grandparent, and any other
     link to the parents of its two ends. Links never multiply, and a chain of n nodes takes about
-    log n passes. The one join that a hub skews has stored tables on both sides, so Spark splits it.
+    log n passes. Every large component ends as a hub, whose links are salted when they are joined.
     """
     edges = _edges(links.toDF("a", "b"), F.col("a"), F.col("b"), F.lit(True))
     while edges.where("moved").count():
         parents = edges.where("low = parent").selectExpr("high AS low", "parent AS above")
         to_parent, above = F.col("low") == F.col("parent"), F.coalesce("above", "low")
         lower_end = F.when(to_parent, F.col("high")).otherwise(F.col("parent"))
-        edges = _edges(edges.join(parents, "low", "left"), lower_end, above, ~to_parent | (above != F.col("low")))
+        joined = HotKeys(edges, ["low"]).join(edges, parents, "left")
+        edges = _edges(joined, lower_end, above, ~to_parent | (above != F.col("low")))
     return edges.selectExpr("high AS id", "low AS component")
 
 

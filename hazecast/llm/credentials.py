@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.llm.frames import checkpointed, one_per_id, texts
+from hazecast.operators.skew import HotKeys
 
 
 class Kind(NamedTuple):
@@ -71,13 +72,11 @@ def find_secrets(docs: DataFrame, rules: OwnershipRules = OwnershipRules()) -> D
     """
     holders = {name: F.xxhash64(F.expr(getattr(rules, name))) for name in ("repository", "owner")}
     candidates = checkpointed(_candidates(texts(docs, **holders), rules))
-    by_owner = candidates.groupBy("digest", "owner").agg(F.count_distinct("repository").alias("n"))
-    spread = by_owner.groupBy("digest").agg(F.sum("n").alias("n_repositories"), F.count("*").alias("n_owners"))
+    spread = checkpointed(_spread(candidates))
 
     is_example = (F.col("n_repositories") >= rules.example_repositories) & (F.col("n_owners") >= rules.example_owners)
     verdict = F.when(is_example, "example").when(F.col("looks_live"), "live").otherwise("placeholder")
-    # With a stored table on both sides, Spark splits the partition of a value that is everywhere.
-    judged = candidates.join(checkpointed(spread), "digest").withColumn("verdict", verdict)
+    judged = HotKeys(spread, ["digest"], size="n_uses").join(candidates, spread).withColumn("verdict", verdict)
     columns = "doc_id", "kind", "start", "end", "bytes", "verdict", "digest", "n_repositories", "n_owners"
     return judged.where("base OR verdict = 'live'").select(*columns)
 
@@ -107,6 +106,15 @@ def redact_secrets(docs: DataFrame, rules: OwnershipRules = OwnershipRules(), ma
     return rows.select(F.when(F.isnull("rest"), F.col("row")).otherwise(changed).alias("row")).select("row.*")
 
 
+def _spread(candidates: DataFrame) -> DataFrame:
+    """How often each value occurs in the corpus, in how many repositories, and with how many owners."""
+    by_owner = candidates.groupBy("digest", "owner").agg(
+        F.count("*").alias("n_uses"), F.count_distinct("repository").alias("n_repositories")
+    )
+    totals = (F.sum(name).alias(name) for name in ("n_uses", "n_repositories"))
+    return by_owner.groupBy("digest").agg(*totals, F.count("*").alias("n_owners"))
+
+
 def _matches(kind: Kind) -> Column:
     """A text's matches of one kind in order, each with its value and the length of the text before it."""
     zipped = F.arrays_zip(

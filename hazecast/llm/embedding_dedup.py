@@ -29,6 +29,7 @@ from hazecast.llm.components import connected_components
 from hazecast.llm.frames import checkpointed, one_per_id
 from hazecast.llm.tiles import TILE, tiled
 from hazecast.operators.reshape import union_all
+from hazecast.operators.skew import HotKeys
 from hazecast.session import ship_package
 
 _QUERIES_AT_ONCE = 128
@@ -110,7 +111,8 @@ def embedding_components(embeddings: DataFrame, rules: CollisionRules = Collisio
     outcome = "nvl(size, copies) - 1 + nvl(n_found, 0) AS n_links", "nvl(component, id) AS component"
     results = placed.join(counts, "id", "left").join(components, "id", "left").selectExpr("embedding", *outcome)
     return (
-        vectors.join(checkpointed(results.where("n_links > 0")), "embedding", "left")
+        HotKeys(vectors, ["embedding"])
+        .join(vectors, checkpointed(results.where("n_links > 0")), "left")
         .selectExpr("vec_id", "nvl(n_links, 0) AS n_links", "nvl(component, vec_id) AS component_id")
         .withColumn("kept", F.col("vec_id") == F.col("component_id"))
     )

@@ -23,7 +23,7 @@ from hazecast.llm.components import connected_components
 from hazecast.llm.frames import checkpointed, map_texts, texts, without_ids
 from hazecast.llm.tiles import TILE, tiled
 from hazecast.llm.words import Words
-from hazecast.operators.skew import Lookup
+from hazecast.operators.skew import HotKeys, Lookup
 
 _SHINGLE_BITS = 48
 _ROUNDING = 1e-9
@@ -125,12 +125,15 @@ def near_duplicate_classes(docs: DataFrame, rules: NearDedupRules = NearDedupRul
 
     Documents that share a band end up in one class whenever they are similar enough, in buckets of
     any size. No table of pairs is made: tasks compare bounded tiles and return a spanning forest.
+    Huge groups of copies and crowded buckets are salted wherever they are joined.
     """
     docs = texts(docs)
     schema = "doc_id long, digest binary, weight long, bands array<long>"
     sketches = checkpointed(map_texts(docs, lambda batch: _sketch(batch, rules), schema))
     shared = (F.first(name).alias(name) for name in ("weight", "bands"))
-    originals = checkpointed(sketches.groupBy("digest").agg(F.min("doc_id").alias("id"), *shared))
+    originals = checkpointed(
+        sketches.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), *shared)
+    )
 
     members = _bucket_members(originals)
     named = docs.withColumnRenamed("doc_id", "id")
@@ -141,7 +144,8 @@ def near_duplicate_classes(docs: DataFrame, rules: NearDedupRules = NearDedupRul
     classes = checkpointed(
         originals.join(components, "id", "left").select("digest", F.coalesce("component", "id").alias("class_id"))
     )
-    return sketches.join(classes, "digest").selectExpr("doc_id", "class_id", "doc_id = class_id AS kept")
+    classed = HotKeys(originals, ["digest"], size="copies").join(sketches.select("doc_id", "digest"), classes)
+    return classed.selectExpr("doc_id", "class_id", "doc_id = class_id AS kept")
 
 
 def drop_near_duplicates(docs: DataFrame, rules: NearDedupRules = NearDedupRules()) -> DataFrame:
@@ -171,7 +175,8 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
     """The members of the buckets that hold several texts, each with the bucket's smallest id as ``leader``."""
     members = originals.select("id", "weight", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("size"))
-    return checkpointed(members.join(checkpointed(buckets.where("size > 1").drop("size")), "bucket"))
+    shared = checkpointed(buckets.where("size > 1"))
+    return checkpointed(HotKeys(shared, ["bucket"], size="size").join(members, shared.drop("size")))
 
 
 def _link_around_leaders(
@@ -236,4 +241,6 @@ def _verified_links(tiles: DataFrame, key: tuple[str, ...], candidates: DataFram
                     merged[merged == max(merged[a], merged[b])] = min(merged[a], merged[b])
         return pa.table({"a": labels[merged != labels], "b": merged[merged != labels]})
 
-    return tiles.join(candidates, "id").groupBy(*key).applyInArrow(link, "a long, b long")
+    # The leader of a huge group is in all its tiles.
+    tiles = checkpointed(tiles.select(*key, "id", "label"))
+    return HotKeys(tiles, ["id"]).join(tiles, candidates).groupBy(*key).applyInArrow(link, "a long, b long")
