@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.llm.frames import checkpointed
@@ -15,19 +15,27 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of ids, in any order and with any repeats. A node's parent is its
     smallest neighbour. Each pass moves the link to a parent on to the grandparent, and any other
     link to the parents of its two ends. Links never multiply, and a chain of n nodes takes about
-    log n passes. Every large component ends as a hub, whose links are salted when they are joined.
+    log n passes. The links of a hub never meet in one task, whether its id is the high or the low
+    end: parents are pre-aggregated, and the joins that hand them out are salted.
     """
     edges = _edges(links.toDF("a", "b"), F.col("a"), F.col("b"), F.lit(True))
     while edges.where("moved").count():
-        parents = edges.where("low = parent").selectExpr("high AS low", "parent AS above")
-        to_parent, above = F.col("low") == F.col("parent"), F.coalesce("above", "low")
-        lower_end = F.when(to_parent, F.col("high")).otherwise(F.col("parent"))
-        joined = HotKeys(edges, ["low"]).join(edges, parents, "left")
-        edges = _edges(joined, lower_end, above, ~to_parent | (above != F.col("low")))
+        to_parent, above = F.col("low") == F.col("high_parent"), F.coalesce("low_parent", "low")
+        lower_end = F.when(to_parent, F.col("high")).otherwise(F.col("high_parent"))
+        edges = _edges(_with_parents(edges), lower_end, above, ~to_parent | (above != F.col("low")))
     return edges.selectExpr("high AS id", "low AS component")
 
 
 def _edges(rows: DataFrame, a: Column, b: Column, moved: Column) -> DataFrame:
     ends = F.greatest(a, b).alias("high"), F.least(a, b).alias("low")
-    distinct = rows.where(a != b).groupBy(*ends).agg(F.bool_or(moved).alias("moved"))
-    return checkpointed(distinct.withColumn("parent", F.min("low").over(Window.partitionBy("high"))))
+    return checkpointed(rows.where(a != b).groupBy(*ends).agg(F.bool_or(moved).alias("moved")))
+
+
+def _with_parents(edges: DataFrame) -> DataFrame:
+    """Add ``high_parent`` and ``low_parent``, which is null for a node without a smaller neighbour."""
+    parents = edges.groupBy(F.col("high").alias("id")).agg(F.min("low").alias("parent"))
+    hubs = HotKeys(edges.select(F.explode(F.array("high", "low")).alias("id")), ["id"])
+    for end in ("high", "low"):
+        joined = hubs.join(edges.withColumn("id", F.col(end)), parents, "left")
+        edges = joined.drop("id").withColumnRenamed("parent", f"{end}_parent")
+    return edges

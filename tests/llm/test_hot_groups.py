@@ -33,6 +33,12 @@ def test_a_hub_is_salted(spark, salted):
     assert salted
 
 
+def test_a_hub_with_the_greatest_id_is_salted_too(spark, salted):
+    links = spark.createDataFrame([(99, spoke) for spoke in range(40)], "a long, b long")
+    assert sorted(connected_components(links).collect()) == [(key, 0) for key in (*range(1, 40), 99)]
+    assert {"high", "low", "moved", "id"} in salted
+
+
 def test_copies_buckets_and_leaders_are_salted(spark, salted):
     near = [edited(prose("near", 300), place) for place in range(30)]
     corpus = [*[prose("exact", 50)] * 30, *near, *(prose(seed, 50) for seed in range(30))]
