@@ -19,7 +19,7 @@ BASE = {
 
 def base_spans(text):
     found = sorted(
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, (pattern, group, least)) in enumerate(BASE.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -39,7 +39,15 @@ def test_base_spans_equal_those_of_a_plain_search(spark, tmp_path):
         assert row[1:4] == tuple(sum(span.startswith(kind) for span in spans) for kind in BASE)
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span.startswith(tuple(BASE))] == spans
-    assert [row.spans for row in rows[-3:]] == ["", "", "assign:8:32,hex:8:32"]
+    assert [row.spans for row in rows[-3:]] == ["", "", "assign:2:32,hex:8:32"]
+
+
+def test_an_assignment_is_reported_from_its_keyword_and_masked_from_its_value(spark, tmp_path):
+    docs = documents(spark, ['é Api_Key" = "qw8er7ty6u"'])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = jobs.secret_scan(spark, str(tmp_path)).collect()
+    assert (row.spans, row.base_sha256) == ("assign:2:24", hashlib.sha256(b"assign:2:24").hexdigest())
+    assert redact_secrets(docs).first().text == 'é Api_Key" = "<SECRET>"'
 
 
 def test_ownership_tells_examples_from_live_credentials(spark):
