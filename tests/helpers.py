@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import math
+import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 from typing import Any
 
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hazecast.session import shared_folder
 from hazecast.sources.tables import TABLE_SCHEMAS
 from hazecast.standard import CPCB
 
@@ -138,6 +140,16 @@ def assert_matches_sql(actual: DataFrame | pa.Table, connection: Any, sql: str)
     assert_same_rows(table, connection.sql(sql).fetchall())
 
 
+def shared_bytes(spark: SparkSession) -> dict[Path, int]:
+    """The size of each file in the session's shared folder, from which Spark may be clearing old ones."""
+    sizes = {}
+    for folder, _, names in os.walk(shared_folder(spark).removeprefix("file:")):
+        for name in names:
+            with suppress(FileNotFoundError):
+                sizes[Path(folder, name)] = Path(folder, name).stat().st_size
+    return sizes
+
+
 def stored_files(folder: str | Path) -> set[Path]:
     """The Parquet files under a folder. Spark names them anew with every write."""
     return set(Path(folder).rglob("*.parquet"))
