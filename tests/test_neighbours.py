@@ -2,7 +2,9 @@
 
 import numpy as np
 
-from hazecast.models.neighbours import InnerCells
+from hazecast.models.neighbours import InnerCells, NearestNeighbours
+from tests.helpers import column, shared_bytes
+from tests.test_models import points
 
 
 def test_a_cell_is_searched_exactly_in_a_few_large_steps():
@@ -13,3 +15,17 @@ def test_a_cell_is_searched_exactly_in_a_few_large_steps():
     expected = np.argsort(np.linalg.norm(asked[:, None] - stored, axis=2), axis=1)[:, :5]
     assert point.reshape(-1, 5).tolist() == expected.tolist()
     assert 1 < len(inner.cells.centres) < len(stored) / 100
+
+
+def test_a_query_is_stored_once_however_many_cells_it_visits(spark, as_if_large):
+    # Among points scattered evenly in so many dimensions, no cell can be ruled out.
+    rng = np.random.default_rng(13)
+    stored, asked = rng.normal(size=(9000, 25)), rng.normal(size=(1600, 25))
+    model = NearestNeighbours(k=1, n_probes=1).fit(points(spark, stored, stored[:, 0]))
+    as_if_large(group_rows=3000)
+    before = shared_bytes(spark)
+    predictions = model.predict(points(spark, asked, asked[:, 0]).rows)
+    written = sum(size for path, size in shared_bytes(spark).items() if path not in before)
+    expected = [np.linalg.norm(stored - query, axis=1).min() for query in asked]
+    np.testing.assert_allclose(column(predictions, "mean_distance"), expected)
+    assert written < 6 * asked.nbytes
