@@ -1,14 +1,15 @@
 """Linear classifiers: multinomial logistic regression and support vector machines.
 
 With 25 inputs the Hessian is small, so they are fitted by Newton's method: about a dozen passes over
-the rows, shared by all folds, where MLlib's quasi-Newton solver can need hundreds for each fit.
+the rows, shared by all folds, where MLlib's quasi-Newton solver can need hundreds for each fit. On
+many rows a search starts from the minimum of a kindred one, and then needs only the last few of them.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,6 +22,8 @@ _WIDTH = len(INPUTS) + 1
 # The search ends when a full step promises to lower the loss by less than this share.
 _CONVERGED = 1e-9
 _DAMPING = 1e-9
+# Up to so many rows a pass costs little more than its job, and no search gains by waiting for another.
+_COLD_START_ROWS = 500_000
 
 LossTerms = tuple[float, np.ndarray, np.ndarray]
 
@@ -46,17 +49,25 @@ class LinearClassifier:
 class _NewtonSearch:
     """One fold's search for the minimum of ``c * loss + sum(w^2) / 2``. A step that doesn't help is halved."""
 
-    def __init__(self, n_classes: int, c: float) -> None:
+    def __init__(self, n_classes: int, c: float, start: np.ndarray | None = None) -> None:
         self.c = c
         self.is_penalised = np.tile(np.arange(_WIDTH) < len(INPUTS), n_classes).astype(float)
         self.best, self.step = np.zeros((2, n_classes * _WIDTH))
-        self.best_objective = np.inf
+        if start is not None:
+            self.best = start
+        self.best_objective, self.best_sums = np.inf, None
         self.is_done = False
 
     @property
     def trial(self) -> np.ndarray:
         return self.best + self.step
 
+    def under(self, c: float) -> _NewtonSearch:
+        """A search under another penalty that goes on from here. The sums don't depend on it, so one step is free."""
+        search = _NewtonSearch(len(self.best) // _WIDTH, c, self.best)
+        search.advance(self.best_sums)
+        return search
+
     def advance(self, sums: np.ndarray) -> None:
         """Move on, given the summed loss, gradient and Hessian at :attr:`trial`."""
         trial = self.trial
@@ -70,7 +81,7 @@ class _NewtonSearch:
         # The loss can be flat along the free intercepts. A little damping shortens steps, but moves no minimum.
         damping = _DAMPING * hessian.diagonal().max() * np.diag(1 - self.is_penalised)
         self.step = -np.linalg.solve(hessian + damping, gradient)
-        self.best, self.best_objective = trial, objective
+        self.best, self.best_objective, self.best_sums = trial, objective, sums
         self.is_done = -gradient @ self.step <= _CONVERGED * max(objective, 1.0)
 
 
@@ -96,8 +107,13 @@ class _MarginLearner(ABC):
         """The weighted loss of some rows, with its gradient and Hessian in the coefficients."""
 
     def fit(self, training: TrainingSet) -> LinearClassifier:
+        searches = training.shared(_finished_searches, self)
+        coefficients = {fold: searches[fold].best.reshape(-1, _WIDTH) for fold in training.folds}
+        return LinearClassifier(coefficients, training.classes)
+
+    def finish(self, training: TrainingSet, searches: dict[int, _NewtonSearch]) -> dict[int, _NewtonSearch]:
+        """Carry the searches of some folds on to their ends, in shared passes over all their rows."""
         sums = FoldSums(training.rows, ["inputs", "target_severity", training.weight(self.balanced).alias("weight")])
-        searches = {fold: _NewtonSearch(len(classes), self.c) for fold, classes in training.classes.items()}
         for _ in range(self.max_passes):
             trials = {fold: search.trial for fold, search in searches.items() if not search.is_done}
             if not trials:
@@ -105,8 +121,7 @@ class _MarginLearner(ABC):
             totals = self._evaluate(sums, trials, training.classes)
             for fold in trials:
                 searches[fold].advance(totals[fold])
-        coefficients = {fold: search.best.reshape(-1, _WIDTH) for fold, search in searches.items()}
-        return LinearClassifier(coefficients, training.classes)
+        return searches
 
     def _evaluate(
         self, sums: FoldSums, trials: Mapping[int, np.ndarray], classes: Mapping[int, Sequence[int]]
@@ -120,6 +135,26 @@ class _MarginLearner(ABC):
         return sums(statistic, only=trials)
 
 
+def _finished_searches(training: TrainingSet, learner: _MarginLearner) -> dict[int, _NewtonSearch]:
+    """The objective is convex, so where a search starts decides only how long it takes.
+
+    Other penalties start from the minima of the usual one, and its larger folds from that of its smallest.
+    """
+    classes = training.classes
+    searches = {fold: _NewtonSearch(len(seen), learner.c) for fold, seen in classes.items()}
+    if sum(training.n_rows.values()) <= _COLD_START_ROWS:
+        return learner.finish(training, searches)
+    if learner.c != 1:
+        usual = training.shared(_finished_searches, replace(learner, c=1.0))
+        return learner.finish(training, {fold: search.under(learner.c) for fold, search in usual.items()})
+    smallest, *others = sorted(training.folds, key=training.n_rows.get)
+    start = learner.finish(training, {smallest: searches[smallest]})[smallest].best
+    for fold in others:
+        if classes[fold] == classes[smallest]:
+            searches[fold] = _NewtonSearch(len(classes[fold]), learner.c, start)
+    return learner.finish(training, searches)
+
+
 @dataclass(frozen=True)
 class Logistic(_MarginLearner):
     """Multinomial logistic regression over the categories seen in training."""
@@ -129,11 +164,11 @@ class Logistic(_MarginLearner):
         log_chance = shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
         chance = np.exp(log_chance)
         spread = ((np.sqrt(weight) * chance)[:, :, None] * design[:, None, :]).reshape(len(design), -1)
-        return (
-            -(weight * log_chance)[is_true].sum(),
-            (weight * (chance - is_true)).T @ design,
-            _block_diagonal(design, weight * chance) - spread.T @ spread,
-        )
+        hessian = -(spread.T @ spread)
+        # A row's chances add up to one, so each class's own block follows from those that it shares.
+        blocks, each = hessian.reshape(2 * (chance.shape[1], _WIDTH)), np.arange(chance.shape[1])
+        blocks[each, :, each] -= blocks.sum(axis=2)
+        return -(weight * log_chance)[is_true].sum(), (weight * (chance - is_true)).T @ design, hessian
 
 
 @dataclass(frozen=True)
