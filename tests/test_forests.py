@@ -1,6 +1,9 @@
 """What forests store, and that blocks and waves have no effect on them, on made-up rows."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hazecast.models import forest
@@ -35,3 +38,16 @@ def test_waves_and_blocks_have_no_effect_on_a_forest(spark, configure, monkeypat
     monkeypatch.setattr(forest, "_waves", lambda *sizes: [range(2), range(2, 3)])
     assert len(expected) == 90
     assert_same_rows(learner.fit(training).predict(asked).drop("inputs"), expected, tolerance=1e-12)
+
+
+def test_the_task_of_a_branch_holds_no_array_over_all_its_rows_and_categories():
+    rng, records = np.random.default_rng(13), np.ones(150_000, forest._ROW)
+    records["bins"] = rng.integers(0, 256, records["bins"].shape)
+    records["label"] = records["units"] = rng.integers(0, 6, len(records))
+    packets = pa.Table.from_batches(forest._packets({(1, 0, 1): part}) for part in np.array_split(records, 5))
+    tracemalloc.start()
+    try:
+        assert len(ForestClassifier(n_tried=25, max_depth=4)._grow(packets)) == 1
+        assert tracemalloc.get_traced_memory()[1] < 330 * len(records)
+    finally:
+        tracemalloc.stop()
