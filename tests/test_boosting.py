@@ -1,5 +1,7 @@
 """What a boosted fit asks of the cluster, on made-up rows."""
 
+import pickle
+
 import numpy as np
 
 from hazecast.models import long_boosting
@@ -42,3 +44,37 @@ def test_cutting_the_lineage_of_a_long_fit_changes_no_prediction(spark, as_if_la
     as_if_large(group_rows=500)
     monkeypatch.setattr(long_boosting, "_TREES_PER_CHECKPOINT", 6)
     assert column(learner.fit(training).predict(training.rows), "predicted_severity") == expected
+
+
+def test_a_pass_of_a_large_classifier_reads_little_but_bins_and_margins(spark, as_if_large, monkeypatch):
+    n_rows, sizes, close = 4000, [], long_boosting._SpreadRows.close
+
+    def measure(rows):
+        sizes.append(sum(len(pickle.dumps(block)) for block in rows._cached[-1].collect()))
+        close(rows)
+
+    training = noisy_categories(spark, n_rows)
+    as_if_large(group_rows=3000)
+    monkeypatch.setattr(long_boosting._SpreadRows, "close", measure)
+    BoostedClassifier(n_trees=1, max_depth=1, balanced=True).fit(training)
+    assert 0 < sum(sizes) < 80 * n_rows
+
+
+def test_inputs_with_few_bins_are_summed_together_and_keep_their_own_sums():
+    rng, n_bins, tried = np.random.default_rng(14), [128, 12, 7, 2, 2, 1, 2], np.array([4, 0, 2, 5, 1, 3])
+    bins, terms = rng.integers(0, n_bins, (500, 7)).T.astype(np.uint8), rng.integers(-9, 9, 500)
+    bundles = long_boosting._Bundles(tried, n_bins)
+    joint = np.array([np.bincount(cells, terms, 128) for cells in bundles.joined(bins)])
+    assert len(joint) == 3
+    expected = [np.bincount(own, terms, 128) for own in bins[tried]]
+    np.testing.assert_array_equal(bundles.parted(joint[None, None])[0, 0], expected)
+
+
+def test_rows_reach_the_nodes_that_a_walk_down_the_tree_finds():
+    rng = np.random.default_rng(15)
+    bins, nodes = rng.integers(0, 128, (25, 300)).astype(np.uint8), [1] * 300
+    tree = long_boosting.Tree(rng.integers(0, 25, 512), rng.integers(1, 129, 512), np.zeros((512, 1)))
+    for depth in range(9):
+        assert tree.nodes(bins, depth).tolist() == nodes
+        nodes = [2 * node + (bins[tree.inputs[node], row] >= tree.cuts[node]) for row, node in enumerate(nodes)]
+    assert (tree.leaves(bins) + 512).tolist() == nodes
