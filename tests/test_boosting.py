@@ -3,6 +3,7 @@
 import pickle
 
 import numpy as np
+import pyarrow as pa
 
 from hazecast.models import long_boosting
 from hazecast.models.boosting import BoostedClassifier
@@ -60,6 +61,37 @@ def test_a_pass_of_a_large_classifier_reads_little_but_bins_and_margins(spark, a
     assert 0 < sum(sizes) < 80 * n_rows
 
 
+def test_a_tree_derives_its_loss_once_however_many_levels_it_has(monkeypatch):
+    rng, learner, calls = np.random.default_rng(16), BoostedClassifier(n_trees=3, max_depth=4, min_leaf_rows=1), []
+    bins, derivatives = rng.integers(0, 128, (400, 25), np.uint8), BoostedClassifier.derivatives
+    rows = {"row_id": range(400), "bins": list(map(bytes, bins)), "label": bins[:, 0] % 6, "weight": np.ones(400)}
+    monkeypatch.setattr(BoostedClassifier, "derivatives", lambda *given: calls.append(1) or derivatives(*given))
+    held = long_boosting._HeldRows(learner, pa.table(rows))
+    calls.clear()
+    _, cuts, _ = learner._boost(held, [128] * 25)
+    assert (cuts[1:, 8:] < 128).any(axis=1).all()
+    assert len(calls) == len(cuts)
+
+
+def test_packed_sums_equal_plain_ones_for_blocks_of_one_weight_and_of_several():
+    rng, learner = np.random.default_rng(17), BoostedClassifier()
+    records = np.zeros(3000, long_boosting._ROW)
+    records["bins"], records["label"] = rng.integers(0, 128, (3000, 25)), rng.integers(0, 6, 3000)
+    records["weight"], margins = np.repeat([0.4, 1.7, 9e5], [1300, 900, 800]), rng.normal(size=(3000, 6))
+    tree = long_boosting.Tree(np.zeros(4, int), np.array([128, 40, 128, 128]), np.zeros((4, 6)))
+    samples = [
+        long_boosting._Block.start(part, learner)._replace(margins=own).sample(learner, 1)
+        for part, own in zip(np.split(records, 6), np.split(margins, 6), strict=True)
+    ]
+    assert len(pickle.dumps(samples[0])) < 52 * 500
+    found = long_boosting._histogram(samples, 6, tree, np.array([3]), long_boosting._Bundles(np.array([7]), [128] * 25))
+
+    pulls, is_in = next(learner.derivatives(records["label"], margins.T.copy())), records["bins"][:, 0] >= 40
+    terms = [np.ones(3000), *np.rint(np.vstack([np.ones(3000), pulls]) * records["weight"] * 2**14)]
+    expected = [np.bincount(records["bins"][:, 7], is_in * each, 128) for each in terms]
+    np.testing.assert_array_equal(found[:, 0, 0], expected)
+
+
 def test_inputs_with_few_bins_are_summed_together_and_keep_their_own_sums():
     rng, n_bins, tried = np.random.default_rng(14), [128, 12, 7, 2, 2, 1, 2], np.array([4, 0, 2, 5, 1, 3])
     bins, terms = rng.integers(0, n_bins, (500, 7)).T.astype(np.uint8), rng.integers(-9, 9, 500)
