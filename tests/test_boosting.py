@@ -1,12 +1,16 @@
 """What a boosted fit asks of the cluster, on made-up rows."""
 
 import pickle
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.ml.regression import GBTRegressor
 
-from hazecast.models import long_boosting
+from hazecast.models import long_boosting, roster
 from hazecast.models.boosting import BoostedClassifier
+from hazecast.models.training import TrainingSet
 from tests.helpers import column, shared_bytes
 from tests.test_models import points
 
@@ -61,6 +65,23 @@ def test_a_pass_of_a_large_classifier_reads_little_but_bins_and_margins(spark, a
     assert 0 < sum(sizes) < 80 * n_rows
 
 
+@pytest.mark.parametrize(("name", "seed", "has_extra_bins"), [("boosted_light", 42, False), ("boosted_deep", 1, True)])
+def test_a_large_regressor_predicts_what_mllib_does_without_its_passes(
+    spark, as_if_large, monkeypatch, name, seed, has_extra_bins
+):
+    inputs = "array(randn(1), exp(randn(2)), floor(rand(3) * 5) - 1.5, rint(rand(4))) || array_repeat(0D, 21) AS inputs"
+    rows = spark.range(30_000).selectExpr("1 AS fold", "string(id) AS city_id", "date'2020-01-01' AS date", inputs)
+    rows = rows.selectExpr("*", "100 + 30 * inputs[0] * inputs[2] + 9 * inputs[1] * inputs[3] + randn(5) AS target_aqi")
+    training = TrainingSet(rows, {1: np.array([30_000])})
+    learner = replace(roster.regressors()[name], n_trees=3, seed=seed)
+    expected = column(learner.fit(training).predict(rows), "predicted_aqi", "city_id")
+    as_if_large(group_rows=20_000)
+    monkeypatch.setattr(GBTRegressor, "fit", None)
+    model = learner.fit(training)
+    np.testing.assert_allclose(column(model.predict(rows), "predicted_aqi", "city_id"), expected, atol=1e-6)
+    assert (model.edges[1].shape[1] >= long_boosting.SPLIT_POINTS) == has_extra_bins
+
+
 def test_a_tree_derives_its_loss_once_however_many_levels_it_has(monkeypatch):
     rng, learner, calls = np.random.default_rng(16), BoostedClassifier(n_trees=3, max_depth=4, min_leaf_rows=1), []
     bins, derivatives = rng.integers(0, 128, (400, 25), np.uint8), BoostedClassifier.derivatives
