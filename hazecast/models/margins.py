@@ -13,10 +13,14 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hazecast.models.arrays import FoldSums, with_best_class
+from hazecast.functions.numbers import uniform_hash
+from hazecast.models.arrays import FoldSums, by_fold, with_best_class
 from hazecast.models.preparation import INPUTS
-from hazecast.models.training import TrainingSet
+from hazecast.models.training import SEED, TrainingSet
+from hazecast.schemas import CITY_DAY_KEY
+from hazecast.session import materialize
 
 _WIDTH = len(INPUTS) + 1
 # The search ends when a full step promises to lower the loss by less than this share.
@@ -24,6 +28,8 @@ _CONVERGED = 1e-9
 _DAMPING = 1e-9
 # Up to so many rows a pass costs little more than its job, and no search gains by waiting for another.
 _COLD_START_ROWS = 500_000
+# A search over a fold far larger than this first finds its way on about so many rows of each category.
+_SCOUT_ROWS = 40_000
 
 LossTerms = tuple[float, np.ndarray, np.ndarray]
 
@@ -111,9 +117,15 @@ class _MarginLearner(ABC):
         coefficients = {fold: searches[fold].best.reshape(-1, _WIDTH) for fold in training.folds}
         return LinearClassifier(coefficients, training.classes)
 
-    def finish(self, training: TrainingSet, searches: dict[int, _NewtonSearch]) -> dict[int, _NewtonSearch]:
-        """Carry the searches of some folds on to their ends, in shared passes over all their rows."""
-        sums = FoldSums(training.rows, ["inputs", "target_severity", training.weight(self.balanced).alias("weight")])
+    def finish(
+        self, training: TrainingSet, searches: dict[int, _NewtonSearch], rows: DataFrame | None = None
+    ) -> dict[int, _NewtonSearch]:
+        """Carry the searches of some folds on to their ends, in shared passes over all their rows.
+
+        Other ``rows`` to go over must have a ``weight``.
+        """
+        rows = rows or training.rows.withColumn("weight", training.weight(self.balanced))
+        sums = FoldSums(rows, ["inputs", "target_severity", "weight"])
         for _ in range(self.max_passes):
             trials = {fold: search.trial for fold, search in searches.items() if not search.is_done}
             if not trials:
@@ -135,10 +147,25 @@ class _MarginLearner(ABC):
         return sums(statistic, only=trials)
 
 
+def _scouted_start(training: TrainingSet, learner: _MarginLearner, fold: int) -> np.ndarray:
+    """The minimum over a few of a fold's rows, each weighted to stand for its share of its category."""
+    shares = np.minimum(1, _SCOUT_ROWS / np.maximum(training.class_counts[fold], 1))
+    share = by_fold({fold: shares})[F.col("target_severity")]
+    drawn = training.rows.where((F.col("fold") == fold) & (uniform_hash(SEED, *CITY_DAY_KEY) < share))
+    scouts = materialize(drawn.withColumn("weight", training.weight(learner.balanced) / share))
+    scouts = scouts.coalesce(scouts.sparkSession.sparkContext.defaultParallelism)
+    search = _NewtonSearch(len(training.classes[fold]), learner.c)
+    # Rows that share their key are drawn together, so a category can be missed. Zero is then the better start.
+    if scouts.select("target_severity").distinct().count() == len(training.classes[fold]):
+        learner.finish(training, {fold: search}, scouts)
+    return search.best
+
+
 def _finished_searches(training: TrainingSet, learner: _MarginLearner) -> dict[int, _NewtonSearch]:
     """The objective is convex, so where a search starts decides only how long it takes.
 
     Other penalties start from the minima of the usual one, and its larger folds from that of its smallest.
+    If even that is large, it starts from the minimum of a few of its rows. Every search ends on all rows.
     """
     classes = training.classes
     searches = {fold: _NewtonSearch(len(seen), learner.c) for fold, seen in classes.items()}
@@ -148,6 +175,8 @@ def _finished_searches(training: TrainingSet, learner: _MarginLearner) -> dict[i
         usual = training.shared(_finished_searches, replace(learner, c=1.0))
         return learner.finish(training, {fold: search.under(learner.c) for fold, search in usual.items()})
     smallest, *others = sorted(training.folds, key=training.n_rows.get)
+    if training.n_rows[smallest] > 2 * _SCOUT_ROWS * len(classes[smallest]):
+        searches[smallest].best = _scouted_start(training, learner, smallest)
     start = learner.finish(training, {smallest: searches[smallest]})[smallest].best
     for fold in others:
         if classes[fold] == classes[smallest]:

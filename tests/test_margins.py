@@ -4,6 +4,7 @@ import numpy as np
 
 from hazecast.models import margins, roster
 from hazecast.models.margins import Logistic
+from hazecast.models.training import TrainingSet
 from hazecast.session import in_parallel
 from tests.test_models import points
 
@@ -31,3 +32,28 @@ def test_searches_on_many_rows_start_from_kindred_ones_and_reach_the_same_minima
     found, warm_passes = search()
     np.testing.assert_allclose(found, expected, atol=1e-4)
     assert warm_passes < 0.6 * cold_passes
+
+
+def test_a_single_large_fold_reaches_the_same_minimum_in_few_passes_over_all_its_rows(spark, monkeypatch):
+    inputs = "array(randn(1), randn(2)) || array_repeat(0D, 23) AS inputs"
+    rows = spark.range(40_000).selectExpr("1 AS fold", "string(id) AS city_id", "date'2020-01-01' AS date", inputs)
+    rows = rows.selectExpr("*", "int(greatest(0, least(3, 1 + inputs[0] + randn(3) / 4))) AS target_severity")
+    counts = np.bincount(rows.toArrow()["target_severity"], minlength=6)
+    evaluate, passes = Logistic._evaluate, []
+
+    def counted(learner, sums, trials, classes):
+        passes.append(sums)
+        return evaluate(learner, sums, trials, classes)
+
+    def search():
+        model = Logistic(balanced=True).fit(TrainingSet(rows, {1: counts}))
+        assert passes[-1](lambda fold, inputs, *_: np.array([len(inputs)], float))[1] == 40_000
+        return model.coefficients[1][:, :2], passes.count(passes[-1])
+
+    monkeypatch.setattr(Logistic, "_evaluate", counted)
+    expected, cold_passes = search()
+    monkeypatch.setattr(margins, "_COLD_START_ROWS", 0)
+    monkeypatch.setattr(margins, "_SCOUT_ROWS", 2000)
+    found, warm_passes = search()
+    np.testing.assert_allclose(found, expected, atol=1e-3)
+    assert warm_passes < 0.5 * cold_passes
