@@ -51,3 +51,24 @@ def test_the_task_of_a_branch_holds_no_array_over_all_its_rows_and_categories():
         assert tracemalloc.get_traced_memory()[1] < 330 * len(records)
     finally:
         tracemalloc.stop()
+
+
+@pytest.mark.parametrize("learner", [ForestClassifier(), ForestRegressor()])
+def test_the_histogram_of_a_trunk_is_exact_without_an_array_over_all_rows_and_inputs(learner):
+    rng, records = np.random.default_rng(18), np.ones(40_000, forest._ROW)
+    records["bins"] = rng.integers(0, 256, records["bins"].shape)
+    records["units"] = rng.integers(0, 6, len(records)) - 3 * isinstance(learner, ForestRegressor)
+    records["weight"] = rng.integers(1, 2**20, len(records))
+    terms = [np.ones(len(records)), *learner._sums(records)]
+    names = [f"term{place}" for place in range(len(terms))]
+    # Arrow loads further modules when it is first used.
+    pa.array([0])
+    tracemalloc.start()
+    try:
+        (found,) = learner._histograms([{(1, 0, 1): records}], names)
+        assert tracemalloc.get_traced_memory()[1] < 150 * len(records)
+    finally:
+        tracemalloc.stop()
+    for name, each in zip(names, terms, strict=True):
+        expected = np.concatenate([np.bincount(bins, each, 256) for bins in records["bins"].T])
+        np.testing.assert_array_equal(found[name], expected)
