@@ -6,7 +6,9 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import Row
 
 from hazecast.models import long_boosting, roster
 from hazecast.models.boosting import BoostedClassifier
@@ -131,3 +133,33 @@ def test_rows_reach_the_nodes_that_a_walk_down_the_tree_finds():
         assert tree.nodes(bins, depth).tolist() == nodes
         nodes = [2 * node + (bins[tree.inputs[node], row] >= tree.cuts[node]) for row, node in enumerate(nodes)]
     assert (tree.leaves(bins) + 512).tolist() == nodes
+
+
+def test_the_trees_of_a_large_classifier_do_not_cache_the_bins_again(spark, as_if_large, monkeypatch):
+    n_rows, sizes, unpersist = 4000, [], RDD.unpersist
+
+    def measure(parts):
+        sizes.append(sum(len(pickle.dumps(part)) for part in parts.collect()))
+        return unpersist(parts)
+
+    training = noisy_categories(spark, n_rows)
+    as_if_large(group_rows=3000)
+    monkeypatch.setattr(RDD, "unpersist", measure)
+    BoostedClassifier(n_trees=2, max_depth=1).fit(training)
+    assert len(sizes) > 3
+    assert all(0 < size < 30 * n_rows for size in sizes[:3])
+
+
+def test_packets_bring_every_row_to_one_bounded_block_of_its_weight(monkeypatch):
+    rng, learner = np.random.default_rng(19), BoostedClassifier(row_share=0.5)
+    ids, weights = rng.integers(-(2**63), 2**63, 900), rng.choice([0.5, 1.0, 7.0], 900, p=[0.8, 0.19, 0.01])
+    rows = pa.table({"row_id": ids, "bins": [bytes(25)] * 900, "label": np.zeros(900), "weight": weights})
+    monkeypatch.setattr(long_boosting, "_BLOCK_ROWS", 40)
+    monkeypatch.setattr(long_boosting, "settle_worker", lambda: None)
+    packets = [Row(**batch.to_pylist()[0]) for batch in long_boosting._packets(rows.to_batches(400), n_tasks=3)]
+    found = []
+    for task in range(3):
+        for block in long_boosting._blocks((packet for packet in packets if packet.task == task), learner):
+            assert 0 < len(block.row_ids) <= 40
+            found += [(row_id, block.weights.item()) for row_id in block.row_ids]
+    assert sorted(found) == sorted(zip(ids, weights, strict=True))
