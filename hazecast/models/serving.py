@@ -13,6 +13,7 @@ from hazecast.models.champions import Champions
 from hazecast.operators import history
 from hazecast.operators.reshape import stack
 from hazecast.operators.skew import Lookup
+from hazecast.session import materialize
 from hazecast.standard import Scale
 
 ANSWER = ("forecast_date", "aqi", "category", "advisory")
@@ -65,7 +66,7 @@ def answer_requests(requests: DataFrame, features: DataFrame, champions: Champio
 
 def dashboard_series(features: DataFrame, champions: Champions, scale: Scale) -> DataFrame:
     """Per city its last 30 days as ``kind`` 'actual', then the 'forecast', each with its category's band."""
-    closing = history.closing_days(features)
+    closing = materialize(history.closing_days(features))
     ahead = forecast(history.newest_rows(closing), champions, scale)
     kinds = {
         "actual": closing.selectExpr("city_id", "date", "aqi", "aqi_bucket AS category"),
