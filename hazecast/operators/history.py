@@ -13,17 +13,26 @@ HISTORY_DAYS = 30
 REQUEST_KEY = ("city_id", "base_date")
 
 
-def _join_requested(features: DataFrame, requests: DataFrame, how: str) -> DataFrame:
-    """Join feature rows to the ``base_date`` of any request for them. Cities that nobody asks for may be left out."""
+def _narrow_to(features: DataFrame, requests: DataFrame) -> tuple[DataFrame, Lookup]:
+    """The feature rows, perhaps less the cities that nobody asks for, and the days that are asked for."""
     requested = Lookup(requests.select(*REQUEST_KEY, F.col("base_date").alias("date")).dropna().distinct())
     if (cities := few_values(requested.rows, "city_id")) is not None:
         features = features.where(F.col("city_id").isin(cities))
-    return requested.join(features, CITY_DAY_KEY, how)
+    return features, requested
 
 
 def requested_rows(features: DataFrame, requests: DataFrame) -> DataFrame:
-    """The feature rows that some request names exactly, each once however often it is asked for."""
-    return _join_requested(features, requests, "semi")
+    """The feature rows that some request names exactly, each once however often it is asked for.
+
+    Too many days to broadcast go as a list per city, which the calendar bounds. Features are derived city by
+    city, so they meet those lists where they are, and are neither shuffled again nor derived twice.
+    """
+    features, requested = _narrow_to(features, requests)
+    if requested.fits_broadcast:
+        return requested.join(features, CITY_DAY_KEY, "semi")
+    by_city = requested.rows.groupBy(F.col("city_id").alias("_city")).agg(F.collect_list("date").alias("_dates"))
+    found = features.join(by_city, F.expr("city_id = _city AND array_contains(_dates, date)"), "semi")
+    return found.select(*CITY_DAY_KEY, *features.drop(*CITY_DAY_KEY).columns)
 
 
 def newest_rows(features: DataFrame) -> DataFrame:
@@ -42,7 +51,8 @@ def recent_history(features: DataFrame, requests: DataFrame, days: int = HISTORY
 
     A history is put together once per city and date, and then handed to all who asked for it.
     """
-    marked = _join_requested(features.select(*CITY_DAY_KEY, "aqi"), requests, "left")
+    features, requested = _narrow_to(features.select(*CITY_DAY_KEY, "aqi"), requests)
+    marked = requested.join(features, CITY_DAY_KEY, "left")
     ahead = Window.partitionBy("city_id").orderBy(F.unix_date("date")).rangeBetween(0, days - 1)
     histories = marked.withColumn("base_date", F.collect_list("base_date").over(ahead))
     histories = Lookup(histories.withColumn("base_date", F.explode("base_date")))
