@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hazecast import schemas
 from hazecast.models.champions import Champions
 from hazecast.models.serving import answer_requests
+from hazecast.session import materialize
 from hazecast.standard import Scale
 from hazecast.streaming.batches import AppendedTable
 
@@ -25,5 +26,5 @@ class LiveAnswers:
         # A retry repeats its request's id, so Parquet statistics can rule out most earlier answers.
         lowest, highest = batch.agg(F.min("request_id"), F.max("request_id")).first()
         answered = self.table.read(before_batch=batch_id).where(F.col("request_id").between(lowest, highest))
-        unanswered = batch.distinct().join(answered, "request_id", "anti")
+        unanswered = materialize(batch.distinct().join(answered, "request_id", "anti"))
         self.table.append(answer_requests(unanswered, self.features, self.champions, self.scale), batch_id)
