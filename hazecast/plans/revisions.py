@@ -120,7 +120,7 @@ class RevisedForecasts:
 
         self.features.create_once(lambda: features.feature_rows(self.series.table.read(), self.scale))
         if not Champions.are_saved(spark, f"{folder}/models"):
-            Champions.fit(self.features.read(), self.scale).save(spark, f"{folder}/models")
+            Champions.fit(self.features.read(), self.scale, is_stored=True).save(spark, f"{folder}/models")
         self._champions = Champions.load(spark, f"{folder}/models")
         self.first.create_once(lambda: self._forecast(self.features.read()))
         self.table.create_once(self.first.read)

@@ -3,7 +3,7 @@
 import pytest
 
 from hazecast.models.preparation import Preparation
-from hazecast.plans import rebuild
+from hazecast.plans import rebuild, revisions
 from hazecast.settings import Settings
 from tests.helpers import day, write_tables
 
@@ -29,3 +29,8 @@ def files_of_fit(spark, job, folder, monkeypatch):
 def test_a_rebuild_fits_on_its_feature_table(spark, tmp_path, monkeypatch):
     paths = files_of_fit(spark, rebuild.rebuild_to_forecast, tmp_path, monkeypatch)
     assert paths and all("/out/features/" in path for path in paths)
+
+
+def test_a_first_refresh_fits_on_its_feature_table(spark, tmp_path, monkeypatch):
+    paths = files_of_fit(spark, revisions.refresh_forecasts, tmp_path, monkeypatch)
+    assert paths and all("/out/features/" in path for path in paths)
