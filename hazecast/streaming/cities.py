@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazecast import schemas
@@ -71,6 +71,17 @@ class LiveCityBoard:
         self.table.replace(cities, newest.withColumn("advisory", message))
 
 
+def _days_around(days: DataFrame, before: int, after: int) -> DataFrame:
+    """Each place's dates from so many days ``before`` any of its ``days`` to so many ``after``, once each.
+
+    A day adds only the dates that the previous one didn't reach, so no copies are made and dropped again.
+    """
+    previous = F.lag("date").over(Window.partitionBy(*PLACE).orderBy("date"))
+    first, last = F.greatest(F.date_sub("date", before), F.date_add(previous, after + 1)), F.date_add("date", after)
+    spans = days.select(*PLACE, first.alias("first"), last.alias("last")).where("first <= last")
+    return spans.select(*PLACE, F.explode(F.sequence("first", "last")).alias("date"))
+
+
 class LiveCityForecasts:
     """``<folder>/forecasts``: the forecast from every day of :class:`LiveCityDays` that has a week before it."""
 
@@ -86,13 +97,8 @@ class LiveCityForecasts:
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         redone = self.days.apply_batch(batch, batch_id).rows
-
-        def up_to_a_week_after(days_before: int, name: str) -> Lookup:
-            dates = F.sequence(F.date_sub("date", days_before), F.date_add("date", _HISTORY_DAYS))
-            return Lookup(redone.select(*PLACE, F.explode(dates).alias(name)).distinct())
-
-        stale = up_to_a_week_after(0, "base_date")
-        days = self.days.table.find(up_to_a_week_after(_HISTORY_DAYS, "date"))
+        stale = Lookup(_days_around(redone, 0, _HISTORY_DAYS).withColumnRenamed("date", "base_date"))
+        days = self.days.table.find(Lookup(_days_around(redone, _HISTORY_DAYS, _HISTORY_DAYS)))
         self.table.replace(stale, stale.join(self._forecasts(days), stale.rows.columns, "semi"))
 
     def _forecasts(self, days: DataFrame) -> DataFrame:
